@@ -1,0 +1,67 @@
+"""Answering scoring requests. All of it is row-wise, so batches and streams share this code."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paysieve.functions.attributions import labelled_attributions, ranked_attributions
+from paysieve.functions.reasons import reason_codes, reason_sentences
+from paysieve.functions.verdicts import verdict
+from paysieve.models.ensemble import Ensemble
+from paysieve.models.scoring import with_probability, with_shapley_values
+from paysieve.schemas import SERVING_FEATURES
+
+SHAP_PLACES = 5
+RESPONSE_FIELDS = (
+    "prediction",
+    "label",
+    "probability",
+    "risk_tier",
+    "shap_values",
+    "reason_codes",
+    "reasons",
+    "features_used",
+)
+
+
+def assess(inputs: DataFrame, model: Ensemble) -> DataFrame:
+    """Add ``p``, the verdict columns and the joined ``reason_codes`` to rows of serving features."""
+    return with_probability(inputs, model).withColumns({**verdict("p"), "reason_codes": reason_codes()})
+
+
+def explain(inputs: DataFrame, model: Ensemble) -> DataFrame:
+    """Add ``shap_values``: the rounded and labelled attributions, largest first."""
+    ranked = ranked_attributions("shap", model.features, SHAP_PLACES)
+    return (
+        with_shapley_values(inputs, model)
+        .withColumn("ranked", ranked)
+        .withColumn("shap_values", labelled_attributions("ranked"))
+        .drop("base_value", "shap", "ranked")
+    )
+
+
+def respond(inputs: DataFrame, model: Ensemble) -> DataFrame:
+    """The ``request_id`` and the full response for each row of model inputs."""
+    details = {
+        "reason_codes": F.expr("split(reason_codes, ',')"),
+        "reasons": reason_sentences(),
+        "features_used": F.expr(f"struct({', '.join(SERVING_FEATURES)})"),
+    }
+    return assess(explain(inputs, model), model).withColumns(details).selectExpr("request_id", *RESPONSE_FIELDS)
+
+
+def outcomes(responses: DataFrame, rejects: DataFrame) -> DataFrame:
+    """One flat line per request: its error, or its verdict, reasons and strongest attribution."""
+    answered = responses.selectExpr(
+        "request_id",
+        "string(NULL) AS error",
+        "prediction",
+        "label",
+        "probability",
+        "risk_tier",
+        "array_join(reason_codes, ',') AS reason_codes",
+        "shap_values[0].feature AS top_feature",
+        "shap_values[0].shap_value AS top_shap_value",
+    )
+    return answered.unionByName(rejects.select("request_id", "error"), allowMissingColumns=True)

@@ -1,0 +1,173 @@
+"""Statistics over each customer's or terminal's recent payments.
+
+An ordinary key is handled by one window over its rows. A hot key, such as an online gateway, would
+make that window one endless task, so its rows take a second route that divides them among tasks and
+gives the same result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paysieve.functions.times import MICROS_PER_DAY, micros
+from paysieve.operators.ordering import ascending, running_totals, with_position
+from paysieve.operators.skew import hot_key_test, join_lookup, key_traffic
+
+# How many consecutive rows of a hot key share one window.
+HOT_CHUNK_ROWS = 10_000
+
+# A span's sum is the difference of two running sums. Amounts are summed in three size classes, so that
+# one absurdly large amount cannot round away the ordinary ones in all the spans after it.
+_MEASURES = {
+    "small_sum": "IF(abs(tx_amount) < 1e6, tx_amount, 0D)",
+    "large_sum": "IF(abs(tx_amount) >= 1e6 AND abs(tx_amount) < 1e12, tx_amount, 0D)",
+    "vast_sum": "IF(abs(tx_amount) >= 1e12, tx_amount, 0D)",
+    "amounts": "int(tx_amount IS NOT NULL)",
+    "frauds": "coalesce(tx_fraud, 0)",
+    "labels": "int(tx_fraud IS NOT NULL)",
+}
+
+Route = Callable[[DataFrame], DataFrame]
+
+
+class Span(NamedTuple):
+    """A stretch of time that ends at a payment.
+
+    It reaches back ``days`` times 24 hours, start included, or without limit if ``days`` is None.
+    ``with_present`` says whether the payment itself and those at the very same time belong to it.
+    """
+
+    days: int | None
+    with_present: bool
+
+    @property
+    def end_lag(self) -> int:
+        """Microseconds from the span's last instant to the payment."""
+        return 0 if self.with_present else 1
+
+    @property
+    def start_lag(self) -> int | None:
+        """Microseconds from the last instant before the span to the payment."""
+        return None if self.days is None else self.days * MICROS_PER_DAY + 1
+
+
+def _by_route(rows: DataFrame, key: str, usable: str, ordinary: Route, divided: Route) -> DataFrame:
+    """Send the ``usable`` rows of hot keys along the divided route and all others along the ordinary."""
+    is_hot = hot_key_test(key_traffic(rows.where(usable), [key]), [key])
+    if is_hot is None:
+        return ordinary(rows)
+    is_hot = F.expr(usable) & is_hot
+    return ordinary(rows.where(~is_hot)).unionByName(divided(rows.where(is_hot)))
+
+
+def _own_partition(key: str, usable: str) -> str:
+    """Window partitioning by ``key`` that keeps unusable rows apart instead of in one large group."""
+    return f"PARTITION BY {key}, IF({usable}, NULL, tx_id)"
+
+
+def _last_rows_stats(key: str, window: str, sizes: Sequence[int]) -> list[str]:
+    return [
+        f"IF({key} IS NULL, NULL, {statistic}(tx_amount) OVER ({window} ROWS {size - 1} PRECEDING))"
+        f" AS {statistic}_last{size}"
+        for size in sizes
+        for statistic in ("avg", "count")
+    ]
+
+
+def _last_rows_in_one_window(rows: DataFrame, key: str, order: Sequence[str], sizes: Sequence[int]):
+    ordering = ", ".join(f"{name} NULLS LAST" for name in order)
+    window = f"{_own_partition(key, f'{key} IS NOT NULL')} ORDER BY {ordering}"
+    return rows.selectExpr("*", *_last_rows_stats(key, window, sizes))
+
+
+def _last_rows_in_chunks(rows: DataFrame, key: str, order: Sequence[str], sizes: Sequence[int]):
+    """Cut the ordered rows into chunks, and lend each chunk the tail of the one before it."""
+    tail = max(sizes) - 1
+    chunk_rows = max(HOT_CHUNK_ROWS, tail)
+    own_chunk = f"_position DIV {chunk_rows}"
+    return (
+        with_position(rows, ascending(key, *order), "_position")
+        .selectExpr("*", f"explode(sequence({own_chunk}, (_position + {tail}) DIV {chunk_rows})) AS _chunk")
+        .selectExpr("*", *_last_rows_stats(key, f"PARTITION BY {key}, _chunk ORDER BY _position", sizes))
+        .where(f"_chunk = {own_chunk}")
+        .drop("_position", "_chunk")
+    )
+
+
+def last_rows_stats(
+    transactions: DataFrame,
+    key: str = "customer_id",
+    order: Sequence[str] = ("tx_datetime", "tx_id"),
+    sizes: Sequence[int] = (5, 10),
+) -> DataFrame:
+    """Add ``avg_last<n>`` and ``count_last<n>``: the amounts in the key's last n rows, this one included.
+
+    A row without an amount still takes a place. A row without a key gets nulls.
+    """
+    shape = {"key": key, "order": order, "sizes": sizes}
+    ordinary, divided = partial(_last_rows_in_one_window, **shape), partial(_last_rows_in_chunks, **shape)
+    return _by_route(transactions, key, f"{key} IS NOT NULL", ordinary, divided)
+
+
+def _totals_in_one_window(rows: DataFrame, key: str, usable: str, lags: Sequence[int]) -> DataFrame:
+    """Add ``_<measure>_<lag>``: the key's total up to ``lag`` microseconds before the row.
+
+    Frames that only grow cost one step per row, whereas a sliding frame is summed anew for each row.
+    """
+    window = f"{_own_partition(key, usable)} ORDER BY _clock RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    totals = (
+        f"coalesce(sum({term}) OVER ({window} {lag}L PRECEDING), 0) AS _{name}_{lag}"
+        for lag in lags
+        for name, term in _MEASURES.items()
+    )
+    return rows.selectExpr("*", *totals)
+
+
+def _totals_by_probes(rows: DataFrame, key: str, lags: Sequence[int]) -> DataFrame:
+    """The same totals for hot keys: read off by empty probe rows placed in a sliced running sum."""
+    instants = rows.groupBy(key, "_clock").agg(
+        *(F.expr(f"sum({term}) AS {name}") for name, term in _MEASURES.items())
+    )
+    timeline = instants.selectExpr("*", f"explode(array(NULL, {', '.join(map(str, lags))})) AS _lag")
+    order = [F.expr("_clock - coalesce(_lag, 0)"), F.asc_nulls_first("_lag")]
+    sums = {name: f"IF(_lag IS NULL, {name}, 0)" for name in _MEASURES}
+    readings = (
+        F.expr(f"max(IF(_lag = {lag}, {name}, NULL)) AS _{name}_{lag}") for lag in lags for name in _MEASURES
+    )
+    probes = running_totals(timeline, [key], order, sums).where("_lag IS NOT NULL")
+    return join_lookup(rows, probes.groupBy(key, "_clock").agg(*readings), [key, "_clock"])
+
+
+def _span_stats(span: Span) -> str:
+    def total(name: str) -> str:
+        before = "" if span.start_lag is None else f" - _{name}_{span.start_lag}"
+        return f"(_{name}_{span.end_lag}{before})"
+
+    amount = " + ".join(map(total, ("small_sum", "large_sum", "vast_sum")))
+    return f"""named_struct(
+        'tx_count', {total("amounts")},
+        'avg_amount', try_divide({amount}, {total("amounts")}),
+        'fraud_rate', try_divide({total("frauds")}, {total("labels")}))"""
+
+
+def span_stats(transactions: DataFrame, key: str, spans: Mapping[str, Span]) -> DataFrame:
+    """Add, under each span's name, a struct of the key's ``tx_count``, ``avg_amount`` and ``fraud_rate``.
+
+    A row without a key or a time is in no span, and its own structs are null.
+    """
+    usable = f"{key} IS NOT NULL AND tx_datetime IS NOT NULL"
+    lags = sorted({lag for span in spans.values() for lag in (span.end_lag, span.start_lag)} - {None})
+    totals = _by_route(
+        transactions.withColumn("_clock", micros("tx_datetime")),
+        key,
+        usable,
+        partial(_totals_in_one_window, key=key, usable=usable, lags=lags),
+        partial(_totals_by_probes, key=key, lags=lags),
+    )
+    stats = (F.expr(f"IF({usable}, {_span_stats(span)}, NULL) AS {name}") for name, span in spans.items())
+    return totals.select(*transactions.columns, *stats)

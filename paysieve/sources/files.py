@@ -1,0 +1,55 @@
+"""The few file operations that jobs need, on whatever file system a path belongs to."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _matches(spark: SparkSession, pattern: str):
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path or glob pattern."""
+    return len(_matches(spark, pattern)) > 0
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in sorted order."""
+    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
+
+
+def holds_files(spark: SparkSession, path: str, ending: str) -> bool:
+    """Whether ``path`` is a file with this ending, or a folder with one in it or in a subfolder."""
+    file_system, location = _locate(spark, path)
+    if file_system.isFile(location):
+        return path.endswith(ending)
+    return exists(spark, f"{path}/*{ending}") or exists(spark, f"{path}/*/*{ending}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see either whole or not at all."""
+    file_system, draft = _locate(spark, f"{path}.draft")
+    stream = file_system.create(draft, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"Could not create {path}")
