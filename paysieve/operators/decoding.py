@@ -11,7 +11,7 @@ from paysieve.functions.json_values import strict_object
 def with_json_fields(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
     """Add ``fields``: a struct with a ``variant`` per key, or null unless ``text`` is one strict object.
 
-    Keys match exactly, and of a repeated key the last counts. Absent keys and JSON nulls give null.
+    Keys match exactly, and of a repeated key the last counts. An absent key gives null.
     """
     # Without this, a key that is repeated inside a nested value would spoil the whole object.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
