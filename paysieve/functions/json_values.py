@@ -25,7 +25,8 @@ def strict_object(text: str, object_type: str, known_key: str) -> Column:
 
 
 def _finite(number: str) -> str:
-    return f"IF(abs({number}) < double('inf'), {number}, NULL)"
+    """Modulo infinity a finite number stays as it is and any other is NaN; the number is evaluated once."""
+    return f"nanvl({number} % double('inf'), NULL)"
 
 
 def _is_number(value: str) -> str:

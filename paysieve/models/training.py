@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from paysieve.operators.imbalance import ClassCounts, balanced_weight, count_classes, fraud_boost_weight
 from paysieve.runtime import cores, pin_layout, small_table
 
-# MLlib only splits between bins. Its default of 32 puts all of the rare large amounts into one.
-MAX_BINS = 128
+# MLlib only splits between bins. Its default of 32 blurs the rare large amounts too much.
+MAX_BINS = 64
+
+# What a forest's histograms may take in each task, and after how many trees boosting cuts its lineage.
+HISTOGRAM_MEGABYTES = 64
+CHECKPOINT_TREES = 5
 
 # Fitting runs a Spark job per tree level, so tasks should be neither tiny nor more than one per core
 # until they grow large.
@@ -44,6 +48,7 @@ class RandomForest:
             maxDepth=self.depth,
             featureSubsetStrategy="sqrt",
             maxBins=MAX_BINS,
+            maxMemoryInMB=HISTOGRAM_MEGABYTES,
             seed=self.seed,
             **_COLUMNS,
         )
@@ -70,6 +75,7 @@ class BoostedTrees:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(self.feature_share),
             maxBins=MAX_BINS,
+            checkpointInterval=CHECKPOINT_TREES,
             seed=self.seed,
             **_COLUMNS,
         )
@@ -102,7 +108,11 @@ def fit(learner: Learner, rows: DataFrame, features: Sequence[str]) -> FittedMod
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     weighted = assembler.transform(laid_out).withColumn("weight", learner.weighting(classes))
-    return FittedModel(PipelineModel([assembler, learner.estimator().fit(weighted)]), classes)
+    classifier = learner.estimator().fit(weighted)
+    if isinstance(learner, RandomForest):
+        # A forest's training summary holds the session, which cannot always be sent to the scoring tasks.
+        classifier._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return FittedModel(PipelineModel([assembler, classifier]), classes)
 
 
 def feature_names(pipeline: PipelineModel) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.metrics import score_counts
-from paysieve.operators.ordering import SLICE, in_slices
+from paysieve.operators.ordering import SLICE, in_slices, slice_per_task
 from paysieve.runtime import shuffle_partitions
 
 # How many neighbouring stretches of scores are pooled together in one step.
@@ -49,9 +49,8 @@ def isotonic_calibration(scores: DataFrame) -> DataFrame:
     """
     counts = score_counts(scores).selectExpr("model_name", "p", "frauds + legitimate AS n_rows", "frauds")
     sliced = in_slices(counts, ["model_name", "p"])
-    pools = sliced.selectExpr("model_name", "p", f"{SLICE} AS first_slice", f"{SLICE} AS last_slice", "n_rows", "frauds")
-    width = 1
-    pools = _pool_within(pools, F.expr(f"first_slice DIV {width}"))
+    singles = slice_per_task(sliced).selectExpr("*", f"{SLICE} AS first_slice", f"{SLICE} AS last_slice")
+    pools, width = _pool_within(singles, F.col(SLICE)), 1
     while width < shuffle_partitions(scores.sparkSession):
         width *= MERGE_FAN_IN
         pools = _pool_within(pools, F.expr(f"first_slice DIV {width}"))
@@ -62,7 +61,7 @@ def isotonic_calibration(scores: DataFrame) -> DataFrame:
     )
     so_far = f"PARTITION BY model_name, {SLICE} ORDER BY p, rate NULLS LAST ROWS UNBOUNDED PRECEDING"
     return (
-        sliced.unionByName(openings, allowMissingColumns=True)
+        slice_per_task(sliced.unionByName(openings, allowMissingColumns=True))
         .selectExpr(*counts.columns, f"last(rate, true) OVER ({so_far}) AS calibrated_p")
         .where("n_rows IS NOT NULL")
     )

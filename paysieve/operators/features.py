@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.amounts import amount_deviation, guarded_ratio, smoothed_ratio
+from paysieve.functions.names import quoted
 from paysieve.functions.times import calendar_parts
 from paysieve.operators.lookups import (
     Lookups,
@@ -20,7 +21,8 @@ from paysieve.operators.lookups import (
     with_lookup_stats,
     with_terminal_stats,
 )
-from paysieve.operators.windows import Span, last_rows_stats, span_stats
+from paysieve.operators.row_windows import last_rows_stats
+from paysieve.operators.time_windows import Span, span_stats
 from paysieve.runtime import spread
 from paysieve.schemas import EXTENDED_FEATURES, SERVING_FEATURES
 
@@ -32,7 +34,7 @@ def fill_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _with_features(derived: DataFrame, transactions: DataFrame, features: Sequence[str]) -> DataFrame:
     """The input's other columns, then ``features`` in model order."""
-    others = [f"`{name}`" for name in transactions.columns if name not in features]
+    others = quoted(name for name in transactions.columns if name not in features)
     return derived.withColumns(calendar_parts("tx_datetime")).selectExpr(*others, *features)
 
 
@@ -44,7 +46,7 @@ def _with_deviation(rows: DataFrame) -> DataFrame:
     return rows.withColumn("amount_deviation", amount_deviation("tx_amount", "cust_avg_amount"))
 
 
-def _customer_columns(suffix: str, mean: str, count: str) -> dict:
+def _customer_columns(suffix: str, mean: str, count: str) -> dict[str, Column]:
     return {
         f"cust_avg_amount_{suffix}": F.expr(mean),
         f"cust_tx_count_{suffix}": F.expr(count),
@@ -85,7 +87,8 @@ def history_features(transactions: DataFrame, lookups: Lookups | None = None) ->
 
 def with_serving_names(history: DataFrame) -> DataFrame:
     """Make :func:`history_features` fit serving models too: three features merely have other names."""
-    return history.withColumns({name: F.col(f"{name}_7d") for name in SERVING_FEATURES if name not in EXTENDED_FEATURES})
+    renamed = (name for name in SERVING_FEATURES if name not in EXTENDED_FEATURES)
+    return history.withColumns({name: F.col(f"{name}_7d") for name in renamed})
 
 
 def rolling_features(transactions: DataFrame) -> DataFrame:

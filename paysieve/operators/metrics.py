@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.amounts import ratio_or_zero
+from paysieve.functions.names import named
 from paysieve.functions.verdicts import CLASS_LABELS, FLAG_ABOVE
 from paysieve.operators.ordering import running_totals
 from paysieve.runtime import pin
@@ -39,7 +40,7 @@ _AREAS = {
 
 
 def _per_model(rows: DataFrame, aggregates: dict[str, str]) -> DataFrame:
-    return rows.groupBy("model_name").agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    return rows.groupBy("model_name").agg(*named(aggregates))
 
 
 def counted(scores: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def confusion_cells(scores: DataFrame) -> DataFrame:
     )
 
 
-def _class_scores(prefix: str, hits: str, false_alarms: str, misses: str) -> dict:
+def _class_scores(prefix: str, hits: str, false_alarms: str, misses: str) -> dict[str, Column]:
     return {
         f"{prefix}_precision": ratio_or_zero(hits, f"{hits} + {false_alarms}"),
         f"{prefix}_recall": ratio_or_zero(hits, f"{hits} + {misses}"),
@@ -88,13 +89,14 @@ def class_report(scores: DataFrame) -> DataFrame:
         figures = (template.format(score=score) for score in ("precision", "recall", "f1"))
         return f"'{name}', {', '.join(figures)}, {support}"
 
-    everyone = "tp + fp + fn + tn"
+    legitimate, frauds, everyone = "(tn + fp)", "(tp + fn)", "(tp + fp + fn + tn)"
+    weighted = f"(legitimate_{{score}} * {legitimate} + fraud_{{score}} * {frauds}) / {everyone}"
     lines = (
-        line(CLASS_LABELS[0], "legitimate_{score}", "tn + fp"),
-        line(CLASS_LABELS[1], "fraud_{score}", "tp + fn"),
-        f"'accuracy', double(NULL), double(NULL), (tp + tn) / ({everyone}), {everyone}",
+        line(CLASS_LABELS[0], "legitimate_{score}", legitimate),
+        line(CLASS_LABELS[1], "fraud_{score}", frauds),
+        f"'accuracy', double(NULL), double(NULL), (tp + tn) / {everyone}, {everyone}",
         line("macro avg", "(legitimate_{score} + fraud_{score}) / 2", everyone),
-        line("weighted avg", f"(legitimate_{{score}} * (tn + fp) + fraud_{{score}} * (tp + fn)) / ({everyone})", everyone),
+        line("weighted avg", weighted, everyone),
     )
     columns = "report_row, precision_score, recall_score, f1_score, support"
     return (

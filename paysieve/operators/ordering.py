@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from paysieve.runtime import pin, scratch_folder, small_table
+from paysieve.runtime import pin, scratch_folder, shuffle_partitions, small_table
 
 SLICE = "_slice"
 
@@ -51,14 +51,20 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return pin(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Give each slice a task of its own; hashing the slice numbers would pile some up and idle others."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column], sums: Mapping[str, str]
 ) -> DataFrame:
-    """Add running sums within each ``by`` group, however large the group.
+    """Add running sums within each of a few ``by`` groups, such as models or classes, however large.
 
     ``order`` must not tie within a group, and ``by`` must not be null. ``sums`` maps each new column to
     the SQL expression that it adds up, this row included; ``all_<column>`` is the whole group's sum.
-    Each slice is summed on its own and then raised by the sums of the group's earlier slices.
+    Each slice is summed on its own and then raised by the sums of the group's earlier slices. These
+    offsets are broadcast: there are fewer of them than slices and groups together.
     """
     sliced = in_slices(rows, [*by, *order])
     keys = [*by, SLICE]
@@ -74,9 +80,10 @@ def running_totals(
         )
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = sliced.withColumns({name: F.expr(f"sum({term})").over(so_far) for name, term in sums.items()})
     return (
-        summed.join(offsets, keys)
+        slice_per_task(sliced)
+        .withColumns({name: F.expr(f"sum({term})").over(so_far) for name, term in sums.items()})
+        .join(F.broadcast(offsets), keys)
         .withColumns({name: F.expr(f"coalesce({name}, 0) + _earlier_{name}") for name in sums})
         .drop(SLICE, *(f"_earlier_{name}" for name in sums))
     )

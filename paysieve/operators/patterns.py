@@ -32,7 +32,8 @@ def risky_episodes(transactions: DataFrame, limit: float = RISKY_TERMINAL_RATE)
         .agg(F.expr("avg(tx_fraud) AS fraud_rate"))
         .where(f"fraud_rate > {limit}D")
         .selectExpr("terminal_id", "week", f"{run} AS run")
-        .selectExpr("terminal_id", "week", f"min(week) {whole_run} AS first_week", f"int(count(*) {whole_run}) AS n_weeks")
+        .selectExpr("*", f"min(week) {whole_run} AS first_week", f"int(count(*) {whole_run}) AS n_weeks")
+        .drop("run")
     )
     return (
         join_lookup(placed, risky_weeks, ["terminal_id", "week"])

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.names import quoted
 from paysieve.runtime import fits_broadcast, pin, shuffle_partitions
 
 # Session setting: a key with at most this many rows is never worth dividing among tasks.
@@ -22,15 +23,17 @@ def key_traffic(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def hot_key_test(traffic: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that picks the keys too large for one task, or None if there are none.
 
-    A key is hot when it alone outweighs an average shuffle partition, so fewer keys are collected
-    than there are partitions. They are told by their hash: a collision merely treats a cold key as hot.
+    A key is hot when it alone outweighs an average shuffle partition, so there are fewer hot keys than
+    partitions. They are told by their hash: a collision merely treats a cold key as hot.
     """
     spark = traffic.sparkSession
     floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    partition_rows = traffic.selectExpr(f"sum(double(n_rows)) / {shuffle_partitions(spark)}").scalar()
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = traffic.where(f"n_rows > {floor}").where(F.col("n_rows") > partition_rows)
-    hashes = [f"{row[0]}L" for row in hot.selectExpr(key_hash).collect()]
+    partitions, key_hash = shuffle_partitions(spark), f"xxhash64({', '.join(keys)})"
+    largest = traffic.selectExpr(key_hash, "n_rows").orderBy(F.expr("-n_rows")).take(partitions)
+    if not largest or largest[0].n_rows <= floor:
+        return None
+    (total,) = traffic.selectExpr("sum(double(n_rows))").first()
+    hashes = [f"{value}L" for value, n_rows in largest if n_rows > max(floor, total / partitions)]
     return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else None
 
 
@@ -39,7 +42,7 @@ def join_lookup(
 ) -> DataFrame:
     """Left-join ``rows`` to a ``lookup`` that has at most one row per key.
 
-    A lookup within the session's broadcast limit is left to Spark to broadcast. One that may be larger
+    A lookup within the session's broadcast limit is broadcast. One that may be larger
     is first computed and measured. If it really is larger, both sides are shuffled, with the rows of
     hot and null keys scattered over all partitions and the hot keys' lookup rows repeated to meet them.
 
@@ -49,7 +52,7 @@ def join_lookup(
     if not fits_broadcast(lookup):
         lookup = pin(lookup)
     if fits_broadcast(lookup):
-        return rows.join(lookup, list(keys), "left")
+        return rows.join(F.broadcast(lookup), list(keys), "left")
 
     salts = shuffle_partitions(rows.sparkSession)
     is_hot = hot_key_test(key_traffic(rows, keys) if traffic is None else traffic, keys)
@@ -57,7 +60,7 @@ def join_lookup(
     if is_hot is not None:
         scattered = scattered | is_hot
     # The salt comes from the row's content, so a retried task sends each row the same way.
-    salt = F.when(scattered, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    salt = F.when(scattered, F.pmod(F.hash(*quoted(rows.columns)), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(scattered, salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt)
     return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], "left").drop("_salt")

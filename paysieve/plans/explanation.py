@@ -36,7 +36,7 @@ def rank_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_ensemble(spark, data_dir, EXTENDED_BOOSTED, EXTENDED_FEATURES)
     scored = with_probability(history_features(read_transactions(spark, data_dir)), model)
     explained = with_shapley_values(scored.where(prediction("p") == 1), model)
-    entries = F.posexplode(ranked_attributions("shap", model.features, RANKING_PLACES)).alias("place", "entry")
+    entries = F.posexplode_outer(ranked_attributions("shap", model.features, RANKING_PLACES)).alias("place", "entry")
     return explained.select("tx_id", entries).selectExpr(
         "tx_id", "entry.feature", "place + 1 AS rank_no", "entry.shap_value", "entry.input_value"
     )

@@ -8,7 +8,7 @@ from paysieve.functions.times import calendar_parts
 from paysieve.operators import features
 from paysieve.operators.lookups import build_lookups
 from paysieve.operators.split import split_name, training_period
-from paysieve.operators.windows import Span, span_stats
+from paysieve.operators.time_windows import Span, span_stats
 from paysieve.runtime import output_folder
 from paysieve.schemas import EXTENDED_FEATURES, SERVING_FEATURES
 from paysieve.sources.lookup_store import load_lookups, save_lookups

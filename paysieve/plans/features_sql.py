@@ -2,23 +2,26 @@
 
 from paysieve.schemas import EXTENDED_FEATURES, SERVING_FEATURES
 
-TRANSACTIONS = """
-SELECT * REPLACE (CASE WHEN isnan(tx_amount) THEN NULL ELSE tx_amount END AS tx_amount)
-FROM card_transactions"""
+
+def _without_nan(name: str) -> str:
+    """DuckDB may fold ``isnan`` away on the word of Parquet statistics, which leave NaN out."""
+    return f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}"
+
+
+TRANSACTIONS = f"SELECT * REPLACE ({_without_nan('tx_amount')}) FROM card_transactions"
 
 SPLIT_TRANSACTIONS = f"""
 SELECT *, if(row_number() OVER (ORDER BY tx_datetime NULLS LAST, tx_id) <= count(*) OVER () * 4 // 5,
              'train', 'test') AS split_name
 FROM ({TRANSACTIONS})"""
 
-CUSTOMER_ENTRIES = """
-SELECT customer_id, if(isnan(avg_amount), NULL, avg_amount) AS avg_amount, tx_count
+CUSTOMER_ENTRIES = f"""
+SELECT customer_id, {_without_nan("avg_amount")}, tx_count
 FROM customer_lookup WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY entry_id) = 1"""
 
-TERMINAL_ENTRIES = """
-SELECT terminal_id, tx_count, if(isnan(avg_amount), NULL, avg_amount) AS avg_amount,
-    if(isnan(fraud_rate), NULL, fraud_rate) AS fraud_rate
+TERMINAL_ENTRIES = f"""
+SELECT terminal_id, tx_count, {_without_nan("avg_amount")}, {_without_nan("fraud_rate")}
 FROM terminal_lookup WHERE terminal_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY terminal_id ORDER BY entry_id) = 1"""
 

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.functions.names import named
 from paysieve.operators import lines
 from paysieve.operators.fingerprints import fingerprint
 from paysieve.operators.ordering import ascending, with_position
@@ -54,7 +55,7 @@ def load_daily_files(spark: SparkSession, input_dir: str, out_dir: str) -> DataF
 
 
 def ingest_daily_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run :func:`load_daily_files` on the ``daily_file_lines`` of a data folder."""
+    """Load the raw daily lines of a data folder into a typed table, as ``load_daily_files`` does."""
     return load_daily_files(spark, table_path(data_dir, "daily_file_lines"), output_folder(spark, out_dir))
 
 
@@ -126,8 +127,7 @@ def apply_delivery(spark: SparkSession, input_dir: str, store_dir: str) -> DataF
         "unlabelled_after": "count_if(tx_fraud IS NULL)",
         "amount_after": "sum(tx_amount)",
     }
-    updated = read_transactions(spark, store_dir).groupBy("file_date")
-    after = updated.agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
+    after = read_transactions(spark, store_dir).groupBy("file_date").agg(*named(totals))
     outcome = "CASE WHEN n_lines IS NULL THEN 'kept' WHEN rows_before IS NULL THEN 'added' ELSE 'replaced' END"
     return (
         before.join(lines.day_counts(parsed), "file_date", "full")

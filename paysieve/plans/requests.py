@@ -7,12 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.operators import requests
 from paysieve.runtime import concurrently, output_folder
 from paysieve.sources.lookup_store import load_lookups
-from paysieve.sources.tables import load_requests, table_path, write_table
-
-
-def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``scoring_requests`` of a data folder, with their bodies decoded."""
-    return requests.parse_bodies(load_requests(spark, table_path(data_dir, "scoring_requests")))
+from paysieve.sources.request_log import read_requests
+from paysieve.sources.tables import write_table
 
 
 def parse_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,7 +16,7 @@ def parse_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Writes the malformed and the empty ones to ``rejects``.
     """
-    parsed = parsed_requests(spark, data_dir)
+    parsed = read_requests(spark, data_dir)
     write_table(requests.rejected(parsed), output_folder(spark, out_dir), "rejects")
     return parsed.selectExpr("request_id", "accepted", *requests.FIELD_NAMES)
 
@@ -32,7 +28,7 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = output_folder(spark, out_dir)
     checked = (
-        parsed_requests(spark, data_dir)
+        read_requests(spark, data_dir)
         .where("accepted")
         .selectExpr("request_id", "received_at", "body", "missing_fields", "missing_fields != '' AS held_back")
     )
@@ -46,14 +42,14 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine model inputs of every accepted request: from the lookups if it has ids, else its own."""
-    return requests.model_inputs(parsed_requests(spark, data_dir), load_lookups(spark, data_dir))
+    return requests.model_inputs(read_requests(spark, data_dir), load_lookups(spark, data_dir))
 
 
 def request_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often callers omit each field, send what silently becomes a default, or exceed its range."""
-    return requests.field_quality(parsed_requests(spark, data_dir))
+    return requests.field_quality(read_requests(spark, data_dir))
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """By day, how often the service finds an id, falls back to zeros, or uses supplied values."""
-    return requests.daily_lookup_coverage(parsed_requests(spark, data_dir), load_lookups(spark, data_dir))
+    return requests.daily_lookup_coverage(read_requests(spark, data_dir), load_lookups(spark, data_dir))

@@ -16,7 +16,7 @@ from paysieve.operators.patterns import fraud_scenarios
 from paysieve.runtime import concurrently, output_folder, pin, spread
 from paysieve.sources.daily_files import read_daily_lines
 from paysieve.sources.lookup_store import load_lookups
-from paysieve.sources.tables import read_transactions, replace_days, table_path, write_table
+from paysieve.sources.tables import read_back, read_transactions, replace_days, table_path, write_table
 
 
 def _assessed_history(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
@@ -60,12 +60,11 @@ def score_daily_files(
         lambda: replace_days(scores, path, days.all_bad),
         lambda: replace_days(lines.bad_lines(parsed), table_path(out_dir, "scoring_quarantine"), days.all_good),
     )
-    stored = spark.read.schema(scores.schema).parquet(path)
-    return stored.where(F.col("file_date").isin(days.delivered)).select(*scores.columns)
+    return read_back(scores, path).where(F.col("file_date").isin(days.delivered))
 
 
 def score_new_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run :func:`score_daily_files` on the daily lines, boosted model and lookups of a data folder."""
+    """Score a data folder's daily lines with its boosted model and lookups, as ``score_daily_files`` does."""
     input_dir = table_path(data_dir, "daily_file_lines")
     return score_daily_files(spark, input_dir, data_dir, data_dir, output_folder(spark, out_dir))
 
@@ -114,7 +113,7 @@ def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_review_queue(spark: SparkSession, data_dir: str, length: int = 20) -> DataFrame:
+def daily_review_queue(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """Each day's riskiest payments for analysts to review, with verdict, risk tier and reasons.
 
     Spark keeps only each task's best rows per day before it shuffles, so no day is ever gathered whole.
@@ -125,7 +124,7 @@ def daily_review_queue(spark: SparkSession, data_dir: str, length: int = 20) ->
         _assessed_history(spark, data_dir, "tx_datetime IS NOT NULL")
         .selectExpr("to_date(tx_datetime) AS tx_date", *shown)
         .selectExpr("tx_date", f"{rank} AS rank_no", *shown)
-        .where(f"rank_no <= {length}")
+        .where(f"rank_no <= {count}")
     )
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.functions.attributions import bar_percents
 from paysieve.models.ensemble import SERVING_FOREST, load_serving_model
 from paysieve.operators import answers
-from paysieve.operators.requests import model_inputs, parse_bodies, rejected
-from paysieve.plans.requests import parsed_requests, request_features
+from paysieve.operators.requests import model_inputs, rejected
+from paysieve.plans.requests import request_features
 from paysieve.runtime import concurrently, output_folder
 from paysieve.sources.lookup_store import load_lookups
-from paysieve.sources.tables import load_requests, table_path, write_json_lines, write_table
+from paysieve.sources.request_log import load_requests, read_requests
+from paysieve.sources.tables import table_path, write_json_lines, write_table
 
 
 def answer_requests(
@@ -28,7 +29,7 @@ def answer_requests(
     flat summary of both. A model that takes other features than a request gives is refused at the start.
     """
     model = load_serving_model(spark, model_dir, model_name)
-    parsed = parse_bodies(load_requests(spark, requests_path))
+    parsed = load_requests(spark, requests_path)
     responses = answers.respond(model_inputs(parsed, load_lookups(spark, lookup_dir)), model)
     written = concurrently(
         spark,
@@ -39,7 +40,7 @@ def answer_requests(
 
 
 def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run :func:`answer_requests` on the requests, serving forest and lookups of a data folder."""
+    """Answer a data folder's requests with its serving forest and lookups, as ``answer_requests`` does."""
     requests_path = table_path(data_dir, "scoring_requests")
     return answer_requests(spark, requests_path, data_dir, data_dir, output_folder(spark, out_dir))
 
@@ -49,7 +50,7 @@ def write_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Returns the replies as read back.
     """
-    model, parsed = load_serving_model(spark, data_dir), parsed_requests(spark, data_dir)
+    model, parsed = load_serving_model(spark, data_dir), read_requests(spark, data_dir)
     responses = answers.respond(model_inputs(parsed, load_lookups(spark, data_dir)), model)
     replies = responses.unionByName(rejected(parsed), allowMissingColumns=True).selectExpr(
         "request_id",
@@ -67,7 +68,7 @@ def score_form_submissions(spark: SparkSession, data_dir: str, out_dir: str | No
     Writes ``held_back_submissions`` and ``form_answers``. Returns both, with the attribution bars.
     """
     out_dir = output_folder(spark, out_dir)
-    model, accepted = load_serving_model(spark, data_dir), parsed_requests(spark, data_dir).where("accepted")
+    model, accepted = load_serving_model(spark, data_dir), read_requests(spark, data_dir).where("accepted")
     incomplete = accepted.where("missing_fields != ''").select("request_id", "body", "missing_fields")
     responses = answers.respond(model_inputs(accepted.where("missing_fields = ''"), lookups=None), model)
     answered, held_back = concurrently(
@@ -92,7 +93,7 @@ def label_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     explained = answers.explain(request_features(spark, data_dir), load_serving_model(spark, data_dir))
     return (
         explained.withColumn("bars", bar_percents("shap_values"))
-        .selectExpr("request_id", "bars", "posexplode(shap_values) AS (place, entry)")
+        .selectExpr("request_id", "bars", "posexplode_outer(shap_values) AS (place, entry)")
         .selectExpr(
             "request_id",
             "entry.feature",

@@ -93,9 +93,9 @@ def is_small(df: DataFrame) -> bool:
     return _estimated_bytes(df) < SMALL_INPUT_BYTES_PER_CORE * cores(df.sparkSession)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large one is not shuffled."""
-    return df.repartition(cores(df.sparkSession), key) if is_small(df) else df
+    return df.repartition(cores(df.sparkSession), *unique_key) if is_small(df) else df
 
 
 def cores(spark: SparkSession) -> int:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve import schemas
 from paysieve.functions.amounts import nan_to_null
-from paysieve.runtime import cores, is_small, spread
+from paysieve.functions.names import quoted
+from paysieve.runtime import cores, is_small
 from paysieve.sources.files import exists, holds_files
 
 
@@ -44,16 +46,16 @@ def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return clean_amounts(read_table(spark, folder, "card_transactions"))
 
 
-def load_requests(spark: SparkSession, path: str) -> DataFrame:
-    """A log of scoring requests, with their bodies still raw."""
-    return spread(spark.read.schema(schemas.REQUESTS).parquet(path), "request_id")
+def read_back(written: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, with the columns of what was written there and in their order."""
+    return written.sparkSession.read.schema(written.schema).parquet(path).selectExpr(*quoted(written.columns))
 
 
 def write_table(df: DataFrame, folder: str, name: str, divided_by: str | None = None) -> DataFrame:
     """Replace the table ``name`` in ``folder`` as a whole and return it as read back."""
     path = table_path(folder, name)
     df.write.parquet(path, mode="overwrite", partitionBy=divided_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return read_back(df, path)
 
 
 def write_json_lines(df: DataFrame, folder: str, name: str, read_as: str | None = None) -> DataFrame:
@@ -66,10 +68,10 @@ def write_json_lines(df: DataFrame, folder: str, name: str, read_as: str | None
 def write_days(df: DataFrame, path: str, keep_other_days: bool = False) -> None:
     """Write a table divided by ``file_date``, replacing either all of it or just the days in ``df``.
 
-    Rebalancing gives a small day one file and divides a large day among as many tasks as it needs.
+    A small day gets about one file, and a large day is divided among as many tasks as it needs.
     """
     if is_small(df):
-        by_day = df.repartition(cores(df.sparkSession), "file_date")
+        by_day = df.repartitionByRange(cores(df.sparkSession), "file_date", F.hash(*df.columns))
     else:
         by_day = df.hint("rebalance", "file_date")
     writer = by_day.write.option("partitionOverwriteMode", "dynamic" if keep_other_days else "static")

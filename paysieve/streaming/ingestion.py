@@ -17,4 +17,4 @@ def ingest_landed_files(
     parsed = parse_lines(read_landed(spark, landing_dir, schemas.DAILY_LINES, files_per_batch))
     streams = {"payments": good_lines(parsed), "quarantine": bad_lines(parsed)}
     payments, _ = append_streams(streams, out_dir, follow, divided_by={"payments": "file_date"})
-    return payments.select("line_id", "file_date", *schemas.PAYMENT_COLUMNS)
+    return payments

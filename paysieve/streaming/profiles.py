@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators.lookups import Lookups
-from paysieve.operators.windows import last_rows_stats
+from paysieve.operators.row_windows import last_rows_stats
 from paysieve.runtime import concurrently
 from paysieve.sources.snapshots import SnapshotTable
 from paysieve.sources.tables import table_path
@@ -38,10 +38,10 @@ def maintain_lookups(
     The running sums live in Spark's state store. After each batch the ids that changed are upserted into
     ``live_lookups`` with their new totals, so a replayed batch does no harm. Returns that table.
     """
-    ids = "stack(2, 'customer', customer_id, int(NULL), 'terminal', terminal_id, tx_fraud) AS (entity, entity_id, label)"
+    ids = "stack(2, 'customer', customer_id, int(NULL), 'terminal', terminal_id, tx_fraud)"
     changes = (
         read_landed_transactions(spark, landing_dir, files_per_batch)
-        .selectExpr(ids, "tx_amount")
+        .selectExpr(f"{ids} AS (entity, entity_id, label)", "tx_amount")
         .where("entity_id IS NOT NULL")
         .groupBy("entity", "entity_id")
         .agg(

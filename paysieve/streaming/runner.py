@@ -11,7 +11,7 @@ from paysieve import schemas
 from paysieve.runtime import small_table
 from paysieve.sources.files import exists
 from paysieve.sources.snapshots import SnapshotTable
-from paysieve.sources.tables import clean_amounts, table_path
+from paysieve.sources.tables import clean_amounts, read_back, table_path
 
 FILES_PER_BATCH = 31
 
@@ -54,7 +54,7 @@ def append_streams(
     for name, column in (divided_by or {}).items():
         writers[name] = writers[name].partitionBy(column)
     run_streams(writers, out_dir, follow)
-    return [rows.sparkSession.read.schema(rows.schema).parquet(table_path(out_dir, name)) for name, rows in streams.items()]
+    return [read_back(rows, table_path(out_dir, name)) for name, rows in streams.items()]
 
 
 def upsert_stream(totals: DataFrame, table: SnapshotTable, keys: list[str], out_dir: str, follow: bool) -> None:

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve import schemas
+from paysieve.runtime import small_table
 
 
 def data_folder(scale: str) -> str:
@@ -18,6 +23,35 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def write_rows(spark: SparkSession, path: Path, schema: str, rows: Iterable[Sequence]) -> None:
+    """Write rows as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(small_table(spark, rows, schema).toArrow(), path)
+
+
+def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Make a data folder from the rows of some of the known tables."""
+    for name, rows in tables.items():
+        write_rows(spark, folder / f"{name}.parquet", schemas.TABLES[name], rows)
+    return str(folder)
+
+
+def by_key(df: DataFrame, key: str) -> dict:
+    """The rows of a small result by one of its columns."""
+    return {row[key]: row for row in df.collect()}
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {df}", df=df).first()[0]
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of all rows that the busiest task of the last stage produces."""
+    tasks = [row.task for row in df.withColumn("task", F.spark_partition_id()).collect()]
+    return np.bincount(tasks).max() / len(tasks)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -25,7 +59,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
             path = Path(folder, f"{name}.parquet")
             if path.exists():
                 files = path / "**" / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', can_have_nan = true)")
         return pa.table(connection.sql(sql))
 
 
