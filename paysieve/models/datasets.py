@@ -23,7 +23,8 @@ class Dataset(NamedTuple):
 
     def oversampled(self) -> Dataset:
         """The same with synthetic frauds among the training rows. The holdout is never resampled."""
-        return self._replace(train=pin(oversample(self.train, self.features).select(*self.train.columns)))
+        resampled = oversample(self.train, self.features).selectExpr(*self.train.columns, "synthetic_no")
+        return self._replace(train=pin(resampled))
 
 
 def dataset(derived: DataFrame, features: Sequence[str]) -> Dataset:

@@ -56,13 +56,18 @@ class RandomForest:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The settings of the gradient-boosted trees, which minimise log loss."""
+    """The settings of the gradient-boosted trees, which minimise log loss.
+
+    MLlib does not shrink leaf values, so ``min_leaf_rows`` is what keeps a tree from memorising single,
+    heavily weighted frauds.
+    """
 
     trees: int = 300
     depth: int = 6
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
+    min_leaf_rows: int = 100
     seed: int = 42
     weighting: Weighting = fraud_boost_weight
 
@@ -74,6 +79,7 @@ class BoostedTrees:
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(self.feature_share),
+            minInstancesPerNode=self.min_leaf_rows,
             maxBins=MAX_BINS,
             checkpointInterval=CHECKPOINT_TREES,
             seed=self.seed,
@@ -98,13 +104,14 @@ def fit(learner: Learner, rows: DataFrame, features: Sequence[str]) -> FittedMod
     The class weights come from these very rows, so synthetic frauds count. Trees sample rows by their
     place in a partition; fixing that layout makes a fit repeatable, also when an executor is lost.
     """
-    labelled = rows.where("tx_fraud IS NOT NULL").selectExpr(*features, "tx_fraud")
+    ids = [name for name in ("tx_id", "synthetic_no") if name in rows.columns]
+    labelled = rows.where("tx_fraud IS NOT NULL").selectExpr(*features, "tx_fraud", *ids)
     classes = count_classes(labelled)
     if not (classes.legitimate and classes.frauds):
         raise ValueError(f"Training needs both legitimate payments and frauds, but got {classes}")
     per_core = min(cores(rows.sparkSession), math.ceil(classes.total / MIN_TASK_ROWS))
     tasks = max(per_core, math.ceil(classes.total / MAX_TASK_ROWS))
-    laid_out = pin_layout(labelled.repartition(tasks).sortWithinPartitions(*labelled.columns))
+    laid_out = pin_layout(labelled.repartition(tasks, *ids).sortWithinPartitions(*labelled.columns))
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     weighted = assembler.transform(laid_out).withColumn("weight", learner.weighting(classes))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark import cloudpickle
@@ -16,7 +17,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Leaves are explained in blocks of about this many (leaf, row) pairs, which fit the processor's cache.
-_BLOCK_CELLS = 1 << 15
+_BLOCK_CELLS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -58,11 +59,50 @@ class LeafGroup:
     share: np.ndarray
     value: np.ndarray
 
+    @cached_property
+    def _quadrature(self) -> list[tuple[float, float]]:
+        """Gauss-Legendre points and weights on [0, 1], exact for a product over all features but one."""
+        points, weights = np.polynomial.legendre.leggauss((len(self.features) + 1) // 2)
+        return list(zip((points + 1) / 2, weights / 2))
+
+    def shapley(self, leaves: slice, follows: np.ndarray) -> np.ndarray:
+        """Some leaves' exact Shapley values, as leaves by cases by features.
+
+        A leaf counts with one factor per feature: whether the case ``follows`` it if the feature is known,
+        else its share. The Shapley value of such a product is the integral of a polynomial (Owen, 1972).
+        """
+        share = self.share[leaves, None, :]
+        gain = follows - share
+        integral = np.zeros(gain.shape)
+        for point, weight in self._quadrature:
+            factors = share + point * gain
+            integral += weight * factors.prod(axis=2, keepdims=True) / factors
+        return self.value[leaves, None, None] * gain * integral
+
+    def explain(self, leaves: slice, values: np.ndarray) -> np.ndarray:
+        """What some leaves add to each payment's Shapley values, given its ``values`` of their features.
+
+        A leaf sees a payment only as a pattern of followed and not followed features. Where there are
+        fewer patterns than payments, each pattern is worked out once and looked up.
+        """
+        width, size = values.shape
+        follows = (values >= self.lower[leaves, :, None]) & (values <= self.upper[leaves, :, None])
+        if 2**width >= size:
+            return self.shapley(leaves, follows.transpose(0, 2, 1)).sum(axis=0)
+        table = self.shapley(leaves, (np.arange(2**width)[:, None] >> np.arange(width)) & 1)
+        pattern = np.zeros((len(table), size), np.min_scalar_type(2**width - 1))
+        for bit in reversed(range(width)):
+            pattern += pattern
+            pattern += follows[:, bit].view(np.uint8)
+        first_row = np.arange(len(table))[:, None] << width
+        return table.reshape(-1, width).take(first_row + pattern, axis=0).sum(axis=0)
+
 
 def leaf_groups(trees: Trees, n_features: int) -> list[LeafGroup]:
     """Reduce every path from a root to a leaf to one interval and one share per feature."""
     shape = (len(trees.feature), n_features)
-    lower, upper, share, used = np.full(shape, -np.inf), np.full(shape, np.inf), np.ones(shape), np.zeros(shape, bool)
+    lower, upper = np.full(shape, -np.inf), np.full(shape, np.inf)
+    share, used = np.ones(shape), np.zeros(shape, bool)
     level = trees.roots
     while len(level := level[trees.feature[level] >= 0]):
         feature, threshold = trees.feature[level], trees.threshold[level]
@@ -86,61 +126,14 @@ def leaf_groups(trees: Trees, n_features: int) -> list[LeafGroup]:
     return groups
 
 
-def _leaf_shapley(follows: np.ndarray, share: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """Each leaf's exact Shapley values, as leaves by cases by features.
-
-    A leaf counts with one factor per feature: ``follows`` if the feature is known, else ``share``. The
-    Shapley value of a product is an integral of a polynomial (Owen, 1972), which Gauss-Legendre
-    quadrature gives exactly with half as many points as there are features.
-    """
-    share = share[:, None, :]
-    gain = follows - share
-    integral = np.zeros(gain.shape)
-    for point, weight in _QUADRATURE[(gain.shape[2] + 1) // 2]:
-        factors = share + point * gain
-        integral += weight * factors.prod(axis=2, keepdims=True) / factors
-    return value[:, None, None] * gain * integral
-
-
-class _Quadrature(dict):
-    """Gauss-Legendre points and weights on [0, 1], by their number."""
-
-    def __missing__(self, count: int) -> list[tuple[float, float]]:
-        points, weights = np.polynomial.legendre.leggauss(count)
-        return self.setdefault(count, list(zip((points + 1) / 2, weights / 2)))
-
-
-_QUADRATURE = _Quadrature()
-
-
 def shapley_values(groups: list[LeafGroup], batch: np.ndarray) -> np.ndarray:
-    """Path-dependent Shapley values (Lundberg et al., 2018) of the sum of all trees, payments by features.
-
-    A leaf sees a payment only as a pattern of followed and not followed features. Where there are
-    fewer patterns than payments, each pattern is worked out once and looked up.
-    """
+    """Path-dependent Shapley values (Lundberg et al., 2018) of the sum of all trees, payments by features."""
     size = batch.shape[1]
-    result = np.zeros((size, len(batch)))
+    result, step = np.zeros((size, len(batch))), max(1, _BLOCK_CELLS // size)
     for group in groups:
-        width = len(group.features)
-        if width == 0:
-            continue
-        values, total = batch[group.features], np.zeros((size, width))
-        step = max(1, _BLOCK_CELLS // size)
-        for block in (slice(start, start + step) for start in range(0, len(group.value), step)):
-            follows = (values >= group.lower[block, :, None]) & (values <= group.upper[block, :, None])
-            if 2**width >= size:
-                parts = _leaf_shapley(follows.transpose(0, 2, 1), group.share[block], group.value[block])
-            else:
-                patterns = (np.arange(2**width)[:, None] >> np.arange(width)) & 1
-                table = _leaf_shapley(patterns, group.share[block], group.value[block])
-                pattern = np.zeros((len(table), size), np.min_scalar_type(2**width - 1))
-                for bit in reversed(range(width)):
-                    pattern += pattern
-                    pattern += follows[:, bit].view(np.uint8)
-                parts = table.reshape(-1, width).take(pattern + (np.arange(len(table)) << width)[:, None], axis=0)
-            total += parts.sum(axis=0)
-        result[:, group.features] += total
+        if len(group.features):
+            values, starts = batch[group.features], range(0, len(group.value), step)
+            result[:, group.features] += sum(group.explain(slice(start, start + step), values) for start in starts)
     return result
 
 

@@ -32,17 +32,19 @@ APPROXIMATE_REACH = 0.6
 _FOUND = "array<struct<distance: double, tx_id: bigint>>"
 
 
-def _divide_space(vectors: DataFrame) -> Cut | int:
+def _divide_space(vectors: DataFrame) -> tuple[Cut | int, int]:
+    """The cuts between the cells, and how many tasks the cells can keep busy."""
     size = vectors.count()
     one_per_core = min(cores(vectors.sparkSession), size // MIN_CELL_ROWS)
     cells = min(max(math.ceil(size / CELL_ROWS), one_per_core), MAX_CELLS)
     if cells <= 1:
-        return 0
+        return 0, 1
     sample = vectors.select("vector").sample(min(1.0, cells * SAMPLE_ROWS_PER_CELL / size), seed=0).toArrow()
-    return divide(as_points(sample["vector"].combine_chunks()), SAMPLE_ROWS_PER_CELL)
+    cuts = divide(as_points(sample["vector"].combine_chunks()), SAMPLE_ROWS_PER_CELL)
+    return cuts, min(cells, shuffle_partitions(vectors.sparkSession))
 
 
-def _search(residents: DataFrame, visitors: DataFrame, count: int) -> DataFrame:
+def _search(residents: DataFrame, visitors: DataFrame, count: int, tasks: int) -> DataFrame:
     """For each visitor ``(cell, vector, reach)``, what is ``found`` among the residents of that cell.
 
     A task holds one cell's residents at a time; the visitors stream past them, however many they are.
@@ -70,7 +72,7 @@ def _search(residents: DataFrame, visitors: DataFrame, count: int) -> DataFrame:
     return (
         residents.select("cell", "vector", "tx_id")
         .unionByName(visitors.select("cell", "vector", "reach"), allowMissingColumns=True)
-        .repartition(shuffle_partitions(residents.sparkSession), "cell")
+        .repartition(tasks, "cell")
         .sortWithinPartitions("cell", F.expr("reach IS NOT NULL"))
         .mapInArrow(search_cells, f"vector array<double>, found {_FOUND}")
     )
@@ -88,7 +90,7 @@ def nearest_neighbours(rows: DataFrame, features: Sequence[str], k: int = 5, exa
     count = k + 1
     copy_no = "row_number() OVER (PARTITION BY vector ORDER BY tx_id) AS copy_no"
     candidates = pin(points.selectExpr("*", copy_no).where(f"copy_no <= {count}"))
-    cuts = _divide_space(candidates.where("copy_no = 1"))
+    cuts, tasks = _divide_space(candidates.where("copy_no = 1"))
 
     @F.arrow_udf("int")
     def home_cell(vectors):
@@ -100,14 +102,14 @@ def nearest_neighbours(rows: DataFrame, features: Sequence[str], k: int = 5, exa
 
     residents = candidates.withColumn("cell", home_cell("vector"))
     at_home = residents.where("copy_no = 1").withColumn("reach", F.lit(math.inf))
-    found = _search(residents, at_home, count)
+    found = _search(residents, at_home, count, tasks)
     if isinstance(cuts, Cut):
         found = pin(found)
         bound = f"coalesce(get(found, {k}).distance, double('inf'))"
         travelling = found.withColumn("reach", F.expr(f"{bound} * {1 if exact else APPROXIMATE_REACH}D"))
         visits = travelling.withColumn("cell", F.explode(other_cells("vector", "reach")))
         nearest = F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {count}) AS found")
-        found = found.unionByName(_search(residents, visits, count)).groupBy("vector").agg(nearest)
+        found = found.unionByName(_search(residents, visits, count, tasks)).groupBy("vector").agg(nearest)
 
     others = f"slice(filter(found, other -> other.tx_id != tx_id), 1, {k})"
     return (

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from paysieve.runtime import pin, scratch_folder, shuffle_partitions, small_table
+from paysieve.runtime import pin, small_table, temporary_folder
 
 SLICE = "_slice"
 
@@ -30,7 +30,7 @@ def with_position(
     row's index in its file plus the rows in earlier files; only one count per file is collected.
     """
     spark = rows.sparkSession
-    path = sorted_path or scratch_folder(spark, "sorted")
+    path = sorted_path or temporary_folder(spark)
     rows.orderBy(*order).write.mode("overwrite").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     located = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
@@ -52,8 +52,8 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def slice_per_task(sliced: DataFrame) -> DataFrame:
-    """Give each slice a task of its own; hashing the slice numbers would pile some up and idle others."""
-    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+    """Give each pinned slice a task of its own; hashing their numbers would pile some up and idle others."""
+    return sliced.repartitionById(max(1, len(sliced.inputFiles())), SLICE)
 
 
 def running_totals(

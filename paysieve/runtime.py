@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,9 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paysieve.sources.files import make_temporary_folder
+
 # Below this much input per core, a scan yields fewer tasks than there are cores.
 SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
+_TEMPORARY_ROOTS: dict[str, str] = {}
+_TEMPORARY_ROOTS_LOCK = threading.Lock()
+
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """A session for one machine. On a cluster, let ``spark-submit`` configure the session instead."""
@@ -53,6 +59,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/paysieve-{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """Like :func:`scratch_folder`, but the folder is removed when this application ends."""
+    with _TEMPORARY_ROOTS_LOCK:
+        application = spark.sparkContext.applicationId
+        if application not in _TEMPORARY_ROOTS:
+            _TEMPORARY_ROOTS[application] = make_temporary_folder(spark, _scratch_root(spark))
+    return f"{_TEMPORARY_ROOTS[application]}/{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or else a new one in the shared scratch space."""
     return out_dir or scratch_folder(spark, "output")
@@ -60,7 +75,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table, which outlives any executor and has a known size."""
-    path = scratch_folder(df.sparkSession, "pinned")
+    path = temporary_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,15 @@ def holds_files(spark: SparkSession, path: str, ending: str) -> bool:
     return exists(spark, f"{path}/*{ending}") or exists(spark, f"{path}/*/*{ending}")
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder inside ``parent``, which is removed when the application ends."""
+    path = f"{parent}/paysieve-temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)

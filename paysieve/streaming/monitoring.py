@@ -46,6 +46,12 @@ def track_daily_fraud_rate(
     return table.read()
 
 
+def _calls(deliveries: DataFrame) -> DataFrame:
+    """One row per call: what became of it, and how often it was delivered."""
+    facts = ("request_id", "hour_start", "accepted", F.expr("tx_amount IS NOT NULL AS has_amount"))
+    return parse_bodies(deliveries).groupBy(*facts).agg(F.expr("count(*) AS deliveries"))
+
+
 def track_request_health(
     spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH, follow: bool = False
 ) -> DataFrame:
@@ -59,9 +65,11 @@ def track_request_health(
     seen_path = table_path(out_dir, "seen_requests")
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        earlier = read_batches(spark, seen_path, _SEEN_REQUESTS).where(f"is_first AND batch_no < {batch_no}")
-        calls = batch.groupBy(*batch.columns).agg(F.expr("count(*) AS deliveries"))
-        marked = calls.join(earlier.selectExpr("request_id", "false AS is_first"), "request_id", "left")
+        # A repeat has the time of its original, so files of ids from before this batch's hours are skipped.
+        in_reach = F.col("hour_start") >= batch.agg(F.min("hour_start")).scalar()
+        seen = read_batches(spark, seen_path, _SEEN_REQUESTS)
+        earlier = seen.where(f"is_first AND batch_no < {batch_no}").where(in_reach)
+        marked = _calls(batch).join(earlier.selectExpr("request_id", "false AS is_first"), "request_id", "left")
         write_batch(marked.fillna(True, subset=["is_first"]), seen_path, batch_no)
 
         additions = (
@@ -80,11 +88,6 @@ def track_request_health(
         hourly.publish(totals, version=batch_no)
 
     timed = read_landed(spark, landing_dir, schemas.REQUESTS, files_per_batch).where("received_at IS NOT NULL")
-    stream = parse_bodies(timed).select(
-        "request_id",
-        hour_start("received_at").alias("hour_start"),
-        "accepted",
-        F.expr("tx_amount IS NOT NULL AS has_amount"),
-    )
+    stream = timed.withColumn("hour_start", hour_start("received_at"))
     run_streams({"request_health": stream.writeStream.foreachBatch(process)}, out_dir, follow)
     return hourly.read()
