@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.reasons import RISKY_TERMINAL_RATE
-from paysieve.operators.skew import join_lookup, key_traffic
+from paysieve.operators.skew import join_lookup
 
 # The transaction column of which each lookup value is the mean.
 _MEANS = {"avg_amount": "tx_amount", "fraud_rate": "tx_fraud"}
@@ -64,9 +64,7 @@ def first_entries(entries: DataFrame, key: str) -> DataFrame:
 
 def _traffic(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """A stream cannot be counted ahead, but the ids that were busy in the past are likely to stay so."""
-    if rows.isStreaming:
-        return lookup.where("tx_count > 0").selectExpr(key, "tx_count AS n_rows")
-    return key_traffic(rows, [key])
+    return lookup.where("tx_count > 0").selectExpr(key, "tx_count AS n_rows") if rows.isStreaming else rows
 
 
 def with_customer_stats(rows: DataFrame, customers: DataFrame) -> DataFrame:

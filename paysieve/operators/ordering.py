@@ -1,20 +1,17 @@
-"""Positions, running totals and order statistics over tables that no single task could sort."""
+"""Positions and running totals over tables that no single task could sort."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.runtime import pin, small_table, temporary_folder
 
 SLICE = "_slice"
 
-# A rank is looked up directly once at most this many rows can still hold it.
-MAX_RANK_CANDIDATES = 100_000
-
 
 def ascending(*names: str) -> list[Column]:
     """A sort order that puts missing values last."""
@@ -87,26 +84,3 @@ def running_totals(
         .withColumns({name: F.expr(f"coalesce({name}, 0) + _earlier_{name}") for name in sums})
         .drop(SLICE, *(f"_earlier_{name}" for name in sums))
     )
-
-
-def key_at_share(keys: DataFrame, numerator: int, denominator: int, digits: Sequence[str]) -> Row | None:
-    """The last of the first ``n * numerator // denominator`` rows in column order; None if that is 0.
-
-    Nothing large is sorted. ``digits`` are SQL expressions that rise with the order, coarsest first;
-    a histogram of each in turn narrows the rows down to those few that can hold the wanted rank.
-    """
-    rank = None
-    for digit in digits:
-        histogram = sorted(keys.groupBy(F.expr(digit)).count().collect())
-        if rank is None:
-            rank = sum(size for _, size in histogram) * numerator // denominator
-            if rank == 0:
-                return None
-        for value, size in histogram:
-            if rank <= size:
-                break
-            rank -= size
-        keys = keys.where(f"{digit} = {value}L")
-        if size <= MAX_RANK_CANDIDATES:
-            break
-    return keys.orderBy(*keys.columns).offset(rank - 1).first()

@@ -11,6 +11,7 @@ from paysieve.functions.amounts import amount_deviation
 from paysieve.functions.json_values import is_blank, lenient_double, lenient_int
 from paysieve.operators.decoding import with_json_fields, with_json_members
 from paysieve.operators.lookups import Lookups, with_lookup_stats
+from paysieve.runtime import fits_broadcast, pin
 from paysieve.schemas import SERVING_FEATURES
 
 REJECTION = "Invalid or empty JSON body"
@@ -68,6 +69,11 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     )
 
 
+def decoded_once(parsed: DataFrame, needs_body: str = "NOT accepted") -> DataFrame:
+    """Pin parsed requests that several steps read. Only those that meet ``needs_body`` keep their raw text."""
+    return pin(parsed.withColumn("body", F.expr(f"IF({needs_body}, body, NULL)")))
+
+
 def rejected(parsed: DataFrame) -> DataFrame:
     """The requests that cannot be answered, with their body and error."""
     return parsed.where("NOT accepted").selectExpr("request_id", "body", f"'{REJECTION}' AS error")
@@ -92,7 +98,9 @@ def model_inputs(parsed: DataFrame, lookups: Lookups | None) -> DataFrame:
     if lookups is None:
         sources = {feature: f"supplied_{feature}" for feature in _LOOKED_UP}
     else:
-        rows = with_lookup_stats(rows, lookups)
+        # Joining large lookups reads the rows again to find hot ids, which must not mean parsing them again.
+        is_read_once = rows.isStreaming or all(map(fits_broadcast, lookups))
+        rows = with_lookup_stats(rows if is_read_once else pin(rows), lookups)
         sources = {
             feature: f"IF({key} IS NULL, supplied_{feature}, {feature})"
             for feature, (key, _) in _LOOKED_UP.items()

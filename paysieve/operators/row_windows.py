@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from paysieve.operators.ordering import ascending, with_position
-from paysieve.operators.skew import hot_key_test, key_traffic
+from paysieve.operators.skew import hot_key_test
 
 # How many consecutive rows of a hot key share one window.
 HOT_CHUNK_ROWS = 10_000
@@ -54,7 +54,7 @@ def last_rows_stats(
     A row without an amount still takes a place, and a row without a key gets nulls. The rows of a hot
     key are divided among tasks, with the same result.
     """
-    is_hot = hot_key_test(key_traffic(transactions.where(f"{key} IS NOT NULL"), [key]), [key])
+    is_hot = hot_key_test(transactions.where(f"{key} IS NOT NULL"), [key])
     if is_hot is None:
         return _in_one_window(transactions, key, order, sizes)
     ordinary = _in_one_window(transactions.where(~is_hot), key, order, sizes)

@@ -15,25 +15,22 @@ HOT_KEY_ROWS_SETTING = "spark.paysieve.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 
-def key_traffic(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The number of rows per key, as ``n_rows``."""
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))
-
-
-def hot_key_test(traffic: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that picks the keys too large for one task, or None if there are none.
 
     A key is hot when it alone outweighs an average shuffle partition, so there are fewer hot keys than
-    partitions. They are told by their hash: a collision merely treats a cold key as hot.
+    partitions. They are told by their hash: a collision merely treats a cold key as hot. Where ``rows``
+    are already counts, their column ``n_rows`` says how many rows each stands for.
     """
-    spark = traffic.sparkSession
+    spark = rows.sparkSession
     floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     partitions, key_hash = shuffle_partitions(spark), f"xxhash64({', '.join(keys)})"
-    largest = traffic.selectExpr(key_hash, "n_rows").orderBy(F.expr("-n_rows")).take(partitions)
-    if not largest or largest[0].n_rows <= floor:
+    size = F.expr("sum(double(n_rows)) AS size" if "n_rows" in rows.columns else "count(*) AS size")
+    largest = rows.groupBy(F.expr(key_hash)).agg(size).orderBy(F.expr("-size")).take(partitions)
+    if not largest or largest[0].size <= floor:
         return None
-    (total,) = traffic.selectExpr("sum(double(n_rows))").first()
-    hashes = [f"{value}L" for value, n_rows in largest if n_rows > max(floor, total / partitions)]
+    hot_above = max(floor, rows.agg(size).first().size / partitions)
+    hashes = [f"{value}L" for value, key_size in largest if key_size > hot_above]
     return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else None
 
 
@@ -46,7 +43,7 @@ def join_lookup(
     is first computed and measured. If it really is larger, both sides are shuffled, with the rows of
     hot and null keys scattered over all partitions and the hot keys' lookup rows repeated to meet them.
 
-    ``traffic`` stands in for :func:`key_traffic` of ``rows`` where counting those is costly, or
+    ``traffic`` stands in for ``rows`` in the search for hot keys, where counting those is costly, or
     impossible because they are a stream.
     """
     if not fits_broadcast(lookup):
@@ -55,7 +52,7 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), list(keys), "left")
 
     salts = shuffle_partitions(rows.sparkSession)
-    is_hot = hot_key_test(key_traffic(rows, keys) if traffic is None else traffic, keys)
+    is_hot = hot_key_test(rows if traffic is None else traffic, keys)
     scattered = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
     if is_hot is not None:
         scattered = scattered | is_hot

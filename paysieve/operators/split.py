@@ -1,27 +1,58 @@
 """Splitting transactions by time, so that a model is always tested on its future."""
 
+from __future__ import annotations
+
+import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import EPOCH, micros
-from paysieve.operators.ordering import key_at_share
+from paysieve.operators.ordering import ascending
 
 TRAIN_SHARE = 0.8
 
-_NO_TIME = 2**63 - 1
-# About three days, four seconds and 64 microseconds; then the time itself, and the id in 16-bit steps.
-_DIGITS = ("clock >> 38", "clock >> 22", "clock >> 6", "clock", "tx_id >> 48", "tx_id >> 32", "tx_id >> 16")
+# The cut is looked up directly once at most this many rows can still hold it.
+MAX_CUT_CANDIDATES = 100_000
+SKETCH_ACCURACY = 10_000
+
+# Ever finer histograms, each as a column and the bits that one bin spans: about three days, four seconds
+# and 64 microseconds, then the time itself, and among equal times the id.
+_HISTOGRAMS = (("clock", 38), ("clock", 22), ("clock", 6), ("clock", 0), ("tx_id", 48), ("tx_id", 32), ("tx_id", 16))
 
 
 def _timestamp(clock: int) -> str:
     return f"({EPOCH} + {clock}L * INTERVAL '0.000001' SECOND)"
 
 
-def split_name(is_training: Column) -> Column:
-    """'train' where the condition holds, else 'test'."""
-    return F.when(is_training, "train").otherwise("test")
+def _in_bin(column: str, bits: int, number: int | None) -> str:
+    """The bin as a range of the stored column, which lets the scan skip most files."""
+    if number is None:
+        return "tx_datetime IS NULL"
+    first, last = number << bits, ((number + 1) << bits) - 1
+    if column == "clock":
+        return f"tx_datetime BETWEEN {_timestamp(first)} AND {_timestamp(last)}"
+    return f"{column} BETWEEN {first}L AND {last}L"
+
+
+def _last_training_row(transactions: DataFrame, share: Fraction) -> Row | None:
+    """Find the row at the cut without sorting the table: each histogram tells in which bin to go on."""
+    candidates, rank = transactions.select("tx_datetime", "tx_id", micros("tx_datetime").alias("clock")), None
+    for column, bits in _HISTOGRAMS:
+        sizes = dict(candidates.groupBy(F.expr(f"{column} >> {bits}")).count().collect())
+        if rank is None:
+            rank = math.floor(share * sum(sizes.values()))
+        if rank == 0:
+            return None
+        for number in sorted(sizes, key=lambda number: (number is None, number)):
+            if rank <= sizes[number]:
+                break
+            rank -= sizes[number]
+        candidates = candidates.where(_in_bin(column, bits, number))
+        if sizes[number] <= MAX_CUT_CANDIDATES:
+            break
+    return candidates.select("clock", "tx_id").orderBy(*ascending("clock", "tx_id")).offset(rank - 1).first()
 
 
 def training_period(transactions: DataFrame, share: float = TRAIN_SHARE) -> Column:
@@ -31,16 +62,19 @@ def training_period(transactions: DataFrame, share: float = TRAIN_SHARE) -> Colu
     """
     if not 0 <= share <= 1:
         raise ValueError(f"The training share must lie between 0 and 1, not {share}")
-    keys = transactions.select(F.coalesce(micros("tx_datetime"), F.lit(_NO_TIME)).alias("clock"), "tx_id")
-    last = key_at_share(keys, *Fraction(str(share)).as_integer_ratio(), [f"({digit})" for digit in _DIGITS])
+    last = _last_training_row(transactions, Fraction(str(share)))
     if last is None:
         return F.lit(False)
-    if last.clock == _NO_TIME:
+    if last.clock is None:
         return F.expr(f"tx_datetime IS NOT NULL OR tx_id <= {last.tx_id}L")
     cut = _timestamp(last.clock)
-    return F.expr(
-        f"tx_datetime IS NOT NULL AND tx_datetime <= {cut} AND (tx_datetime < {cut} OR tx_id <= {last.tx_id}L)"
-    )
+    reaches_cut = f"tx_datetime < {cut} OR (tx_datetime = {cut} AND tx_id <= {last.tx_id}L)"
+    return F.expr(f"tx_datetime IS NOT NULL AND ({reaches_cut})")
+
+
+def split_name(is_training: Column) -> Column:
+    """'train' where the condition holds, else 'test'."""
+    return F.when(is_training, "train").otherwise("test")
 
 
 def with_split(transactions: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
@@ -50,5 +84,5 @@ def with_split(transactions: DataFrame, share: float = TRAIN_SHARE) -> DataFrame
 
 def approximate_cut_time(transactions: DataFrame, share: float = TRAIN_SHARE) -> Column:
     """A time with about ``share`` of the timed rows at or before it, from a one-pass sketch."""
-    (clock,) = transactions.select(F.percentile_approx(micros("tx_datetime"), share, 10_000)).first()
+    (clock,) = transactions.select(F.percentile_approx(micros("tx_datetime"), share, SKETCH_ACCURACY)).first()
     return F.expr("CAST(NULL AS timestamp_ntz)" if clock is None else _timestamp(clock))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.names import quoted
 from paysieve.functions.times import MICROS_PER_DAY, micros
-from paysieve.operators.skew import hot_key_test, join_lookup, key_traffic
+from paysieve.operators.skew import hot_key_test, join_lookup
 from paysieve.runtime import pin, shuffle_partitions
 
 # Several lanes per shuffle partition even out the busy and the quiet hours.
@@ -103,8 +103,7 @@ def _totals_with_hot_keys(rows: DataFrame, key: str, lags: Sequence[int], is_hot
     by_bucket = rows.where("_bucket IS NOT NULL").groupBy(key, "_lane", "_bucket")
     buckets = pin(by_bucket.agg(F.expr("count(*) AS n_rows"), *_sums()))
 
-    lane_traffic = buckets.groupBy(key, "_lane").agg(F.expr("sum(n_rows) AS n_rows"))
-    is_swollen = hot_key_test(lane_traffic, [key, "_lane"])
+    is_swollen = hot_key_test(buckets, [key, "_lane"])
     if is_swollen is None:
         totals = _lane_totals(rows, key, lags)
     else:
@@ -143,7 +142,7 @@ def span_stats(transactions: DataFrame, key: str, spans: Mapping[str, Span]) ->
         f"IF({placed}, 0, tx_id) AS _lane",
         *(f"IF({placed}, {term}, 0) AS {name}" for name, term in _MEASURES.items()),
     )
-    is_hot = hot_key_test(key_traffic(transactions.where(placed), [key]), [key])
+    is_hot = hot_key_test(transactions.where(placed), [key])
     totals = _lane_totals(rows, key, lags) if is_hot is None else _totals_with_hot_keys(rows, key, lags, is_hot)
     stats = (f"IF({placed}, {_span_stats(span)}, NULL) AS {name}" for name, span in spans.items())
     return totals.selectExpr(*quoted(transactions.columns), *stats)

@@ -134,7 +134,9 @@ UNION ALL {_holdout_scores("boosted9", SERVING_INPUTS, SERVING_FEATURES)}
 UNION ALL {_holdout_scores("boosted16", HISTORY_FEATURES, EXTENDED_FEATURES)}"""
 
 SAVED_MODEL_METRICS = f"""
-SELECT * EXCLUDE (fraud_precision, fraud_recall, fraud_f1) FROM ({_metrics(_SAVED_MODEL_SCORES)})"""
+SELECT model_name, coalesce(COLUMNS('^(n_rows|frauds|tp|fp|fn|tn)$'), 0), roc_auc,
+    coalesce(average_precision, 0) AS average_precision
+FROM saved_models LEFT JOIN ({_metrics(_SAVED_MODEL_SCORES)}) USING (model_name)"""
 
 SAVED_MODEL_LOSSES = f"""
 SELECT split_name, round_no::INT AS round_no, count(*) AS n_rows,

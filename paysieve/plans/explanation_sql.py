@@ -85,4 +85,6 @@ FROM (
     SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY abs(shap) DESC, feature_no) AS place
     FROM ({attributions(SERVING_INPUTS, "tx_id", "boosted9")}))
 JOIN card_transactions USING (tx_id)
+RIGHT JOIN (SELECT unnest({list(SERVING_FEATURES)}) AS feature, unnest(range(9)) AS feature_no)
+    USING (feature, feature_no)
 GROUP BY feature, feature_no"""

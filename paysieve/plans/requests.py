@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.operators import requests
-from paysieve.runtime import concurrently, output_folder
+from paysieve.operators.drift import feature_drift
+from paysieve.operators.features import serving_features
+from paysieve.runtime import concurrently, output_folder, pin
+from paysieve.schemas import SERVING_FEATURES
 from paysieve.sources.lookup_store import load_lookups
 from paysieve.sources.request_log import read_requests
-from paysieve.sources.tables import write_table
+from paysieve.sources.tables import read_transactions, write_table
 
 
 def parse_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -16,7 +19,7 @@ def parse_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Writes the malformed and the empty ones to ``rejects``.
     """
-    parsed = read_requests(spark, data_dir)
+    parsed = requests.decoded_once(read_requests(spark, data_dir).drop("missing_fields"))
     write_table(requests.rejected(parsed), output_folder(spark, out_dir), "rejects")
     return parsed.selectExpr("request_id", "accepted", *requests.FIELD_NAMES)
 
@@ -27,11 +30,8 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes ``complete_requests`` and ``held_back_requests``.
     """
     out_dir = output_folder(spark, out_dir)
-    checked = (
-        read_requests(spark, data_dir)
-        .where("accepted")
-        .selectExpr("request_id", "received_at", "body", "missing_fields", "missing_fields != '' AS held_back")
-    )
+    accepted = read_requests(spark, data_dir).where("accepted").drop("accepted", *requests.FIELD_NAMES)
+    checked = pin(accepted.selectExpr("*", "missing_fields != '' AS held_back"))
     complete, held_back = concurrently(
         spark,
         lambda: write_table(checked.where("NOT held_back"), out_dir, "complete_requests"),
@@ -53,3 +53,9 @@ def request_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """By day, how often the service finds an id, falls back to zeros, or uses supplied values."""
     return requests.daily_lookup_coverage(read_requests(spark, data_dir), load_lookups(spark, data_dir))
+
+
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the nine inputs look different in requests than in the transactions that models learn from."""
+    history = serving_features(read_transactions(spark, data_dir))
+    return feature_drift(history, request_features(spark, data_dir), SERVING_FEATURES)

@@ -1,8 +1,9 @@
 """The results of the request jobs in plain DuckDB SQL."""
 
 from paysieve.operators.requests import FIELD_NAMES, FIELDS
-from paysieve.plans.features_sql import CUSTOMER_ENTRIES, TERMINAL_ENTRIES
+from paysieve.plans.features_sql import CUSTOMER_ENTRIES, SERVING_INPUTS, TERMINAL_ENTRIES
 from paysieve.plans.ingestion_sql import json_members, member
+from paysieve.schemas import SERVING_FEATURES
 
 _DECIMAL = r"[ \t\r\n]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t\r\n]*"
 
@@ -92,3 +93,25 @@ def _coverage(entity: str) -> str:
 LOOKUP_COVERAGE = f"""
 WITH timed AS (SELECT * FROM ({DECODED_REQUESTS}) WHERE accepted AND received_at IS NOT NULL)
 {_coverage("customer")} UNION ALL {_coverage("terminal")}"""
+
+_EACH_INPUT = f"unnest({list(SERVING_FEATURES)}) AS feature, unnest([{', '.join(SERVING_FEATURES)}]::DOUBLE[]) AS x"
+
+FEATURE_DRIFT = f"""
+WITH inputs AS (
+    SELECT {_EACH_INPUT}, false AS live FROM ({SERVING_INPUTS})
+    UNION ALL SELECT {_EACH_INPUT}, true FROM ({REQUEST_INPUTS})),
+bins AS (
+    SELECT feature, count(*) FILTER (NOT live) + 0.5 AS earlier, count(*) FILTER (live) + 0.5 AS later
+    FROM inputs
+    GROUP BY feature, CASE
+        WHEN feature IN ('tx_hour', 'tx_dayofweek', 'is_weekend') THEN least(greatest(x, -1), 24)
+        ELSE sign(x) * floor(2 * ln(1 + abs(x) * if(feature = 'terminal_fraud_rate', 100, 1))) END),
+indices AS (
+    SELECT feature, sum((q - p) * ln(q / p)) AS stability_index
+    FROM (
+        SELECT feature, earlier / sum(earlier) OVER own AS p, later / sum(later) OVER own AS q
+        FROM bins WINDOW own AS (PARTITION BY feature))
+    GROUP BY feature)
+SELECT feature, avg(x) FILTER (NOT live) AS history_mean, avg(x) FILTER (live) AS live_mean, stability_index,
+    CASE WHEN stability_index < 0.1 THEN 'none' WHEN stability_index < 0.25 THEN 'moderate' ELSE 'severe' END AS drift
+FROM inputs JOIN indices USING (feature) GROUP BY feature, stability_index"""

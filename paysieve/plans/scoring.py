@@ -128,6 +128,31 @@ def daily_review_queue(spark: SparkSession, data_dir: str, count: int = 20) -> D
     )
 
 
+def daily_card_precision(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """If analysts call each day's riskiest customers, how many calls find fraud and how many victims are reached.
+
+    A customer's risk is the serving forest's highest score among their labelled payments of the day.
+    """
+    placed = "tx_datetime IS NOT NULL AND customer_id IS NOT NULL AND tx_fraud IS NOT NULL"
+    cards = pin(
+        _assessed_history(spark, data_dir, placed)
+        .groupBy(F.expr("to_date(tx_datetime) AS tx_date"), "customer_id")
+        .agg(F.expr("max(p) AS risk"), F.expr("max(tx_fraud) AS defrauded"))
+    )
+    everyone = cards.groupBy("tx_date").agg(F.expr("count(*) AS n_cards"), F.expr("sum(defrauded) AS defrauded_cards"))
+    called = (
+        cards.selectExpr("*", "row_number() OVER (PARTITION BY tx_date ORDER BY risk DESC, customer_id) AS rank_no")
+        .where(f"rank_no <= {count}")
+        .groupBy("tx_date")
+        .agg(F.expr("count(*) AS called_cards"), F.expr("sum(defrauded) AS caught_cards"))
+    )
+    shares = {
+        "card_precision": ratio_or_zero("caught_cards", "called_cards"),
+        "card_recall": ratio_or_zero("caught_cards", "defrauded_cards"),
+    }
+    return everyone.join(called, "tx_date").withColumns(shares)
+
+
 def daily_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay history through the deployed forest and frozen lookups: fraud and money caught and missed by day."""
     timed = spread(read_transactions(spark, data_dir).where("tx_datetime IS NOT NULL"), "tx_id")

@@ -82,6 +82,20 @@ SELECT tx_datetime::DATE AS tx_date,
     tx_id, tx_amount, p, prediction, risk_tier, {REASON_CODES}
 FROM ({_SCORED_HISTORY}) WHERE tx_datetime IS NOT NULL QUALIFY rank_no <= 20"""
 
+CARD_PRECISION = f"""
+SELECT tx_date, count(*) AS n_cards, count(*) FILTER (defrauded) AS defrauded_cards,
+    count(*) FILTER (place <= 20) AS called_cards, count(*) FILTER (place <= 20 AND defrauded) AS caught_cards,
+    caught_cards / called_cards AS card_precision,
+    coalesce(caught_cards / nullif(defrauded_cards, 0), 0) AS card_recall
+FROM (
+    SELECT tx_date, bool_or(tx_fraud = 1) AS defrauded,
+        row_number() OVER (PARTITION BY tx_date ORDER BY max(p) DESC, customer_id) AS place
+    FROM ({_SCORED_HISTORY})
+    JOIN (SELECT tx_id, tx_datetime::DATE AS tx_date, customer_id FROM card_transactions) USING (tx_id)
+    WHERE tx_date IS NOT NULL AND customer_id IS NOT NULL AND tx_fraud IS NOT NULL
+    GROUP BY tx_date, customer_id)
+GROUP BY tx_date"""
+
 DAILY_PERFORMANCE = f"""
 SELECT tx_datetime::DATE AS tx_date, count(*) AS n_rows, count(*) FILTER (p > 0.5) AS flagged,
     count(*) FILTER (p > 0.5 AND tx_fraud = 1) AS tp, count(*) FILTER (p > 0.5 AND tx_fraud = 0) AS fp,

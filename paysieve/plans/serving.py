@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.functions.attributions import bar_percents
 from paysieve.models.ensemble import SERVING_FOREST, load_serving_model
 from paysieve.operators import answers
-from paysieve.operators.requests import model_inputs, rejected
+from paysieve.operators.requests import decoded_once, model_inputs, rejected
 from paysieve.plans.requests import request_features
 from paysieve.runtime import concurrently, output_folder
 from paysieve.sources.lookup_store import load_lookups
@@ -29,7 +29,7 @@ def answer_requests(
     flat summary of both. A model that takes other features than a request gives is refused at the start.
     """
     model = load_serving_model(spark, model_dir, model_name)
-    parsed = load_requests(spark, requests_path)
+    parsed = decoded_once(load_requests(spark, requests_path).drop("missing_fields"))
     responses = answers.respond(model_inputs(parsed, load_lookups(spark, lookup_dir)), model)
     written = concurrently(
         spark,
@@ -50,7 +50,8 @@ def write_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Returns the replies as read back.
     """
-    model, parsed = load_serving_model(spark, data_dir), read_requests(spark, data_dir)
+    model = load_serving_model(spark, data_dir)
+    parsed = decoded_once(read_requests(spark, data_dir).drop("missing_fields"))
     responses = answers.respond(model_inputs(parsed, load_lookups(spark, data_dir)), model)
     replies = responses.unionByName(rejected(parsed), allowMissingColumns=True).selectExpr(
         "request_id",
@@ -68,7 +69,8 @@ def score_form_submissions(spark: SparkSession, data_dir: str, out_dir: str | No
     Writes ``held_back_submissions`` and ``form_answers``. Returns both, with the attribution bars.
     """
     out_dir = output_folder(spark, out_dir)
-    model, accepted = load_serving_model(spark, data_dir), read_requests(spark, data_dir).where("accepted")
+    model = load_serving_model(spark, data_dir)
+    accepted = decoded_once(read_requests(spark, data_dir).where("accepted"), needs_body="missing_fields != ''")
     incomplete = accepted.where("missing_fields != ''").select("request_id", "body", "missing_fields")
     responses = answers.respond(model_inputs(accepted.where("missing_fields = ''"), lookups=None), model)
     answered, held_back = concurrently(

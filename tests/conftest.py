@@ -39,10 +39,18 @@ def sample_dir():
     return data_folder("sf0.001")
 
 
-@pytest.fixture(scope="session")
-def awkward_dir(spark, sample_dir, tmp_path_factory):
-    """The generated tables of :mod:`tests.samples`, with the sample models."""
-    folder = tmp_path_factory.mktemp("awkward")
+def with_sample_models(folder: Path) -> Path:
     for name in ("saved_models.parquet", "model_nodes.parquet"):
-        shutil.copyfile(Path(sample_dir, name), folder / name)
-    return write_tables(spark, folder, **samples.awkward_tables())
+        shutil.copyfile(Path(data_folder("sf0.001"), name), folder / name)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(spark, with_sample_models(tmp_path_factory.mktemp("awkward")), **samples.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    no_rows = dict.fromkeys(samples.awkward_tables(), ())
+    return write_tables(spark, with_sample_models(tmp_path_factory.mktemp("empty")), **no_rows)

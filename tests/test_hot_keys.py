@@ -8,7 +8,7 @@ import pytest
 from paysieve import schemas
 from paysieve.operators import row_windows
 from paysieve.operators.row_windows import last_rows_stats
-from paysieve.operators.skew import hot_key_test, join_lookup, key_traffic
+from paysieve.operators.skew import hot_key_test, join_lookup
 from paysieve.operators.time_windows import Span, span_stats
 from paysieve.runtime import pin, small_table
 from paysieve.sources.tables import clean_amounts
@@ -55,10 +55,10 @@ def assert_spans_match_brute_force(transactions):
 
 def test_only_keys_that_outweigh_a_partition_are_hot(spark, as_if_large):
     rows = crowded(spark, key=-5)
-    is_hot = hot_key_test(key_traffic(rows, ["customer_id"]), ["customer_id"])
+    is_hot = hot_key_test(rows, ["customer_id"])
     assert [key for (key,) in rows.where(is_hot).select("customer_id").distinct().collect()] == [-5]
-    assert hot_key_test(key_traffic(rows, ["tx_id"]), ["tx_id"]) is None
-    assert hot_key_test(key_traffic(rows.limit(0), ["tx_id"]), ["tx_id"]) is None
+    assert hot_key_test(rows, ["tx_id"]) is None
+    assert hot_key_test(rows.limit(0), ["tx_id"]) is None
 
 
 def test_a_small_lookup_is_broadcast(spark):

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state gives that result, on ordinary and on awkward tables."""
+"""Every job whose result SQL can state gives that result, on ordinary, awkward and empty tables."""
 
 import pytest
 
@@ -71,6 +71,7 @@ SQL_OF_JOB = {
     scoring.transaction_rule_reasons: scoring_sql.TRANSACTION_REASONS,
     scoring.rule_effectiveness: scoring_sql.RULE_EFFECTIVENESS,
     scoring.daily_review_queue: scoring_sql.REVIEW_QUEUE,
+    scoring.daily_card_precision: scoring_sql.CARD_PRECISION,
     scoring.daily_model_performance: scoring_sql.DAILY_PERFORMANCE,
     scoring.fraud_scenario_breakdown: scoring_sql.SCENARIO_BREAKDOWN,
     explanation.tree_shap: explanation_sql.FOREST_SHAPLEY_VALUES,
@@ -81,6 +82,7 @@ SQL_OF_JOB = {
     requests.request_features: requests_sql.REQUEST_INPUTS,
     requests.request_field_quality: requests_sql.FIELD_QUALITY,
     requests.lookup_coverage: requests_sql.LOOKUP_COVERAGE,
+    requests.request_feature_drift: requests_sql.FEATURE_DRIFT,
     serving.score_requests: serving_sql.REQUEST_OUTCOMES,
     serving.score_form_submissions: serving_sql.FORM_OUTCOMES,
     serving.label_attributions: serving_sql.LABELLED_ATTRIBUTIONS,
@@ -97,3 +99,8 @@ def test_on_sample_tables(spark, sample_dir, job):
 @every_job
 def test_on_awkward_tables_taking_the_routes_of_large_ones(spark, awkward_dir, as_if_large, job):
     assert_same_rows(job(spark, awkward_dir).toArrow(), run_sql(SQL_OF_JOB[job], awkward_dir))
+
+
+@every_job
+def test_on_empty_tables(spark, empty_dir, job):
+    assert_same_rows(job(spark, empty_dir).toArrow(), run_sql(SQL_OF_JOB[job], empty_dir))

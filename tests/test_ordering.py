@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve import schemas
-from paysieve.operators import ordering
+from paysieve.operators import split
 from paysieve.operators.ordering import running_totals, with_position
 from paysieve.operators.split import training_period
 from paysieve.plans.ingestion import sort_transactions
@@ -47,7 +47,7 @@ def test_the_training_period_of_few_rows(spark, count):
 
 @pytest.mark.parametrize("time", ["2025-03-09 02:30:00.000001", None])
 def test_the_cut_falls_by_id_among_many_equal_times(spark, monkeypatch, time):
-    monkeypatch.setattr(ordering, "MAX_RANK_CANDIDATES", 3)
+    monkeypatch.setattr(split, "MAX_CUT_CANDIDATES", 3)
     rows = awkward_payments(40) + [payment((number - 150) * 2**45 + 2**20, time) for number in range(300)]
     transactions = small_table(spark, rows, schemas.TRANSACTIONS)
     training = by_key(transactions.where(training_period(transactions, 0.7)), "tx_id")
