@@ -35,6 +35,20 @@ def holds_files(spark: SparkSession, path: str, ending: str) -> bool:
     return exists(spark, f"{path}/*{ending}") or exists(spark, f"{path}/*/*{ending}")
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Mark ``path`` as a job's output and return it. Anything else that already lies there is refused.
+
+    Outputs share their names with inputs, so without this a mistaken output folder would cost data.
+    """
+    folder, name = path.rsplit("/", 1)
+    file_system, marker = _locate(spark, f"{folder}/_{name}.paysieve")
+    if not file_system.exists(marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by paysieve and will not be replaced")
+        file_system.create(marker).close()
+    return path
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder inside ``parent``, which is removed when the application ends."""
     path = f"{parent}/paysieve-temporary-{uuid.uuid4().hex}"

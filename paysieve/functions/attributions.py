@@ -23,6 +23,11 @@ INPUT_PLACES = 4
 _HALF_TOLERANCE = 1e-9
 
 
+def shap_columns(shap: str, features: Sequence[str]) -> list[Column]:
+    """One ``shap_<feature>`` column for each element of an array of Shapley values."""
+    return [F.expr(f"{shap}[{number}] AS shap_{feature}") for number, feature in enumerate(features)]
+
+
 def ranked_attributions(shap: str, features: Sequence[str], places: int) -> Column:
     """An array of ``(feature, shap_value, input_value, direction)``, largest attribution first.
 

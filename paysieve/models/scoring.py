@@ -60,6 +60,32 @@ def with_shapley_values(rows: DataFrame, model: Ensemble, only: Column | None =
     return rows.withColumns({"base_value": F.lit(float(base_value)), "shap": shap})
 
 
+def attribution_summary(rows: DataFrame, model: Ensemble) -> DataFrame:
+    """The features by mean absolute attribution, with their mean over frauds and how often each is strongest.
+
+    All ties go to the earlier feature. One aggregate covers all features, so the rows are never multiplied.
+    """
+    sizes = ", ".join(f"abs(shap[{number}])" for number in range(len(model.features)))
+    summaries = ", ".join(
+        f"""named_struct(
+            'falling_size', -avg(abs(shap[{number}])),
+            'feature_no', {number},
+            'feature', '{feature}',
+            'mean_abs_shap', avg(abs(shap[{number}])),
+            'mean_shap_fraud', avg(IF(tx_fraud = 1, shap[{number}], NULL)),
+            'top_count', count_if(strongest = {number}))"""
+        for number, feature in enumerate(model.features)
+    )
+    return (
+        with_shapley_values(rows, model)
+        .selectExpr("tx_fraud", "shap", f"array_position(array({sizes}), greatest({sizes})) - 1 AS strongest")
+        .selectExpr(f"sort_array(array({summaries})) AS summaries")
+        .selectExpr("posexplode(summaries) AS (place, entry)")
+        .selectExpr("entry.*", "place + 1 AS rank_no")
+        .drop("falling_size", "feature_no")
+    )
+
+
 def loss_by_round(rows: DataFrame, model: Ensemble, group: str) -> DataFrame:
     """A boosted model's unweighted log loss on labelled rows after each boosting round, per ``group``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paysieve.operators.metrics import score_counts
 from paysieve.operators.ordering import SLICE, in_slices, slice_per_task
-from paysieve.runtime import shuffle_partitions
+from paysieve.runtime import cores, shuffle_partitions
 
 # How many neighbouring stretches of scores are pooled together in one step.
 MERGE_FAN_IN = 64
@@ -51,7 +51,7 @@ def isotonic_calibration(scores: DataFrame) -> DataFrame:
     sliced = in_slices(counts, ["model_name", "p"])
     singles = slice_per_task(sliced).selectExpr("*", f"{SLICE} AS first_slice", f"{SLICE} AS last_slice")
     pools, width = _pool_within(singles, F.col(SLICE)), 1
-    while width < shuffle_partitions(scores.sparkSession):
+    while width < max(shuffle_partitions(scores.sparkSession), cores(scores.sparkSession)):
         width *= MERGE_FAN_IN
         pools = _pool_within(pools, F.expr(f"first_slice DIV {width}"))
 

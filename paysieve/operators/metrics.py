@@ -19,8 +19,9 @@ from paysieve.runtime import pin
 # The precision floors, in percent, for which thresholds are tuned.
 PRECISION_FLOORS = (50, 80, 94)
 
-# The estimated metrics: score bins per unit of log-odds, and the errors that are allowed.
-BINS_PER_LOG_ODD = 512
+# The estimated metrics: enough bins per unit of log-odds to tell scores with four decimals apart, and the
+# errors that are allowed.
+BINS_PER_LOG_ODD = 4096
 ROC_AUC_TOLERANCE, AVERAGE_PRECISION_TOLERANCE = 0.002, 0.01
 
 _FLAGGED = f"p > {FLAG_ABOVE}D"

@@ -8,7 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.runtime import pin, small_table, temporary_folder
+from paysieve.files import claim
+from paysieve.runtime import cores, is_small, pin, small_table, temporary_folder
 
 SLICE = "_slice"
 
@@ -27,7 +28,7 @@ def with_position(
     row's index in its file plus the rows in earlier files; only one count per file is collected.
     """
     spark = rows.sparkSession
-    path = sorted_path or temporary_folder(spark)
+    path = claim(spark, sorted_path) if sorted_path else temporary_folder(spark)
     rows.orderBy(*order).write.mode("overwrite").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     located = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
@@ -45,7 +46,8 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     The cuts come from a sample, so the result is pinned: every reader must see the same slices.
     """
-    return pin(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    one_per_core = [cores(rows.sparkSession)] if is_small(rows) else []
+    return pin(rows.repartitionByRange(*one_per_core, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def slice_per_task(sliced: DataFrame) -> DataFrame:

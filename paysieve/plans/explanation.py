@@ -2,38 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.attributions import ranked_attributions
+from paysieve.functions.attributions import ranked_attributions, shap_columns
 from paysieve.functions.verdicts import prediction
-from paysieve.models.ensemble import EXTENDED_BOOSTED, SERVING_BOOSTED, load_ensemble, load_serving_model
-from paysieve.models.scoring import with_probability, with_shapley_values
+from paysieve.models.ensemble import (
+    EXTENDED_BOOSTED,
+    SERVING_BOOSTED,
+    SERVING_FOREST,
+    load_ensemble,
+    load_serving_model,
+)
+from paysieve.models.scoring import attribution_summary, with_probability, with_shapley_values
 from paysieve.operators.features import history_features, serving_features
-from paysieve.schemas import EXTENDED_FEATURES, SERVING_FEATURES
+from paysieve.schemas import EXTENDED_FEATURES
 from paysieve.sources.tables import read_transactions
 
 RANKING_PLACES = 6
 
 
-def shap_columns(model_order: Sequence[str]) -> list[str]:
-    """SQL for one ``shap_<feature>`` column per serving feature, from the array ``shap``."""
-    return [f"shap[{model_order.index(feature)}] AS shap_{feature}" for feature in SERVING_FEATURES]
-
-
-def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feature pushes the serving forest's probability toward fraud, for every transaction."""
-    model = load_serving_model(spark, data_dir)
+def tree_shap(spark: SparkSession, data_dir: str, model_name: str = SERVING_FOREST) -> DataFrame:
+    """How far each feature pushes a serving model's output toward fraud, for every transaction."""
+    model = load_serving_model(spark, data_dir, model_name)
     inputs = serving_features(read_transactions(spark, data_dir))
     explained = with_probability(with_shapley_values(inputs, model), model)
-    return explained.selectExpr("tx_id", "base_value", "p", *shap_columns(model.features))
+    return explained.select("tx_id", "base_value", "p", *shap_columns("shap", model.features))
 
 
-def rank_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every transaction that the extended boosted model flags, its features by size of attribution."""
-    model = load_ensemble(spark, data_dir, EXTENDED_BOOSTED, EXTENDED_FEATURES)
+def rank_attributions(spark: SparkSession, data_dir: str, model_name: str = EXTENDED_BOOSTED) -> DataFrame:
+    """For every transaction that a 16-feature model flags, its features by size of attribution."""
+    model = load_ensemble(spark, data_dir, model_name, EXTENDED_FEATURES)
     scored = with_probability(history_features(read_transactions(spark, data_dir)), model)
     explained = with_shapley_values(scored.where(prediction("p") == 1), model)
     entries = F.posexplode_outer(ranked_attributions("shap", model.features, RANKING_PLACES)).alias("place", "entry")
@@ -42,29 +41,7 @@ def rank_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def global_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What drives the serving boosted model over all transactions, and over known frauds."""
-    model = load_serving_model(spark, data_dir, SERVING_BOOSTED)
-    sizes = ", ".join(f"abs(shap[{number}])" for number in range(len(model.features)))
-    summaries = ", ".join(
-        f"""named_struct(
-            'falling_size', -avg(abs(shap[{number}])),
-            'feature_no', {number},
-            'feature', '{feature}',
-            'mean_shap_fraud', avg(IF(tx_fraud = 1, shap[{number}], NULL)),
-            'top_count', count_if(strongest = {number}))"""
-        for number, feature in enumerate(model.features)
-    )
-    return (
-        with_shapley_values(serving_features(read_transactions(spark, data_dir)), model)
-        .selectExpr("tx_fraud", "shap", f"array_position(array({sizes}), greatest({sizes})) - 1 AS strongest")
-        .selectExpr(f"sort_array(array({summaries})) AS summaries")
-        .selectExpr("posexplode(summaries) AS (place, entry)")
-        .selectExpr(
-            "entry.feature",
-            "abs(entry.falling_size) AS mean_abs_shap",
-            "entry.mean_shap_fraud",
-            "entry.top_count",
-            "place + 1 AS rank_no",
-        )
-    )
+def global_attribution(spark: SparkSession, data_dir: str, model_name: str = SERVING_BOOSTED) -> DataFrame:
+    """What drives a serving model over all transactions, and over known frauds."""
+    model = load_serving_model(spark, data_dir, model_name)
+    return attribution_summary(serving_features(read_transactions(spark, data_dir)), model)

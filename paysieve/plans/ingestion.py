@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.files import exists
 from paysieve.functions.names import named
 from paysieve.operators import lines
 from paysieve.operators.fingerprints import fingerprint
@@ -14,7 +15,6 @@ from paysieve.operators.ordering import ascending, with_position
 from paysieve.runtime import concurrently, output_folder, pin, settings
 from paysieve.schemas import PAYMENT_COLUMNS
 from paysieve.sources.daily_files import read_daily_lines, read_pickled_days
-from paysieve.sources.files import exists
 from paysieve.sources.snapshots import SnapshotTable
 from paysieve.sources.tables import (
     clean_amounts,

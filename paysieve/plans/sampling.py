@@ -9,8 +9,9 @@ from paysieve.operators import imbalance
 from paysieve.operators.features import history_features
 from paysieve.operators.lookups import build_lookups
 from paysieve.operators.neighbours import nearest_neighbours
-from paysieve.operators.split import approximate_cut_time, training_period, with_split
-from paysieve.runtime import output_folder, pin, spread
+from paysieve.operators.split import approximate_cut_time, split_name, training_period, with_split
+from paysieve.operators.summaries import label_counts
+from paysieve.runtime import output_folder, pin, small_table, spread
 from paysieve.schemas import EXTENDED_FEATURES
 from paysieve.sources.tables import read_table, read_transactions, write_table
 
@@ -29,16 +30,11 @@ def chronological_split_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cut-off time that puts about 80% of the payments into training, and the exact size of each side."""
     transactions = read_transactions(spark, data_dir)
     cut_time = approximate_cut_time(transactions)
-    sides = ", ".join(
-        f"named_struct('split_name', '{name}', 'n_rows', count_if({side}), 'frauds', count_if({side} AND tx_fraud = 1))"
-        for name, side in (("train", "trains"), ("test", "NOT trains"))
-    )
-    return (
-        transactions.withColumn("trains", F.coalesce(F.col("tx_datetime") <= cut_time, F.lit(False)))
-        .selectExpr(f"array({sides}) AS sides", "count(*) AS total_rows")
-        .selectExpr("inline(sides)", "total_rows")
-        .select("split_name", cut_time.alias("cut_time"), "n_rows", "frauds", "total_rows")
-    )
+    side = split_name(F.col("tx_datetime") <= cut_time).alias("split_name")
+    counted = transactions.groupBy(side).agg(*label_counts())
+    sides = small_table(spark, [("train",), ("test",)], "split_name string").join(counted, "split_name", "left")
+    total_rows = F.expr("sum(n_rows) OVER () AS total_rows")
+    return sides.fillna(0).select("split_name", cut_time.alias("cut_time"), "n_rows", "frauds", total_rows)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

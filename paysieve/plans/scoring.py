@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions import reasons
-from paysieve.functions.amounts import ratio_or_zero
-from paysieve.models.ensemble import SERVING_BOOSTED, load_serving_model
-from paysieve.operators import lines
-from paysieve.operators.answers import assess
+from paysieve.models.answers import assess
+from paysieve.models.ensemble import SERVING_BOOSTED, SERVING_FOREST, load_serving_model
+from paysieve.operators import lines, outcomes
 from paysieve.operators.features import live_features, serving_features
 from paysieve.operators.lookups import build_lookups
 from paysieve.operators.patterns import fraud_scenarios
@@ -19,18 +18,27 @@ from paysieve.sources.lookup_store import load_lookups
 from paysieve.sources.tables import read_back, read_transactions, replace_days, table_path, write_table
 
 
-def _assessed_history(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
-    """The transactions that meet a condition, assessed by the serving forest on whole-table features."""
-    inputs = serving_features(read_transactions(spark, data_dir)).where(condition)
-    return assess(inputs, load_serving_model(spark, data_dir))
+def _assessed_history(spark: SparkSession, data_dir: str, model_name: str, *filled: str) -> DataFrame:
+    """The transactions that have the ``filled`` columns, assessed on features of the whole table."""
+    model, inputs = concurrently(
+        spark,
+        lambda: load_serving_model(spark, data_dir, model_name),
+        lambda: serving_features(read_transactions(spark, data_dir)),
+    )
+    for name in filled:
+        inputs = inputs.where(f"{name} IS NOT NULL")
+    return assess(inputs, model)
 
 
-def score_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give every transaction the serving forest's probability, verdict and risk tier.
+def score_transactions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = SERVING_FOREST
+) -> DataFrame:
+    """Give every transaction a serving model's probability, verdict and risk tier.
 
     Writes ``transaction_scores``.
     """
-    scores = _assessed_history(spark, data_dir).select("tx_id", "p", "prediction", "label", "probability", "risk_tier")
+    assessed = _assessed_history(spark, data_dir, model_name)
+    scores = assessed.select("tx_id", "p", "prediction", "label", "probability", "risk_tier")
     return write_table(scores, output_folder(spark, out_dir), "transaction_scores")
 
 
@@ -53,8 +61,12 @@ def score_daily_files(
         lambda: pin(lines.parse_lines(read_daily_lines(spark, input_dir))),
     )
     assessed = assess(live_features(lines.good_lines(parsed), load_lookups(spark, lookup_dir)), model)
-    scores = assessed.select("line_id", "file_date", "p", "prediction", "risk_tier", "reason_codes")
-    days, path = lines.delivered_days(parsed), table_path(out_dir, "daily_scores")
+    scores, days = concurrently(
+        spark,
+        lambda: pin(assessed.select("line_id", "file_date", "p", "prediction", "risk_tier", "reason_codes")),
+        lambda: lines.delivered_days(parsed),
+    )
+    path = table_path(out_dir, "daily_scores")
     concurrently(
         spark,
         lambda: replace_days(scores, path, days.all_bad),
@@ -83,114 +95,46 @@ def transaction_rule_reasons(spark: SparkSession, data_dir: str, out_dir: str |
     return write_table(explained, output_folder(spark, out_dir), "transaction_reasons").drop("reasons")
 
 
-def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each reason rule finds fraud, and how much of that fraud the serving forest misses."""
-    combinations = (
-        _assessed_history(spark, data_dir, "tx_fraud IS NOT NULL")
-        .groupBy("reason_codes", "tx_fraud", "prediction")
-        .agg(F.expr("count(*) AS n_rows"))
-    )
-
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(n_rows) FILTER (WHERE {condition}), 0)"
-
-    def tally(code: str) -> str:
-        fired = f"find_in_set('{code}', reason_codes) > 0"
-        return f"""named_struct(
-            'reason_code', '{code}',
-            'hits', {rows_where(fired)},
-            'sole_hits', {rows_where(f"reason_codes = '{code}'")},
-            'frauds', {rows_where(f"{fired} AND tx_fraud = 1")},
-            'frauds_model_missed', {rows_where(f"{fired} AND tx_fraud = 1 AND prediction = 0")})"""
-
-    tallies = ", ".join(tally(code) for code in reasons.REASON_CODES)
-    return (
-        combinations.selectExpr(f"array({tallies}) AS tallies", f"{rows_where('tx_fraud = 1')} AS all_frauds")
-        .selectExpr("inline(tallies)", "all_frauds")
-        .withColumn("fraud_precision", ratio_or_zero("frauds", "hits"))
-        .withColumn("fraud_recall", ratio_or_zero("frauds", "all_frauds"))
-        .drop("all_frauds")
-    )
-
+def rule_effectiveness(spark: SparkSession, data_dir: str, model_name: str = SERVING_FOREST) -> DataFrame:
+    """How well each reason rule finds fraud, and how much of that fraud a serving model misses."""
+    return outcomes.rule_tallies(_assessed_history(spark, data_dir, model_name, "tx_fraud"))
 
-def daily_review_queue(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """Each day's riskiest payments for analysts to review, with verdict, risk tier and reasons.
 
-    Spark keeps only each task's best rows per day before it shuffles, so no day is ever gathered whole.
-    """
-    rank = "row_number() OVER (PARTITION BY tx_date ORDER BY p DESC, tx_amount DESC, tx_id)"
-    shown = ("tx_id", "tx_amount", "p", "prediction", "risk_tier", "reason_codes")
-    return (
-        _assessed_history(spark, data_dir, "tx_datetime IS NOT NULL")
-        .selectExpr("to_date(tx_datetime) AS tx_date", *shown)
-        .selectExpr("tx_date", f"{rank} AS rank_no", *shown)
-        .where(f"rank_no <= {count}")
-    )
+def daily_review_queue(
+    spark: SparkSession, data_dir: str, count: int = 20, model_name: str = SERVING_FOREST
+) -> DataFrame:
+    """Each day's riskiest payments for analysts to review, with verdict, risk tier and reasons."""
+    return outcomes.review_queue(_assessed_history(spark, data_dir, model_name, "tx_datetime"), count)
 
 
-def daily_card_precision(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+def daily_card_precision(
+    spark: SparkSession, data_dir: str, count: int = 20, model_name: str = SERVING_FOREST
+) -> DataFrame:
     """If analysts call each day's riskiest customers, how many calls find fraud and how many victims are reached.
 
-    A customer's risk is the serving forest's highest score among their labelled payments of the day.
+    A customer's risk is the highest score among their labelled payments of the day.
     """
-    placed = "tx_datetime IS NOT NULL AND customer_id IS NOT NULL AND tx_fraud IS NOT NULL"
-    cards = pin(
-        _assessed_history(spark, data_dir, placed)
-        .groupBy(F.expr("to_date(tx_datetime) AS tx_date"), "customer_id")
-        .agg(F.expr("max(p) AS risk"), F.expr("max(tx_fraud) AS defrauded"))
-    )
-    everyone = cards.groupBy("tx_date").agg(F.expr("count(*) AS n_cards"), F.expr("sum(defrauded) AS defrauded_cards"))
-    called = (
-        cards.selectExpr("*", "row_number() OVER (PARTITION BY tx_date ORDER BY risk DESC, customer_id) AS rank_no")
-        .where(f"rank_no <= {count}")
-        .groupBy("tx_date")
-        .agg(F.expr("count(*) AS called_cards"), F.expr("sum(defrauded) AS caught_cards"))
-    )
-    shares = {
-        "card_precision": ratio_or_zero("caught_cards", "called_cards"),
-        "card_recall": ratio_or_zero("caught_cards", "defrauded_cards"),
-    }
-    return everyone.join(called, "tx_date").withColumns(shares)
+    assessed = _assessed_history(spark, data_dir, model_name, "tx_datetime", "customer_id", "tx_fraud")
+    return outcomes.card_precision(assessed, count)
 
 
-def daily_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay history through the deployed forest and frozen lookups: fraud and money caught and missed by day."""
+def daily_model_performance(spark: SparkSession, data_dir: str, model_name: str = SERVING_FOREST) -> DataFrame:
+    """Replay history through the deployed model and frozen lookups: fraud and money caught and missed by day."""
     timed = spread(read_transactions(spark, data_dir).where("tx_datetime IS NOT NULL"), "tx_id")
-    assessed = assess(live_features(timed, load_lookups(spark, data_dir)), load_serving_model(spark, data_dir))
-    cells = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
-    cell = {name: f"tx_fraud = {actual} AND prediction = {predicted}" for name, (actual, predicted) in cells.items()}
-    tp, fp, fn, _ = (f"count_if({condition})" for condition in cell.values())
-    return assessed.groupBy(F.expr("to_date(tx_datetime) AS tx_date")).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("sum(prediction) AS flagged"),
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in cell.items()),
-        ratio_or_zero(tp, f"{tp} + {fp}").alias("fraud_precision"),
-        ratio_or_zero(tp, f"{tp} + {fn}").alias("fraud_recall"),
-        F.expr(f"sum(IF({cell['tp']}, tx_amount, 0)) AS amount_caught"),
-        F.expr(f"sum(IF({cell['fn']}, tx_amount, 0)) AS amount_missed"),
-    )
+    inputs = live_features(timed, load_lookups(spark, data_dir))
+    return outcomes.daily_performance(assess(inputs, load_serving_model(spark, data_dir, model_name)))
 
 
-def fraud_scenario_breakdown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fraud_scenario_breakdown(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = SERVING_FOREST
+) -> DataFrame:
     """Sort known frauds into high value, terminal compromise and leaked credentials, and see what is caught.
 
-    Writes each fraud with its scenario and the serving forest's score to ``fraud_scenarios``. Returns, per
-    scenario, the frauds and the money involved and how much of both the forest flags.
+    Writes each fraud with its scenario and a serving model's score to ``fraud_scenarios``. Returns, per
+    scenario, the frauds and the money involved and how much of both the model flags.
     """
     transactions = read_transactions(spark, data_dir)
     inputs = serving_features(pin(fraud_scenarios(transactions)), build_lookups(transactions))
-    assessed = assess(inputs, load_serving_model(spark, data_dir))
+    assessed = assess(inputs, load_serving_model(spark, data_dir, model_name))
     frauds = assessed.select("tx_id", "customer_id", "terminal_id", "tx_amount", "scenario", "p", "prediction")
-    return (
-        write_table(frauds, output_folder(spark, out_dir), "fraud_scenarios")
-        .groupBy("scenario")
-        .agg(
-            F.expr("count(*) AS frauds"),
-            F.expr("sum(prediction) AS caught"),
-            F.expr("count_if(prediction = 0) AS missed"),
-            F.expr("avg(prediction) AS fraud_recall"),
-            F.expr("avg(tx_amount) AS avg_amount"),
-            F.expr("sum(prediction * tx_amount) AS amount_caught"),
-            F.expr("sum((1 - prediction) * tx_amount) AS amount_missed"),
-        )
-    )
+    return outcomes.catch_rates(write_table(frauds, output_folder(spark, out_dir), "fraud_scenarios"), "scenario")

@@ -63,18 +63,18 @@ SELECT tx_id, {REASON_CODES},
 FROM ({SERVING_INPUTS})"""
 
 RULE_EFFECTIVENESS = f"""
-WITH fired AS (
-    SELECT *, unnest(string_split(reason_codes, ',')) AS reason_code
-    FROM (SELECT tx_fraud, prediction, {REASON_CODES} FROM ({_SCORED_HISTORY}) WHERE tx_fraud IS NOT NULL)),
-codes AS (
-    SELECT unnest(['high_amount', 'above_usual_spend', 'odd_hour', 'risky_terminal', 'new_customer',
-                   'no_rule_fired']) AS reason_code)
-SELECT reason_code, count(tx_fraud) AS hits, count(*) FILTER (reason_codes = reason_code) AS sole_hits,
-    count(*) FILTER (tx_fraud = 1) AS frauds,
-    count(*) FILTER (tx_fraud = 1 AND prediction = 0) AS frauds_model_missed,
+WITH labelled AS (SELECT tx_fraud, prediction, {REASON_CODES} FROM ({_SCORED_HISTORY}) WHERE tx_fraud IS NOT NULL),
+every_code AS (
+    SELECT *, unnest(['high_amount', 'above_usual_spend', 'odd_hour', 'risky_terminal', 'new_customer',
+                      'no_rule_fired']) AS reason_code
+    FROM (SELECT * FROM labelled UNION ALL SELECT NULL, NULL, ''))
+SELECT reason_code, count(*) FILTER (fired) AS hits, count(*) FILTER (reason_codes = reason_code) AS sole_hits,
+    count(*) FILTER (fired AND tx_fraud = 1) AS frauds,
+    count(*) FILTER (fired AND tx_fraud = 1 AND prediction = 0) AS frauds_model_missed,
     coalesce(frauds / nullif(hits, 0), 0) AS fraud_precision,
-    coalesce(frauds / nullif((SELECT sum(tx_fraud) FROM card_transactions), 0), 0) AS fraud_recall
-FROM codes LEFT JOIN fired USING (reason_code) GROUP BY reason_code"""
+    coalesce(frauds / nullif(sum(tx_fraud), 0), 0) AS fraud_recall
+FROM (SELECT *, list_contains(string_split(reason_codes, ','), reason_code) AS fired FROM every_code)
+GROUP BY reason_code"""
 
 REVIEW_QUEUE = f"""
 SELECT tx_datetime::DATE AS tx_date,

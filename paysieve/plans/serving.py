@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.attributions import bar_percents
+from paysieve.models import answers
 from paysieve.models.ensemble import SERVING_FOREST, load_serving_model
-from paysieve.operators import answers
 from paysieve.operators.requests import decoded_once, model_inputs, rejected
 from paysieve.plans.requests import request_features
 from paysieve.runtime import concurrently, output_folder
@@ -45,12 +45,14 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return answer_requests(spark, requests_path, data_dir, data_dir, output_folder(spark, out_dir))
 
 
-def write_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_responses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = SERVING_FOREST
+) -> DataFrame:
     """Write the exact JSON reply that each caller gets, be it an answer or an error, to ``replies``.
 
     Returns the replies as read back.
     """
-    model = load_serving_model(spark, data_dir)
+    model = load_serving_model(spark, data_dir, model_name)
     parsed = decoded_once(read_requests(spark, data_dir).drop("missing_fields"))
     responses = answers.respond(model_inputs(parsed, load_lookups(spark, data_dir)), model)
     replies = responses.unionByName(rejected(parsed), allowMissingColumns=True).selectExpr(
@@ -63,13 +65,15 @@ def write_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stored.withColumnRenamed("response", "response_json")
 
 
-def score_form_submissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_form_submissions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = SERVING_FOREST
+) -> DataFrame:
     """The web form in bulk: hold back incomplete submissions, and score the rest from typed values alone.
 
     Writes ``held_back_submissions`` and ``form_answers``. Returns both, with the attribution bars.
     """
     out_dir = output_folder(spark, out_dir)
-    model = load_serving_model(spark, data_dir)
+    model = load_serving_model(spark, data_dir, model_name)
     accepted = decoded_once(read_requests(spark, data_dir).where("accepted"), needs_body="missing_fields != ''")
     incomplete = accepted.where("missing_fields != ''").select("request_id", "body", "missing_fields")
     responses = answers.respond(model_inputs(accepted.where("missing_fields = ''"), lookups=None), model)
@@ -90,9 +94,9 @@ def score_form_submissions(spark: SparkSession, data_dir: str, out_dir: str | No
     return shown.unionByName(held_back.drop("body"), allowMissingColumns=True)
 
 
-def label_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_attributions(spark: SparkSession, data_dir: str, model_name: str = SERVING_FOREST) -> DataFrame:
     """Each request's nine attributions as the service shows them: ranked, labelled and with a bar length."""
-    explained = answers.explain(request_features(spark, data_dir), load_serving_model(spark, data_dir))
+    explained = answers.explain(request_features(spark, data_dir), load_serving_model(spark, data_dir, model_name))
     return (
         explained.withColumn("bars", bar_percents("shap_values"))
         .selectExpr("request_id", "bars", "posexplode_outer(shap_values) AS (place, entry)")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paysieve.sources.files import make_temporary_folder
+from paysieve.files import make_temporary_folder
 
 # Below this much input per core, a scan yields fewer tasks than there are cores.
 SMALL_INPUT_BYTES_PER_CORE = 4 << 20

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.files import glob, publish_text, read_text
 from paysieve.runtime import small_table
-from paysieve.sources.files import glob, publish_text, read_text
 
 _MARKER = "_published.json"
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve import schemas
+from paysieve.files import claim, exists, holds_files
 from paysieve.functions.amounts import nan_to_null
 from paysieve.functions.names import quoted
 from paysieve.runtime import cores, is_small
-from paysieve.sources.files import exists, holds_files
 
 
 def table_path(folder: str, name: str) -> str:
@@ -30,15 +30,19 @@ def clean_amounts(transactions: DataFrame) -> DataFrame:
 
 
 def load_transactions(spark: SparkSession, path: str, extra_columns: bool = False) -> DataFrame:
-    """All transactions in a folder of daily Parquet files; fails if there is no such file.
+    """All transactions in a folder of daily Parquet files; fails if there is none or a column is lacking.
 
     With ``extra_columns``, columns beyond the declared ones are kept too, from whichever files have them.
     """
     if not holds_files(spark, path, ".parquet"):
         raise FileNotFoundError(f"There are no daily transaction files (*.parquet) at {path}")
-    reader = spark.read.option("pathGlobFilter", "*.parquet")
-    reader = reader.option("mergeSchema", True) if extra_columns else reader.schema(schemas.TRANSACTIONS)
-    return clean_amounts(reader.parquet(path))
+    stored = spark.read.parquet(path, pathGlobFilter="*.parquet", mergeSchema=extra_columns)
+    lacking = {"tx_id", *schemas.PAYMENT_COLUMNS} - {name.lower() for name in stored.columns}
+    if lacking:
+        raise ValueError(f"The transaction files at {path} lack the columns {sorted(lacking)}")
+    if not extra_columns:
+        stored = spark.read.schema(schemas.TRANSACTIONS).parquet(path, pathGlobFilter="*.parquet")
+    return clean_amounts(stored)
 
 
 def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,35 +56,36 @@ def read_back(written: DataFrame, path: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, folder: str, name: str, divided_by: str | None = None) -> DataFrame:
-    """Replace the table ``name`` in ``folder`` as a whole and return it as read back."""
-    path = table_path(folder, name)
+    """Write the table ``name`` in ``folder``, in place of an earlier run's, and return it as read back."""
+    path = claim(df.sparkSession, table_path(folder, name))
     df.write.parquet(path, mode="overwrite", partitionBy=divided_by)
     return read_back(df, path)
 
 
 def write_json_lines(df: DataFrame, folder: str, name: str, read_as: str | None = None) -> DataFrame:
     """Like :func:`write_table`, but as JSON lines without null fields, read back in the schema ``read_as``."""
-    path = f"{folder.rstrip('/')}/{name}"
+    path = claim(df.sparkSession, f"{folder.rstrip('/')}/{name}")
     df.write.json(path, mode="overwrite", ignoreNullFields=True)
     return df.sparkSession.read.schema(read_as or df.schema).json(path)
 
 
-def write_days(df: DataFrame, path: str, keep_other_days: bool = False) -> None:
-    """Write a table divided by ``file_date``, replacing either all of it or just the days in ``df``.
-
-    A small day gets about one file, and a large day is divided among as many tasks as it needs.
-    """
+def _by_day(df: DataFrame, overwrite: str) -> DataFrameWriter:
+    """A small day gets about one file, and a large day is divided among as many tasks as it needs."""
     if is_small(df):
-        by_day = df.repartitionByRange(cores(df.sparkSession), "file_date", F.hash(*df.columns))
+        days = df.repartitionByRange(cores(df.sparkSession), "file_date", F.hash(*df.columns))
     else:
-        by_day = df.hint("rebalance", "file_date")
-    writer = by_day.write.option("partitionOverwriteMode", "dynamic" if keep_other_days else "static")
-    writer.parquet(path, mode="overwrite", partitionBy="file_date")
+        days = df.hint("rebalance", "file_date")
+    return days.write.partitionBy("file_date").mode("overwrite").option("partitionOverwriteMode", overwrite)
+
+
+def write_days(df: DataFrame, path: str) -> None:
+    """Write a whole table divided by ``file_date``, in place of an earlier run's."""
+    _by_day(df, "static").parquet(claim(df.sparkSession, path))
 
 
 def replace_days(df: DataFrame, path: str, empty_days: list[date]) -> None:
-    """Replace the days in ``df``, and also the ``empty_days``, which came again without any rows."""
-    write_days(df, path, keep_other_days=True)
+    """Replace just the days in ``df``, and the ``empty_days``, which came again without any rows."""
+    _by_day(df, "dynamic").parquet(path)
     for day_path in (f"{path}/file_date={day}" for day in empty_days):
         if exists(df.sparkSession, day_path):
             df.drop("file_date").limit(0).write.parquet(day_path, mode="overwrite")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from paysieve import schemas
+from paysieve.files import exists
 from paysieve.runtime import small_table
-from paysieve.sources.files import exists
 from paysieve.sources.snapshots import SnapshotTable
 from paysieve.sources.tables import clean_amounts, read_back, table_path
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve import schemas
+from paysieve.models import answers
 from paysieve.models.ensemble import SERVING_FOREST, load_serving_model
-from paysieve.operators import answers
 from paysieve.operators.features import live_features
 from paysieve.operators.requests import model_inputs, parse_bodies, rejected
 from paysieve.sources.lookup_store import freeze_lookups

@@ -77,6 +77,12 @@ def test_a_folder_without_daily_files_is_refused(spark, tmp_path):
         ingestion.convert_pickles(spark, str(tmp_path), str(tmp_path / "out"), trusted=True)
 
 
+def test_transaction_files_that_lack_a_column_are_refused(spark, tmp_path):
+    write_rows(spark, tmp_path / "day.parquet", "tx_id bigint, tx_amount double", [(1, 5.0)])
+    with pytest.raises(ValueError, match="tx_fraud"):
+        load_transactions(spark, str(tmp_path))
+
+
 def test_pickles_are_only_read_when_trusted(spark, tmp_path):
     with pytest.raises(PermissionError):
         ingestion.convert_pickles(spark, str(tmp_path), str(tmp_path / "out"))

@@ -11,8 +11,8 @@ import pandas as pd
 import pytest
 
 from paysieve import schemas
+from paysieve.models.answers import assess
 from paysieve.models.ensemble import load_serving_model
-from paysieve.operators.answers import assess
 from paysieve.operators.features import live_features
 from paysieve.plans import ingestion_sql, lookups_sql, requests_sql, serving_sql
 from paysieve.sources.lookup_store import load_lookups
