@@ -136,5 +136,5 @@ def fraud_scenario_breakdown(
     transactions = read_transactions(spark, data_dir)
     inputs = serving_features(pin(fraud_scenarios(transactions)), build_lookups(transactions))
     assessed = assess(inputs, load_serving_model(spark, data_dir, model_name))
-    frauds = assessed.select("tx_id", "customer_id", "terminal_id", "tx_amount", "scenario", "p", "prediction")
+    frauds = assessed.select(*transactions.columns, "scenario", "p", "prediction")
     return outcomes.catch_rates(write_table(frauds, output_folder(spark, out_dir), "fraud_scenarios"), "scenario")

@@ -22,8 +22,9 @@ def spark():
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """Make small inputs take the routes of large ones: nothing fits a broadcast, and busy keys are hot."""
+    monkeypatch.setattr("paysieve.runtime.SMALL_INPUT_BYTES_PER_CORE", 0)
     values = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
