@@ -112,7 +112,7 @@ def point_in_time_features(transactions: DataFrame) -> DataFrame:
     """The nine serving features from strictly earlier payments only, with the gaps filled last."""
     past = Span(days=None, with_present=False)
     with_customer = span_stats(transactions, "customer_id", {"customer_past": past})
-    derived = span_stats(with_customer, "terminal_id", {"terminal_past": past}).selectExpr(
+    derived = span_stats(with_customer, "terminal_id", {"terminal_past": past}, origin=transactions).selectExpr(
         "*",
         "customer_past.avg_amount AS cust_avg_amount",
         "customer_past.tx_count AS cust_tx_count",

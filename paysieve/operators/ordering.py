@@ -19,6 +19,12 @@ def ascending(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
+def _by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Range partitions: one per core for a small input, else as many as Spark finds right for its size."""
+    one_per_core = [cores(rows.sparkSession)] if is_small(rows) else []
+    return rows.repartitionByRange(*one_per_core, *order)
+
+
 def with_position(
     rows: DataFrame, order: Sequence[Column], name: str, sorted_path: str | None = None
 ) -> DataFrame:
@@ -29,7 +35,7 @@ def with_position(
     """
     spark = rows.sparkSession
     path = claim(spark, sorted_path) if sorted_path else temporary_folder(spark)
-    rows.orderBy(*order).write.mode("overwrite").parquet(path)
+    _by_range(rows, order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     located = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
 
@@ -46,8 +52,7 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     The cuts come from a sample, so the result is pinned: every reader must see the same slices.
     """
-    one_per_core = [cores(rows.sparkSession)] if is_small(rows) else []
-    return pin(rows.repartitionByRange(*one_per_core, *order).withColumn(SLICE, F.spark_partition_id()))
+    return pin(_by_range(rows, order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def slice_per_task(sliced: DataFrame) -> DataFrame:

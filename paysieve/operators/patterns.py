@@ -7,8 +7,7 @@ from paysieve.functions.reasons import RISKY_TERMINAL_RATE
 from paysieve.functions.times import week_start
 from paysieve.operators.skew import join_lookup
 from paysieve.operators.summaries import label_counts
-
-SCENARIOS = ("high_value", "terminal_compromise", "leaked_credentials")
+from paysieve.runtime import pin
 
 # A fraud is set against the payments of this many days before and after it. At a compromised terminal
 # much of the business is fraud; a leaked card is misused among its owner's ordinary payments.
@@ -44,17 +43,20 @@ def risky_episodes(transactions: DataFrame, limit: float = RISKY_TERMINAL_RATE)
     )
 
 
-def _mark_bursts(payments: DataFrame, key: str, is_fraud: str, rate: float, name: str) -> DataFrame:
-    """Set ``name`` on a key's days around which, one fraud aside, more than ``rate`` is still fraud."""
-    around = f"OVER (PARTITION BY {key} ORDER BY day RANGE BETWEEN {BURST_DAYS} PRECEDING AND {BURST_DAYS} FOLLOWING)"
-    bursts = (
-        payments.where(f"{key} IS NOT NULL AND day IS NOT NULL")
+def _bursts(labelled: DataFrame, frauds: DataFrame, key: str, rate: float) -> DataFrame:
+    """A key's days with ``frauds``, around which, one of them aside, they still exceed ``rate``."""
+    nearby_days = f"RANGE BETWEEN {BURST_DAYS} PRECEDING AND {BURST_DAYS} FOLLOWING"
+    around = f"OVER (PARTITION BY {key} ORDER BY day {nearby_days})"
+    return (
+        labelled.selectExpr(key, "day", "false AS is_counted")
+        .unionByName(frauds.selectExpr(key, "day", "true AS is_counted"))
+        .where(f"{key} IS NOT NULL AND day IS NOT NULL")
         .groupBy(key, "day")
-        .agg(F.expr("count(*) AS labelled"), F.expr(f"count_if({is_fraud}) AS frauds"))
-        .selectExpr("*", f"sum(frauds) {around} - 1 > {rate}D * (sum(labelled) {around} - 1) AS {name}")
-        .where(f"frauds > 0 AND {name}")
+        .agg(F.expr("count_if(NOT is_counted) AS labelled"), F.expr("count_if(is_counted) AS frauds"))
+        .selectExpr("*", f"sum(frauds) {around} - 1 > {rate}D * (sum(labelled) {around} - 1) AS is_burst")
+        .where("frauds > 0 AND is_burst")
+        .select(key, "day")
     )
-    return join_lookup(payments, bursts.select(key, "day", name), [key, "day"])
 
 
 def fraud_scenarios(transactions: DataFrame) -> DataFrame:
@@ -64,8 +66,10 @@ def fraud_scenarios(transactions: DataFrame) -> DataFrame:
     customer's card is 'leaked_credentials'. What stands alone is a one-off 'high_value' theft.
     """
     labelled = transactions.where("tx_fraud IS NOT NULL").selectExpr("*", "unix_date(to_date(tx_datetime)) AS day")
-    by_terminal = _mark_bursts(labelled, "terminal_id", "tx_fraud = 1", COMPROMISED_RATE, "compromised")
-    by_both = _mark_bursts(by_terminal, "customer_id", "tx_fraud = 1 AND compromised IS NULL", LEAKED_RATE, "leaked")
-    alone, compromised, leaked = SCENARIOS
-    scenario = f"CASE WHEN compromised THEN '{compromised}' WHEN leaked THEN '{leaked}' ELSE '{alone}' END"
-    return by_both.where("tx_fraud = 1").selectExpr(*transactions.columns, f"{scenario} AS scenario")
+    frauds = labelled.where("tx_fraud = 1")
+    at_terminals = _bursts(labelled, frauds, "terminal_id", COMPROMISED_RATE)
+    frauds = pin(join_lookup(frauds, at_terminals.selectExpr("*", "true AS compromised"), ["terminal_id", "day"]))
+    on_cards = _bursts(labelled, frauds.where("compromised IS NULL"), "customer_id", LEAKED_RATE)
+    frauds = join_lookup(frauds, on_cards.selectExpr("*", "true AS leaked"), ["customer_id", "day"])
+    scenario = "IF(compromised, 'terminal_compromise', IF(leaked, 'leaked_credentials', 'high_value'))"
+    return frauds.selectExpr(*transactions.columns, f"{scenario} AS scenario")

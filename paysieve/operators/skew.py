@@ -26,8 +26,9 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     partitions, key_hash = shuffle_partitions(spark), f"xxhash64({', '.join(keys)})"
     size = F.expr("sum(double(n_rows)) AS size" if "n_rows" in rows.columns else "count(*) AS size")
-    largest = rows.groupBy(F.expr(key_hash)).agg(size).orderBy(F.expr("-size")).take(partitions)
-    if not largest or largest[0].size <= floor:
+    large = rows.groupBy(F.expr(key_hash)).agg(size).where(f"size > {floor}")
+    largest = large.orderBy(F.desc("size")).take(partitions)
+    if not largest:
         return None
     hot_above = max(floor, rows.agg(size).first().size / partitions)
     hashes = [f"{value}L" for value, key_size in largest if key_size > hot_above]
@@ -56,8 +57,10 @@ def join_lookup(
     scattered = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
     if is_hot is not None:
         scattered = scattered | is_hot
-    # The salt comes from the row's content, so a retried task sends each row the same way.
-    salt = F.when(scattered, F.pmod(F.hash(*quoted(rows.columns)), F.lit(salts))).otherwise(0)
+    # Unlike a random salt, this sends each row the same way when a task is retried. The partition number
+    # separates even rows that are copies of each other.
+    ids = ", ".join(quoted(name for name in rows.columns if name in keys or name.endswith("_id")))
+    salt = F.when(scattered, F.expr(f"pmod(bigint(hash({ids})) + spark_partition_id(), {salts})")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(scattered, salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt)
     return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], "left").drop("_salt")

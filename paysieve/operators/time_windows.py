@@ -93,16 +93,28 @@ def _other_lane_totals(buckets: DataFrame, key: str, lags: Sequence[int], lanes:
     return buckets.selectExpr(key, "_bucket", *totals)
 
 
-def _totals_with_hot_keys(rows: DataFrame, key: str, lags: Sequence[int], is_hot: Column) -> DataFrame:
-    lanes = min(LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_LANES)
+def _measured(transactions: DataFrame, placed: str) -> DataFrame:
+    """Add the clock, lane 0 and the measures. Rows in no span count for nothing and get lanes of their own."""
+    measures = (f"IF({placed}, {term}, 0) AS {name}" for name, term in _MEASURES.items())
+    clocked = transactions.withColumn("_clock", micros("tx_datetime"))
+    return clocked.selectExpr("*", f"IF({placed}, 0, tx_id) AS _lane", *measures)
+
+
+def _in_lanes(rows: DataFrame, is_hot: Column, lanes: int) -> DataFrame:
+    """Move the rows of hot keys to the lane of their time of day; ``_bucket`` numbers a lane on one day."""
     time_of_day = f"pmod(_clock, {MICROS_PER_DAY})"
-    lane = f"{time_of_day} * {lanes} DIV {MICROS_PER_DAY}"
-    bucket = f"(_clock - {time_of_day}) DIV {MICROS_PER_DAY} * {lanes} + {lane}"
-    rows = rows.withColumn("_bucket", F.when(is_hot, F.expr(bucket)))
-    rows = rows.withColumn("_lane", F.expr(f"coalesce(pmod(_bucket, {lanes}), _lane)"))
-    by_bucket = rows.where("_bucket IS NOT NULL").groupBy(key, "_lane", "_bucket")
+    bucket = f"(_clock - {time_of_day}) DIV {MICROS_PER_DAY} * {lanes} + {time_of_day} * {lanes} DIV {MICROS_PER_DAY}"
+    bucketed = rows.withColumn("_bucket", F.when(is_hot, F.expr(bucket)))
+    return bucketed.withColumn("_lane", F.expr(f"coalesce(pmod(_bucket, {lanes}), _lane)"))
+
+
+def _divided_totals(rows: DataFrame, origin: DataFrame, key: str, lags: Sequence[int], is_hot: Column) -> DataFrame:
+    """What :func:`_lane_totals` would give with one lane per key, but with the hot keys divided."""
+    lanes = min(LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_LANES)
+    by_bucket = _in_lanes(origin, is_hot, lanes).where("_bucket IS NOT NULL").groupBy(key, "_lane", "_bucket")
     buckets = pin(by_bucket.agg(F.expr("count(*) AS n_rows"), *_sums()))
 
+    rows = _in_lanes(rows, is_hot, lanes)
     is_swollen = hot_key_test(buckets, [key, "_lane"])
     if is_swollen is None:
         totals = _lane_totals(rows, key, lags)
@@ -129,20 +141,21 @@ def _span_stats(span: Span) -> str:
         'fraud_rate', try_divide({total("_frauds")}, {total("_labels")}))"""
 
 
-def span_stats(transactions: DataFrame, key: str, spans: Mapping[str, Span]) -> DataFrame:
+def span_stats(
+    transactions: DataFrame, key: str, spans: Mapping[str, Span], origin: DataFrame | None = None
+) -> DataFrame:
     """Add, under each span's name, a struct of the key's ``tx_count``, ``avg_amount`` and ``fraud_rate``.
 
-    A row without a key or a time is in no span, and its own structs are null.
+    A row without a key or a time is in no span, and its own structs are null. ``origin`` holds the same
+    transactions at an earlier step, where they are cheaper to read.
     """
+    origin = transactions if origin is None else origin
     placed = f"{key} IS NOT NULL AND tx_datetime IS NOT NULL"
     lags = sorted({lag for span in spans.values() for lag in (span.end_lag, span.start_lag)} - {None})
-    # Rows that are in no span count for nothing, and get lanes of their own so as not to pile up.
-    rows = transactions.withColumn("_clock", micros("tx_datetime")).selectExpr(
-        "*",
-        f"IF({placed}, 0, tx_id) AS _lane",
-        *(f"IF({placed}, {term}, 0) AS {name}" for name, term in _MEASURES.items()),
-    )
-    is_hot = hot_key_test(transactions.where(placed), [key])
-    totals = _lane_totals(rows, key, lags) if is_hot is None else _totals_with_hot_keys(rows, key, lags, is_hot)
+    rows, is_hot = _measured(transactions, placed), hot_key_test(origin.where(placed), [key])
+    if is_hot is None:
+        totals = _lane_totals(rows, key, lags)
+    else:
+        totals = _divided_totals(rows, _measured(origin, placed), key, lags, is_hot)
     stats = (f"IF({placed}, {_span_stats(span)}, NULL) AS {name}" for name, span in spans.items())
     return totals.selectExpr(*quoted(transactions.columns), *stats)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.files import exists
+from paysieve.files import claim, exists
 from paysieve.functions.names import named
 from paysieve.operators import lines
 from paysieve.operators.fingerprints import fingerprint
@@ -18,11 +18,11 @@ from paysieve.sources.daily_files import read_daily_lines, read_pickled_days
 from paysieve.sources.snapshots import SnapshotTable
 from paysieve.sources.tables import (
     clean_amounts,
+    gather_days,
     read_table,
     read_transactions,
     replace_days,
     table_path,
-    write_days,
     write_table,
 )
 
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 
 def _numbered(parsed: DataFrame) -> DataFrame:
-    """The payments among the lines, with ``tx_id`` counting from 0 in delivery order."""
+    """The payments among the lines, with ``tx_id`` counting from 0; they come sorted by day and line."""
     return with_position(lines.good_lines(parsed), ascending("file_date", "line_id"), "tx_id")
 
 
@@ -46,7 +46,7 @@ def load_daily_files(spark: SparkSession, input_dir: str, out_dir: str) -> DataF
     )
     _, summary = concurrently(
         spark,
-        lambda: write_days(payments, table_path(out_dir, "card_transactions")),
+        lambda: write_table(payments, out_dir, "card_transactions", divided_by="file_date"),
         lambda: write_table(lines.load_summary(parsed), out_dir, "load_summary").first(),
     )
     log.info("Loaded %s", summary.asDict())
@@ -115,10 +115,11 @@ def apply_delivery(spark: SparkSession, input_dir: str, store_dir: str) -> DataF
         lambda: _reserve_ids(spark, store_dir, parsed, before),
     )
     payments = numbered.selectExpr(f"tx_id + {first_id}L AS tx_id", *PAYMENT_COLUMNS, "file_date")
+    set_aside = gather_days(lines.bad_lines(parsed))
     concurrently(
         spark,
         lambda: replace_days(payments, table_path(store_dir, "card_transactions"), days.all_bad),
-        lambda: replace_days(lines.bad_lines(parsed), table_path(store_dir, "delivery_quarantine"), days.all_good),
+        lambda: replace_days(set_aside, table_path(store_dir, "delivery_quarantine"), days.all_good),
     )
 
     totals = {
@@ -142,7 +143,8 @@ def replace_redelivered_days(spark: SparkSession, data_dir: str, out_dir: str |
     store_dir = output_folder(spark, out_dir)
     store = table_path(store_dir, "card_transactions")
     if not exists(spark, f"{store}/_SUCCESS"):
-        write_days(read_table(spark, data_dir, "card_transactions"), store)
+        copy = gather_days(read_table(spark, data_dir, "card_transactions"))
+        copy.write.parquet(claim(spark, store), mode="overwrite", partitionBy="file_date")
     return apply_delivery(spark, table_path(data_dir, "daily_file_lines"), store_dir)
 
 

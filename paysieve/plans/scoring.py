@@ -15,7 +15,7 @@ from paysieve.operators.patterns import fraud_scenarios
 from paysieve.runtime import concurrently, output_folder, pin, spread
 from paysieve.sources.daily_files import read_daily_lines
 from paysieve.sources.lookup_store import load_lookups
-from paysieve.sources.tables import read_back, read_transactions, replace_days, table_path, write_table
+from paysieve.sources.tables import gather_days, read_back, read_transactions, replace_days, table_path, write_table
 
 
 def _assessed_history(spark: SparkSession, data_dir: str, model_name: str, *filled: str) -> DataFrame:
@@ -60,17 +60,14 @@ def score_daily_files(
         lambda: load_serving_model(spark, model_dir, model_name),
         lambda: pin(lines.parse_lines(read_daily_lines(spark, input_dir))),
     )
-    assessed = assess(live_features(lines.good_lines(parsed), load_lookups(spark, lookup_dir)), model)
-    scores, days = concurrently(
-        spark,
-        lambda: pin(assessed.select("line_id", "file_date", "p", "prediction", "risk_tier", "reason_codes")),
-        lambda: lines.delivered_days(parsed),
-    )
-    path = table_path(out_dir, "daily_scores")
+    assessed = assess(gather_days(live_features(lines.good_lines(parsed), load_lookups(spark, lookup_dir))), model)
+    scores = assessed.select("line_id", "file_date", "p", "prediction", "risk_tier", "reason_codes")
+    set_aside = gather_days(lines.bad_lines(parsed))
+    days, path = lines.delivered_days(parsed), table_path(out_dir, "daily_scores")
     concurrently(
         spark,
         lambda: replace_days(scores, path, days.all_bad),
-        lambda: replace_days(lines.bad_lines(parsed), table_path(out_dir, "scoring_quarantine"), days.all_good),
+        lambda: replace_days(set_aside, table_path(out_dir, "scoring_quarantine"), days.all_good),
     )
     return read_back(scores, path).where(F.col("file_date").isin(days.delivered))
 

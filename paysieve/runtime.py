@@ -94,19 +94,21 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(df) <= limit
+    return _estimated_bytes(df._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` is too small for its scan to keep every core busy."""
-    return _estimated_bytes(df) < SMALL_INPUT_BYTES_PER_CORE * cores(df.sparkSession)
+    """Whether all that ``df`` reads is too little for its scans to keep every core busy."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(_estimated_bytes(inputs.apply(number)) for number in range(inputs.size()))
+    return input_bytes < SMALL_INPUT_BYTES_PER_CORE * cores(df.sparkSession)
 
 
 def spread(df: DataFrame, *unique_key: str) -> DataFrame:

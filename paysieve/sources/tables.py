@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve import schemas
@@ -69,23 +69,16 @@ def write_json_lines(df: DataFrame, folder: str, name: str, read_as: str | None
     return df.sparkSession.read.schema(read_as or df.schema).json(path)
 
 
-def _by_day(df: DataFrame, overwrite: str) -> DataFrameWriter:
-    """A small day gets about one file, and a large day is divided among as many tasks as it needs."""
+def gather_days(df: DataFrame) -> DataFrame:
+    """Ahead of a write by ``file_date``: a small day goes to one task, a large one to as many as it needs."""
     if is_small(df):
-        days = df.repartitionByRange(cores(df.sparkSession), "file_date", F.hash(*df.columns))
-    else:
-        days = df.hint("rebalance", "file_date")
-    return days.write.partitionBy("file_date").mode("overwrite").option("partitionOverwriteMode", overwrite)
-
-
-def write_days(df: DataFrame, path: str) -> None:
-    """Write a whole table divided by ``file_date``, in place of an earlier run's."""
-    _by_day(df, "static").parquet(claim(df.sparkSession, path))
+        return df.repartitionByRange(cores(df.sparkSession), "file_date", F.hash(*df.columns))
+    return df.hint("rebalance", "file_date")
 
 
 def replace_days(df: DataFrame, path: str, empty_days: list[date]) -> None:
     """Replace just the days in ``df``, and the ``empty_days``, which came again without any rows."""
-    _by_day(df, "dynamic").parquet(path)
+    df.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="file_date")
     for day_path in (f"{path}/file_date={day}" for day in empty_days):
         if exists(df.sparkSession, day_path):
             df.drop("file_date").limit(0).write.parquet(day_path, mode="overwrite")

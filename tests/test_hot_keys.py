@@ -75,6 +75,11 @@ def test_a_large_lookup_is_joined_with_the_hot_key_scattered(spark, as_if_large,
     assert_same_rows(joined.toArrow(), rows.join(lookup, "customer_id", "left").toArrow())
 
 
+def test_copies_of_one_row_are_scattered_too(spark, as_if_large):
+    rows = spark.range(0, 8_000, numPartitions=40).selectExpr("IF(id % 2 = 0, 0, id) AS customer_id")
+    assert largest_task_share(join_lookup(rows, spark.range(10).toDF("customer_id"), ["customer_id"])) < 0.3
+
+
 @pytest.mark.parametrize("key", [-5, "NULL"])
 def test_windows_divide_a_hot_key_among_tasks(spark, as_if_large, monkeypatch, key):
     monkeypatch.setattr(row_windows, "HOT_CHUNK_ROWS", 200)
