@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,8 +41,8 @@ def claim(spark: SparkSession, path: str) -> str:
 
     Outputs share their names with inputs, so without this a mistaken output folder would cost data.
     """
-    folder, name = path.rsplit("/", 1)
-    file_system, marker = _locate(spark, f"{folder}/_{name}.paysieve")
+    folder, name = posixpath.split(path.rstrip("/"))
+    file_system, marker = _locate(spark, posixpath.join(folder, f"_{name}.paysieve"))
     if not file_system.exists(marker):
         if exists(spark, path):
             raise FileExistsError(f"{path} was not written by paysieve and will not be replaced")
