@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+HISTORY_FOLDER = "_replaced"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -36,29 +41,42 @@ def holds_files(spark: SparkSession, path: str, ending: str) -> bool:
     return exists(spark, f"{path}/*{ending}") or exists(spark, f"{path}/*/*{ending}")
 
 
-def claim(spark: SparkSession, path: str) -> str:
-    """Mark ``path`` as a job's output and return it. Anything else that already lies there is refused.
-
-    Outputs share their names with inputs, so without this a mistaken output folder would cost data.
-    """
-    folder, name = posixpath.split(path.rstrip("/"))
-    file_system, marker = _locate(spark, posixpath.join(folder, f"_{name}.paysieve"))
-    if not file_system.exists(marker):
-        if exists(spark, path):
-            raise FileExistsError(f"{path} was not written by paysieve and will not be replaced")
-        file_system.create(marker).close()
-    return path
-
-
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder inside ``parent``, which is removed when the application ends."""
-    path = f"{parent}/paysieve-temporary-{uuid.uuid4().hex}"
+    """Make a new, hidden folder inside ``parent``, which is removed when the application ends."""
+    path = posixpath.join(parent, f"_paysieve-temporary-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
 
+def _move_if_present(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(origin):
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(origin, destination):
+            raise OSError(f"Could not move {source} to {target}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str, subfolders: Sequence[str] | None = None) -> Iterator[str]:
+    """Give a new path to write to, whose content then takes the place of ``path`` or of its ``subfolders``.
+
+    The earlier content stays in place until the write has succeeded. It is then kept, never deleted, in a
+    dated folder under :data:`HISTORY_FOLDER` beside ``path``.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    parent, name = posixpath.split(path.rstrip("/"))
+    draft = f"{make_temporary_folder(spark, parent)}/{name}"
+    yield draft
+    history = posixpath.join(parent, HISTORY_FOLDER, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}", name)
+    for part in [""] if subfolders is None else [f"/{subfolder}" for subfolder in subfolders]:
+        _move_if_present(spark, path + part, history + part)
+        _move_if_present(spark, draft + part, path + part)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)
@@ -71,11 +89,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see either whole or not at all."""
-    file_system, draft = _locate(spark, f"{path}.draft")
-    stream = file_system.create(draft, True)
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, _locate(spark, path)[1]):
-        raise OSError(f"Could not create {path}")
+    _move_if_present(spark, draft, path)

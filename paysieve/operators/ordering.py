@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.files import claim
+from paysieve.files import replacing
 from paysieve.runtime import cores, is_small, pin, small_table, temporary_folder
 
 SLICE = "_slice"
@@ -34,8 +34,9 @@ def with_position(
     row's index in its file plus the rows in earlier files; only one count per file is collected.
     """
     spark = rows.sparkSession
-    path = claim(spark, sorted_path) if sorted_path else temporary_folder(spark)
-    _by_range(rows, order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    path = sorted_path or temporary_folder(spark)
+    with replacing(spark, path) as target:
+        _by_range(rows, order).sortWithinPartitions(*order).write.parquet(target)
     stored = spark.read.schema(rows.schema).parquet(path)
     located = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
 

@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.files import claim, exists
+from paysieve.files import exists
 from paysieve.functions.names import named
 from paysieve.operators import lines
 from paysieve.operators.fingerprints import fingerprint
 from paysieve.operators.ordering import ascending, with_position
-from paysieve.runtime import concurrently, output_folder, pin, settings
+from paysieve.runtime import concurrently, output_folder, pin, settings, small_table
 from paysieve.schemas import PAYMENT_COLUMNS
 from paysieve.sources.daily_files import read_daily_lines, read_pickled_days
 from paysieve.sources.snapshots import SnapshotTable
@@ -23,6 +23,7 @@ from paysieve.sources.tables import (
     read_transactions,
     replace_days,
     table_path,
+    write_parquet,
     write_table,
 )
 
@@ -91,8 +92,7 @@ def _reserve_ids(spark: SparkSession, store_dir: str, delivery: DataFrame, store
         return earlier.first_id
     used = reserved.select("last_id").unionByName(stored_days.select("last_id"))
     (first_id,) = used.selectExpr("coalesce(max(last_id) + 1, 0)").first()
-    entry = spark.sql(f"SELECT '{mark}' AS delivery, {first_id}L AS first_id, {first_id + size - 1}L AS last_id")
-    ledger.publish(reserved.unionByName(entry))
+    ledger.publish(reserved.unionByName(small_table(spark, [(mark, first_id, first_id + size - 1)], ledger.schema)))
     return first_id
 
 
@@ -118,8 +118,8 @@ def apply_delivery(spark: SparkSession, input_dir: str, store_dir: str) -> DataF
     set_aside = gather_days(lines.bad_lines(parsed))
     concurrently(
         spark,
-        lambda: replace_days(payments, table_path(store_dir, "card_transactions"), days.all_bad),
-        lambda: replace_days(set_aside, table_path(store_dir, "delivery_quarantine"), days.all_good),
+        lambda: replace_days(payments, table_path(store_dir, "card_transactions"), days),
+        lambda: replace_days(set_aside, table_path(store_dir, "delivery_quarantine"), days),
     )
 
     totals = {
@@ -143,8 +143,7 @@ def replace_redelivered_days(spark: SparkSession, data_dir: str, out_dir: str |
     store_dir = output_folder(spark, out_dir)
     store = table_path(store_dir, "card_transactions")
     if not exists(spark, f"{store}/_SUCCESS"):
-        copy = gather_days(read_table(spark, data_dir, "card_transactions"))
-        copy.write.parquet(claim(spark, store), mode="overwrite", partitionBy="file_date")
+        write_parquet(gather_days(read_table(spark, data_dir, "card_transactions")), store, divided_by="file_date")
     return apply_delivery(spark, table_path(data_dir, "daily_file_lines"), store_dir)
 
 

@@ -66,10 +66,10 @@ def score_daily_files(
     days, path = lines.delivered_days(parsed), table_path(out_dir, "daily_scores")
     concurrently(
         spark,
-        lambda: replace_days(scores, path, days.all_bad),
-        lambda: replace_days(set_aside, table_path(out_dir, "scoring_quarantine"), days.all_good),
+        lambda: replace_days(scores, path, days),
+        lambda: replace_days(set_aside, table_path(out_dir, "scoring_quarantine"), days),
     )
-    return read_back(scores, path).where(F.col("file_date").isin(days.delivered))
+    return read_back(scores, path).where(F.col("file_date").isin(days))
 
 
 def score_new_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paysieve.files import glob, publish_text, read_text
 from paysieve.runtime import small_table
+from paysieve.sources.tables import write_parquet
 
 _MARKER = "_published.json"
 
@@ -52,7 +53,7 @@ class SnapshotTable:
         if version is None:
             version = max(versions, default=-1) + 1
         if version not in versions:
-            rows.write.parquet(self._path(version), mode="overwrite")
+            write_parquet(rows, self._path(version))
             publish_text(self.spark, f"{self._path(version)}/{_MARKER}", json.dumps(note or {}))
 
     def upsert(self, changes: DataFrame, keys: list[str]) -> None:

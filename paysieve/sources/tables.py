@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve import schemas
-from paysieve.files import claim, exists, holds_files
+from paysieve.files import holds_files, replacing
 from paysieve.functions.amounts import nan_to_null
 from paysieve.functions.names import quoted
 from paysieve.runtime import cores, is_small
@@ -55,17 +56,23 @@ def read_back(written: DataFrame, path: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(path).selectExpr(*quoted(written.columns))
 
 
+def write_parquet(df: DataFrame, path: str, divided_by: str | None = None) -> None:
+    """Write Parquet files that take the place of whatever an earlier run left at ``path``."""
+    with replacing(df.sparkSession, path) as target:
+        df.write.parquet(target, partitionBy=divided_by)
+
+
 def write_table(df: DataFrame, folder: str, name: str, divided_by: str | None = None) -> DataFrame:
-    """Write the table ``name`` in ``folder``, in place of an earlier run's, and return it as read back."""
-    path = claim(df.sparkSession, table_path(folder, name))
-    df.write.parquet(path, mode="overwrite", partitionBy=divided_by)
-    return read_back(df, path)
+    """Write the table ``name`` in ``folder``, in place of an earlier one, and return it as read back."""
+    write_parquet(df, table_path(folder, name), divided_by)
+    return read_back(df, table_path(folder, name))
 
 
 def write_json_lines(df: DataFrame, folder: str, name: str, read_as: str | None = None) -> DataFrame:
     """Like :func:`write_table`, but as JSON lines without null fields, read back in the schema ``read_as``."""
-    path = claim(df.sparkSession, f"{folder.rstrip('/')}/{name}")
-    df.write.json(path, mode="overwrite", ignoreNullFields=True)
+    path = f"{folder.rstrip('/')}/{name}"
+    with replacing(df.sparkSession, path) as target:
+        df.write.json(target, ignoreNullFields=True)
     return df.sparkSession.read.schema(read_as or df.schema).json(path)
 
 
@@ -76,9 +83,7 @@ def gather_days(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "file_date")
 
 
-def replace_days(df: DataFrame, path: str, empty_days: list[date]) -> None:
-    """Replace just the days in ``df``, and the ``empty_days``, which came again without any rows."""
-    df.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="file_date")
-    for day_path in (f"{path}/file_date={day}" for day in empty_days):
-        if exists(df.sparkSession, day_path):
-            df.drop("file_date").limit(0).write.parquet(day_path, mode="overwrite")
+def replace_days(df: DataFrame, path: str, days: Sequence[date]) -> None:
+    """Make ``df`` the content of some ``days`` of a table divided by ``file_date``, even where it has no rows."""
+    with replacing(df.sparkSession, path, [f"file_date={day}" for day in days]) as target:
+        df.write.parquet(target, partitionBy="file_date")

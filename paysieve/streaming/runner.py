@@ -11,7 +11,7 @@ from paysieve import schemas
 from paysieve.files import exists
 from paysieve.runtime import small_table
 from paysieve.sources.snapshots import SnapshotTable
-from paysieve.sources.tables import clean_amounts, read_back, table_path
+from paysieve.sources.tables import clean_amounts, read_back, table_path, write_parquet
 
 FILES_PER_BATCH = 31
 
@@ -65,7 +65,7 @@ def upsert_stream(totals: DataFrame, table: SnapshotTable, keys: list[str], out_
 
 def write_batch(rows: DataFrame, path: str, batch_no: int) -> None:
     """Append one batch's rows to a table. A replayed batch replaces its own rows, so none are doubled."""
-    rows.write.parquet(f"{path}/batch_no={batch_no}", mode="overwrite")
+    write_parquet(rows, f"{path}/batch_no={batch_no}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:

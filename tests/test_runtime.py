@@ -4,11 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from paysieve.plans.lookups import customer_profile
+from paysieve.files import HISTORY_FOLDER
 from paysieve.runtime import concurrently, pin, scratch_folder, settings
-from paysieve.sources.tables import read_table
-from tests.samples import WORKED_PAYMENTS
-from tests.support import write_tables
+from paysieve.sources.tables import write_table
 
 
 def test_pinned_results_lie_in_the_shared_folder(spark):
@@ -24,11 +22,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "output")
 
 
-def test_a_table_from_elsewhere_is_not_replaced(spark, tmp_path):
-    folder = write_tables(spark, tmp_path, card_transactions=WORKED_PAYMENTS, customer_lookup=[(1, 1, 5.0, 2)])
-    with pytest.raises(FileExistsError):
-        customer_profile(spark, folder, out_dir=folder)
-    assert read_table(spark, folder, "customer_lookup").collect() == [(1, 1, 5.0, 2)]
+def test_a_replaced_table_is_kept(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "numbers")
+    assert write_table(spark.range(5), str(tmp_path), "numbers").count() == 5
+    (earlier,) = tmp_path.glob(f"{HISTORY_FOLDER}/*/numbers.parquet")
+    assert spark.read.parquet(str(earlier)).count() == 3
+
+
+def test_a_failed_rerun_leaves_the_earlier_table_in_place(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="made to fail"):
+        write_table(spark.range(5).where("assert_true(id < 4, 'made to fail') IS NULL"), str(tmp_path), "numbers")
+    assert spark.read.parquet(str(tmp_path / "numbers.parquet")).count() == 3
 
 
 def test_a_failing_step_fails_its_job_and_settings_are_restored(spark):
