@@ -10,7 +10,7 @@ from paysieve import schemas
 from paysieve.models.ensemble import load_ensemble
 from paysieve.models.store import load_pipeline
 from paysieve.models.training import BoostedTrees, RandomForest, feature_names, fit
-from paysieve.plans import evaluation_sql, experiments, exploration_sql, training
+from paysieve.plans import evaluation_sql, experiments, explanation_sql, exploration_sql, features_sql, training
 from paysieve.plans.serving import answer_requests
 from paysieve.runtime import small_table
 from paysieve.schemas import EXTENDED_FEATURES, SERVING_FEATURES
@@ -113,13 +113,18 @@ def test_exported_trees_are_whole_and_score_like_the_fitted_forest(spark, awkwar
     assert trees.max_score_gap.max() <= 1e-9
 
 
-def test_a_trained_forest_explains_exactly_its_flagged_rows(spark, awkward_dir):
-    rows = training.explain_trained_forest(spark, awkward_dir, forest=FOREST).toPandas()
+def test_a_trained_forest_explains_its_flagged_rows_as_its_node_table_does(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, card_transactions=awkward_payments())
+    rows = training.explain_trained_forest(spark, folder, folder, FOREST).toPandas().set_index("tx_id")
     shap, flagged = rows.filter(like="shap_"), rows.prediction == 1
     assert flagged.any()
     assert shap[~flagged].isna().all(axis=None)
     assert np.allclose((rows.base_value + shap.sum(axis=1, skipna=False))[flagged], rows.p[flagged], atol=1e-9)
 
+    stated = run_sql(explanation_sql.attributions(features_sql.SERVING_INPUTS, "tx_id", "forest"), folder).to_pandas()
+    expected = stated.pivot(index="tx_id", columns="feature_no", values="shap").loc[rows.index[flagged]]
+    assert np.allclose(shap[flagged], expected, rtol=0, atol=1e-9)
+
 
 def test_requests_are_served_from_fresh_lookups(spark, awkward_dir):
     answers = training.train_then_serve(spark, awkward_dir, forest=FOREST).toPandas()
