@@ -22,7 +22,7 @@ from paysieve.files import make_temporary_folder
 SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
 _TEMPORARY_ROOTS: dict[str, str] = {}
-_TEMPORARY_ROOTS_LOCK = threading.Lock()
+_SCRATCH_LOCK = threading.RLock()
 
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
@@ -44,15 +44,13 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
 
 def _scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; only a local session may lack one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="paysieve-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    with _SCRATCH_LOCK:
+        if context.getCheckpointDir() is None:
+            if not named and not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="paysieve-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -62,7 +60,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def temporary_folder(spark: SparkSession) -> str:
     """Like :func:`scratch_folder`, but the folder is removed when this application ends."""
-    with _TEMPORARY_ROOTS_LOCK:
+    with _SCRATCH_LOCK:
         application = spark.sparkContext.applicationId
         if application not in _TEMPORARY_ROOTS:
             _TEMPORARY_ROOTS[application] = make_temporary_folder(spark, _scratch_root(spark))
