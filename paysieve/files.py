@@ -50,6 +50,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Like :func:`make_temporary_folder`, but the folder is removed at the end of the ``with`` block."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def _move_if_present(spark: SparkSession, source: str, target: str) -> None:
     (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
     if file_system.exists(origin):

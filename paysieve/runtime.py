@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -16,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paysieve.files import make_temporary_folder
+from paysieve.files import make_temporary_folder, short_lived_folder
 
 # Below this much input per core, a scan yields fewer tasks than there are cores.
 SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
 _TEMPORARY_ROOTS: dict[str, str] = {}
 _SCRATCH_LOCK = threading.RLock()
+_SCOPE_ROOT: ContextVar[str | None] = ContextVar("scope_root", default=None)
 
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
@@ -59,12 +61,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """Like :func:`scratch_folder`, but the folder is removed when this application ends."""
+    """Like :func:`scratch_folder`, but removed when the :func:`scratch_scope`, or else the application, ends."""
     with _SCRATCH_LOCK:
         application = spark.sparkContext.applicationId
         if application not in _TEMPORARY_ROOTS:
             _TEMPORARY_ROOTS[application] = make_temporary_folder(spark, _scratch_root(spark))
-    return f"{_TEMPORARY_ROOTS[application]}/{uuid.uuid4().hex}"
+    return f"{_SCOPE_ROOT.get() or _TEMPORARY_ROOTS[application]}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of a ``with`` block, whatever this thread pinned inside it."""
+    with short_lived_folder(spark, _scratch_root(spark)) as root:
+        outer = _SCOPE_ROOT.set(root)
+        try:
+            yield
+        finally:
+            _SCOPE_ROOT.reset(outer)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -128,10 +141,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 4) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
+def session_with(spark: SparkSession, values: dict[str, Any]) -> SparkSession:
+    """A separate session with the settings of ``spark`` and then ``values``, which no other work will notice."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (spark.conf.getAll | values).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, Any]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

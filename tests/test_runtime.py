@@ -4,8 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from paysieve.files import HISTORY_FOLDER
-from paysieve.runtime import concurrently, pin, scratch_folder, settings
+from paysieve.files import HISTORY_FOLDER, exists
+from paysieve.runtime import concurrently, pin, scratch_folder, scratch_scope, session_with, settings
 from paysieve.sources.tables import write_table
 
 
@@ -40,3 +40,17 @@ def test_a_failing_step_fails_its_job_and_settings_are_restored(spark):
     with pytest.raises(ZeroDivisionError), settings(spark, {"spark.sql.caseSensitive": True}):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_a_scope_frees_what_was_pinned_in_it_and_nothing_else(spark):
+    outside = pin(spark.range(3))
+    with scratch_scope(spark):
+        files = concurrently(spark, lambda: pin(spark.range(3)))[0].inputFiles()
+    assert files and not any(exists(spark, file) for file in files)
+    assert outside.count() == 3
+
+
+def test_a_separate_session_inherits_settings_but_keeps_its_own(spark):
+    session = session_with(spark, {"spark.sql.caseSensitive": True})
+    assert session.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert [each.conf.get("spark.sql.caseSensitive") for each in (session, spark)] == ["true", "false"]
