@@ -5,8 +5,8 @@ for clean ones, less the share of toxic texts that the class prior says they hol
 
     risk = prior * loss(toxic as toxic) + max(0, loss(unlabelled as clean) - prior * loss(toxic as clean))
 
-The model is linear in the presence of words and word beginnings, so a few insults weigh as much in a long text
-as in a short one. Spark first screens those features; the driver then fits the ones that remain.
+The model is linear in the presence of words and word beginnings, so insults are not diluted by a long text. Spark
+first screens those features; the driver then fits the ones that remain.
 """
 
 from __future__ import annotations
@@ -30,29 +30,41 @@ from paysieve.runtime import scratch_scope, spread
 STEM_BYTES = (4, 5, 6, 7, 8)
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
+# Long texts hold more words by chance, so reaching each of these sizes in bytes is a feature that can only acquit.
+SIZE_STEPS = 1 << np.arange(10, 17)
+
+# The loss is the log loss of a probability kept this far from 0 and 1. Unbounded, it would let a few very toxic
+# texts turn a small error in the prior into a large one in the risk.
+LOSS_FLOOR = 1e-5
+
+_ROLES = ["is_toxic", "is_unlabelled"]
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """Bounds on what is fitted, and how.
 
     The sample has at most ``max_toxic`` confirmed and ``max_unlabelled`` other documents. A feature is used when
-    the G statistic of its frequency in the two reaches ``min_evidence``; at most ``max_features`` are.
+    the G statistic of its frequency in the two reaches ``min_evidence``; at most ``max_features`` are. The
+    penalties are in units of one confirmed document's loss.
     """
 
     max_toxic: int = 10_000
     max_unlabelled: int = 30_000
     max_features: int = 1_000
     min_evidence: float = 18.0
-    steps: int = 400
+    steps: int = 300
     rate: float = 0.2
-    penalty: float = 0.02
+    l1_penalty: float = 0.1
+    l2_penalty: float = 0.01
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the 64-bit key of every lower-cased word and word beginning in ``texts``."""
+    """The row and the 64-bit key of every lower-cased word, word beginning and size step of ``texts``."""
     words = Words.of(pc.utf8_lower(texts), _WORD_BYTES)
     rows, lengths, heads = segment_numbers(words.counts()), words.ends - words.starts, words.heads()
-    holders, keys = [rows], [words.hashes()]
+    large, step = np.nonzero(pc.binary_length(texts).fill_null(0).to_numpy()[:, None] >= SIZE_STEPS)
+    holders, keys = [rows, large], [words.hashes(), SIZE_STEPS[step].astype(np.uint64)]
     for size in STEM_BYTES:
         holders.append(rows[lengths >= size])
         keys.append(mix(heads[lengths >= size] & LOW_BYTES[size]))
@@ -120,7 +132,7 @@ def _screen(sample: DataFrame, n_toxic: int, n_texts: int, options: TrainingSett
         .groupBy("key")
         .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
         .withColumn("evidence", 2 * F.expr(" + ".join(terms)))
-        .where(F.col("evidence") >= options.min_evidence)
+        .where((F.col("evidence") >= options.min_evidence) & ~F.col("key").isin(SIZE_STEPS.tolist()))
         .orderBy(F.desc("evidence"), "key")
         .limit(options.max_features)
         .selectExpr("key", f"sign(toxic * {n_texts} - total * {n_toxic}) AS side")
@@ -128,26 +140,34 @@ def _screen(sample: DataFrame, n_toxic: int, n_texts: int, options: TrainingSett
     )
 
 
+def clean_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The loss of these margins if the texts are clean, and its slope. For toxic texts, negate the margins."""
+    scores, width = sigmoid(margins), (1 - 2 * LOSS_FLOOR) / (1 - LOSS_FLOOR)
+    return -np.log1p(-width * scores), width * scores * (1 - scores) / (1 - width * scores)
+
+
 def risk_slopes(margins: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The slope of the risk in each text's margin, under the sigmoid loss.
+    """The slope to descend in each text's margin.
 
     ``toxic`` and ``unlabelled`` weigh the texts of the two samples and each add up to 1. Where the estimated risk
-    on clean texts is negative, which only overfitting can make it, that term is left out.
+    on clean texts is negative, which only overfitting can make it, the step raises that risk instead.
     """
-    scores, clean = sigmoid(margins), unlabelled - prior * toxic
-    return scores * (1 - scores) * (clean * (clean @ scores > 0) - prior * toxic)
+    (losses, slopes), clean = clean_loss(margins), unlabelled - prior * toxic
+    if clean @ losses < 0:
+        return -clean * slopes
+    return clean * slopes - prior * toxic * clean_loss(-margins)[1]
 
 
 def _fit(sample: pa.Table, sides: np.ndarray, prior: float, options: TrainingSettings) -> tuple[np.ndarray, float]:
-    """Weights and bias. A weight stays on its feature's side, and an L1 penalty drops needless ones."""
+    """Weights and bias. A weight stays on its feature's side, and the L1 penalty drops needless ones."""
     rows, columns = _cells(sample["features"].combine_chunks())
-    toxic, unlabelled = sample["is_toxic"].to_numpy(), sample["is_unlabelled"].to_numpy()
-    penalty, toxic, unlabelled = options.penalty * prior / toxic.sum(), toxic / toxic.sum(), unlabelled / unlabelled.sum()
+    toxic, unlabelled = (flags / flags.sum() for flags in map(np.asarray, sample.select(_ROLES).columns))
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        margins = parameters[-1] + np.bincount(rows, (sides * parameters[:-1])[columns], len(sample))
-        slopes = risk_slopes(margins, toxic, unlabelled, prior)
-        return np.append(sides * np.bincount(columns, slopes[rows], len(sides)) + penalty, slopes.sum())
+        sizes, bias = parameters[:-1], parameters[-1]
+        slopes = risk_slopes(bias + np.bincount(rows, (sides * sizes)[columns], len(sample)), toxic, unlabelled, prior)
+        penalties = prior * toxic.max() * (options.l1_penalty + options.l2_penalty * sizes)
+        return np.append(sides * np.bincount(columns, slopes[rows], len(sides)) + penalties, slopes.sum())
 
     start, lowest = (np.append(np.zeros(len(sides)), bias) for bias in (_log_odds(prior), -np.inf))
     fitted = adam(gradient, start, options.steps, options.rate, lowest)
@@ -177,10 +197,10 @@ def train_toxicity_model(
         sample = materialise(texts.groupBy(*roles.columns).agg(F.make_valid_utf8(F.min("text")).alias("text")))
         n_toxic, n_texts = sample.agg(F.count_if("is_toxic"), F.count("*")).first()
         screened = _screen(spread(sample), n_toxic, n_texts, options)
-        keys = screened["key"].to_numpy()
-        if not len(keys):
-            return ToxicityModel(keys, np.zeros(0), _log_odds(prior))
+        keys = np.append(screened["key"].to_numpy(), SIZE_STEPS)
+        if not len(screened):
+            return ToxicityModel(keys, np.zeros(len(keys)), _log_odds(prior))
         features = chunkwise(lambda texts: _presence(texts, keys), "text", "array<int>").alias("features")
         examples = spread(sample).select(*roles.columns, features).toArrow().sort_by("doc_id")
-    weights, bias = _fit(examples, screened["side"].to_numpy(), prior, options)
+    weights, bias = _fit(examples, np.append(screened["side"].to_numpy(), -np.ones(len(SIZE_STEPS))), prior, options)
     return ToxicityModel(keys[weights != 0], weights[weights != 0], bias)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from paysieve.llm import jobs
 from paysieve.llm.domains import train_domain_classifier
-from paysieve.llm.learning import sigmoid
 from paysieve.llm.mixing import MixTargets, fit_mix
-from paysieve.llm.toxicity import TrainingSettings, risk_slopes, train_toxicity_model
+from paysieve.llm.toxicity import TrainingSettings, clean_loss, risk_slopes, train_toxicity_model
 from paysieve.runtime import small_table
 from tests.llm.corpus import bag, documents, prose
 from tests.support import data_folder
@@ -19,18 +18,17 @@ from tests.support import data_folder
 INSULTS = ["grobble", "snarfing", "quux"]
 
 
-@pytest.mark.parametrize("shift", [0, 9])
-def test_slopes_are_those_of_the_non_negative_risk(shift):
+@pytest.mark.parametrize("is_overfitted", [False, True])
+def test_steps_lower_the_risk_unless_its_clean_part_is_negative(is_overfitted):
     toxic, unlabelled, prior = np.r_[np.full(4, 0.25), np.zeros(10)], np.r_[np.zeros(4), np.full(10, 0.1)], 0.3
-    margins = np.random.default_rng(1).normal(size=14) + shift * (toxic - unlabelled)
+    margins = np.random.default_rng(1).normal(size=14) + 4 * is_overfitted * np.sign(toxic - unlabelled)
 
-    def risk(at):
-        on_clean = unlabelled @ sigmoid(at) - prior * toxic @ sigmoid(at)
-        assert (on_clean < 0) == bool(shift) or not shift
-        return prior * toxic @ sigmoid(-at) + max(on_clean, 0)
+    def objective(at):
+        on_clean = (unlabelled - prior * toxic) @ clean_loss(at)[0]
+        assert (on_clean < 0) == is_overfitted
+        return -on_clean if is_overfitted else prior * toxic @ clean_loss(-at)[0] + on_clean
 
-    margins[4:] -= shift / 3
-    numeric = [(risk(margins + step) - risk(margins - step)) / 2e-6 for step in np.eye(14) * 1e-6]
+    numeric = [(objective(margins + step) - objective(margins - step)) / 2e-6 for step in np.eye(14) * 1e-6]
     assert risk_slopes(margins, toxic, unlabelled, prior) == pytest.approx(numeric, abs=1e-8)
 
 
