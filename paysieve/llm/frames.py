@@ -57,10 +57,11 @@ def text_version() -> Column:
 def join_facts(rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column]) -> tuple[DataFrame, str]:
     """Left-join ``facts`` as one struct column under a name that ``rows`` lacks, and return that name too.
 
-    ``keys`` maps each key column of ``facts`` to the expression over ``rows`` that it must equal.
+    ``keys`` maps each key column of ``facts`` to the expression over ``rows`` that it must equal. The facts
+    grow with the corpus, so they are never broadcast; hashing them by partition spares the texts a sort.
     """
     name = unused_name(rows)
-    packed = facts.select(F.struct("*").alias(name))
+    packed = facts.select(F.struct("*").alias(name)).hint("shuffle_hash")
     return rows.join(packed, [value == F.col(name)[key] for key, value in keys.items()], "left"), name
 
 
