@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.files import read_text
-from paysieve.llm.arrays import binary_column, bounds_of, list_column, raw_bytes, struct_column
+from paysieve.llm.arrays import binary_column, bounds_of, chunks, list_column, raw_bytes, struct_column
 from paysieve.llm.frames import chunkwise
 from paysieve.llm.pretokenizer import Pretokenizer
 
@@ -35,7 +36,7 @@ class Encoder:
     """One task's encoder, with its cache of merged pieces. ``tokens[i]`` holds the bytes of id ``i``, or null."""
 
     def __init__(self, tokens: pa.Array, merges: np.ndarray, pretokenizer: Pretokenizer) -> None:
-        self.pretokenizer = pretokenizer
+        self.tokens, self.pretokenizer = tokens, pretokenizer
         self.ranks = {token: rank for rank, token in enumerate(tokens.to_numpy(zero_copy_only=False)) if token}
         self.lengths = pc.binary_length(tokens).fill_null(0).to_numpy()
         self.byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)])
@@ -111,6 +112,12 @@ class Encoder:
         offsets = bounds_of(self.lengths[ids])[:-1] - np.repeat(text_bounds[:-1], np.diff(bounds))
         return struct_column(ids=list_column(bounds, ids), offsets=list_column(bounds, offsets.astype(np.int32)))
 
+    def encode_and_verify(self, texts: pa.Array) -> pa.StructArray:
+        """Per text, its ``ids`` and whether they decode to it again."""
+        ids = self.encode(texts).field("ids")
+        is_same = pc.equal(decode_ids(ids, self.tokens), texts.cast(pa.binary()).fill_null(b""))
+        return struct_column(ids=ids, round_trips=is_same)
+
 
 def decode_ids(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
     """The bytes of each list of ids: one gather of the tokens, cut at the offsets at which the lists start."""
@@ -149,22 +156,28 @@ class BytePairCodec:
         self._tokens = spark.sparkContext.broadcast(tokens)
         self._rules = spark.sparkContext.broadcast((merges, tuple(Pretokenizer.build())))
 
+    def _with_encoder(self, method: Callable[[Encoder, pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
+        tokens, rules = self._tokens, self._rules
+
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            (merges, tables), encoder = rules.value, None
+            for batch in batches:
+                encoder = encoder or Encoder(tokens.value, merges, Pretokenizer(*tables))
+                yield from (method(encoder, texts) for texts in chunks(batch))
+
+        return F.arrow_udf(encode, returns)(F.make_valid_utf8(text))
+
     def encode(self, text: Column | str) -> Column:
         """A struct of a whole text's token ``ids`` and the ``offsets`` at which they start in its UTF-8 bytes.
 
         Tokens ``i`` up to ``j`` decode to the bytes from ``offsets[i]`` up to ``offsets[j]``. A null or empty
         text has no tokens, and invalid UTF-8 is read as replacement characters.
         """
-        tokens, rules, encoders = self._tokens, self._rules, []
-
-        def encode(texts: pa.Array) -> pa.Array:
-            # Every task gets its own copy of the empty list, and keeps its encoder there from batch to batch.
-            if not encoders:
-                merges, tables = rules.value
-                encoders.append(Encoder(tokens.value, merges, Pretokenizer(*tables)))
-            return encoders[0].encode(texts)
+        return self._with_encoder(Encoder.encode, text, "ids array<int>, offsets array<int>")
 
-        return chunkwise(encode, F.make_valid_utf8(text), "ids array<int>, offsets array<int>")
+    def encode_and_verify(self, text: Column | str) -> Column:
+        """Like :meth:`encode`, but instead of offsets ``round_trips``: whether the ids decode to the text."""
+        return self._with_encoder(Encoder.encode_and_verify, text, "ids array<int>, round_trips boolean")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of an array of ids; none for a null or empty one. An unknown id fails the job.
