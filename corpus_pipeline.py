@@ -48,11 +48,10 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row ``doc_id, token_ids, n_tokens`` and ``round_trips``: whether the ids decode to the text."""
-    codec = jobs.multilingual_codec(spark)
-    encoded = spread(docs).select("doc_id", "text", codec.encode("text")["ids"].alias("token_ids"))
-    round_trips = codec.decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    n_tokens = F.size("token_ids").cast("bigint")
-    return encoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), round_trips.alias("round_trips"))
+    encoded = spread(docs).select("doc_id", jobs.multilingual_codec(spark).encode_and_verify("text").alias("tokens"))
+    return encoded.selectExpr(
+        "doc_id", "tokens.ids AS token_ids", "bigint(size(tokens.ids)) AS n_tokens", "tokens.round_trips"
+    )
 
 
 STAGES = [
