@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators.imbalance import ClassCounts, balanced_weight, count_classes, fraud_boost_weight
-from paysieve.runtime import cores, pin_layout, small_table
+from paysieve.runtime import pin_layout, small_table
 
 # MLlib only splits between bins. Its default of 32 blurs the rare large amounts too much.
 MAX_BINS = 64
@@ -23,9 +23,9 @@ MAX_BINS = 64
 HISTOGRAM_MEGABYTES = 64
 CHECKPOINT_TREES = 5
 
-# Fitting runs a Spark job per tree level, so tasks should be neither tiny nor more than one per core
-# until they grow large.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 4_000, 500_000
+# Fitting runs a Spark job per tree level, so tasks should be neither tiny nor more than a few until they grow
+# large. The layout decides which rows a tree samples, so it follows the data alone and never the cluster.
+MIN_TASK_ROWS, MAX_TASK_ROWS, FEW_TASKS = 4_000, 500_000, 8
 
 _COLUMNS = {"featuresCol": "features", "labelCol": "tx_fraud", "weightCol": "weight"}
 
@@ -41,8 +41,8 @@ class RandomForest:
     seed: int = 42
     weighting: Weighting = balanced_weight
 
-    def estimator(self) -> RandomForestClassifier:
-        """The MLlib estimator with these settings."""
+    def estimator(self, rows: int) -> RandomForestClassifier:
+        """The MLlib estimator with these settings, which are the same for any number of training ``rows``."""
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -59,7 +59,8 @@ class BoostedTrees:
     """The settings of the gradient-boosted trees, which minimise log loss.
 
     MLlib does not shrink leaf values, so ``min_leaf_rows`` is what keeps a tree from memorising single,
-    heavily weighted frauds.
+    heavily weighted frauds. With few rows, a leaf need only hold ``min_leaf_share`` of them. MLlib gives the first
+    tree the weight 1 and applies ``learning_rate`` from the second on.
     """
 
     trees: int = 300
@@ -68,18 +69,19 @@ class BoostedTrees:
     row_share: float = 0.8
     feature_share: float = 0.8
     min_leaf_rows: int = 100
+    min_leaf_share: float = 0.01
     seed: int = 42
     weighting: Weighting = fraud_boost_weight
 
-    def estimator(self) -> GBTClassifier:
-        """The MLlib estimator with these settings."""
+    def estimator(self, rows: int) -> GBTClassifier:
+        """The MLlib estimator with these settings, for this many training ``rows``."""
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(self.feature_share),
-            minInstancesPerNode=self.min_leaf_rows,
+            minInstancesPerNode=min(self.min_leaf_rows, math.ceil(self.min_leaf_share * rows)),
             maxBins=MAX_BINS,
             checkpointInterval=CHECKPOINT_TREES,
             seed=self.seed,
@@ -109,15 +111,14 @@ def fit(learner: Learner, rows: DataFrame, features: Sequence[str]) -> FittedMod
     classes = count_classes(labelled)
     if not (classes.legitimate and classes.frauds):
         raise ValueError(f"Training needs both legitimate payments and frauds, but got {classes}")
-    per_core = min(cores(rows.sparkSession), math.ceil(classes.total / MIN_TASK_ROWS))
-    tasks = max(per_core, math.ceil(classes.total / MAX_TASK_ROWS))
+    tasks = max(min(FEW_TASKS, math.ceil(classes.total / MIN_TASK_ROWS)), math.ceil(classes.total / MAX_TASK_ROWS))
     # Rows of one terminal tend to take the same branches; side by side they are fitted a fifth faster.
-    order = sorted(labelled.columns, key=lambda name: not name.startswith("terminal_"))
+    order = [name for name in ("terminal_tx_count", "terminal_fraud_rate", "tx_amount") if name in features] + ids
     laid_out = pin_layout(labelled.repartition(tasks, *ids).sortWithinPartitions(*order))
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     weighted = assembler.transform(laid_out).withColumn("weight", learner.weighting(classes))
-    classifier = learner.estimator().fit(weighted)
+    classifier = learner.estimator(classes.total).fit(weighted)
     if isinstance(learner, RandomForest):
         # A forest's training summary holds the session, which cannot always be sent to the scoring tasks.
         classifier._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())

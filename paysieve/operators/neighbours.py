@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.cells import CellIndex, Cut, as_cell_lists, as_points, cells_in_reach, divide, home_cells
-from paysieve.operators.skew import join_lookup
-from paysieve.runtime import cores, pin, shuffle_partitions
+from paysieve.operators.skew import hot_key_test, join_lookup
+from paysieve.runtime import pin, shuffle_partitions
 
-CELL_ROWS = 4_096
-MIN_CELL_ROWS = 128
+# Cells hold CELL_ROWS vectors, but even a small table gets FEW_CELLS of them if each has MIN_CELL_ROWS.
+CELL_ROWS, MIN_CELL_ROWS, FEW_CELLS = 4_096, 128, 8
 SAMPLE_ROWS_PER_CELL = 32
-# Bounds the sample at about a million vectors. Beyond 130 million vectors the cells grow instead.
+# Bounds the sample at about a million vectors. Beyond 130 million vectors, each cell is searched in several parts.
 MAX_CELLS = 32_768
 
 # The approximate search only looks into cells within this share of the distance that is certain.
@@ -32,22 +33,49 @@ APPROXIMATE_REACH = 0.6
 _FOUND = "array<struct<distance: double, tx_id: bigint>>"
 
 
-def _divide_space(vectors: DataFrame) -> tuple[Cut | int, int]:
-    """The cuts between the cells, and how many tasks the cells can keep busy."""
+class _Layout(NamedTuple):
+    """The cuts between the cells, their number, and the parts that each one's residents are dealt into."""
+
+    cuts: Cut | int
+    cells: int
+    parts: int
+
+
+def _divide_space(vectors: DataFrame) -> _Layout:
+    """A layout that follows from the vectors alone, whatever their partitions or the cluster."""
     size = vectors.count()
-    one_per_core = min(cores(vectors.sparkSession), size // MIN_CELL_ROWS)
-    cells = min(max(math.ceil(size / CELL_ROWS), one_per_core), MAX_CELLS)
-    if cells <= 1:
-        return 0, 1
-    sample = vectors.select("vector").sample(min(1.0, cells * SAMPLE_ROWS_PER_CELL / size), seed=0).toArrow()
+    needed = max(math.ceil(size / CELL_ROWS), min(FEW_CELLS, size // MIN_CELL_ROWS))
+    if needed <= 1:
+        return _Layout(0, 1, 1)
+    cells = min(needed, MAX_CELLS)
+    drawn = vectors.where(F.pmod(F.xxhash64("tx_id"), F.lit(size)) < cells * SAMPLE_ROWS_PER_CELL)
+    sample = drawn.select("tx_id", "vector").toArrow().sort_by("tx_id")
     cuts = divide(as_points(sample["vector"].combine_chunks()), SAMPLE_ROWS_PER_CELL)
-    return cuts, min(cells, shuffle_partitions(vectors.sparkSession))
+    return _Layout(cuts, cells, math.ceil(needed / cells))
+
+
+def _tiled(residents: DataFrame, visitors: DataFrame, layout: _Layout) -> DataFrame:
+    """Both kinds of rows by tile, under the name ``cell``: a part of a cell's residents and a lane of its visitors."""
+    lanes, parts = shuffle_partitions(visitors.sparkSession), layout.parts
+    is_busy = hot_key_test(visitors, ["cell"]) if layout.cells > FEW_CELLS else None
+    used = F.lit(1) if is_busy is None else F.when(is_busy, lanes).otherwise(1)
+    staying = residents.select("cell", "vector", "tx_id", F.explode(F.sequence(F.lit(0), used - 1)).alias("lane"))
+    passing = visitors.select("cell", "vector", "reach", F.pmod(F.hash("vector"), used).alias("lane"))
+    rows = staying.selectExpr("*", f"pmod(hash(tx_id), {parts}) AS part").unionByName(
+        passing.selectExpr("*", f"explode(sequence(0, {parts - 1})) AS part"), allowMissingColumns=True
+    )
+    tiles = rows.withColumn("cell", F.expr(f"(bigint(cell) * {parts} + part) * {lanes} + lane")).drop("part", "lane")
+    return tiles.repartition(min(layout.cells * parts, lanes) if is_busy is None else lanes, "cell")
+
+
+def _nearest_found(found: DataFrame, count: int) -> DataFrame:
+    return found.groupBy("vector").agg(F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {count}) AS found"))
 
 
-def _search(residents: DataFrame, visitors: DataFrame, count: int, tasks: int) -> DataFrame:
-    """For each visitor ``(cell, vector, reach)``, what is ``found`` among the residents of that cell.
+def _search(residents: DataFrame, visitors: DataFrame, count: int, layout: _Layout) -> DataFrame:
+    """For each visitor ``(cell, vector, reach)``, what is ``found`` in each part of that cell's residents.
 
-    A task holds one cell's residents at a time; the visitors stream past them, however many they are.
+    A task holds one tile's residents at a time; the visitors stream past them.
     """
 
     def search_cells(batches):
@@ -61,7 +89,7 @@ def _search(residents: DataFrame, visitors: DataFrame, count: int, tasks: int) -
                 resident_rows = rows["reach"].null_count
                 if resident_rows:
                     held.append(rows.slice(0, resident_rows))
-                if resident_rows < size:
+                if held and resident_rows < size:
                     if index is None:
                         whole = pa.concat_batches(held)
                         index = CellIndex(whole["tx_id"].to_numpy(), as_points(whole["vector"]))
@@ -70,9 +98,7 @@ def _search(residents: DataFrame, visitors: DataFrame, count: int, tasks: int) -
                     yield pa.record_batch([vectors, found], names=["vector", "found"])
 
     return (
-        residents.select("cell", "vector", "tx_id")
-        .unionByName(visitors.select("cell", "vector", "reach"), allowMissingColumns=True)
-        .repartition(tasks, "cell")
+        _tiled(residents, visitors, layout)
         .sortWithinPartitions("cell", F.expr("reach IS NOT NULL"))
         .mapInArrow(search_cells, f"vector array<double>, found {_FOUND}")
     )
@@ -90,7 +116,8 @@ def nearest_neighbours(rows: DataFrame, features: Sequence[str], k: int = 5, exa
     count = k + 1
     copy_no = "row_number() OVER (PARTITION BY vector ORDER BY tx_id) AS copy_no"
     candidates = pin(points.selectExpr("*", copy_no).where(f"copy_no <= {count}"))
-    cuts, tasks = _divide_space(candidates.where("copy_no = 1"))
+    layout = _divide_space(candidates.where("copy_no = 1"))
+    cuts = layout.cuts
 
     @F.arrow_udf("int")
     def home_cell(vectors):
@@ -102,14 +129,13 @@ def nearest_neighbours(rows: DataFrame, features: Sequence[str], k: int = 5, exa
 
     residents = candidates.withColumn("cell", home_cell("vector"))
     at_home = residents.where("copy_no = 1").withColumn("reach", F.lit(math.inf))
-    found = _search(residents, at_home, count, tasks)
-    if isinstance(cuts, Cut):
-        found = pin(found)
+    found = _search(residents, at_home, count, layout)
+    if layout.cells > 1:
+        found = pin(_nearest_found(found, count) if layout.parts > 1 else found)
         bound = f"coalesce(get(found, {k}).distance, double('inf'))"
         travelling = found.withColumn("reach", F.expr(f"{bound} * {1 if exact else APPROXIMATE_REACH}D"))
         visits = travelling.withColumn("cell", F.explode(other_cells("vector", "reach")))
-        nearest = F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {count}) AS found")
-        found = found.unionByName(_search(residents, visits, count, tasks)).groupBy("vector").agg(nearest)
+        found = _nearest_found(found.unionByName(_search(residents, visits, count, layout)), count)
 
     others = f"slice(filter(found, other -> other.tx_id != tx_id), 1, {k})"
     return (

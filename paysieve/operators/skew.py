@@ -15,28 +15,26 @@ HOT_KEY_ROWS_SETTING = "spark.paysieve.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> Column | None:
     """A condition that picks the keys too large for one task, or None if there are none.
 
     A key is hot when it alone outweighs an average shuffle partition, so there are fewer hot keys than
     partitions. They are told by their hash: a collision merely treats a cold key as hot. Where ``rows``
-    are already counts, their column ``n_rows`` says how many rows each stands for.
+    are already counts, ``weight`` names the column that says how many rows each stands for.
     """
     spark = rows.sparkSession
     floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     partitions, key_hash = shuffle_partitions(spark), f"xxhash64({', '.join(keys)})"
-    size = F.expr("sum(double(n_rows)) AS size" if "n_rows" in rows.columns else "count(*) AS size")
-    large = rows.groupBy(F.expr(key_hash)).agg(size).where(f"size > {floor}")
-    largest = large.orderBy(F.desc("size")).take(partitions)
-    if not largest:
-        return None
-    hot_above = max(floor, rows.agg(size).first().size / partitions)
-    hashes = [f"{value}L" for value, key_size in largest if key_size > hot_above]
+    sizes = rows.groupBy(F.expr(f"{key_hash} AS hashed")).agg(F.expr(f"sum(double({weight})) AS size"))
+    # The roll-up adds the total as the largest row, which saves a second pass.
+    large = sizes.selectExpr(f"IF(size > {floor}, hashed, NULL) AS hashed", "size").rollup("hashed").sum("size")
+    largest = large.orderBy(F.desc("sum(size)")).take(partitions + 2)
+    hashes = [f"{value}L" for value, size in largest if value is not None and size > largest[0][1] / partitions]
     return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else None
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], traffic: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], traffic: DataFrame | None = None, weight: str = "1"
 ) -> DataFrame:
     """Left-join ``rows`` to a ``lookup`` that has at most one row per key.
 
@@ -44,16 +42,17 @@ def join_lookup(
     is first computed and measured. If it really is larger, both sides are shuffled, with the rows of
     hot and null keys scattered over all partitions and the hot keys' lookup rows repeated to meet them.
 
-    ``traffic`` stands in for ``rows`` in the search for hot keys, where counting those is costly, or
-    impossible because they are a stream.
+    ``traffic`` stands in for ``rows`` in the search for hot keys, where counting those is costly; each of its rows
+    stands for ``weight`` of them. It may be the lookup itself, which is then computed only once.
     """
+    is_own_traffic = traffic is lookup
     if not fits_broadcast(lookup):
         lookup = pin(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), "left")
 
     salts = shuffle_partitions(rows.sparkSession)
-    is_hot = hot_key_test(rows if traffic is None else traffic, keys)
+    is_hot = hot_key_test(lookup if is_own_traffic else rows if traffic is None else traffic, keys, weight)
     scattered = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
     if is_hot is not None:
         scattered = scattered | is_hot

@@ -115,7 +115,7 @@ def _divided_totals(rows: DataFrame, origin: DataFrame, key: str, lags: Sequence
     buckets = pin(by_bucket.agg(F.expr("count(*) AS n_rows"), *_sums()))
 
     rows = _in_lanes(rows, is_hot, lanes)
-    is_swollen = hot_key_test(buckets, [key, "_lane"])
+    is_swollen = hot_key_test(buckets, [key, "_lane"], weight="n_rows")
     if is_swollen is None:
         totals = _lane_totals(rows, key, lags)
     else:
@@ -124,7 +124,7 @@ def _divided_totals(rows: DataFrame, origin: DataFrame, key: str, lags: Sequence
 
     others = _other_lane_totals(buckets, key, lags, lanes)
     names = [f"{name}_{lag}" for lag in lags for name in _MEASURES]
-    return join_lookup(totals, others, [key, "_bucket"], traffic=buckets).withColumns(
+    return join_lookup(totals, others, [key, "_bucket"], traffic=buckets, weight="n_rows").withColumns(
         {name: F.expr(f"{name} + coalesce(_other{name}, 0)") for name in names}
     )
 

@@ -49,6 +49,22 @@ def test_neighbours_equal_brute_force_over_many_cells_and_batches(spark, as_if_l
     assert sorted(map(tuple, found)) == brute_force(points)
 
 
+def test_cells_beyond_the_sample_bound_are_searched_in_parts(spark, as_if_large, monkeypatch):
+    for name, value in {"CELL_ROWS": 20, "FEW_CELLS": 1, "MAX_CELLS": 3}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    points = clustered(600)
+    assert sorted(map(tuple, nearest_neighbours(table(spark, points), FEATURES).collect())) == brute_force(points)
+
+
+def test_approximate_neighbours_do_not_depend_on_the_cores_or_partitions(spark, monkeypatch):
+    def found(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return sorted(nearest_neighbours(points.repartition(cores), FEATURES, exact=False).collect())
+
+    points = table(spark, clustered(6000))
+    assert found(2) == found(16)
+
+
 def test_cells_with_too_few_points_borrow_from_others(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_ROWS", 2)
     monkeypatch.setattr(neighbours, "SAMPLE_ROWS_PER_CELL", 2)
