@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from paysieve.plans import (
     evaluation,
@@ -17,13 +17,14 @@ from paysieve.plans import (
     features,
     ingestion,
     lookups,
+    operations,
     requests,
     sampling,
     scoring,
     serving,
     training,
 )
-from paysieve.runtime import local_session
+from paysieve.runtime import local_session, submitted_session
 from paysieve.streaming import ingestion as streamed_ingestion
 from paysieve.streaming import monitoring, profiles
 from paysieve.streaming import scoring as streamed_scoring
@@ -41,6 +42,7 @@ _JOB_MODULES = (
     explanation,
     requests,
     serving,
+    operations,
     streamed_ingestion,
     streamed_scoring,
     profiles,
@@ -50,6 +52,7 @@ _JOB_MODULES = (
 _INPUTS = {
     "data_dir": "folder with one <table>.parquet per table",
     "input_dir": "folder of daily files",
+    "history_dir": "folder of labelled transaction files",
     "requests_path": "table of scoring requests",
     "landing_dir": "folder in which new files land",
 }
@@ -57,10 +60,13 @@ _OPTIONS = {
     **_INPUTS,
     "model_dir": "folder with saved_models and model_nodes",
     "lookup_dir": "folder with customer_lookup and terminal_lookup",
+    "serving_dir": "folder in which the deployed models and lookups are published",
+    "tuning_dir": "folder in which thresholds and calibrations are published",
     "store_dir": "folder with the stored card_transactions",
     "out_dir": "folder for the tables that the job writes",
     "model_name": "which saved model to use",
     "trusted": "vouch that the pickles are safe to load",
+    "further_columns": "more columns to keep, such as 'channel string, fee double'",
     "leak_free": "take statistics from the training period only",
     "files_per_batch": "most files in one batch",
     "follow": "keep waiting for new files",
@@ -115,7 +121,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save_path, is_local = options.pop("job"), options.pop("save"), options.pop("local")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("paysieve").setLevel(logging.INFO)
-    spark = local_session() if is_local else SparkSession.builder.appName(f"paysieve {job.__name__}").getOrCreate()
+    spark = local_session() if is_local else submitted_session(f"paysieve {job.__name__}")
     result = job(spark, **options)
     if save_path:
         result.write.parquet(save_path)

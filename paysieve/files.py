@@ -33,12 +33,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _matches(spark, pattern))
 
 
-def holds_files(spark: SparkSession, path: str, ending: str) -> bool:
-    """Whether ``path`` is a file with this ending, or a folder with one in it or in a subfolder."""
-    file_system, location = _locate(spark, path)
-    if file_system.isFile(location):
-        return path.endswith(ending)
-    return exists(spark, f"{path}/*{ending}") or exists(spark, f"{path}/*/*{ending}")
+def every_file(ending: str) -> dict[str, str]:
+    """Reader options for the one rule by which all loaders and streams find their input.
+
+    Every file with this ending counts, at any depth, unless its name or a folder's starts with ``_`` or ``.``.
+    """
+    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{ending}"}
+
+
+def find_files(spark: SparkSession, path: str, ending: str) -> list[str]:
+    """The files that a reader with the options :func:`every_file` takes from ``path``, in sorted order."""
+    if not exists(spark, path):
+        return []
+    return sorted(spark.read.options(**every_file(ending)).load(path, "binaryFile").inputFiles())
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
@@ -89,6 +96,13 @@ def replacing(spark: SparkSession, path: str, subfolders: Sequence[str] | None =
         _move_if_present(spark, draft + part, path + part)
 
 
+def move_files(spark: SparkSession, source: str, target: str, pattern: str) -> None:
+    """Move the files that match a glob pattern within the folder ``source`` to the same places within ``target``."""
+    depth = pattern.count("/") + 1
+    for file in glob(spark, f"{source}/{pattern}"):
+        _move_if_present(spark, file, posixpath.join(target, *file.split("/")[-depth:]))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)

@@ -1,5 +1,7 @@
 """Arithmetic that sets an amount against a mean, and never fails on a zero or a gap."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +11,14 @@ def nan_to_null(value: str) -> Column:
     return F.expr(f"nanvl({value}, NULL)")
 
 
+def saturated(value: str) -> str:
+    """SQL for a double that stays at the largest one of its sign where it would overflow to infinity."""
+    return f"IF(abs({value}) = double('inf'), sign({value}) * {sys.float_info.max}D, {value})"
+
+
 def amount_deviation(amount: str, mean: str) -> Column:
-    """How far the amount lies above the mean; null if either is missing."""
-    return F.expr(f"{amount} - {mean}")
+    """How far the amount lies above the mean, always finite; null if either is missing."""
+    return F.expr(saturated(f"{amount} - {mean}"))
 
 
 def guarded_ratio(amount: str, mean: str) -> Column:

@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paysieve.functions.amounts import saturated
+
 # The limits at which the rules fire; every comparison is strict.
 HIGH_AMOUNT = 500
 USUAL_SPEND_EXCESS = 1.5
@@ -12,7 +14,7 @@ FIRST_USUAL_HOUR, LAST_USUAL_HOUR = 5, 22
 RISKY_TERMINAL_RATE = 0.05
 
 _RISKY_TERMINAL = f"terminal_fraud_rate > {RISKY_TERMINAL_RATE}D"
-_TERMINAL_PERCENT = "format_number(100 * terminal_fraud_rate, '0.0') || '%'"
+_TERMINAL_PERCENT = f"format_number({saturated('100 * terminal_fraud_rate')}, '0.0') || '%'"
 
 
 class Rule(NamedTuple):

@@ -12,9 +12,14 @@ CLASS_LABELS = ("Legitimate", "Fraud")
 RISK_TIERS = {"critical": 0.80, "high": 0.50, "medium": 0.25, "low": 0.0}
 
 
-def prediction(p: str) -> Column:
-    """1 for a flagged payment, else 0."""
-    return F.expr(f"int({p} > {FLAG_ABOVE}D)")
+def _is_flagged(p: str, threshold: str | None) -> str:
+    by_default = f"{p} > {FLAG_ABOVE}D"
+    return f"coalesce({p} >= {threshold}, {by_default})" if threshold else by_default
+
+
+def prediction(p: str, threshold: str | None = None) -> Column:
+    """1 for a flagged payment, else 0. A ``threshold`` that is not null flags the scores that reach it instead."""
+    return F.expr(f"int({_is_flagged(p, threshold)})")
 
 
 def risk_tier(p: str) -> Column:
@@ -23,12 +28,12 @@ def risk_tier(p: str) -> Column:
     return F.expr(f"CASE {cases} END")
 
 
-def verdict(p: str) -> dict[str, Column]:
+def verdict(p: str, threshold: str | None = None) -> dict[str, Column]:
     """The prediction, its label, the probability in percent and the risk tier, by name."""
     legitimate, fraud = CLASS_LABELS
     return {
-        "prediction": prediction(p),
-        "label": F.expr(f"IF({p} > {FLAG_ABOVE}D, '{fraud}', '{legitimate}')"),
+        "prediction": prediction(p, threshold),
+        "label": F.expr(f"IF({_is_flagged(p, threshold)}, '{fraud}', '{legitimate}')"),
         "probability": F.expr(f"round(100 * {p}, 2)"),
         "risk_tier": risk_tier(p),
     }

@@ -34,8 +34,8 @@ def dataset(derived: DataFrame, features: Sequence[str]) -> Dataset:
     return Dataset(train, holdout, features)
 
 
-def _lookups(split: DataFrame, leak_free: bool) -> Lookups:
-    return build_lookups(split.where("split_name = 'train'") if leak_free else split)
+def _lookups(split: DataFrame, leak_free: bool) -> Lookups | None:
+    return build_lookups(split.where("split_name = 'train'")) if leak_free else None
 
 
 def serving_dataset(split: DataFrame, leak_free: bool = False) -> Dataset:

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.models.trees import Trees
 from paysieve.runtime import concurrently
 from paysieve.schemas import SERVING_FEATURES
-from paysieve.sources.tables import read_table
+from paysieve.sources.releases import Release, open_release
 
 FOREST, BOOSTED = "forest", "boosted"
 
 # The saved models that jobs use unless told otherwise.
 SERVING_FOREST, SERVING_BOOSTED, EXTENDED_BOOSTED = "forest9", "boosted9", "boosted16"
 
-# Every task holds a copy of the model. 200 full trees of depth 10 have a fifth of this many nodes.
-MAX_NODES = 2_000_000
+# Session setting: the most nodes of one model, of which every task holds a copy. 200 full trees of depth 10 have
+# a fifth of the default.
+MAX_NODES_SETTING = "spark.paysieve.maxModelNodes"
+DEFAULT_MAX_NODES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,13 @@ class Ensemble:
         """What one tree's output counts for in the model's own unit."""
         return 1 / len(self.trees.roots) if self.kind == FOREST else 1.0
 
+    @property
+    def digest(self) -> str:
+        """Tells this model from any other, also from a new fit under the same name."""
+        arrays = (self.trees.feature, self.trees.threshold, self.trees.children, self.trees.value)
+        header = repr((self.kind, self.features, self.base_margin)).encode()
+        return hashlib.sha256(b"".join([header, *(array.tobytes() for array in arrays)])).hexdigest()
+
 
 def _depths(children: np.ndarray, roots: np.ndarray) -> np.ndarray:
     depths = np.zeros(len(roots), int)
@@ -71,38 +81,48 @@ def _flatten(nodes: pa.Table) -> Trees:
     )
 
 
-def ensembles_from_tables(models: DataFrame, nodes: DataFrame) -> list[Ensemble]:
-    """The ensembles that a model table and a node table describe, by name."""
-    headers, nodes = concurrently(models.sparkSession, models.collect, nodes.limit(MAX_NODES + 1).toArrow)
-    if nodes.num_rows > MAX_NODES:
-        raise ValueError(f"Models with more than {MAX_NODES} nodes are too large to copy to every task")
-    ensembles = []
-    for name, kind, features, base_margin in sorted(headers):
-        own_nodes = nodes.filter(pc.field("model_name") == name)
-        if kind not in (FOREST, BOOSTED) or own_nodes.num_rows == 0:
-            raise ValueError(f"Model {name!r} is of unknown kind or has no nodes")
-        ensembles.append(Ensemble(name, kind, tuple(features), base_margin, _flatten(own_nodes)))
-    return ensembles
+def collect_model_part(rows: DataFrame, name: str) -> pa.Table:
+    """The rows of one model that every task will hold; fails if they exceed :data:`MAX_NODES_SETTING`."""
+    limit = int(rows.sparkSession.conf.get(MAX_NODES_SETTING, str(DEFAULT_MAX_NODES)))
+    table = rows.limit(limit + 1).toArrow()
+    if table.num_rows > limit:
+        raise ValueError(f"Model {name!r} is too large to copy to every task; {MAX_NODES_SETTING} is {limit}")
+    return table
 
 
-def load_ensembles(spark: SparkSession, folder: str) -> list[Ensemble]:
-    """Every model saved in a folder."""
-    return ensembles_from_tables(read_table(spark, folder, "saved_models"), read_table(spark, folder, "model_nodes"))
+def ensemble_from_tables(models: DataFrame, nodes: DataFrame, name: str) -> Ensemble:
+    """The ensemble of this name that a model table and a node table describe."""
+    is_wanted = F.col("model_name") == name
+    header, own_nodes = concurrently(
+        models.sparkSession, models.where(is_wanted).first, lambda: collect_model_part(nodes.where(is_wanted), name)
+    )
+    if header is None:
+        raise LookupError(f"There is no model named {name!r} in {models.inputFiles()}")
+    if header.model_kind not in (FOREST, BOOSTED) or own_nodes.num_rows == 0:
+        raise ValueError(f"Model {name!r} is of unknown kind or has no nodes")
+    return Ensemble(name, header.model_kind, tuple(header.feature_names), header.base_margin, _flatten(own_nodes))
 
 
-def load_ensemble(spark: SparkSession, folder: str, name: str, features: Sequence[str] | None = None) -> Ensemble:
-    """One saved model. Given ``features``, a model that takes any other set of inputs is refused."""
-    is_wanted = F.col("model_name") == name
-    tables = (read_table(spark, folder, table).where(is_wanted) for table in ("saved_models", "model_nodes"))
-    found = ensembles_from_tables(*tables)
-    if not found:
-        raise LookupError(f"There is no model named {name!r} in {folder}")
-    (model,) = found
+def ensemble_of(release: Release, name: str, features: Sequence[str] | None = None) -> Ensemble:
+    """One model of a release. Given ``features``, a model that takes any other set of inputs is refused."""
+    model = ensemble_from_tables(release.table("saved_models"), release.table("model_nodes"), name)
     if features is not None and sorted(model.features) != sorted(features):
         raise ValueError(f"Model {name!r} takes {list(model.features)}, but this job gives {list(features)}")
     return model
 
 
+def load_ensembles(spark: SparkSession, folder: str) -> list[Ensemble]:
+    """Every model in the newest release of a folder, by name."""
+    release = open_release(spark, folder)
+    names = sorted(release.table("saved_models").select("model_name").collect())
+    return concurrently(spark, *(partial(ensemble_of, release, name) for (name,) in names))
+
+
+def load_ensemble(spark: SparkSession, folder: str, name: str, features: Sequence[str] | None = None) -> Ensemble:
+    """:func:`ensemble_of` the newest release of a folder."""
+    return ensemble_of(open_release(spark, folder), name, features)
+
+
 def load_serving_model(spark: SparkSession, folder: str, name: str = SERVING_FOREST) -> Ensemble:
     """A saved model that takes exactly the nine features that a request gives."""
     return load_ensemble(spark, folder, name, SERVING_FEATURES)

@@ -49,7 +49,7 @@ def isotonic_calibration(scores: DataFrame) -> DataFrame:
     """
     counts = score_counts(scores).selectExpr("model_name", "p", "frauds + legitimate AS n_rows", "frauds")
     sliced = in_slices(counts, ["model_name", "p"])
-    singles = slice_per_task(sliced).selectExpr("*", f"{SLICE} AS first_slice", f"{SLICE} AS last_slice")
+    singles = slice_per_task(sliced, like=sliced).selectExpr("*", f"{SLICE} AS first_slice", f"{SLICE} AS last_slice")
     pools, width = _pool_within(singles, F.col(SLICE)), 1
     while width < max(shuffle_partitions(scores.sparkSession), cores(scores.sparkSession)):
         width *= MERGE_FAN_IN
@@ -61,7 +61,29 @@ def isotonic_calibration(scores: DataFrame) -> DataFrame:
     )
     so_far = f"PARTITION BY model_name, {SLICE} ORDER BY p, rate NULLS LAST ROWS UNBOUNDED PRECEDING"
     return (
-        slice_per_task(sliced.unionByName(openings, allowMissingColumns=True))
+        slice_per_task(sliced.unionByName(openings, allowMissingColumns=True), like=sliced)
         .selectExpr(*counts.columns, f"last(rate, true) OVER ({so_far}) AS calibrated_p")
         .where("n_rows IS NOT NULL")
     )
+
+
+def calibration_knots(scores: DataFrame) -> DataFrame:
+    """The fit reduced to what determines it: the lowest and the highest ``p`` with each ``calibrated_p``."""
+    levels = isotonic_calibration(scores).groupBy("model_name", "calibrated_p")
+    ends = levels.agg(F.expr("array_distinct(array(min(p), max(p))) AS ends"))
+    return ends.selectExpr("model_name", "explode(ends) AS p", "calibrated_p")
+
+
+def calibrated(p: str, knots: pa.Table) -> Column:
+    """One model's fit at any score: linear between its knots and constant beyond. Without knots, the score."""
+    if not knots.num_rows:
+        return F.col(p)
+    scores, rates = (knots.sort_by("p")[name].to_numpy() for name in ("p", "calibrated_p"))
+
+    def interpolate(values):
+        values = values.to_numpy()
+        # Rounding must not lift a value above that of the next knot.
+        ceiling = rates[np.minimum(np.searchsorted(scores, values), len(rates) - 1)]
+        return pa.array(np.minimum(np.interp(values, scores, rates), ceiling))
+
+    return F.arrow_udf(interpolate, "double")(p)

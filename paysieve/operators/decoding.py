@@ -1,4 +1,8 @@
-"""Decoding a column of raw JSON text, once per row and without ever failing on it."""
+"""Decoding a column of raw JSON text, once per row and without ever failing on it.
+
+Spark's parser has fixed limits. A text that nests about 1,000 levels deep, or has a number of over 1,000 digits or
+a key of over 50,000 characters, counts as no JSON object, so it is rejected or quarantined with its text.
+"""
 
 from collections.abc import Sequence
 
@@ -6,15 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.json_values import strict_object
+from paysieve.runtime import DUPLICATE_KEYS_SETTING
 
 
 def with_json_fields(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
     """Add ``fields``: a struct with a ``variant`` per key, or null unless ``text`` is one strict object.
 
-    Keys match exactly, and of a repeated key the last counts. An absent key gives null.
+    Keys match exactly, and of a repeated key the last counts. An absent key gives null. paysieve's own sessions
+    start with :data:`DUPLICATE_KEYS_SETTING`; any other gets it here, unless its owner has made a choice.
     """
-    # Without this, a key that is repeated inside a nested value would spoil the whole object.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(DUPLICATE_KEYS_SETTING, None) is None:
+        rows.sparkSession.conf.set(DUPLICATE_KEYS_SETTING, "true")
     object_type = f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
     # Exploding the one-element array keeps later filters from being pushed down into a second parse.
     return rows.withColumn("fields", F.explode_outer(strict_object(text, object_type, keys[0])))

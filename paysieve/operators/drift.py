@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.names import named
 
 # The customary readings of a population stability index, each with the value at which it begins.
-DRIFT_LEVELS = {"severe": 0.25, "moderate": 0.1}
+DRIFT_LEVELS = {"severe": 0.25, "moderate": 0.1, "none": 0.0}
 
 # Calendar values are their own bins. All others are binned by order of magnitude, rates as percentages.
 _CALENDAR = ("tx_hour", "tx_dayofweek", "is_weekend", "is_night")
@@ -22,9 +22,10 @@ def _bin(feature: str) -> str:
 
 
 def feature_drift(history: DataFrame, live: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each feature's mean on both sides, its population stability index, and what that index means.
+    """Each feature's rows and mean on both sides, its population stability index, and what that index means.
 
     The bins are fixed, so each side is read once. Every bin gets half a row extra to keep the index finite.
+    If a side has no rows there is nothing to compare, so index and meaning are null.
     """
     binned = ", ".join(f"'{name}', {_bin(name)}, double({name})" for name in features)
     values = f"stack({len(features)}, {binned}) AS (feature, bin, value)"
@@ -39,11 +40,14 @@ def feature_drift(history: DataFrame, live: DataFrame, features: Sequence[str])
         f"({side}_rows + 0.5D) / sum({side}_rows + 0.5D) OVER (PARTITION BY feature) AS {side}_share"
         for side in ("history", "live")
     )
+    index = "sum((live_share - history_share) * ln(live_share / history_share))"
     figures = {
+        "history_rows": "sum(history_rows)",
+        "live_rows": "sum(live_rows)",
         "history_mean": "try_divide(sum(history_sum), sum(history_rows))",
         "live_mean": "try_divide(sum(live_sum), sum(live_rows))",
-        "stability_index": "sum((live_share - history_share) * ln(live_share / history_share))",
+        "stability_index": f"IF(sum(history_rows) > 0 AND sum(live_rows) > 0, {index}, NULL)",
     }
     levels = " ".join(f"WHEN stability_index >= {start}D THEN '{level}'" for level, start in DRIFT_LEVELS.items())
     bins = both.groupBy("feature", "bin").agg(*named(sums)).selectExpr("*", *shares)
-    return bins.groupBy("feature").agg(*named(figures)).withColumn("drift", F.expr(f"CASE {levels} ELSE 'none' END"))
+    return bins.groupBy("feature").agg(*named(figures)).withColumn("drift", F.expr(f"CASE {levels} END"))

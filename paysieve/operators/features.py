@@ -1,7 +1,7 @@
 """The model inputs of a transaction.
 
-Every function keeps all input rows and columns and adds the features. Amounts must have NaN replaced
-by null, as the readers in :mod:`paysieve.sources.tables` do.
+Every function keeps all input rows and columns and adds the features; only a column named like one of them
+is replaced. Amounts must have NaN replaced by null, as the readers in :mod:`paysieve.sources.tables` do.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ from paysieve.operators.lookups import (
 from paysieve.operators.row_windows import last_rows_stats
 from paysieve.operators.time_windows import Span, span_stats
 from paysieve.runtime import spread
-from paysieve.schemas import EXTENDED_FEATURES, SERVING_FEATURES
+from paysieve.schemas import EXTENDED_FEATURES, PAYMENT_COLUMNS, SERVING_FEATURES
+
+_OWN_COLUMNS = ("tx_id", "line_id", *PAYMENT_COLUMNS)
 
 
 def fill_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -32,14 +34,26 @@ def fill_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.fillna(0, subset=list(features))
 
 
+def _aliases(transactions: DataFrame) -> list[str]:
+    """Names for the input's columns under which no further column can clash with a helper column."""
+    return [name if name.lower() in _OWN_COLUMNS else f"_further{n}" for n, name in enumerate(transactions.columns)]
+
+
+def _guarded(transactions: DataFrame) -> DataFrame:
+    return transactions.toDF(*_aliases(transactions))
+
+
 def _with_features(derived: DataFrame, transactions: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The input's other columns, then ``features`` in model order."""
-    others = quoted(name for name in transactions.columns if name not in features)
-    return derived.withColumns(calendar_parts("tx_datetime")).selectExpr(*others, *features)
+    """From rows derived from the guarded input: its other columns, then ``features`` in model order."""
+    names = zip(transactions.columns, quoted(transactions.columns), _aliases(transactions))
+    others = (f"{alias} AS {column}" for name, column, alias in names if name.lower() not in features)
+    calendar = {name: part for name, part in calendar_parts("tx_datetime").items() if name in features}
+    return derived.withColumns(calendar).selectExpr(*others, *features)
 
 
 def _with_history(transactions: DataFrame, lookups: Lookups | None) -> DataFrame:
-    return with_lookup_stats(spread(transactions, "tx_id"), lookups or build_lookups(transactions))
+    rows = spread(_guarded(transactions), *(name for name in ("tx_id", "line_id") if name in transactions.columns))
+    return with_lookup_stats(rows, lookups or build_lookups(transactions, with_traffic=True))
 
 
 def _with_deviation(rows: DataFrame) -> DataFrame:
@@ -96,8 +110,8 @@ def rolling_features(transactions: DataFrame) -> DataFrame:
 
     Ratios are smoothed, and gaps are left as null.
     """
-    recent = last_rows_stats(transactions, sizes=(5, 10))
-    derived = with_terminal_stats(recent, terminal_profiles(transactions), origin=transactions).withColumns(
+    recent = last_rows_stats(_guarded(transactions), sizes=(5, 10))
+    derived = with_terminal_stats(recent, terminal_profiles(transactions, with_traffic=True)).withColumns(
         {
             **_customer_columns("7d", "avg_last5", "count_last5"),
             **_customer_columns("30d", "avg_last10", "count_last10"),
@@ -111,7 +125,7 @@ def rolling_features(transactions: DataFrame) -> DataFrame:
 def point_in_time_features(transactions: DataFrame) -> DataFrame:
     """The nine serving features from strictly earlier payments only, with the gaps filled last."""
     past = Span(days=None, with_present=False)
-    with_customer = span_stats(transactions, "customer_id", {"customer_past": past})
+    with_customer = span_stats(_guarded(transactions), "customer_id", {"customer_past": past})
     derived = span_stats(with_customer, "terminal_id", {"terminal_past": past}, origin=transactions).selectExpr(
         "*",
         "customer_past.avg_amount AS cust_avg_amount",
@@ -129,16 +143,29 @@ def customer_span_features(transactions: DataFrame, days: Sequence[int] = (7, 30
     columns = {}
     for name, span in spans.items():
         columns |= _customer_columns(f"{span.days}d", f"{name}.avg_amount", f"{name}.tx_count")
-    return span_stats(transactions, "customer_id", spans).withColumns(columns).drop(*spans)
+    derived = span_stats(_guarded(transactions), "customer_id", spans).withColumns(columns)
+    return _with_features(derived, transactions, list(columns))
 
 
 def live_features(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     """The nine features as the live service derives them, and whether it knows each id.
 
     Unlike in training, gaps are filled before the deviation is taken: an unknown customer deviates by
-    the whole amount. Works on streams too.
+    the whole amount.
     """
     known = ["customer_known", "terminal_known"]
-    enriched = with_lookup_stats(transactions, lookups).fillna(False, subset=known)
+    enriched = with_lookup_stats(_guarded(transactions), lookups).fillna(False, subset=known)
     derived = _with_deviation(fill_features(enriched, ["tx_amount", "cust_avg_amount"]))
     return fill_features(_with_features(derived, transactions, [*known, *SERVING_FEATURES]), SERVING_FEATURES)
+
+
+def features_for(model_features: Sequence[str], transactions: DataFrame, lookups: Lookups | None = None) -> DataFrame:
+    """What a serving or an extended model takes, from saved ``lookups`` or else from the rows' own history.
+
+    The nine serving features, which the reason rules read, are there in either case.
+    """
+    if set(model_features) <= set(SERVING_FEATURES):
+        return live_features(transactions, lookups) if lookups else serving_features(transactions)
+    if set(model_features) <= set(EXTENDED_FEATURES):
+        return with_serving_names(history_features(transactions, lookups))
+    raise ValueError(f"A model takes {list(model_features)}, which is neither the serving nor the extended features")

@@ -1,17 +1,20 @@
-"""Customer and terminal lookups: building them, joining them to payments, and refreshing them."""
+"""Customer and terminal lookups: building them, joining them to payments, and watching them age."""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.names import named
 from paysieve.functions.reasons import RISKY_TERMINAL_RATE
 from paysieve.operators.skew import join_lookup
 
-# The transaction column of which each lookup value is the mean.
-_MEANS = {"avg_amount": "tx_amount", "fraud_rate": "tx_fraud"}
+# A profile that is made from the very rows it is joined to can count them, which tells the join its hot ids.
+_TRAFFIC = "traffic"
+
+_KEYS = ("customer_id", "terminal_id")
 
 
 class Lookups(NamedTuple):
@@ -21,31 +24,43 @@ class Lookups(NamedTuple):
     terminals: DataFrame
 
 
-def customer_profiles(transactions: DataFrame) -> DataFrame:
+def _profiles(transactions: DataFrame, key: str, figures: dict[str, str], with_traffic: bool) -> DataFrame:
+    traffic = {_TRAFFIC: "count(*)"} if with_traffic else {}
+    return transactions.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(figures | traffic))
+
+
+def customer_profiles(transactions: DataFrame, with_traffic: bool = False) -> DataFrame:
     """Each customer's mean amount and number of amounts."""
-    return (
-        transactions.where("customer_id IS NOT NULL")
-        .groupBy("customer_id")
-        .agg(F.expr("avg(tx_amount) AS avg_amount"), F.expr("count(tx_amount) AS tx_count"))
-    )
+    figures = {"avg_amount": "avg(tx_amount)", "tx_count": "count(tx_amount)"}
+    return _profiles(transactions, "customer_id", figures, with_traffic)
 
 
-def terminal_profiles(transactions: DataFrame) -> DataFrame:
+def terminal_profiles(transactions: DataFrame, with_traffic: bool = False) -> DataFrame:
     """Each terminal's number of amounts, mean amount and share of fraud among its labelled rows."""
-    return (
-        transactions.where("terminal_id IS NOT NULL")
-        .groupBy("terminal_id")
-        .agg(
-            F.expr("count(tx_amount) AS tx_count"),
-            F.expr("avg(tx_amount) AS avg_amount"),
-            F.expr("avg(tx_fraud) AS fraud_rate"),
-        )
-    )
+    figures = {"tx_count": "count(tx_amount)", "avg_amount": "avg(tx_amount)", "fraud_rate": "avg(tx_fraud)"}
+    return _profiles(transactions, "terminal_id", figures, with_traffic)
+
+
+def build_lookups(transactions: DataFrame, with_traffic: bool = False) -> Lookups:
+    """Both profiles of the given transactions. ``with_traffic`` spares a join to those same rows two passes."""
+    return Lookups(customer_profiles(transactions, with_traffic), terminal_profiles(transactions, with_traffic))
+
+
+def sums_by_period(transactions: DataFrame, period: str) -> Lookups:
+    """Each customer's and terminal's sums per value of the column ``period``, for :func:`lookups_of_periods`."""
+    sums = {"amounts": "count(tx_amount)", "spent": "sum(tx_amount)"}
+    sums |= {"labels": "count(tx_fraud)", "frauds": "sum(tx_fraud)"}
+    return Lookups(*(transactions.dropna(subset=key).groupBy(key, period).agg(*named(sums)) for key in _KEYS))
 
 
-def build_lookups(transactions: DataFrame) -> Lookups:
-    """Both profiles of the given transactions."""
-    return Lookups(customer_profiles(transactions), terminal_profiles(transactions))
+def lookups_of_periods(sums: Lookups, is_included: Column) -> Lookups:
+    """Both profiles of the transactions of some periods, without reading those transactions again."""
+    figures = {
+        "tx_count": "sum(amounts)",
+        "avg_amount": "try_divide(sum(spent), sum(amounts))",
+        "fraud_rate": "try_divide(sum(frauds), sum(labels))",
+    }
+    return Lookups(*(rows.where(is_included).groupBy(key).agg(*named(figures)) for rows, key in zip(sums, _KEYS)))
 
 
 def first_entries(entries: DataFrame, key: str) -> DataFrame:
@@ -62,17 +77,17 @@ def first_entries(entries: DataFrame, key: str) -> DataFrame:
     return entries.where(f"{key} IS NOT NULL").groupBy(key).agg(*firsts)
 
 
-def _traffic(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """A stream cannot be counted ahead, but the ids that were busy in the past are likely to stay so."""
-    return lookup.where("tx_count > 0").selectExpr(key, "tx_count AS n_rows") if rows.isStreaming else rows
+def _with_stats(rows: DataFrame, lookup: DataFrame, key: str, stats: list[str], origin: DataFrame | None) -> DataFrame:
+    if _TRAFFIC not in lookup.columns:
+        return join_lookup(rows, lookup.selectExpr(key, *stats), [key], origin)
+    counted = lookup.selectExpr(key, *stats, f"{_TRAFFIC} AS _traffic")
+    return join_lookup(rows, counted, [key], traffic=counted, weight="_traffic").drop("_traffic")
 
 
 def with_customer_stats(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``cust_avg_amount``, ``cust_tx_count`` and ``customer_known``; all null without an entry."""
-    stats = customers.selectExpr(
-        "customer_id", "avg_amount AS cust_avg_amount", "tx_count AS cust_tx_count", "true AS customer_known"
-    )
-    return join_lookup(rows, stats, ["customer_id"], _traffic(rows, customers, "customer_id"))
+    stats = ["avg_amount AS cust_avg_amount", "tx_count AS cust_tx_count", "true AS customer_known"]
+    return _with_stats(rows, customers, "customer_id", stats, origin=None)
 
 
 def with_terminal_stats(rows: DataFrame, terminals: DataFrame, origin: DataFrame | None = None) -> DataFrame:
@@ -80,15 +95,8 @@ def with_terminal_stats(rows: DataFrame, terminals: DataFrame, origin: DataFrame
 
     ``origin`` holds the same rows at an earlier step, where they are cheaper to count.
     """
-    stats = terminals.selectExpr(
-        "terminal_id",
-        "tx_count AS terminal_tx_count",
-        "avg_amount AS terminal_avg_amount",
-        "fraud_rate AS terminal_fraud_rate",
-        "true AS terminal_known",
-    )
-    traffic = _traffic(rows if origin is None else origin, terminals, "terminal_id")
-    return join_lookup(rows, stats, ["terminal_id"], traffic)
+    stats = [f"{name} AS terminal_{name}" for name in ("tx_count", "avg_amount", "fraud_rate")]
+    return _with_stats(rows, terminals, "terminal_id", [*stats, "true AS terminal_known"], origin)
 
 
 def with_lookup_stats(rows: DataFrame, lookups: Lookups) -> DataFrame:
@@ -96,38 +104,6 @@ def with_lookup_stats(rows: DataFrame, lookups: Lookups) -> DataFrame:
     return with_terminal_stats(with_customer_stats(rows, lookups.customers), lookups.terminals, origin=rows)
 
 
-def merge_transactions(lookup: DataFrame, transactions: DataFrame, key: str) -> DataFrame:
-    """Fold newer transactions into a customer or terminal lookup, and add each id's ``outcome``.
-
-    A saved mean weighs as much as its count, so the history behind it is not needed. A saved value
-    that is missing weighs nothing. A customer's count only describes its mean and goes with it, while
-    a terminal's count is a volume in its own right.
-    """
-    means = {name: source for name, source in _MEANS.items() if name in lookup.columns}
-    counts = "tx_count > 0" if "fraud_rate" in means else "tx_count > 0 AND avg_amount IS NOT NULL"
-    saved = lookup.selectExpr(
-        key,
-        f"IF({counts}, tx_count, 0) AS volume",
-        *(f"{name} * volume AS {name}_sum" for name in means),
-        *(f"IF({name} IS NULL, 0, volume) AS {name}_weight" for name in means),
-        "true AS is_saved",
-    )
-    fresh = transactions.where(f"{key} IS NOT NULL").selectExpr(
-        key,
-        "bigint(tx_amount IS NOT NULL) AS volume",
-        *(f"double({source}) AS {name}_sum" for name, source in means.items()),
-        *(f"bigint({source} IS NOT NULL) AS {name}_weight" for name, source in means.items()),
-        "false AS is_saved",
-    )
-    outcome = "CASE WHEN every(is_saved) THEN 'kept' WHEN some(is_saved) THEN 'updated' ELSE 'inserted' END"
-    merged = saved.unionByName(fresh).groupBy(key).agg(
-        F.expr("sum(volume) AS tx_count"),
-        *(F.expr(f"try_divide(sum({name}_sum), sum({name}_weight)) AS {name}") for name in means),
-        F.expr(f"{outcome} AS outcome"),
-    )
-    return merged.select(*lookup.columns, "outcome")
-
-
 def terminal_drift(terminals: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each terminal's saved and current fraud rate, and how it moved against the risky limit."""
     saved = terminals.selectExpr("terminal_id", "fraud_rate AS saved_rate", "true AS is_saved")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.files import replacing
+from paysieve.operators.skew import join_lookup
 from paysieve.runtime import cores, is_small, pin, small_table, temporary_folder
 
 SLICE = "_slice"
@@ -44,7 +45,7 @@ def with_position(
     files = sorted(sizes, key=lambda file: (len(file), file))
     starts = accumulate((sizes[file] for file in files), initial=0)
     offsets = small_table(spark, zip(files, starts), "_file string, _start bigint")
-    placed = located.join(F.broadcast(offsets), "_file", "left")
+    placed = join_lookup(located, offsets, ["_file"])
     return placed.select(*rows.columns, F.expr(f"_start + _index AS {name}"))
 
 
@@ -56,9 +57,9 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return pin(_by_range(rows, order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def slice_per_task(sliced: DataFrame) -> DataFrame:
-    """Give each pinned slice a task of its own; hashing their numbers would pile some up and idle others."""
-    return sliced.repartitionById(max(1, len(sliced.inputFiles())), SLICE)
+def slice_per_task(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """Give each slice of the pinned table ``like`` its own task; hashing would pile some up and idle others."""
+    return rows.repartitionById(max(1, len(like.inputFiles())), SLICE)
 
 
 def running_totals(
@@ -68,8 +69,7 @@ def running_totals(
 
     ``order`` must not tie within a group, and ``by`` must not be null. ``sums`` maps each new column to
     the SQL expression that it adds up, this row included; ``all_<column>`` is the whole group's sum.
-    Each slice is summed on its own and then raised by the sums of the group's earlier slices. These
-    offsets are broadcast: there are fewer of them than slices and groups together.
+    Each slice is summed on its own and then raised by the sums of the group's earlier slices.
     """
     sliced = in_slices(rows, [*by, *order])
     keys = [*by, SLICE]
@@ -86,9 +86,8 @@ def running_totals(
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        slice_per_task(sliced)
+        slice_per_task(join_lookup(sliced, offsets, keys), like=sliced)
         .withColumns({name: F.expr(f"sum({term})").over(so_far) for name, term in sums.items()})
-        .join(F.broadcast(offsets), keys)
         .withColumns({name: F.expr(f"coalesce({name}, 0) + _earlier_{name}") for name in sums})
         .drop(SLICE, *(f"_earlier_{name}" for name in sums))
     )

@@ -14,6 +14,9 @@ from paysieve.runtime import pin
 BURST_DAYS = 7
 COMPROMISED_RATE, LEAKED_RATE = 0.2, 0.05
 
+# By default, a fraud can be put down to its value only above this amount.
+HIGH_VALUE = 200.0
+
 
 def risky_episodes(transactions: DataFrame, limit: float = RISKY_TERMINAL_RATE) -> DataFrame:
     """Every longest run of calendar weeks in which a terminal's fraud rate was above ``limit``.
@@ -43,8 +46,8 @@ def risky_episodes(transactions: DataFrame, limit: float = RISKY_TERMINAL_RATE)
     )
 
 
-def _bursts(labelled: DataFrame, frauds: DataFrame, key: str, rate: float) -> DataFrame:
-    """A key's days with ``frauds``, around which, one of them aside, they still exceed ``rate``."""
+def _evidence(labelled: DataFrame, frauds: DataFrame, key: str, rate: float, side: str) -> DataFrame:
+    """Around each of a key's days with ``frauds``: their share, and whether it exceeds ``rate`` with one aside."""
     nearby_days = f"RANGE BETWEEN {BURST_DAYS} PRECEDING AND {BURST_DAYS} FOLLOWING"
     around = f"OVER (PARTITION BY {key} ORDER BY day {nearby_days})"
     return (
@@ -53,23 +56,33 @@ def _bursts(labelled: DataFrame, frauds: DataFrame, key: str, rate: float) -> Da
         .where(f"{key} IS NOT NULL AND day IS NOT NULL")
         .groupBy(key, "day")
         .agg(F.expr("count_if(NOT is_counted) AS labelled"), F.expr("count_if(is_counted) AS frauds"))
-        .selectExpr("*", f"sum(frauds) {around} - 1 > {rate}D * (sum(labelled) {around} - 1) AS is_burst")
-        .where("frauds > 0 AND is_burst")
-        .select(key, "day")
+        .selectExpr(
+            "*",
+            f"sum(frauds) {around} / sum(labelled) {around} AS {side}_share",
+            f"sum(frauds) {around} - 1 > {rate}D * (sum(labelled) {around} - 1) AS {side}_burst",
+        )
+        .where("frauds > 0")
+        .drop("frauds", "labelled")
     )
 
 
-def fraud_scenarios(transactions: DataFrame) -> DataFrame:
+def fraud_scenarios(transactions: DataFrame, high_value: float = HIGH_VALUE) -> DataFrame:
     """Every known fraud with the ``scenario`` that best explains it.
 
     A fraud amid a burst at its terminal is a 'terminal_compromise'. Of the rest, one amid a burst on its
-    customer's card is 'leaked_credentials'. What stands alone is a one-off 'high_value' theft.
+    customer's card is 'leaked_credentials', and a lone one above ``high_value`` is 'high_value'. A small lone one
+    goes to the terminal if fraud is a larger share of the nearby payments there than on the card, else to the card.
     """
     labelled = transactions.where("tx_fraud IS NOT NULL").selectExpr("*", "unix_date(to_date(tx_datetime)) AS day")
     frauds = labelled.where("tx_fraud = 1")
-    at_terminals = _bursts(labelled, frauds, "terminal_id", COMPROMISED_RATE)
-    frauds = pin(join_lookup(frauds, at_terminals.selectExpr("*", "true AS compromised"), ["terminal_id", "day"]))
-    on_cards = _bursts(labelled, frauds.where("compromised IS NULL"), "customer_id", LEAKED_RATE)
-    frauds = join_lookup(frauds, on_cards.selectExpr("*", "true AS leaked"), ["customer_id", "day"])
-    scenario = "IF(compromised, 'terminal_compromise', IF(leaked, 'leaked_credentials', 'high_value'))"
-    return frauds.selectExpr(*transactions.columns, f"{scenario} AS scenario")
+    at_terminals = _evidence(labelled, frauds, "terminal_id", COMPROMISED_RATE, "terminal")
+    frauds = pin(join_lookup(frauds, at_terminals, ["terminal_id", "day"]))
+    on_cards = _evidence(labelled, frauds.where("terminal_burst IS NOT TRUE"), "customer_id", LEAKED_RATE, "card")
+    scenario = f"""CASE
+        WHEN terminal_burst THEN 'terminal_compromise'
+        WHEN card_burst THEN 'leaked_credentials'
+        WHEN tx_amount > {high_value}D THEN 'high_value'
+        WHEN terminal_share > coalesce(card_share, 0) THEN 'terminal_compromise'
+        ELSE 'leaked_credentials'
+    END AS scenario"""
+    return join_lookup(frauds, on_cards, ["customer_id", "day"]).selectExpr(*transactions.columns, scenario)

@@ -1,7 +1,8 @@
-"""Scoring requests: from a raw body to the nine model inputs. The row-wise steps work on streams too."""
+"""Scoring requests: from a raw body to the nine model inputs."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -79,14 +80,16 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("NOT accepted").selectExpr("request_id", "body", f"'{REJECTION}' AS error")
 
 
-def model_inputs(parsed: DataFrame, lookups: Lookups | None) -> DataFrame:
-    """The ``request_id`` and the nine serving features of every accepted request; nothing is null.
+def model_inputs(parsed: DataFrame, lookups: Lookups | None, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``request_id``, the nine serving features (never null) and the columns to ``keep`` of accepted requests.
 
     A request with an id gets that id's statistics, or zeros if the id is unknown, whatever else it
-    supplied. A request without one is taken at its word. With ``lookups`` None, ids are ignored.
+    supplied. A request without one is taken at its word. With ``lookups`` None, ids are ignored. A deviation
+    beyond the range of doubles is the largest double of its sign.
     """
     rows = parsed.where("accepted").selectExpr(
         "request_id",
+        *keep,
         "customer_id",
         "terminal_id",
         "coalesce(tx_amount, 0) AS tx_amount",
@@ -99,7 +102,7 @@ def model_inputs(parsed: DataFrame, lookups: Lookups | None) -> DataFrame:
         sources = {feature: f"supplied_{feature}" for feature in _LOOKED_UP}
     else:
         # Joining large lookups reads the rows again to find hot ids, which must not mean parsing them again.
-        is_read_once = rows.isStreaming or all(map(fits_broadcast, lookups))
+        is_read_once = all(map(fits_broadcast, lookups))
         rows = with_lookup_stats(rows if is_read_once else pin(rows), lookups)
         sources = {
             feature: f"IF({key} IS NULL, supplied_{feature}, {feature})"
@@ -108,7 +111,7 @@ def model_inputs(parsed: DataFrame, lookups: Lookups | None) -> DataFrame:
     return (
         rows.withColumns({feature: F.expr(f"coalesce({source}, 0)") for feature, source in sources.items()})
         .withColumn("amount_deviation", amount_deviation("tx_amount", "cust_avg_amount"))
-        .selectExpr("request_id", *SERVING_FEATURES)
+        .selectExpr("request_id", *SERVING_FEATURES, *keep)
     )
 
 

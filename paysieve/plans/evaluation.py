@@ -12,7 +12,7 @@ from paysieve.operators.calibration import isotonic_calibration
 from paysieve.operators.features import history_features, with_serving_names
 from paysieve.operators.lookups import build_lookups
 from paysieve.operators.split import training_period, with_split
-from paysieve.runtime import concurrently, output_folder
+from paysieve.runtime import concurrently, output_folder, small_table
 from paysieve.schemas import EXTENDED_FEATURES
 from paysieve.sources.tables import read_table, read_transactions, write_table
 
@@ -97,7 +97,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = inputs.select(F.col("tx_fraud").alias("true_label"), by_model.alias("by_model")).selectExpr(
         "true_label", "explode(by_model) AS (model_name, p)"
     )
-    names = read_table(spark, data_dir, "saved_models").select("model_name")
+    names = small_table(spark, [(model.name,) for model in models], "model_name string")
     report = metrics.for_every_model(names, metrics.model_metrics(metrics.threshold_sweep(scores)))
     return report.select("model_name", "n_rows", "frauds", "tp", "fp", "fn", "tn", "roc_auc", "average_precision")
 

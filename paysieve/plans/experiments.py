@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from paysieve.models.datasets import Dataset, dataset, history_dataset, serving_dataset
 from paysieve.models.training import RandomForest
 from paysieve.models.trials import Trial, run_trials
-from paysieve.operators.features import point_in_time_features, rolling_features
+from paysieve.operators.features import basic_features, point_in_time_features, rolling_features
 from paysieve.operators.imbalance import balanced_weight, equal_weight
+from paysieve.operators.lookups import Lookups, lookups_of_periods, sums_by_period
 from paysieve.operators.split import split_name, with_split
-from paysieve.runtime import concurrently, output_folder
+from paysieve.runtime import output_folder, pin
 from paysieve.schemas import EXTENDED_FEATURES, SERVING_FEATURES
 from paysieve.sources.tables import read_transactions
 
@@ -87,9 +88,12 @@ def _test_months(timed: DataFrame) -> list[date]:
     return months
 
 
-def _month_dataset(timed: DataFrame, month: date) -> Dataset:
-    split = timed.where(F.col("month") <= month).withColumn("split_name", split_name(F.col("month") < month))
-    return serving_dataset(split, leak_free=True)
+def _month_dataset(timed: DataFrame, monthly: Lookups, month: date) -> Dataset:
+    """The rows up to the end of a month, with the statistics of the months before it."""
+    start = f"TIMESTAMP_NTZ '{month}'"
+    rows = timed.where(f"tx_datetime < {start} + INTERVAL 1 MONTH AND tx_fraud IS NOT NULL")
+    split = rows.withColumn("split_name", split_name(F.expr(f"tx_datetime < {start}")))
+    return dataset(basic_features(split, lookups_of_periods(monthly, F.col("month") < month)), SERVING_FEATURES)
 
 
 def walk_forward_backtest(
@@ -98,8 +102,7 @@ def walk_forward_backtest(
     """Live quality under monthly retraining: for each month, train on all before it and test on it."""
     timed = read_transactions(spark, data_dir).where("tx_datetime IS NOT NULL")
     timed = timed.withColumn("month", F.expr("trunc(to_date(tx_datetime), 'month')"))
-    months = _test_months(timed)
-    datasets = concurrently(spark, *(partial(_month_dataset, timed, month) for month in months))
-    trials = {month.isoformat(): Trial(forest, data) for month, data in zip(months, datasets)}
+    months, monthly = _test_months(timed), Lookups(*map(pin, sums_by_period(timed, "month")))
+    trials = {str(month): Trial(forest, partial(_month_dataset, timed, monthly, month)) for month in months}
     report = run_trials(spark, trials, output_folder(spark, out_dir)).report
     return report.selectExpr("date(model_name) AS test_month", "train_rows", "train_frauds", *_HOLDOUT, *_AREAS)

@@ -9,10 +9,19 @@ from paysieve.operators import features
 from paysieve.operators.lookups import build_lookups
 from paysieve.operators.split import split_name, training_period
 from paysieve.operators.time_windows import Span, span_stats
-from paysieve.runtime import output_folder
+from paysieve.runtime import output_folder, pin
 from paysieve.schemas import EXTENDED_FEATURES, SERVING_FEATURES
+from paysieve.sources.daily_files import read_pickled_days
 from paysieve.sources.lookup_store import load_lookups, save_lookups
-from paysieve.sources.tables import load_transactions, read_transactions, table_path, write_table
+from paysieve.sources.releases import publishing
+from paysieve.sources.tables import (
+    clean_amounts,
+    gather_days,
+    load_transactions,
+    read_transactions,
+    table_path,
+    write_table,
+)
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +50,18 @@ def features_history16(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.selectExpr("tx_id", "tx_datetime", "customer_id", "terminal_id", *EXTENDED_FEATURES, "tx_fraud")
 
 
+def derive_from_pickles(
+    spark: SparkSession, input_dir: str, out_dir: str, trusted: bool = False, further_columns: str = ""
+) -> DataFrame:
+    """From a trusted folder of pickled days straight to the 16 extended features, keeping ``further_columns``.
+
+    Writes ``history_features``, divided by ``file_date``, and returns it as read back.
+    """
+    transactions = pin(clean_amounts(read_pickled_days(spark, input_dir, trusted, further_columns)))
+    derived = gather_days(features.history_features(transactions))
+    return write_table(derived, out_dir, "history_features", divided_by="file_date")
+
+
 def features_rolling16(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The 16 extended features from each customer's last 5 and last 10 payments, with smoothed ratios.
 
@@ -64,7 +85,8 @@ def features_leak_free(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     transactions = read_transactions(spark, data_dir)
     is_training = training_period(transactions)
-    lookups = save_lookups(build_lookups(transactions.where(is_training)), output_folder(spark, out_dir))
+    with publishing(spark, output_folder(spark, out_dir)) as draft:
+        lookups = save_lookups(build_lookups(transactions.where(is_training)), draft)
     derived = features.serving_features(transactions, lookups).withColumn("split_name", split_name(is_training))
     return derived.selectExpr("tx_id", "split_name", *SERVING_FEATURES, "tx_fraud")
 

@@ -61,16 +61,24 @@ BASIC_FEATURES = f"SELECT tx_id, {', '.join(SERVING_FEATURES)}, tx_fraud FROM ({
 SERVING_INPUTS = f"""
 SELECT tx_id, tx_datetime, {_filled(SERVING_FEATURES)}, tx_fraud FROM ({_statistics(TRANSACTIONS)})"""
 
-HISTORY_FEATURES = f"""
-SELECT tx_id, tx_datetime, customer_id, terminal_id, {_filled(EXTENDED_FEATURES)}, tx_fraud
-FROM (
+
+def _extended(statistics: str) -> str:
+    return f"""
     SELECT *,
         cust_avg_amount AS cust_avg_amount_7d, cust_avg_amount AS cust_avg_amount_30d,
         cust_tx_count AS cust_tx_count_7d, cust_tx_count AS cust_tx_count_30d,
-        amount_deviation AS amount_deviation_7d, amount_deviation AS amount_deviation_30d,
+        tx_amount - cust_avg_amount AS amount_deviation_7d, tx_amount - cust_avg_amount AS amount_deviation_30d,
         coalesce(tx_amount / nullif(cust_avg_amount, 0), 1) AS amount_to_cust_avg_ratio,
         coalesce(tx_amount / nullif(terminal_avg_amount, 0), 1) AS amount_to_term_avg_ratio
-    FROM ({_statistics(TRANSACTIONS)}))"""
+    FROM ({statistics})"""
+
+
+def history_inputs(payments: str, before: str, after: str) -> str:
+    """The extended features of some payments from their own history, between two lists of their columns."""
+    return f"SELECT {before}, {_filled(EXTENDED_FEATURES)}, {after} FROM ({_extended(_statistics(payments))})"
+
+
+HISTORY_FEATURES = history_inputs(TRANSACTIONS, "tx_id, tx_datetime, customer_id, terminal_id", "tx_fraud")
 
 
 def _customer_window(suffix: str, unless: str, frame: str) -> str:
@@ -120,22 +128,30 @@ WINDOW month AS (
     RANGE BETWEEN INTERVAL 720 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"""
 
 
-def live_inputs(payments: str, kept: str) -> str:
-    """The ``kept`` columns of some payments, with the features that the saved lookups give them."""
+def _looked_up(payments: str) -> str:
     return f"""
-    SELECT {kept}, {_filled(SERVING_FEATURES)}
-    FROM (
-        SELECT payment.*, {_CALENDAR},
-            customer.customer_id IS NOT NULL AS customer_known,
-            terminal.terminal_id IS NOT NULL AS terminal_known,
-            customer.avg_amount AS cust_avg_amount,
-            customer.tx_count AS cust_tx_count,
-            coalesce(tx_amount, 0) - coalesce(customer.avg_amount, 0) AS amount_deviation,
-            terminal.tx_count AS terminal_tx_count,
-            terminal.fraud_rate AS terminal_fraud_rate
-        FROM ({payments}) payment
-        LEFT JOIN ({CUSTOMER_ENTRIES}) customer ON customer.customer_id = payment.customer_id
-        LEFT JOIN ({TERMINAL_ENTRIES}) terminal ON terminal.terminal_id = payment.terminal_id)"""
+    SELECT payment.*, {_CALENDAR},
+        customer.customer_id IS NOT NULL AS customer_known,
+        terminal.terminal_id IS NOT NULL AS terminal_known,
+        customer.avg_amount AS cust_avg_amount,
+        customer.tx_count AS cust_tx_count,
+        coalesce(tx_amount, 0) - coalesce(customer.avg_amount, 0) AS amount_deviation,
+        terminal.tx_count AS terminal_tx_count,
+        terminal.avg_amount AS terminal_avg_amount,
+        terminal.fraud_rate AS terminal_fraud_rate
+    FROM ({payments}) payment
+    LEFT JOIN ({CUSTOMER_ENTRIES}) customer ON customer.customer_id = payment.customer_id
+    LEFT JOIN ({TERMINAL_ENTRIES}) terminal ON terminal.terminal_id = payment.terminal_id"""
+
+
+def live_inputs(payments: str, kept: str) -> str:
+    """The ``kept`` columns of some payments, with the serving features that the saved lookups give them."""
+    return f"SELECT {kept}, {_filled(SERVING_FEATURES)} FROM ({_looked_up(payments)})"
+
+
+def extended_inputs(payments: str, kept: str) -> str:
+    """The ``kept`` columns of some payments, with the extended features that the saved lookups give them."""
+    return f"SELECT {kept}, {_filled(EXTENDED_FEATURES)} FROM ({_extended(_looked_up(payments))})"
 
 
 LIVE_FEATURES = live_inputs(TRANSACTIONS, "tx_id, customer_known, terminal_known")

@@ -12,13 +12,14 @@ from paysieve.functions.names import named
 from paysieve.operators import lines
 from paysieve.operators.fingerprints import fingerprint
 from paysieve.operators.ordering import ascending, with_position
-from paysieve.runtime import concurrently, output_folder, pin, settings, small_table
+from paysieve.runtime import concurrently, output_folder, pin, session_with, temporary_folder
 from paysieve.schemas import PAYMENT_COLUMNS
 from paysieve.sources.daily_files import read_daily_lines, read_pickled_days
-from paysieve.sources.snapshots import SnapshotTable
+from paysieve.sources.id_ledger import reserve_ids
 from paysieve.sources.tables import (
     clean_amounts,
     gather_days,
+    read_back,
     read_table,
     read_transactions,
     replace_days,
@@ -30,11 +31,6 @@ from paysieve.sources.tables import (
 log = logging.getLogger(__name__)
 
 
-def _numbered(parsed: DataFrame) -> DataFrame:
-    """The payments among the lines, with ``tx_id`` counting from 0; they come sorted by day and line."""
-    return with_position(lines.good_lines(parsed), ascending("file_date", "line_id"), "tx_id")
-
-
 def load_daily_files(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame:
     """Load a folder of raw daily files into one typed, numbered transaction table.
 
@@ -42,12 +38,10 @@ def load_daily_files(spark: SparkSession, input_dir: str, out_dir: str) -> DataF
     ``load_summary``. A rerun replaces all three. Returns every line with its payment or its error.
     """
     parsed = pin(lines.parse_lines(read_daily_lines(spark, input_dir)))
-    payments, quarantine = concurrently(
-        spark, lambda: _numbered(parsed), lambda: write_table(lines.bad_lines(parsed), out_dir, "quarantine")
-    )
-    _, summary = concurrently(
+    payments, quarantine, summary = concurrently(
         spark,
-        lambda: write_table(payments, out_dir, "card_transactions", divided_by="file_date"),
+        lambda: write_table(lines.numbered_payments(parsed), out_dir, "card_transactions", divided_by="file_date"),
+        lambda: write_table(lines.bad_lines(parsed), out_dir, "quarantine"),
         lambda: write_table(lines.load_summary(parsed), out_dir, "load_summary").first(),
     )
     log.info("Loaded %s", summary.asDict())
@@ -60,12 +54,15 @@ def ingest_daily_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return load_daily_files(spark, table_path(data_dir, "daily_file_lines"), output_folder(spark, out_dir))
 
 
-def convert_pickles(spark: SparkSession, input_dir: str, out_dir: str, trusted: bool = False) -> DataFrame:
+def convert_pickles(
+    spark: SparkSession, input_dir: str, out_dir: str, trusted: bool = False, further_columns: str = ""
+) -> DataFrame:
     """Turn a trusted folder of pickled daily data frames into a table that a cluster can scan.
 
-    Writes ``card_transactions``, divided by ``file_date``, and returns it as read back.
+    Writes ``card_transactions``, divided by ``file_date`` and with any ``further_columns``, and returns it as
+    read back.
     """
-    transactions = clean_amounts(read_pickled_days(spark, input_dir, trusted))
+    transactions = clean_amounts(read_pickled_days(spark, input_dir, trusted, further_columns))
     return write_table(transactions, out_dir, "card_transactions", divided_by="file_date")
 
 
@@ -74,26 +71,19 @@ def union_daily_batches(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes ``appended_days``, with a text column for every key found in any line.
     """
-    members = pin(lines.line_members(read_daily_lines(spark, table_path(data_dir, "daily_file_lines"))))
-    names = lines.column_names(members)
+    members = lines.line_members(read_daily_lines(spark, table_path(data_dir, "daily_file_lines")))
+    members.write.parquet(path := temporary_folder(spark))
     # Keys that differ only in case are different columns.
-    with settings(spark, {"spark.sql.caseSensitive": True}):
-        write_table(lines.union_by_name(members, names), output_folder(spark, out_dir), "appended_days")
-    return lines.column_presence(members, names)
+    exact = session_with(spark, {"spark.sql.caseSensitive": True}).read.schema(members.schema).parquet(path)
+    write_table(lines.union_by_name(exact, lines.column_names(exact)), output_folder(spark, out_dir), "appended_days")
+    return lines.column_presence(read_back(members, path))
 
 
 def _reserve_ids(spark: SparkSession, store_dir: str, delivery: DataFrame, stored_days: DataFrame) -> int:
     """The first of the unused ids set aside for a delivery; the same delivery always gets the same ones."""
-    ledger = SnapshotTable(spark, f"{store_dir}/reserved_ids", "delivery string, first_id bigint, last_id bigint")
     mark, size = delivery.agg(fingerprint(delivery), F.count("*")).first()
-    reserved = ledger.read()
-    earlier = reserved.where(F.col("delivery") == mark).first()
-    if earlier is not None:
-        return earlier.first_id
-    used = reserved.select("last_id").unionByName(stored_days.select("last_id"))
-    (first_id,) = used.selectExpr("coalesce(max(last_id) + 1, 0)").first()
-    ledger.publish(reserved.unionByName(small_table(spark, [(mark, first_id, first_id + size - 1)], ledger.schema)))
-    return first_id
+    (lowest,) = stored_days.selectExpr("coalesce(max(last_id) + 1, 0)").first()
+    return reserve_ids(spark, store_dir, mark, size, lowest)
 
 
 def apply_delivery(spark: SparkSession, input_dir: str, store_dir: str) -> DataFrame:
@@ -111,7 +101,7 @@ def apply_delivery(spark: SparkSession, input_dir: str, store_dir: str) -> DataF
     days, numbered, first_id = concurrently(
         spark,
         lambda: lines.delivered_days(parsed),
-        lambda: _numbered(parsed),
+        lambda: lines.numbered_payments(parsed),
         lambda: _reserve_ids(spark, store_dir, parsed, before),
     )
     payments = numbered.selectExpr(f"tx_id + {first_id}L AS tx_id", *PAYMENT_COLUMNS, "file_date")
@@ -138,12 +128,17 @@ def apply_delivery(spark: SparkSession, input_dir: str, store_dir: str) -> DataF
     )
 
 
+def seed_store(transactions: DataFrame, store_dir: str) -> None:
+    """Make ``transactions`` the ``card_transactions`` of a store that has none yet."""
+    store = table_path(store_dir, "card_transactions")
+    if not exists(transactions.sparkSession, f"{store}/_SUCCESS"):
+        write_parquet(gather_days(transactions), store, divided_by="file_date")
+
+
 def replace_redelivered_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply a data folder's ``daily_file_lines`` to a store, which starts as a copy of its transactions."""
     store_dir = output_folder(spark, out_dir)
-    store = table_path(store_dir, "card_transactions")
-    if not exists(spark, f"{store}/_SUCCESS"):
-        write_parquet(gather_days(read_table(spark, data_dir, "card_transactions")), store, divided_by="file_date")
+    seed_store(read_table(spark, data_dir, "card_transactions"), store_dir)
     return apply_delivery(spark, table_path(data_dir, "daily_file_lines"), store_dir)
 
 

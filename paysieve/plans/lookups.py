@@ -3,55 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from paysieve.operators.fingerprints import fingerprint
-from paysieve.operators.lookups import customer_profiles, merge_transactions, terminal_drift, terminal_profiles
+from paysieve.operators.lookups import customer_profiles, terminal_drift, terminal_profiles
 from paysieve.runtime import output_folder
 from paysieve.sources.lookup_store import load_lookup, save_lookup
-from paysieve.sources.snapshots import SnapshotTable
-from paysieve.sources.tables import read_transactions
+from paysieve.sources.merged_lookups import merge_into_lookups
+from paysieve.sources.releases import open_release, publishing
+from paysieve.sources.tables import read_transactions, table_path
 
 
 def customer_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build ``customer_lookup``, each customer's mean amount and count, and return it as read back."""
-    profiles = customer_profiles(read_transactions(spark, data_dir))
-    return save_lookup(profiles, output_folder(spark, out_dir), "customer")
+    """Publish ``customer_lookup``, each customer's mean amount and count, and return it as read back."""
+    with publishing(spark, output_folder(spark, out_dir)) as draft:
+        return save_lookup(customer_profiles(read_transactions(spark, data_dir)), draft, "customer")
 
 
 def terminal_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build ``terminal_lookup``, each terminal's volume, mean and fraud rate, and return it as read back."""
-    profiles = terminal_profiles(read_transactions(spark, data_dir))
-    return save_lookup(profiles, output_folder(spark, out_dir), "terminal")
-
-
-def refresh_lookup(saved: DataFrame, transactions: DataFrame, key: str, folder: str) -> DataFrame:
-    """Merge transactions into the lookup stored in ``folder``, which starts out as ``saved``.
-
-    Each version notes the fingerprints of the daily files that it contains. A file that is offered again
-    is passed over, so the job can be repeated, or run on a transaction table that keeps growing.
-    """
-    store = SnapshotTable(saved.sparkSession, folder, f"{saved.schema.toDDL()}, outcome string")
-    is_new_store, merged_files = not store.versions(), set(store.note().get("merged_files", []))
-    offered = transactions.groupBy(F.expr("string(file_date)")).agg(fingerprint(transactions)).collect()
-    fresh = {day: mark for day, mark in offered if mark not in merged_files}
-    if fresh or is_new_store:
-        if len(fresh) < len(offered):
-            transactions = transactions.where(F.expr("string(file_date)").isin(list(fresh)))
-        current = saved if is_new_store else store.read().drop("outcome")
-        note = {"merged_files": sorted(merged_files.union(fresh.values()))}
-        store.publish(merge_transactions(current, transactions, key), note=note)
-    return store.read()
+    """Publish ``terminal_lookup``, each terminal's volume, mean and fraud rate, and return it as read back."""
+    with publishing(spark, output_folder(spark, out_dir)) as draft:
+        return save_lookup(terminal_profiles(read_transactions(spark, data_dir)), draft, "terminal")
 
 
 def _merge(spark: SparkSession, data_dir: str, out_dir: str | None, entity: str) -> DataFrame:
-    folder = f"{output_folder(spark, out_dir)}/merged_{entity}_lookup"
-    saved = load_lookup(spark, data_dir, entity)
-    return refresh_lookup(saved, read_transactions(spark, data_dir), f"{entity}_id", folder)
+    saved, name = {entity: load_lookup(spark, data_dir, entity)}, f"{entity}_lookup"
+    release = open_release(spark, output_folder(spark, out_dir))
+    release = merge_into_lookups(release, saved, read_transactions(spark, data_dir))
+    return spark.read.parquet(table_path(release.home(name), name)).drop("entry_id")
 
 
 def merge_customer_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh a stored copy of the customer lookup with newer transactions."""
+    """Refresh a stored copy of the customer lookup with newer transactions, counting each payment once."""
     return _merge(spark, data_dir, out_dir, "customer")
 
 

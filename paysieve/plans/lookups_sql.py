@@ -11,13 +11,13 @@ SELECT terminal_id, count(tx_amount) AS tx_count, avg(tx_amount) AS avg_amount,
 FROM ({TRANSACTIONS}) WHERE terminal_id IS NOT NULL GROUP BY terminal_id"""
 
 
-def _saved_and_fresh(entries: str, key: str) -> str:
+def _saved_and_fresh(entries: str, key: str, transactions: str = TRANSACTIONS) -> str:
     return f"""
     (SELECT *, true AS present FROM ({entries})) saved
     FULL JOIN (
         SELECT {key}, count(*) AS payments, count(tx_amount) AS amounts, sum(tx_amount) AS total,
             count(tx_fraud) AS labels, sum(tx_fraud) AS frauds
-        FROM ({TRANSACTIONS}) WHERE {key} IS NOT NULL GROUP BY {key}) USING ({key})"""
+        FROM ({transactions}) WHERE {key} IS NOT NULL GROUP BY {key}) USING ({key})"""
 
 
 def _merged_mean(saved: str, total: str, count: str) -> str:
@@ -27,18 +27,29 @@ def _merged_mean(saved: str, total: str, count: str) -> str:
 
 _OUTCOME = "CASE WHEN present IS NULL THEN 'inserted' WHEN payments IS NULL THEN 'kept' ELSE 'updated' END"
 
-MERGED_CUSTOMERS = f"""
-SELECT customer_id, {_merged_mean("saved.avg_amount", "total", "amounts")} AS avg_amount,
-    if(saved.tx_count > 0 AND saved.avg_amount IS NOT NULL, saved.tx_count, 0) + coalesce(amounts, 0) AS tx_count,
-    {_OUTCOME} AS outcome
-FROM {_saved_and_fresh(CUSTOMER_ENTRIES, "customer_id")}"""
-
-MERGED_TERMINALS = f"""
-SELECT terminal_id, if(saved.tx_count > 0, saved.tx_count, 0) + coalesce(amounts, 0) AS tx_count,
-    {_merged_mean("saved.avg_amount", "total", "amounts")} AS avg_amount,
-    {_merged_mean("saved.fraud_rate", "frauds", "labels")} AS fraud_rate,
-    {_OUTCOME} AS outcome
-FROM {_saved_and_fresh(TERMINAL_ENTRIES, "terminal_id")}"""
+
+def merged_customers(transactions: str) -> str:
+    """The saved customer lookup after one merge of some transactions."""
+    return f"""
+    SELECT customer_id, {_merged_mean("saved.avg_amount", "total", "amounts")} AS avg_amount,
+        if(saved.tx_count > 0 AND saved.avg_amount IS NOT NULL, saved.tx_count, 0) + coalesce(amounts, 0) AS tx_count,
+        {_OUTCOME} AS outcome
+    FROM {_saved_and_fresh(CUSTOMER_ENTRIES, "customer_id", transactions)}"""
+
+
+def merged_terminals(transactions: str) -> str:
+    """The saved terminal lookup after one merge of some transactions."""
+    return f"""
+    SELECT terminal_id, if(saved.tx_count > 0, saved.tx_count, 0) + coalesce(amounts, 0) AS tx_count,
+        {_merged_mean("saved.avg_amount", "total", "amounts")} AS avg_amount,
+        {_merged_mean("saved.fraud_rate", "frauds", "labels")} AS fraud_rate,
+        {_OUTCOME} AS outcome
+    FROM {_saved_and_fresh(TERMINAL_ENTRIES, "terminal_id", transactions)}"""
+
+
+MERGED_CUSTOMERS = merged_customers(TRANSACTIONS)
+
+MERGED_TERMINALS = merged_terminals(TRANSACTIONS)
 
 TERMINAL_DRIFT = f"""
 SELECT terminal_id, fraud_rate AS saved_rate, frauds / nullif(labels, 0) AS current_rate,

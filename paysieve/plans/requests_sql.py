@@ -37,7 +37,7 @@ MISSING_FIELDS = f"""
 SELECT request_id, missing_fields, missing_fields != '' AS held_back FROM ({DECODED_REQUESTS}) WHERE accepted"""
 
 
-def request_inputs(requests: str) -> str:
+def request_inputs(requests: str, customers: str = CUSTOMER_ENTRIES, terminals: str = TERMINAL_ENTRIES) -> str:
     """The nine model inputs of the accepted ones among some decoded requests."""
     return f"""
     SELECT request_id,
@@ -51,8 +51,8 @@ def request_inputs(requests: str) -> str:
         coalesce(if(r.terminal_id IS NULL, customer_tx_count_30d, t.tx_count), 0) AS terminal_tx_count,
         coalesce(if(r.terminal_id IS NULL, r.terminal_fraud_rate, t.fraud_rate), 0) AS terminal_fraud_rate
     FROM ({requests}) r
-    LEFT JOIN ({CUSTOMER_ENTRIES}) c ON c.customer_id = r.customer_id
-    LEFT JOIN ({TERMINAL_ENTRIES}) t ON t.terminal_id = r.terminal_id
+    LEFT JOIN ({customers}) c ON c.customer_id = r.customer_id
+    LEFT JOIN ({terminals}) t ON t.terminal_id = r.terminal_id
     WHERE accepted"""
 
 
@@ -107,11 +107,14 @@ bins AS (
         WHEN feature IN ('tx_hour', 'tx_dayofweek', 'is_weekend') THEN least(greatest(x, -1), 24)
         ELSE sign(x) * floor(2 * ln(1 + abs(x) * if(feature = 'terminal_fraud_rate', 100, 1))) END),
 indices AS (
-    SELECT feature, sum((q - p) * ln(q / p)) AS stability_index
+    SELECT feature, sum((q - p) * ln(q / p)) AS divergence
     FROM (
         SELECT feature, earlier / sum(earlier) OVER own AS p, later / sum(later) OVER own AS q
         FROM bins WINDOW own AS (PARTITION BY feature))
     GROUP BY feature)
-SELECT feature, avg(x) FILTER (NOT live) AS history_mean, avg(x) FILTER (live) AS live_mean, stability_index,
-    CASE WHEN stability_index < 0.1 THEN 'none' WHEN stability_index < 0.25 THEN 'moderate' ELSE 'severe' END AS drift
-FROM inputs JOIN indices USING (feature) GROUP BY feature, stability_index"""
+SELECT feature, count(*) FILTER (NOT live) AS history_rows, count(*) FILTER (live) AS live_rows,
+    avg(x) FILTER (NOT live) AS history_mean, avg(x) FILTER (live) AS live_mean,
+    if(least(history_rows, live_rows) = 0, NULL, divergence) AS stability_index,
+    CASE WHEN stability_index < 0.1 THEN 'none' WHEN stability_index < 0.25 THEN 'moderate'
+        WHEN stability_index IS NOT NULL THEN 'severe' END AS drift
+FROM inputs JOIN indices USING (feature) GROUP BY feature, divergence"""

@@ -7,24 +7,22 @@ from pyspark.sql import functions as F
 
 from paysieve.functions import reasons
 from paysieve.models.answers import assess
-from paysieve.models.ensemble import SERVING_BOOSTED, SERVING_FOREST, load_serving_model
+from paysieve.models.ensemble import EXTENDED_BOOSTED, SERVING_BOOSTED, SERVING_FOREST, load_ensemble
+from paysieve.models.service import load_service
 from paysieve.operators import lines, outcomes
-from paysieve.operators.features import live_features, serving_features
+from paysieve.operators.features import features_for, serving_features
 from paysieve.operators.lookups import build_lookups
 from paysieve.operators.patterns import fraud_scenarios
 from paysieve.runtime import concurrently, output_folder, pin, spread
+from paysieve.schemas import EXTENDED_FEATURES, SERVING_FEATURES
 from paysieve.sources.daily_files import read_daily_lines
-from paysieve.sources.lookup_store import load_lookups
 from paysieve.sources.tables import gather_days, read_back, read_transactions, replace_days, table_path, write_table
 
 
 def _assessed_history(spark: SparkSession, data_dir: str, model_name: str, *filled: str) -> DataFrame:
     """The transactions that have the ``filled`` columns, assessed on features of the whole table."""
-    model, inputs = concurrently(
-        spark,
-        lambda: load_serving_model(spark, data_dir, model_name),
-        lambda: serving_features(read_transactions(spark, data_dir)),
-    )
+    model = load_ensemble(spark, data_dir, model_name)
+    inputs = features_for(model.features, read_transactions(spark, data_dir))
     for name in filled:
         inputs = inputs.where(f"{name} IS NOT NULL")
     return assess(inputs, model)
@@ -33,7 +31,7 @@ def _assessed_history(spark: SparkSession, data_dir: str, model_name: str, *fill
 def score_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = SERVING_FOREST
 ) -> DataFrame:
-    """Give every transaction a serving model's probability, verdict and risk tier.
+    """Give every transaction a serving or extended model's probability, verdict and risk tier.
 
     Writes ``transaction_scores``.
     """
@@ -42,6 +40,17 @@ def score_transactions(
     return write_table(scores, output_folder(spark, out_dir), "transaction_scores")
 
 
+def write_daily_results(results: DataFrame, parsed: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Replace the days of a ``parsed`` delivery in a table and in ``scoring_quarantine``; return their results."""
+    days, path = lines.delivered_days(parsed), table_path(out_dir, name)
+    concurrently(
+        parsed.sparkSession,
+        lambda: replace_days(gather_days(results), path, days),
+        lambda: replace_days(gather_days(lines.bad_lines(parsed)), table_path(out_dir, "scoring_quarantine"), days),
+    )
+    return read_back(results, path).where(F.col("file_date").isin(days))
+
+
 def score_daily_files(
     spark: SparkSession,
     input_dir: str,
@@ -52,30 +61,34 @@ def score_daily_files(
 ) -> DataFrame:
     """The daily batch run: parse raw daily files, enrich them from the frozen lookups and score them.
 
-    Writes ``daily_scores`` and ``scoring_quarantine``, both divided by ``file_date``, replacing only the
-    days delivered. Returns the scores of those days.
+    The model may take the serving or the extended features. Writes ``daily_scores``, with the model's inputs, and
+    ``scoring_quarantine``, both divided by ``file_date``, replacing only the days delivered. Returns those scores.
     """
-    model, parsed = concurrently(
+    service, parsed = concurrently(
         spark,
-        lambda: load_serving_model(spark, model_dir, model_name),
+        lambda: load_service(spark, model_dir, lookup_dir, model_name),
         lambda: pin(lines.parse_lines(read_daily_lines(spark, input_dir))),
     )
-    assessed = assess(gather_days(live_features(lines.good_lines(parsed), load_lookups(spark, lookup_dir))), model)
-    scores = assessed.select("line_id", "file_date", "p", "prediction", "risk_tier", "reason_codes")
-    set_aside = gather_days(lines.bad_lines(parsed))
-    days, path = lines.delivered_days(parsed), table_path(out_dir, "daily_scores")
-    concurrently(
-        spark,
-        lambda: replace_days(scores, path, days),
-        lambda: replace_days(set_aside, table_path(out_dir, "scoring_quarantine"), days),
+    scores = service.assess(lines.good_lines(parsed)).select(
+        "line_id", "file_date", *service.model.features, "p", "prediction", "risk_tier", "reason_codes"
     )
-    return read_back(scores, path).where(F.col("file_date").isin(days))
+    return write_daily_results(scores, parsed, out_dir, "daily_scores")
 
 
 def score_new_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score a data folder's daily lines with its boosted model and lookups, as ``score_daily_files`` does."""
-    input_dir = table_path(data_dir, "daily_file_lines")
-    return score_daily_files(spark, input_dir, data_dir, data_dir, output_folder(spark, out_dir))
+    """Score a data folder's daily lines with its nine-feature boosted model, as ``score_daily_files`` does."""
+    input_dir, out_dir = table_path(data_dir, "daily_file_lines"), output_folder(spark, out_dir)
+    return score_daily_files(spark, input_dir, data_dir, data_dir, out_dir).drop(*SERVING_FEATURES)
+
+
+def score_with_primary_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = EXTENDED_BOOSTED
+) -> DataFrame:
+    """Score a data folder's daily lines with its 16-feature model, and show what the lookups gave each payment."""
+    input_dir, out_dir = table_path(data_dir, "daily_file_lines"), output_folder(spark, out_dir)
+    scores = score_daily_files(spark, input_dir, data_dir, data_dir, out_dir, model_name)
+    looked_up = (name for name in EXTENDED_FEATURES if name.startswith("terminal_") or name.endswith(("_7d", "_ratio")))
+    return scores.select("line_id", "file_date", *looked_up, "p", "prediction", "risk_tier")
 
 
 def transaction_rule_reasons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,8 +131,7 @@ def daily_card_precision(
 def daily_model_performance(spark: SparkSession, data_dir: str, model_name: str = SERVING_FOREST) -> DataFrame:
     """Replay history through the deployed model and frozen lookups: fraud and money caught and missed by day."""
     timed = spread(read_transactions(spark, data_dir).where("tx_datetime IS NOT NULL"), "tx_id")
-    inputs = live_features(timed, load_lookups(spark, data_dir))
-    return outcomes.daily_performance(assess(inputs, load_serving_model(spark, data_dir, model_name)))
+    return outcomes.daily_performance(load_service(spark, data_dir, data_dir, model_name).assess(timed))
 
 
 def fraud_scenario_breakdown(
@@ -132,6 +144,6 @@ def fraud_scenario_breakdown(
     """
     transactions = read_transactions(spark, data_dir)
     inputs = serving_features(pin(fraud_scenarios(transactions)), build_lookups(transactions))
-    assessed = assess(inputs, load_serving_model(spark, data_dir, model_name))
+    assessed = assess(inputs, load_ensemble(spark, data_dir, model_name, SERVING_FEATURES))
     frauds = assessed.select(*transactions.columns, "scenario", "p", "prediction")
     return outcomes.catch_rates(write_table(frauds, output_folder(spark, out_dir), "fraud_scenarios"), "scenario")

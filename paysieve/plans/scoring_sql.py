@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from paysieve.plans.features_sql import SERVING_INPUTS, TRANSACTIONS, live_inputs
+from paysieve.plans.features_sql import SERVING_INPUTS, TRANSACTIONS, extended_inputs, live_inputs
 from paysieve.plans.ingestion_sql import GOOD_LINES
-from paysieve.schemas import SERVING_FEATURES
+from paysieve.schemas import EXTENDED_FEATURES, SERVING_FEATURES
 
 
 def leaves_reached(rows: str, model: str, features: Sequence[str]) -> str:
@@ -57,6 +57,12 @@ DAILY_SCORES = f"""
 SELECT line_id, file_date, p, prediction, risk_tier, {REASON_CODES}
 FROM ({scored(live_inputs(GOOD_LINES, "line_id, file_date"), "boosted9")})"""
 
+PRIMARY_SCORES = f"""
+SELECT line_id, file_date, cust_avg_amount_7d, cust_tx_count_7d, amount_deviation_7d, terminal_tx_count,
+    terminal_fraud_rate, terminal_avg_amount, amount_to_cust_avg_ratio, amount_to_term_avg_ratio, p, prediction,
+    risk_tier
+FROM ({scored(extended_inputs(GOOD_LINES, "line_id, file_date"), "boosted16", EXTENDED_FEATURES)})"""
+
 TRANSACTION_REASONS = f"""
 SELECT tx_id, {REASON_CODES},
     if(terminal_fraud_rate > 0.05, printf('%.1f%%', 100 * terminal_fraud_rate), NULL) AS terminal_percent
@@ -108,22 +114,32 @@ FROM ({scored(live_inputs(TRANSACTIONS, "tx_datetime, tx_fraud"), "forest9")})
 WHERE tx_datetime IS NOT NULL GROUP BY tx_date"""
 
 
+def _fortnight(key: str) -> str:
+    return f"""OVER (PARTITION BY {key} ORDER BY tx_datetime::DATE
+                     RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 7 DAYS FOLLOWING)"""
+
+
 def _amid_burst(key: str, counted: str, percent: int) -> str:
-    fortnight = f"""OVER (PARTITION BY {key} ORDER BY tx_datetime::DATE
-                          RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 7 DAYS FOLLOWING)"""
     return f"""{key} IS NOT NULL AND tx_datetime IS NOT NULL
-        AND 100 * (count(*) FILTER ({counted}) {fortnight} - 1) > {percent} * (count(*) {fortnight} - 1)"""
+        AND 100 * (count(*) FILTER ({counted}) {_fortnight(key)} - 1) > {percent} * (count(*) {_fortnight(key)} - 1)"""
+
+
+def _fraud_share(key: str, counted: str) -> str:
+    return f"if({key} IS NULL OR tx_datetime IS NULL, 0, avg(({counted})::INT) {_fortnight(key)})"
 
 
 SCENARIO_BREAKDOWN = f"""
 WITH by_terminal AS (
     SELECT *, {_amid_burst("terminal_id", "tx_fraud = 1", 20)} AS compromised
-    FROM card_transactions WHERE tx_fraud IS NOT NULL),
+    FROM ({TRANSACTIONS}) WHERE tx_fraud IS NOT NULL),
 scenarios AS (
     SELECT tx_id, CASE
         WHEN compromised THEN 'terminal_compromise'
         WHEN {_amid_burst("customer_id", "tx_fraud = 1 AND NOT compromised", 5)} THEN 'leaked_credentials'
-        ELSE 'high_value' END AS scenario
+        WHEN tx_amount > 200 THEN 'high_value'
+        WHEN {_fraud_share("terminal_id", "tx_fraud = 1")}
+            > {_fraud_share("customer_id", "tx_fraud = 1 AND NOT compromised")} THEN 'terminal_compromise'
+        ELSE 'leaked_credentials' END AS scenario
     FROM by_terminal)
 SELECT scenario, count(*) AS frauds, count(*) FILTER (p > 0.5) AS caught, frauds - caught AS missed,
     caught / frauds AS fraud_recall, avg(tx_amount) AS avg_amount,

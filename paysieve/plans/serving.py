@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.functions.attributions import bar_percents
 from paysieve.models import answers
 from paysieve.models.ensemble import SERVING_FOREST, load_serving_model
+from paysieve.models.service import load_service
 from paysieve.operators.requests import decoded_once, model_inputs, rejected
 from paysieve.plans.requests import request_features
 from paysieve.runtime import concurrently, output_folder
-from paysieve.sources.lookup_store import load_lookups
+from paysieve.schemas import SERVING_FEATURES
 from paysieve.sources.request_log import load_requests, read_requests
 from paysieve.sources.tables import table_path, write_json_lines, write_table
 
@@ -28,9 +29,9 @@ def answer_requests(
     Writes one JSON line per accepted request to ``responses``, and the others to ``rejects``. Returns a
     flat summary of both. A model that takes other features than a request gives is refused at the start.
     """
-    model = load_serving_model(spark, model_dir, model_name)
+    model, lookups = load_service(spark, model_dir, lookup_dir, model_name, SERVING_FEATURES)
     parsed = decoded_once(load_requests(spark, requests_path).drop("missing_fields"))
-    responses = answers.respond(model_inputs(parsed, load_lookups(spark, lookup_dir)), model)
+    responses = answers.respond(model_inputs(parsed, lookups), model)
     written = concurrently(
         spark,
         lambda: write_json_lines(responses, out_dir, "responses"),
@@ -52,9 +53,9 @@ def write_responses(
 
     Returns the replies as read back.
     """
-    model = load_serving_model(spark, data_dir, model_name)
+    model, lookups = load_service(spark, data_dir, data_dir, model_name, SERVING_FEATURES)
     parsed = decoded_once(read_requests(spark, data_dir).drop("missing_fields"))
-    responses = answers.respond(model_inputs(parsed, load_lookups(spark, data_dir)), model)
+    responses = answers.respond(model_inputs(parsed, lookups), model)
     replies = responses.unionByName(rejected(parsed), allowMissingColumns=True).selectExpr(
         "request_id",
         "error IS NULL AS accepted",

@@ -22,6 +22,9 @@ from paysieve.files import make_temporary_folder, short_lived_folder
 # Below this much input per core, a scan yields fewer tasks than there are cores.
 SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
+# Without this, a key that is repeated inside a nested JSON value would spoil the whole object.
+DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _TEMPORARY_ROOTS: dict[str, str] = {}
 _SCRATCH_LOCK = threading.RLock()
 _SCOPE_ROOT: ContextVar[str | None] = ContextVar("scope_root", default=None)
@@ -33,6 +36,7 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         SparkSession.builder.master(f"local[{cores}]")
         .appName("paysieve")
         .config("spark.driver.memory", memory)
+        .config(DUPLICATE_KEYS_SETTING, "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -44,12 +48,17 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     return spark
 
 
+def submitted_session(name: str) -> SparkSession:
+    """The session that ``spark-submit`` has configured."""
+    return SparkSession.builder.appName(name).config(DUPLICATE_KEYS_SETTING, "true").getOrCreate()
+
+
 def _scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; only a local session may lack one."""
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _SCRATCH_LOCK:
         if context.getCheckpointDir() is None:
-            if not named and not context.master.startswith("local"):
+            if not named and context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
             context.setCheckpointDir(named or tempfile.mkdtemp(prefix="paysieve-"))
     return (named or context.getCheckpointDir()).rstrip("/")

@@ -14,6 +14,9 @@ MODEL_NODES = (
     "model_name string, tree_no bigint, node_no bigint, feature_no int, threshold double, "
     "left_no bigint, right_no bigint, cover double, leaf_value double"
 )
+LIVE_LOOKUPS = "entity string, entity_id bigint, tx_count bigint, avg_amount double, fraud_rate double"
+THRESHOLDS = "model_name string, floor_percent int, threshold double, fraud_precision double, fraud_recall double"
+CALIBRATION = "model_name string, p double, calibrated_p double"
 
 TABLES = {
     "card_transactions": TRANSACTIONS,
@@ -24,6 +27,8 @@ TABLES = {
     "holdout_scores": HOLDOUT_SCORES,
     "saved_models": SAVED_MODELS,
     "model_nodes": MODEL_NODES,
+    "decision_thresholds": THRESHOLDS,
+    "calibration": CALIBRATION,
 }
 
 # What a daily file says about one payment.

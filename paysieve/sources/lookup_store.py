@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve import schemas
+from paysieve.files import exists
 from paysieve.operators.lookups import Lookups, first_entries
 from paysieve.runtime import concurrently, pin
+from paysieve.sources.releases import Release, open_release
+from paysieve.sources.snapshots import SnapshotTable
 from paysieve.sources.tables import read_table, write_table
 
+ENTITIES = ("customer", "terminal")
+
 
 def save_lookup(profiles: DataFrame, folder: str, entity: str) -> DataFrame:
-    """Replace the 'customer' or 'terminal' lookup in ``folder`` and return it as read back."""
+    """Write the 'customer' or 'terminal' lookup to ``folder``, usually a draft, and return it as read back."""
     name = f"{entity}_lookup"
     write_table(profiles.selectExpr(f"{entity}_id AS entry_id", "*"), folder, name)
     return read_table(profiles.sparkSession, folder, name).drop("entry_id")
 
 
 def save_lookups(lookups: Lookups, folder: str) -> Lookups:
-    """Replace both lookups in ``folder`` and return them as read back."""
+    """Write both lookups to ``folder``, usually a draft, and return them as read back."""
     saved = concurrently(
         lookups.customers.sparkSession,
         lambda: save_lookup(lookups.customers, folder, "customer"),
@@ -26,17 +32,40 @@ def save_lookups(lookups: Lookups, folder: str) -> Lookups:
     return Lookups(*saved)
 
 
+def live_lookups(spark: SparkSession, folder: str) -> SnapshotTable:
+    """The table in which a stream keeps both lookups current."""
+    return SnapshotTable(spark, f"{folder}/live_lookups", schemas.LIVE_LOOKUPS, ["entity", "entity_id"])
+
+
+def lookup_of(release: Release, entity: str) -> DataFrame:
+    """The 'customer' or 'terminal' lookup of a release. Of an id's entries the earliest counts."""
+    return first_entries(release.table(f"{entity}_lookup"), f"{entity}_id")
+
+
+def lookups_of(release: Release) -> Lookups:
+    """Both lookups of a release or, in the output folder of the stream that maintains them, the live ones."""
+    live = live_lookups(release.spark, release.folder)
+    if not exists(release.spark, live.folder):
+        return Lookups(*(lookup_of(release, entity) for entity in ENTITIES))
+    rows = live.read()
+    customers, terminals = (
+        rows.where(f"entity = '{entity}'").drop("entity").withColumnRenamed("entity_id", f"{entity}_id")
+        for entity in ENTITIES
+    )
+    return Lookups(customers.select("customer_id", "avg_amount", "tx_count"), terminals)
+
+
 def load_lookup(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    """The 'customer' or 'terminal' lookup of a folder. Of an id's entries the earliest counts."""
-    return first_entries(read_table(spark, folder, f"{entity}_lookup"), f"{entity}_id")
+    """The newest 'customer' or 'terminal' lookup of a folder."""
+    return lookup_of(open_release(spark, folder), entity)
 
 
 def load_lookups(spark: SparkSession, folder: str) -> Lookups:
-    """Both lookups of a folder."""
-    return Lookups(load_lookup(spark, folder, "customer"), load_lookup(spark, folder, "terminal"))
+    """The newest pair of lookups of a folder, whether they were saved, merged or streamed there."""
+    return lookups_of(open_release(spark, folder))
 
 
-def freeze_lookups(spark: SparkSession, folder: str) -> Lookups:
-    """A private copy of both lookups, which a long-running job keeps even if the folder is republished."""
-    customers, terminals = load_lookups(spark, folder)
-    return Lookups(*concurrently(spark, lambda: pin(customers), lambda: pin(terminals)))
+def freeze_lookups(lookups: Lookups) -> Lookups:
+    """A private copy of both lookups, which a long-running job keeps whatever becomes of their folder."""
+    customers, terminals = lookups
+    return Lookups(*concurrently(customers.sparkSession, lambda: pin(customers), lambda: pin(terminals)))

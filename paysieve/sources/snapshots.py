@@ -1,15 +1,17 @@
-"""A table that is updated by publishing whole new versions of it."""
+"""Tables that are updated by publishing numbered versions: whole ones, or just the rows that changed."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.files import glob, publish_text, read_text
-from paysieve.runtime import small_table
+from paysieve.files import exists, glob, publish_text, read_text
+from paysieve.runtime import pin, small_table
 from paysieve.sources.tables import write_parquet
 
 _MARKER = "_published.json"
@@ -17,9 +19,9 @@ _MARKER = "_published.json"
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """Numbered Parquet folders, of which readers see the newest that carries its marker.
+    """Rows by ``keys``, in numbered Parquet folders. A version's marker lists the folders that make it up.
 
-    The marker is written last and a published version is never touched again, so a stop at any moment
+    The marker is written last and a published folder is never touched again, so a stop at any moment
     leaves the old content or the new, never a mix. One writer at a time is assumed. Old versions stay
     until their owner removes them.
     """
@@ -27,37 +29,52 @@ class SnapshotTable:
     spark: SparkSession
     folder: str
     schema: str
+    keys: Sequence[str]
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/{version:010d}"
 
-    def versions(self) -> list[int]:
-        """The published versions, oldest first."""
-        return [int(marker.split("/")[-2]) for marker in glob(self.spark, f"{self.folder}/*/{_MARKER}")]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest version, or the newest one below ``before``; no rows if there is none."""
-        versions = [version for version in self.versions() if before is None or version < before]
-        if versions:
-            return self.spark.read.schema(self.schema).parquet(self._path(versions[-1]))
-        return small_table(self.spark, [], self.schema)
-
-    def note(self) -> dict:
-        """What was noted along with the newest version."""
-        versions = self.versions()
-        return json.loads(read_text(self.spark, f"{self._path(versions[-1])}/{_MARKER}")) if versions else {}
-
-    def publish(self, rows: DataFrame, version: int | None = None, note: dict | None = None) -> None:
-        """Make ``rows`` the next version, or the given one unless that is already published."""
-        versions = self.versions()
-        if version is None:
-            version = max(versions, default=-1) + 1
-        if version not in versions:
-            write_parquet(rows, self._path(version))
-            publish_text(self.spark, f"{self._path(version)}/{_MARKER}", json.dumps(note or {}))
-
-    def upsert(self, changes: DataFrame, keys: list[str]) -> None:
-        """Publish a version in which ``changes`` replace the rows with the same keys, or are added."""
-        values = (F.expr(f"max_by({name}, is_new) AS {name}") for name in changes.columns if name not in keys)
-        both = self.read().selectExpr("*", "false AS is_new").unionByName(changes.selectExpr("*", "true AS is_new"))
-        self.publish(both.groupBy(*keys).agg(*values))
+    def next_version(self) -> int:
+        """One more than the newest published version; 0 if there is none."""
+        markers = glob(self.spark, f"{self.folder}/*/{_MARKER}")
+        return int(markers[-1].split("/")[-2]) + 1 if markers else 0
+
+    def _parts(self, before: int) -> list[list[int]]:
+        """The version and row count of each folder of the version below ``before``, oldest first."""
+        return json.loads(read_text(self.spark, f"{self._path(before - 1)}/{_MARKER}")) if before else []
+
+    def _stored(self, parts: list[list[int]]) -> list[DataFrame]:
+        return [self.spark.read.schema(self.schema).parquet(self._path(version)) for version, _ in parts]
+
+    def _latest(self, tables: list[DataFrame]) -> DataFrame:
+        """For each key, its row in the last of ``tables`` that has it."""
+        if len(tables) < 2:
+            return tables[0] if tables else small_table(self.spark, [], self.schema)
+        columns = tables[0].columns
+        rows = reduce(DataFrame.unionByName, (table.withColumn("_turn", F.lit(n)) for n, table in enumerate(tables)))
+        values = (F.max_by(name, "_turn").alias(name) for name in columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*values).select(*columns)
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The newest version or the one below ``before``; of all keys, or only of those ``among`` some rows."""
+        tables = self._stored(self._parts(self.next_version() if before is None else before))
+        if among is not None:
+            tables = [table.join(among, list(self.keys), "left_semi") for table in tables]
+        return self._latest(tables)
+
+    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+        """Let ``changes`` replace or add rows, as the next version or as the given one unless that is published.
+
+        The new folder holds the changes, and takes in only such newest folders as are no larger than it. So a
+        version has few folders, and a row is rewritten a logarithmic number of times.
+        """
+        # A stream's state only moves on when its batch is computed, so even a replayed batch is.
+        changes, version = pin(changes), self.next_version() if version is None else version
+        if exists(self.spark, f"{self._path(version)}/{_MARKER}"):
+            return
+        parts, absorbed, size = self._parts(version), [], changes.count()
+        while parts and parts[-1][1].bit_length() <= size.bit_length():
+            absorbed.insert(0, parts.pop())
+            size += absorbed[0][1]
+        write_parquet(self._latest([*self._stored(absorbed), changes]), self._path(version))
+        publish_text(self.spark, f"{self._path(version)}/{_MARKER}", json.dumps([*parts, [version, size]]))

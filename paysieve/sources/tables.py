@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve import schemas
-from paysieve.files import holds_files, replacing
+from paysieve.files import every_file, find_files, replacing
 from paysieve.functions.amounts import nan_to_null
 from paysieve.functions.names import quoted
 from paysieve.runtime import cores, is_small
@@ -30,20 +30,27 @@ def clean_amounts(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("tx_amount", nan_to_null("tx_amount"))
 
 
+def with_file_date(stored: DataFrame) -> DataFrame:
+    """Give rows that were just read from files without a ``file_date`` the day in their file's or folder's name."""
+    day = F.expr(r"try_to_date(regexp_extract(_metadata.file_path, r'.*[/=](\d{4}-\d\d-\d\d)[./]', 1))")
+    has_column = "file_date" in map(str.lower, stored.columns)
+    return stored.withColumn("file_date", F.coalesce("file_date", day) if has_column else day)
+
+
 def load_transactions(spark: SparkSession, path: str, extra_columns: bool = False) -> DataFrame:
-    """All transactions in a folder of daily Parquet files; fails if there is none or a column is lacking.
+    """All transactions in or below a folder of daily Parquet files; fails if there is none or a column is lacking.
 
     With ``extra_columns``, columns beyond the declared ones are kept too, from whichever files have them.
     """
-    if not holds_files(spark, path, ".parquet"):
+    if not find_files(spark, path, ".parquet"):
         raise FileNotFoundError(f"There are no daily transaction files (*.parquet) at {path}")
-    stored = spark.read.parquet(path, pathGlobFilter="*.parquet", mergeSchema=extra_columns)
+    stored = spark.read.parquet(path, mergeSchema=extra_columns, **every_file(".parquet"))
     lacking = {"tx_id", *schemas.PAYMENT_COLUMNS} - {name.lower() for name in stored.columns}
     if lacking:
         raise ValueError(f"The transaction files at {path} lack the columns {sorted(lacking)}")
     if not extra_columns:
-        stored = spark.read.schema(schemas.TRANSACTIONS).parquet(path, pathGlobFilter="*.parquet")
-    return clean_amounts(stored)
+        stored = spark.read.schema(schemas.TRANSACTIONS).parquet(path, **every_file(".parquet"))
+    return clean_amounts(with_file_date(stored))
 
 
 def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +86,7 @@ def write_json_lines(df: DataFrame, folder: str, name: str, read_as: str | None
 def gather_days(df: DataFrame) -> DataFrame:
     """Ahead of a write by ``file_date``: a small day goes to one task, a large one to as many as it needs."""
     if is_small(df):
-        return df.repartitionByRange(cores(df.sparkSession), "file_date", F.hash(*df.columns))
+        return df.repartition(cores(df.sparkSession), "file_date")
     return df.hint("rebalance", "file_date")
 
 

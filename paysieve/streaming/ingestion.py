@@ -1,20 +1,35 @@
 """Loading raw daily files as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve import schemas
-from paysieve.operators.lines import bad_lines, good_lines, parse_lines
-from paysieve.streaming.runner import FILES_PER_BATCH, append_streams, read_landed
+from paysieve.operators.lines import bad_lines, good_lines, numbered_payments, parse_lines
+from paysieve.runtime import concurrently, pin, small_table
+from paysieve.sources.id_ledger import reserve_ids
+from paysieve.sources.tables import table_path
+from paysieve.streaming.runner import FILES_PER_BATCH, append_once, read_appended, read_landed_lines, run_batches
 
 
 def ingest_landed_files(
     spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH, follow: bool = False
 ) -> DataFrame:
-    """Append every line of each landed file, once, to either ``payments`` or ``quarantine``.
+    """Append every line of each landed file, once, to either ``card_transactions`` or ``quarantine``.
 
-    Returns all payments loaded so far. Their table is divided by ``file_date``.
+    Payments get a new ``tx_id`` and are divided by ``file_date``, so ``out_dir`` serves as a data folder. Returns
+    all payments loaded so far, as they were delivered.
     """
-    parsed = parse_lines(read_landed(spark, landing_dir, schemas.DAILY_LINES, files_per_batch))
-    streams = {"payments": good_lines(parsed), "quarantine": bad_lines(parsed)}
-    payments, _ = append_streams(streams, out_dir, follow, divided_by={"payments": "file_date"})
-    return payments
+    path = table_path(out_dir, "card_transactions")
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        parsed = pin(batch)
+        payments, first_id, _ = concurrently(
+            spark,
+            lambda: numbered_payments(parsed),
+            lambda: reserve_ids(spark, out_dir, f"batch {batch_no}", parsed.count()),
+            lambda: append_once(bad_lines(parsed), table_path(out_dir, "quarantine"), batch_no),
+        )
+        append_once(payments.withColumn("tx_id", F.col("tx_id") + first_id), path, batch_no, divided_by="file_date")
+
+    run_batches(parse_lines(read_landed_lines(spark, landing_dir, files_per_batch)), process, out_dir, "ingest", follow)
+    return read_appended(good_lines(parse_lines(small_table(spark, [], schemas.DAILY_LINES))), path)

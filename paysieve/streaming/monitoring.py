@@ -4,27 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve import schemas
+from paysieve.files import exists
 from paysieve.functions.times import hour_start
 from paysieve.operators.requests import parse_bodies
 from paysieve.operators.summaries import label_counts
+from paysieve.runtime import concurrently, pin, small_table
 from paysieve.sources.snapshots import SnapshotTable
 from paysieve.sources.tables import table_path
-from paysieve.streaming.runner import (
-    FILES_PER_BATCH,
-    read_batches,
-    read_landed,
-    read_landed_transactions,
-    run_streams,
-    upsert_stream,
-    write_batch,
-)
+from paysieve.streaming.runner import FILES_PER_BATCH, append_once, read_landed, read_landed_transactions, run_batches
 
 _DAILY_FRAUD = "tx_date date, n_rows bigint, late_rows bigint, labelled bigint, frauds bigint, fraud_rate double"
 _HOURLY_HEALTH = "hour_start timestamp_ntz, deliveries bigint, n_requests bigint, n_rejected bigint, n_no_amount bigint"
-_SEEN_REQUESTS = (
-    "request_id bigint, hour_start timestamp_ntz, accepted boolean, has_amount boolean, "
-    "deliveries bigint, is_first boolean"
-)
+_SEEN_REQUESTS = "request_id bigint, batch_no bigint"
 
 
 def track_daily_fraud_rate(
@@ -41,8 +32,8 @@ def track_daily_fraud_rate(
         .groupBy("tx_date")
         .agg(*label_counts(), F.expr("count_if(file_date > tx_date) AS late_rows"))
     )
-    table = SnapshotTable(spark, f"{out_dir}/daily_fraud_rate", _DAILY_FRAUD)
-    upsert_stream(totals, table, ["tx_date"], out_dir, follow)
+    table = SnapshotTable(spark, f"{out_dir}/daily_fraud_rate", _DAILY_FRAUD, ["tx_date"])
+    run_batches(totals, table.upsert, out_dir, "daily_fraud_rate", follow)
     return table.read()
 
 
@@ -58,36 +49,38 @@ def track_request_health(
     """Keep ``request_health``: deliveries, distinct calls, rejected bodies and missing amounts by hour.
 
     A call may be delivered again at any later time, so the ids seen can never be forgotten. They are kept
-    in the table ``seen_requests`` instead of in a state store that would grow without end. Returns the
+    in the table ``seen_requests`` instead of in a state store that would grow without end. A repeat has
+    the time of its original, so that table is divided by day and a batch reads only its own days. Returns the
     hourly table.
     """
-    hourly = SnapshotTable(spark, f"{out_dir}/request_health", _HOURLY_HEALTH)
+    hourly = SnapshotTable(spark, f"{out_dir}/request_health", _HOURLY_HEALTH, ["hour_start"])
     seen_path = table_path(out_dir, "seen_requests")
 
-    def process(batch: DataFrame, batch_no: int) -> None:
-        # A repeat has the time of its original, so files of ids from before this batch's hours are skipped.
-        in_reach = F.col("hour_start") >= batch.agg(F.min("hour_start")).scalar()
-        seen = read_batches(spark, seen_path, _SEEN_REQUESTS)
-        earlier = seen.where(f"is_first AND batch_no < {batch_no}").where(in_reach)
-        marked = _calls(batch).join(earlier.selectExpr("request_id", "false AS is_first"), "request_id", "left")
-        write_batch(marked.fillna(True, subset=["is_first"]), seen_path, batch_no)
+    def seen_before(calls: DataFrame, batch_no: int) -> DataFrame:
+        folders = (f"{seen_path}/day={day}" for (day,) in calls.select("day").distinct().collect())
+        known = [folder for folder in folders if exists(spark, folder)]
+        seen = spark.read.schema(_SEEN_REQUESTS).parquet(*known) if known else small_table(spark, [], _SEEN_REQUESTS)
+        return seen.where(f"batch_no < {batch_no}").selectExpr("request_id", "false AS is_first")
 
-        additions = (
-            read_batches(spark, seen_path, _SEEN_REQUESTS)
-            .where(f"batch_no = {batch_no}")
-            .selectExpr(
-                "hour_start",
-                "deliveries",
-                "int(is_first) AS n_requests",
-                "int(is_first AND NOT accepted) AS n_rejected",
-                "int(is_first AND accepted AND NOT has_amount) AS n_no_amount",
-            )
+    def process(batch: DataFrame, batch_no: int) -> None:
+        calls = pin(_calls(batch)).withColumn("day", F.to_date("hour_start"))
+        marked = pin(calls.join(seen_before(calls, batch_no), "request_id", "left").fillna(True, subset=["is_first"]))
+        firsts = marked.where("is_first").selectExpr("request_id", f"{batch_no}L AS batch_no", "day")
+        additions = marked.selectExpr(
+            "hour_start",
+            "deliveries",
+            "int(is_first) AS n_requests",
+            "int(is_first AND NOT accepted) AS n_rejected",
+            "int(is_first AND accepted AND NOT has_amount) AS n_no_amount",
         )
+        so_far = hourly.read(before=batch_no, among=additions.select("hour_start").distinct())
         sums = (F.sum(name).alias(name) for name in additions.columns[1:])
-        totals = hourly.read(before=batch_no).unionByName(additions).groupBy("hour_start").agg(*sums)
-        hourly.publish(totals, version=batch_no)
+        concurrently(
+            spark,
+            lambda: append_once(firsts.hint("rebalance", "day"), seen_path, batch_no, divided_by="day"),
+            lambda: hourly.upsert(so_far.unionByName(additions).groupBy("hour_start").agg(*sums), batch_no),
+        )
 
     timed = read_landed(spark, landing_dir, schemas.REQUESTS, files_per_batch).where("received_at IS NOT NULL")
-    stream = timed.withColumn("hour_start", hour_start("received_at"))
-    run_streams({"request_health": stream.writeStream.foreachBatch(process)}, out_dir, follow)
+    run_batches(timed.withColumn("hour_start", hour_start("received_at")), process, out_dir, "request_health", follow)
     return hourly.read()

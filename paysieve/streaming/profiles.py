@@ -3,31 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.operators.lookups import Lookups
 from paysieve.operators.row_windows import last_rows_stats
-from paysieve.runtime import concurrently
+from paysieve.runtime import concurrently, pin, small_table
+from paysieve.sources.lookup_store import live_lookups
 from paysieve.sources.snapshots import SnapshotTable
 from paysieve.sources.tables import table_path
-from paysieve.streaming.runner import (
-    FILES_PER_BATCH,
-    read_batches,
-    read_landed_transactions,
-    run_streams,
-    upsert_stream,
-    write_batch,
-)
+from paysieve.streaming.runner import FILES_PER_BATCH, append_once, read_appended, read_landed_transactions, run_batches
 
 ROLLING_SIZES = (5, 10)
 
-_LIVE_LOOKUPS = "entity string, entity_id bigint, tx_count bigint, avg_amount double, fraud_rate double"
-_RECENT_PAYMENTS = (
-    "customer_id bigint, file_date date, tx_datetime timestamp_ntz, tx_id bigint, tx_amount double, batch_no bigint"
-)
 _ARRIVAL_ORDER = ("batch_no", "file_date", "tx_datetime", "tx_id")
-
-
-def _live_lookups(spark: SparkSession, out_dir: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{out_dir}/live_lookups", _LIVE_LOOKUPS)
+_RECENT_PAYMENTS = """customer_id bigint, payments array<struct<
+    batch_no: bigint, file_date: date, tx_datetime: timestamp_ntz, tx_id: bigint, tx_amount: double>>"""
 
 
 def maintain_lookups(
@@ -36,7 +23,8 @@ def maintain_lookups(
     """Keep the customer and terminal lookups current, instead of rebuilding them at each training run.
 
     The running sums live in Spark's state store. After each batch the ids that changed are upserted into
-    ``live_lookups`` with their new totals, so a replayed batch does no harm. Returns that table.
+    ``live_lookups`` with their new totals, so a replayed batch does no harm. Scoring jobs take ``out_dir``
+    as their lookup folder. Returns that table.
     """
     ids = "stack(2, 'customer', customer_id, int(NULL), 'terminal', terminal_id, tx_fraud)"
     changes = (
@@ -50,19 +38,11 @@ def maintain_lookups(
             F.expr("avg(label) AS fraud_rate"),
         )
     )
-    table = _live_lookups(spark, out_dir)
-    upsert_stream(changes, table, ["entity", "entity_id"], out_dir, follow)
+    table = live_lookups(spark, out_dir)
+    run_batches(changes, table.upsert, out_dir, "live_lookups", follow)
     return table.read()
 
 
-def current_lookups(spark: SparkSession, out_dir: str) -> Lookups:
-    """What :func:`maintain_lookups` has gathered so far, in the form that features and scoring take."""
-    live = _live_lookups(spark, out_dir).read()
-    customers = live.where("entity = 'customer'").selectExpr("entity_id AS customer_id", "avg_amount", "tx_count")
-    terminals = live.where("entity = 'terminal'").withColumnRenamed("entity_id", "terminal_id").drop("entity")
-    return Lookups(customers, terminals)
-
-
 def track_recent_spending(
     spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH, follow: bool = False
 ) -> DataFrame:
@@ -70,10 +50,10 @@ def track_recent_spending(
 
     Daily files should land whole and in date order; one that lands late counts when it arrives. Each
     customer's latest payments are carried from batch to batch in the table ``recent_payments`` rather than
-    in per-key state, which lets a batch divide a very busy customer among tasks. Results are appended to
-    ``rolling_stats``, one folder per batch, and returned.
+    in per-key state, which lets a batch divide a very busy customer among tasks. A batch sorts and writes
+    only its own customers. Results are appended to ``rolling_stats`` and returned.
     """
-    recent = SnapshotTable(spark, f"{out_dir}/recent_payments", _RECENT_PAYMENTS)
+    recent = SnapshotTable(spark, f"{out_dir}/recent_payments", _RECENT_PAYMENTS, ["customer_id"])
     path = table_path(out_dir, "rolling_stats")
     columns = {"tx_id": "bigint"}
     for size in ROLLING_SIZES:
@@ -81,22 +61,23 @@ def track_recent_spending(
     newest_first = ", ".join(f"{name} DESC NULLS FIRST" for name in _ARRIVAL_ORDER)
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        carried = recent.read(before=batch_no)
-        arrived = batch.withColumn("batch_no", F.lit(batch_no)).select(*carried.columns)
-        payments = arrived.unionByName(carried)
+        arrived = batch.selectExpr("customer_id", f"{batch_no}L AS batch_no", *_ARRIVAL_ORDER[1:], "tx_amount")
+        carried = recent.read(before=batch_no, among=pin(batch.select("customer_id").distinct()))
+        payments = pin(arrived.union(carried.selectExpr("customer_id", "inline(payments)")))
         latest = (
             payments.where("customer_id IS NOT NULL")
             .selectExpr("*", f"row_number() OVER (PARTITION BY customer_id ORDER BY {newest_first}) AS age")
             .where(f"age < {max(ROLLING_SIZES)}")
+            .groupBy("customer_id")
+            .agg(F.collect_list(F.struct(*_ARRIVAL_ORDER, "tx_amount")).alias("payments"))
         )
 
         def append_stats() -> None:
             stats = last_rows_stats(payments, order=_ARRIVAL_ORDER, sizes=ROLLING_SIZES)
-            write_batch(stats.where(f"batch_no = {batch_no}").select(*columns), path, batch_no)
+            append_once(stats.where(f"batch_no = {batch_no}").select(*columns), path, batch_no)
 
-        concurrently(spark, append_stats, lambda: recent.publish(latest.drop("age"), version=batch_no))
+        concurrently(spark, append_stats, lambda: recent.upsert(latest, batch_no))
 
     stream = read_landed_transactions(spark, landing_dir, files_per_batch)
-    run_streams({"rolling_stats": stream.writeStream.foreachBatch(process)}, out_dir, follow)
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return read_batches(spark, path, schema).drop("batch_no")
+    run_batches(stream, process, out_dir, "rolling_stats", follow)
+    return read_appended(small_table(spark, [], ", ".join(f"{name} {kind}" for name, kind in columns.items())), path)

@@ -2,73 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from paysieve import schemas
-from paysieve.files import exists
-from paysieve.runtime import small_table
-from paysieve.sources.snapshots import SnapshotTable
-from paysieve.sources.tables import clean_amounts, read_back, table_path, write_parquet
+from paysieve.files import every_file, exists, move_files
+from paysieve.runtime import scratch_scope
+from paysieve.sources.daily_files import number_text_lines
+from paysieve.sources.tables import clean_amounts, read_back, with_file_date, write_parquet
 
 FILES_PER_BATCH = 31
 
-_POLL_SECONDS = 1
+
+def _landed(spark: SparkSession, ending: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of files in the order they landed. None is skipped for looking too old."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **every_file(ending))
 
 
 def read_landed(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files of a folder in the order they landed. None is skipped for looking too old."""
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "pathGlobFilter": "*.parquet"}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    """The Parquet files in or below a folder as a stream."""
+    return _landed(spark, ".parquet", files_per_batch).schema(schema).parquet(folder)
+
+
+def read_landed_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """Raw daily files as a stream: the same Parquet and ``.jsonl`` files that the batch loader takes."""
+    stored = with_file_date(read_landed(spark, folder, schemas.DAILY_LINES, files_per_batch))
+    return stored.union(number_text_lines(_landed(spark, ".jsonl", files_per_batch).text(folder)))
 
 
 def read_landed_transactions(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Daily transaction files as a stream, with NaN amounts as null."""
-    return clean_amounts(read_landed(spark, folder, schemas.TRANSACTIONS, files_per_batch))
+    return clean_amounts(with_file_date(read_landed(spark, folder, schemas.TRANSACTIONS, files_per_batch)))
 
 
-def run_streams(writers: Mapping[str, DataStreamWriter], out_dir: str, follow: bool) -> None:
-    """Run named streams side by side, each from where it last stopped. If one fails, all are stopped."""
-    running = []
-    try:
-        for name, writer in writers.items():
-            writer = writer.option("checkpointLocation", f"{out_dir}/progress/{name}")
-            running.append((writer if follow else writer.trigger(availableNow=True)).start())
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-    finally:
-        for query in running:
-            query.stop()
+def run_batches(
+    stream: DataFrame, process: Callable[[DataFrame, int], None], out_dir: str, name: str, follow: bool
+) -> None:
+    """Give each batch and its number to ``process``, from where the stream of this ``name`` last stopped.
 
+    Of an aggregation, a batch is the rows that changed. The last batch before a stop may come again under the
+    same number. Whatever ``process`` pins is freed when its batch is done.
+    """
 
-def append_streams(
-    streams: Mapping[str, DataFrame], out_dir: str, follow: bool, divided_by: Mapping[str, str] | None = None
-) -> list[DataFrame]:
-    """Append each stream, exactly once, to the table of its name, and return what the tables then hold."""
-    writers = {
-        name: rows.writeStream.format("parquet").option("path", table_path(out_dir, name))
-        for name, rows in streams.items()
-    }
-    for name, column in (divided_by or {}).items():
-        writers[name] = writers[name].partitionBy(column)
-    run_streams(writers, out_dir, follow)
-    return [read_back(rows, table_path(out_dir, name)) for name, rows in streams.items()]
+    def in_scope(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            process(batch, batch_no)
 
+    writer = stream.writeStream.outputMode("update").foreachBatch(in_scope)
+    writer = writer if follow else writer.trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{out_dir}/progress/{name}")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
-def upsert_stream(totals: DataFrame, table: SnapshotTable, keys: list[str], out_dir: str, follow: bool) -> None:
-    """After each batch, upsert the changed rows of a streaming aggregation into a stored table."""
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changes, _: table.upsert(changes, keys))
-    run_streams({table.folder.rsplit("/", 1)[-1]: writer}, out_dir, follow)
 
+def append_once(rows: DataFrame, path: str, batch_no: int, divided_by: str | None = None) -> None:
+    """Append one batch's rows to a plain Parquet table, however often that batch is replayed.
 
-def write_batch(rows: DataFrame, path: str, batch_no: int) -> None:
-    """Append one batch's rows to a table. A replayed batch replaces its own rows, so none are doubled."""
-    write_parquet(rows, f"{path}/batch_no={batch_no}")
+    The files are first written whole to a hidden folder and then moved in, so a replay only finishes the move.
+    """
+    spark, staged = rows.sparkSession, f"{path}/_batches/{batch_no}"
+    if not exists(spark, f"{staged}/_SUCCESS"):
+        write_parquet(rows, staged, divided_by)
+    move_files(spark, staged, path, f"{divided_by}=*/*.parquet" if divided_by else "*.parquet")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All that :func:`write_batch` has appended, with each row's ``batch_no``."""
-    schema = f"{schema}, batch_no bigint"
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else small_table(spark, [], schema)
+def read_appended(like: DataFrame, path: str) -> DataFrame:
+    """All that :func:`append_once` has appended at ``path``, in the columns of the empty table ``like``."""
+    return read_back(like, path) if exists(like.sparkSession, path) else like

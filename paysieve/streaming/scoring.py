@@ -1,14 +1,26 @@
-"""Scoring requests and payments as they arrive, with the model and lookups frozen at start-up."""
+"""Scoring requests and payments as they arrive, with the model and lookups frozen at start-up.
+
+Each batch is joined to the lookups like a table of its own, so an id that has only just become busy is divided too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve import schemas
 from paysieve.models import answers
-from paysieve.models.ensemble import SERVING_FOREST, load_serving_model
-from paysieve.operators.features import live_features
-from paysieve.operators.requests import model_inputs, parse_bodies, rejected
+from paysieve.models.ensemble import SERVING_FOREST
+from paysieve.models.service import Service, load_service
+from paysieve.operators.requests import decoded_once, model_inputs, parse_bodies, rejected
+from paysieve.runtime import concurrently, small_table
 from paysieve.sources.lookup_store import freeze_lookups
-from paysieve.streaming.runner import FILES_PER_BATCH, append_streams, read_landed, read_landed_transactions
+from paysieve.sources.tables import table_path
+from paysieve.streaming.runner import (
+    FILES_PER_BATCH,
+    append_once,
+    read_appended,
+    read_landed,
+    read_landed_transactions,
+    run_batches,
+)
 
 
 def answer_landed_requests(
@@ -25,10 +37,23 @@ def answer_landed_requests(
 
     A bad body goes to ``rejects`` and never stops the stream. Returns a flat summary of both tables.
     """
-    model = load_serving_model(spark, model_dir, model_name)
-    parsed = parse_bodies(read_landed(spark, landing_dir, schemas.REQUESTS, files_per_batch))
-    responses = answers.respond(model_inputs(parsed, freeze_lookups(spark, lookup_dir)), model)
-    return answers.outcomes(*append_streams({"responses": responses, "rejects": rejected(parsed)}, out_dir, follow))
+    model, lookups = load_service(spark, model_dir, lookup_dir, model_name, schemas.SERVING_FEATURES)
+    lookups = freeze_lookups(lookups)
+    responses, rejects = table_path(out_dir, "responses"), table_path(out_dir, "rejects")
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        parsed = decoded_once(batch)
+        concurrently(
+            spark,
+            lambda: append_once(answers.respond(model_inputs(parsed, lookups), model), responses, batch_no),
+            lambda: append_once(rejected(parsed), rejects, batch_no),
+        )
+
+    stream = parse_bodies(read_landed(spark, landing_dir, schemas.REQUESTS, files_per_batch)).drop("missing_fields")
+    run_batches(stream, process, out_dir, "responses", follow)
+    nothing = small_table(spark, [], stream.schema.toNullable().toDDL())
+    answered = read_appended(answers.respond(model_inputs(nothing, lookups=None), model), responses)
+    return answers.outcomes(answered, read_appended(rejected(nothing), rejects))
 
 
 def raise_alerts(
@@ -43,13 +68,16 @@ def raise_alerts(
 ) -> DataFrame:
     """Score payments as they land and append each flagged one, with its reasons, to ``alerts``.
 
-    Returns all alerts raised so far.
+    The model may take the serving or the extended features. Returns all alerts raised so far.
     """
-    model = load_serving_model(spark, model_dir, model_name)
-    payments = read_landed_transactions(spark, landing_dir, files_per_batch)
-    assessed = answers.assess(live_features(payments, freeze_lookups(spark, lookup_dir)), model)
-    flagged = assessed.where("prediction = 1").select(
-        "tx_id", "tx_datetime", "customer_id", "terminal_id", "p", "risk_tier", "reason_codes"
-    )
-    (alerts,) = append_streams({"alerts": flagged}, out_dir, follow)
-    return alerts
+    model, lookups = load_service(spark, model_dir, lookup_dir, model_name)
+    service, path = Service(model, freeze_lookups(lookups)), table_path(out_dir, "alerts")
+
+    def flagged(payments: DataFrame) -> DataFrame:
+        alerts = service.assess(payments).where("prediction = 1")
+        return alerts.select("tx_id", "tx_datetime", "customer_id", "terminal_id", "p", "risk_tier", "reason_codes")
+
+    no_alerts = flagged(small_table(spark, [], schemas.TRANSACTIONS))
+    stream = read_landed_transactions(spark, landing_dir, files_per_batch)
+    run_batches(stream, lambda batch, batch_no: append_once(flagged(batch), path, batch_no), out_dir, "alerts", follow)
+    return read_appended(no_alerts, path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paysieve import schemas
 from paysieve.runtime import small_table
+from paysieve.sources.releases import open_release
 
 
 def data_folder(scale: str) -> str:
@@ -46,6 +47,11 @@ def plan_of(df: DataFrame) -> str:
     return df.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {df}", df=df).first()[0]
 
 
+def stop(*arguments):
+    """Put in place of a step, this ends a job there as a crash would."""
+    raise KeyboardInterrupt
+
+
 def largest_task_share(df: DataFrame) -> float:
     """The share of all rows that the busiest task of the last stage produces."""
     tasks = [row.task for row in df.withColumn("task", F.spark_partition_id()).collect()]
@@ -53,10 +59,11 @@ def largest_task_share(df: DataFrame) -> float:
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    """Run DuckDB SQL over the tables of a data folder."""
+    """Run DuckDB SQL over the tables of a data folder, as last published there."""
+    release = open_release(SparkSession.active(), folder)
     with duckdb.connect() as connection:
         for name in schemas.TABLES:
-            path = Path(folder, f"{name}.parquet")
+            path = Path(release.home(name), f"{name}.parquet")
             if path.exists():
                 files = path / "**" / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', can_have_nan = true)")

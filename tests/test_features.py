@@ -81,6 +81,28 @@ def test_feature_tables_are_written_in_model_order_with_further_columns(spark, t
     assert spark.read.parquet(str(tmp_path / "out/basic_features.parquet")).columns[1:-1] == list(SERVING_FEATURES)
 
 
+@pytest.mark.parametrize("route", ["spark", "as_if_large"])
+def test_further_columns_named_like_helper_columns_survive(spark, request, route):
+    request.getfixturevalue(route)
+    names = ["tx_day", "cust_avg_amount", "n_rows", "terminal_known", "traffic", "_salt", "avg_last5"]
+    rows = small_table(spark, WORKED_PAYMENTS, schemas.TRANSACTIONS).selectExpr("*", *(f"'mine' AS {n}" for n in names))
+    for derive in (features.history_features, features.rolling_features):
+        assert derive(rows).select(names).collect() == [("mine",) * len(names)] * len(WORKED_PAYMENTS)
+
+
+def test_large_lookups_take_three_passes_over_the_transactions(spark, as_if_large):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = small_table(spark, WORKED_PAYMENTS, schemas.TRANSACTIONS).mapInArrow(counting, schemas.TRANSACTIONS)
+    features.basic_features(rows).collect()
+    assert rows_read.value == 3 * len(WORKED_PAYMENTS)
+
+
 def test_time_features_read_two_columns_and_shuffle_nothing(spark, sample_dir):
     plan = plan_of(time_features(spark, sample_dir))
     assert "ReadSchema: struct<tx_id:bigint,tx_datetime:timestamp_ntz>" in plan

@@ -12,6 +12,7 @@ from paysieve.plans import ingestion
 from paysieve.plans.scoring import score_daily_files
 from paysieve.runtime import settings, small_table
 from paysieve.sources.tables import load_transactions, read_table
+from paysieve.streaming.ingestion import ingest_landed_files
 from tests.samples import payment
 from tests.support import by_key, write_rows, write_tables
 
@@ -67,6 +68,41 @@ def test_text_files_are_numbered_in_order_across_splits_and_reruns(spark, tmp_pa
     assert spark.read.parquet(str(tmp_path / "out/load_summary.parquet")).first() == (2, 60, 1, 0.0)
 
 
+@pytest.mark.parametrize("job", [ingestion.load_daily_files, ingest_landed_files])
+def test_mixed_and_nested_folders_are_loaded_in_full(spark, tmp_path, job):
+    write_rows(spark, tmp_path / "in/2025/03/lines.parquet", schemas.DAILY_LINES, [(1, SECOND, line(2))])
+    (tmp_path / "in/2025-03-01.jsonl").write_text(line(1))
+    (tmp_path / "in/2025/2025-03-03.jsonl").write_text(line(3))
+    job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert stored(spark, tmp_path / "out") == [(0, FIRST, 1), (1, SECOND, 2), (2, THIRD, 3)]
+
+
+def test_two_files_for_one_day_are_refused_by_name(spark, tmp_path):
+    for name in ("2025-03-01.jsonl", "2025-03-01-again.jsonl"):
+        (tmp_path / name).write_text(line(1))
+    with pytest.raises(ValueError, match="2025-03-01-again.jsonl"):
+        ingestion.load_daily_files(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_transaction_files_are_found_at_any_depth(spark, tmp_path):
+    without_day = schemas.TRANSACTIONS.removesuffix(", file_date date")
+    write_rows(spark, tmp_path / "first.parquet", schemas.TRANSACTIONS, [payment(1, None, day=FIRST)])
+    write_rows(spark, tmp_path / f"march/file_date={SECOND}/a.parquet", without_day, [payment(2, None)])
+    assert dict(load_transactions(spark, str(tmp_path)).select("tx_id", "file_date").collect()) == {1: FIRST, 2: SECOND}
+
+
+def test_texts_beyond_the_parsers_limits_are_set_aside(spark):
+    values = [value for size in (900, 1200) for value in ("[" * size + "]" * size, "1" * size)]
+    lines = small_table(spark, [(n, FIRST, f'{{"x":{value}}}') for n, value in enumerate(values)], schemas.DAILY_LINES)
+    assert [row.error for row in sorted(parse_lines(lines).collect())] == [None, None, "bad_json", "bad_json"]
+
+
+def test_a_line_with_ten_thousand_keys_is_appended(spark, tmp_path):
+    lines = [(1, FIRST, json.dumps({f"k{n}": n for n in range(10_001)})), (2, SECOND, '{"k0":null}')]
+    presence = ingestion.union_daily_batches(spark, write_tables(spark, tmp_path, daily_file_lines=lines))
+    assert presence.selectExpr("count(*)", "sum(with_key)", "sum(filled)").first() == (20_002, 10_002, 10_001)
+
+
 def test_a_folder_without_daily_files_is_refused(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a daily file")
     with pytest.raises(FileNotFoundError, match="no daily files"):
@@ -107,6 +143,8 @@ def test_pickled_days_keep_their_values_and_get_ids_if_they_lack_them(spark, tmp
     assert rows[1] == (2, None, None, None, 2.5, None, FIRST)
     assert rows[2][1:] == rows[3][1:] == (datetime(2025, 3, 2, 10), 5, 6, 1.0, 0, SECOND)
     assert rows[3].tx_id == rows[2].tx_id + 1
+    wider = ingestion.convert_pickles(spark, str(tmp_path), str(tmp_path / "out"), True, further_columns="Extra string")
+    assert [row.Extra for row in sorted(wider.collect())] == [None, None, "x", "x"]
 
 
 def test_the_appended_table_has_every_key_and_every_repeat(spark, tmp_path):

@@ -15,6 +15,8 @@ from paysieve.plans import (
     ingestion_sql,
     lookups,
     lookups_sql,
+    operations,
+    operations_sql,
     requests,
     requests_sql,
     sampling,
@@ -68,6 +70,9 @@ SQL_OF_JOB = {
     evaluation.saved_model_loss_curve: evaluation_sql.SAVED_MODEL_LOSSES,
     scoring.score_transactions: scoring_sql.TRANSACTION_SCORES,
     scoring.score_new_days: scoring_sql.DAILY_SCORES,
+    scoring.score_with_primary_model: scoring_sql.PRIMARY_SCORES,
+    operations.apply_tuned_threshold: operations_sql.TUNED_VERDICTS,
+    operations.refresh_then_serve: operations_sql.REFRESHED_ANSWERS,
     scoring.transaction_rule_reasons: scoring_sql.TRANSACTION_REASONS,
     scoring.rule_effectiveness: scoring_sql.RULE_EFFECTIVENESS,
     scoring.daily_review_queue: scoring_sql.REVIEW_QUEUE,

@@ -1,12 +1,18 @@
 """Saving and refreshing the lookups."""
 
+from datetime import date
+
 import pytest
 
-from paysieve.plans.lookups import customer_profile, merge_customer_lookup
-from paysieve.sources import snapshots
-from paysieve.sources.lookup_store import load_lookup
+from paysieve import schemas
+from paysieve.plans import lookups_sql
+from paysieve.plans.lookups import customer_profile, merge_customer_lookup, merge_terminal_lookup
+from paysieve.runtime import small_table
+from paysieve.sources import releases
+from paysieve.sources.lookup_store import ENTITIES, load_lookup, load_lookups
+from paysieve.sources.merged_lookups import merge_into_lookups
 from tests.samples import payment
-from tests.support import write_tables
+from tests.support import assert_same_rows, run_sql, stop, write_tables
 
 SAVED = [(2, 1, 99.0, 99), (1, 1, 10.0, 3), (3, 2, 5.0, 1)]
 MONDAY = [payment(1, "2025-03-03 10:00", customer=1, amount=30.0)]
@@ -33,12 +39,40 @@ def test_each_daily_file_is_merged_once(spark, tmp_path):
 
 
 def test_a_stop_before_publishing_leaves_the_old_lookup(spark, tmp_path, monkeypatch):
-    def stop(*arguments):
-        raise KeyboardInterrupt
-
     after_monday = merged(spark, tmp_path, MONDAY)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(snapshots, "publish_text", stop)
+        patch.setattr(releases, "publish_text", stop)
         merged(spark, tmp_path, TUESDAY)
     assert merged(spark, tmp_path, MONDAY) == after_monday
     assert merged(spark, tmp_path, TUESDAY)[0] == (1, 20.0, 5, "updated")
+
+
+def test_a_terminals_saved_rate_weighs_as_much_as_its_count(spark, tmp_path):
+    saved = [(1, 1, 3, 10.0, 1 / 3), (2, 2, 4, None, None), (3, 3, 0, 7.0, 0.5)]
+    payments = [payment(1, None, 1, 1, 30.0, 1), payment(2, None, 1, 1, None, 0), payment(3, None, 1, 2, 8.0, None)]
+    folder = write_tables(spark, tmp_path, terminal_lookup=saved, card_transactions=payments)
+    assert sorted(merge_terminal_lookup(spark, folder).collect()) == [
+        (1, 4, 15.0, 0.4, "updated"),
+        (2, 5, 8.0, None, "updated"),
+        (3, 0, None, None, "kept"),
+    ]
+
+
+def test_grown_partial_and_redelivered_days_count_each_payment_once(spark, tmp_path):
+    late = payment(4, "2025-03-04 12:00", customer=2, terminal=2, amount=0.1, fraud=1)
+    absurd = [payment(5, "2025-03-05 09:00", amount=3e17), payment(6, "2025-03-05 10:00", customer=8, terminal=8)]
+    corrected, withdrawn = payment(7, "2025-03-05 09:00", amount=0.3, fraud=1), payment(8, "2025-03-06 09:00")
+    tables = {"customer_lookup": SAVED, "terminal_lookup": [(1, 1, 3, 10.0, 0.5)]}
+    final = write_tables(spark, tmp_path, card_transactions=[*MONDAY, *TUESDAY, late, corrected], **tables)
+
+    release = releases.open_release(spark, str(tmp_path / "out"))
+    saved = dict(zip(ENTITIES, load_lookups(spark, final)))
+    for offered, redelivered in [
+        ([*MONDAY, *TUESDAY, *absurd, withdrawn], []),
+        ([*TUESDAY, late], []),
+        ([TUESDAY[0], corrected], [date(2025, 3, 6)]),
+    ]:
+        release = merge_into_lookups(release, saved, small_table(spark, offered, schemas.TRANSACTIONS), redelivered)
+    expected = (lookups_sql.MERGED_CUSTOMERS, lookups_sql.MERGED_TERMINALS)
+    for lookup, sql in zip(load_lookups(spark, release.folder), expected):
+        assert_same_rows(lookup.toArrow(), run_sql(sql, final).drop_columns("outcome"))

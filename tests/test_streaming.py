@@ -15,10 +15,11 @@ from paysieve.models.answers import assess
 from paysieve.models.ensemble import load_serving_model
 from paysieve.operators.features import live_features
 from paysieve.plans import ingestion_sql, lookups_sql, requests_sql, serving_sql
+from paysieve.plans.features import features_basic9
 from paysieve.sources.lookup_store import load_lookups
 from paysieve.sources.tables import read_transactions
 from paysieve.streaming import ingestion, monitoring, profiles, scoring
-from tests.samples import awkward_tables
+from tests.samples import awkward_tables, payment
 from tests.support import assert_same_rows, by_key, run_sql, write_rows
 
 TABLES = awkward_tables()
@@ -63,6 +64,7 @@ def test_every_line_is_loaded_or_quarantined_once(spark, awkward_dir, run_with_r
     assert_same_rows(payments.toArrow(), run_sql(ingestion_sql.GOOD_LINES, awkward_dir))
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine.parquet"))
     assert payments.count() + quarantine.count() == len(TABLES["daily_file_lines"])
+    assert len(by_key(features_basic9(spark, str(tmp_path / "out")), "tx_id")) == payments.count()
 
 
 def test_every_request_is_answered_once(awkward_dir, run_with_restart):
@@ -82,7 +84,7 @@ def test_alerts_equal_the_flagged_payments_also_with_large_lookups(spark, awkwar
 
 def test_live_lookups_equal_the_profiles(spark, awkward_dir, run_with_restart, tmp_path):
     run_with_restart(profiles.maintain_lookups, "card_transactions")
-    customers, terminals = profiles.current_lookups(spark, str(tmp_path / "out"))
+    customers, terminals = load_lookups(spark, str(tmp_path / "out"))
     assert_same_rows(customers.toArrow(), run_sql(lookups_sql.CUSTOMER_PROFILES, awkward_dir))
     assert_same_rows(terminals.toArrow(), run_sql(lookups_sql.TERMINAL_PROFILES, awkward_dir))
 
@@ -121,6 +123,20 @@ def test_calls_repeated_in_later_batches_count_once(awkward_dir, run_with_restar
     assert not hours
 
 
+@pytest.mark.parametrize("job", [profiles.track_recent_spending, profiles.maintain_lookups])
+def test_a_small_batch_writes_little_and_leaves_no_scratch_however_many_ids_are_stored(spark, tmp_path, job):
+    def land_and_list(name, ids):
+        write_rows(spark, tmp_path / "landing" / name, schemas.TRANSACTIONS, [payment(n, None, n, n) for n in ids])
+        job(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+        scratch = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        return set((tmp_path / "out").rglob("part-*.parquet")), set(scratch.rglob("part-*.parquet"))
+
+    stored, scratch = land_and_list("many.parquet", range(5000))
+    now_stored, scratch_now = land_and_list("few.parquet", range(4995, 5005))
+    assert sum(len(pd.read_parquet(file)) for file in now_stored - stored) == 20
+    assert scratch_now <= scratch
+
+
 @pytest.mark.parametrize(
     "job", [ingestion.ingest_landed_files, profiles.track_recent_spending, profiles.maintain_lookups]
 )

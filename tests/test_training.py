@@ -9,13 +9,15 @@ import pytest
 from paysieve import schemas
 from paysieve.models.ensemble import load_ensemble
 from paysieve.models.store import load_pipeline
-from paysieve.models.training import BoostedTrees, RandomForest, feature_names, fit
+from paysieve.models.training import BoostedTrees, RandomForest, feature_names, fit, predict
+from paysieve.operators.lookups import sums_by_period
 from paysieve.plans import evaluation_sql, experiments, explanation_sql, exploration_sql, features_sql, training
 from paysieve.plans.serving import answer_requests
-from paysieve.runtime import small_table
+from paysieve.runtime import settings, small_table
 from paysieve.schemas import EXTENDED_FEATURES, SERVING_FEATURES
+from paysieve.sources.tables import read_transactions
 from tests.samples import BUSY_TERMINAL, awkward_payments, payment
-from tests.support import by_key, data_folder, run_sql, write_tables
+from tests.support import by_key, data_folder, plan_of, run_sql, write_tables
 
 FOREST, BOOSTED = RandomForest(trees=12, depth=5), BoostedTrees(trees=6, depth=3)
 
@@ -32,8 +34,8 @@ def assert_report_matches_written_scores(report, out_dir):
             assert row[name] == pytest.approx(written[name])
 
 
-def test_the_default_learners():
-    forest, boosted = RandomForest().estimator(), BoostedTrees().estimator()
+def test_the_default_learners(spark):
+    forest, boosted = RandomForest().estimator(10**6), BoostedTrees().estimator(10**6)
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getSeed()) == (200, 10, 42)
     assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getStepSize(), boosted.getSeed()) == (300, 6, 0.05, 42)
     assert (boosted.getSubsamplingRate(), boosted.getFeatureSubsetStrategy()) == (0.8, "0.8")
@@ -44,6 +46,22 @@ def test_training_on_one_class_is_refused(spark):
         fit(FOREST, small_table(spark, [payment(1, None)], schemas.TRANSACTIONS), ["tx_amount"])
 
 
+def test_boosted_trees_split_even_few_rows(spark):
+    payments = [payment(number, None, amount=number, fraud=int(number >= 170)) for number in range(190)]
+    rows = small_table(spark, payments, schemas.TRANSACTIONS)
+    scored = predict(fit(BOOSTED, rows, ["tx_amount"]).pipeline, rows).collect()
+    assert sum((row.p > 0.5) != row.tx_fraud for row in scored) <= 3
+
+
+def test_a_forest_does_not_depend_on_the_cores_or_partitions(spark, monkeypatch):
+    def holdout_scores(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            return sorted(training.train_random_forest(spark, data_folder("sf0.01"), forest=FOREST).collect())
+
+    assert [row.p for row in holdout_scores(2)] == pytest.approx([row.p for row in holdout_scores(7)], abs=1e-9)
+
+
 def test_publishing_the_boosted_model(spark, tmp_path):
     folder = data_folder("sf0.01")
     source, sizes = f"{folder}/card_transactions.parquet", stages(folder)
@@ -58,7 +76,7 @@ def test_publishing_the_boosted_model(spark, tmp_path):
     for table in ("stage_summary", "classification_report", "roc_curve", "pr_curve", "confusion_matrix"):
         assert len(pd.read_parquet(tmp_path / f"{table}.parquet"))
     assert load_ensemble(spark, str(tmp_path), "boosted").features == EXTENDED_FEATURES
-    assert feature_names(load_pipeline(str(tmp_path))) == list(EXTENDED_FEATURES)
+    assert feature_names(load_pipeline(spark, str(tmp_path))) == list(EXTENDED_FEATURES)
 
 
 def test_a_published_forest_answers_requests(spark, awkward_dir, tmp_path):
@@ -105,7 +123,7 @@ def test_importances_sum_to_one_and_find_the_amount(spark, awkward_dir):
 
 def test_exported_trees_are_whole_and_score_like_the_fitted_forest(spark, awkward_dir, tmp_path):
     trees = training.export_model_nodes(spark, awkward_dir, str(tmp_path), FOREST).orderBy("tree_no").toPandas()
-    leaves = pd.read_parquet(tmp_path / "model_nodes.parquet").query("feature_no == -1")
+    leaves = run_sql("FROM model_nodes WHERE feature_no = -1", str(tmp_path)).to_pandas()
     assert trees.tree_no.tolist() == list(range(FOREST.trees))
     assert (trees.n_nodes == 2 * trees.n_leaves - 1).all()
     assert trees.tree_depth.between(np.log2(trees.n_leaves), FOREST.depth).all()
@@ -167,3 +185,10 @@ def test_later_months_do_not_shape_a_backtested_month(spark, awkward_dir, tmp_pa
 def test_a_single_month_has_nothing_to_backtest(spark, tmp_path):
     folder = write_tables(spark, tmp_path, card_transactions=[payment(n, "2025-03-03 10:00", fraud=n) for n in (0, 1)])
     assert experiments.walk_forward_backtest(spark, folder, forest=FOREST).collect() == []
+
+
+def test_a_backtested_month_reads_only_the_times_up_to_its_end(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(experiments, "dataset", lambda derived, features: derived)
+    timed = read_transactions(spark, sample_dir).selectExpr("*", "trunc(tx_datetime, 'month') AS month")
+    derived = experiments._month_dataset(timed, sums_by_period(timed, "month"), date(2025, 5, 1))
+    assert "LessThan(tx_datetime,2025-06-01T00:00)" in plan_of(derived)

@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve import schemas
-from paysieve.models import ensemble
-from paysieve.models.ensemble import ensembles_from_tables
+from paysieve.models.ensemble import MAX_NODES_SETTING, ensemble_from_tables
 from paysieve.models.scoring import loss_by_round, with_probability, with_shapley_values
-from paysieve.runtime import small_table
+from paysieve.runtime import settings, small_table
 from tests.support import plan_of
 
 FEATURES = ("a", "b", "c", "d", "e", "unused")
@@ -42,7 +41,7 @@ def load(spark, kind):
     header = [("model", kind, FEATURES, BASE_MARGIN if kind == "boosted" else 0.0)]
     nodes = [("model", tree_no, number, *node) for tree_no, tree in enumerate(TREES) for number, node in tree.items()]
     tables = small_table(spark, header, schemas.SAVED_MODELS), small_table(spark, nodes, schemas.MODEL_NODES)
-    return ensembles_from_tables(*tables)[0]
+    return ensemble_from_tables(*tables, "model")
 
 
 def inputs(spark, count):
@@ -105,7 +104,6 @@ def test_a_forest_has_no_loss_curve(spark):
         loss_by_round(inputs(spark, 1), load(spark, "forest"), "id")
 
 
-def test_a_model_too_large_to_copy_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(ensemble, "MAX_NODES", 10)
-    with pytest.raises(ValueError, match="too large"):
+def test_a_model_too_large_to_copy_is_refused(spark):
+    with settings(spark, {MAX_NODES_SETTING: 10}), pytest.raises(ValueError, match="too large"):
         load(spark, "forest")
