@@ -156,7 +156,7 @@ class BytePairCodec:
         self._tokens = spark.sparkContext.broadcast(tokens)
         self._rules = spark.sparkContext.broadcast((merges, tuple(Pretokenizer.build())))
 
-    def _with_encoder(self, method: Callable[[Encoder, pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
+    def _in_tasks(self, method: Callable[[Encoder, pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
         tokens, rules = self._tokens, self._rules
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -173,11 +173,11 @@ class BytePairCodec:
         Tokens ``i`` up to ``j`` decode to the bytes from ``offsets[i]`` up to ``offsets[j]``. A null or empty
         text has no tokens, and invalid UTF-8 is read as replacement characters.
         """
-        return self._with_encoder(Encoder.encode, text, "ids array<int>, offsets array<int>")
+        return self._in_tasks(Encoder.encode, text, "ids array<int>, offsets array<int>")
 
     def encode_and_verify(self, text: Column | str) -> Column:
         """Like :meth:`encode`, but instead of offsets ``round_trips``: whether the ids decode to the text."""
-        return self._with_encoder(Encoder.encode_and_verify, text, "ids array<int>, round_trips boolean")
+        return self._in_tasks(Encoder.encode_and_verify, text, "ids array<int>, round_trips boolean")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of an array of ids; none for a null or empty one. An unknown id fails the job.

@@ -172,8 +172,8 @@ def _links(points: DataFrame, min_cosine: float) -> DataFrame:
         .applyInArrow(_grow_tree, f"{points.schema.toDDL()}, ancestors array<int>")
     )
     tiles = trees.join(visits, "ball").groupBy("low", "high")
-    inside = tiles.applyInArrow(lambda tile: _traverse(tile, min_cosine), "id bigint, neighbours bigint, partner bigint")
-    return reduce(DataFrame.union, found, inside)
+    schema = "id bigint, neighbours bigint, partner bigint"
+    return reduce(DataFrame.union, found, tiles.applyInArrow(lambda tile: _traverse(tile, min_cosine), schema))
 
 
 @materialised

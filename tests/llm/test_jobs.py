@@ -38,7 +38,8 @@ def corpus_folder(spark, folder, rows, labels):
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     footer, original = "\nall rights reserved by nobody", prose(-1, 300)
     rows = [(key, prose(key, 30, 500), "en") for key in range(300)]
-    rows += [(key, prose(key, 30, 500).translate(str.maketrans("w0123456789", "zabcdefghij")), "xx") for key in range(300, 340)]
+    other_language = str.maketrans("w0123456789", "zabcdefghij")
+    rows += [(key, prose(key, 30, 500).translate(other_language), "xx") for key in range(300, 340)]
     # "grobble" is a made-up insult.
     rows += [(key, f"{prose(key, 30, 500)} grobble", "en") for key in range(400, 460)]
     rows += [(500, prose(500, 30) + footer, "en"), (501, footer, "en"), (502, prose(502, 30) + footer, None)]

@@ -38,7 +38,8 @@ def test_documents_are_grouped_as_by_comparing_all_pairs(spark, monkeypatch):
     texts += [f"{passage} {prose(100 + seed, 3 + seed)}" for seed in range(20)]
     texts += [" ".join(at_limit), " ".join(at_limit[:89]), " ".join(at_limit[16:])]
     texts += [long, edited(long, 1, 50), long[: len(long) // 2]]
-    texts += [None, "", " \n", "", "One two", "one\tTWO ", "one two three", "É a", "é a", "a " * 9, "a " * 5, "a " * 4]
+    texts += [None, "", " \n", "", "One two", "one\tTWO ", "one two three", "É a", "é a"]
+    texts += ["a " * 9, "a " * 5, "a " * 4]
     rows = list(zip(random.Random(5).sample(range(-50, 500), len(texts)), texts))
     rows += [rows[0], (None, base), (900, prose(6, 30)), (900, prose(7, 30)), (901, prose(7, 30)), (899, prose(6, 30))]
 

@@ -43,8 +43,8 @@ def test_passages_go_as_by_listing_all_windows(spark, monkeypatch):
     rows += [rows[0], (None, base), (900, prose(7, 30)), (900, prose(7, 30)), (900, base)]
 
     result = remove_repeated_passages(documents(spark, rows)).collect()
-    found = Counter((row.doc_id, row.n_words, row.n_removed, tuple((row.text or "").encode().split())) for row in result)
-    assert found == Counter(words_outside_repeats(rows, 13))
+    found = [(row.doc_id, row.n_words, row.n_removed, tuple((row.text or "").encode().split())) for row in result]
+    assert Counter(found) == Counter(words_outside_repeats(rows, 13))
     assert {(row["a.b"], row["_helper"], row["start"]) for row in result} == {("mine",) * 3}
 
 
@@ -83,7 +83,8 @@ def rows_with_common_lines():
 def test_lines_go_as_by_counting_all_holders(spark):
     rows = rows_with_common_lines()
     twice = "a line that only two documents hold"
-    rows += [rows[0], (rows[1][0], rows[2][1]), (None, rows[3][1]), (900, twice), (900, twice), (901, twice), (None, twice)]
+    rows += [rows[0], (rows[1][0], rows[2][1]), (None, rows[3][1])]
+    rows += [(900, twice), (900, twice), (901, twice), (None, twice)]
     result = drop_common_lines(documents(spark, rows))
     assert bag(result, "doc_id", "text", "n_lines", "n_dropped") == Counter(uncommon_lines(rows))
     assert set(bag(result, "`a.b`", "_helper", "key")) == {("mine",) * 3}
