@@ -100,15 +100,22 @@ def read_back(examples: DataFrame) -> DataFrame:
     """
     line_break, turns = F.lit("\n"), F.col("turns")
     listing = F.array_join(F.transform(turns, lambda turn: F.concat(turn.role, line_break, turn.text, line_break)), "")
-    in_order = F.sort_array(F.collect_list(F.struct("n_turns", trained_text().alias("reply"))))
+    summary = F.struct(
+        F.array_size(turns).alias("parsed_turns"),
+        F.sha2(listing, 256).alias("turns_sha256"),
+        trained_text().alias("reply"),
+        F.length("text").alias("length"),
+    )
     return (
         examples.withColumn("turns", F.when(F.col("is_whole"), parse_turns(F.col("text"))))
+        # As a generator, the summary is not merged into the aggregate, which would then buffer whole examples.
+        .select("conv_id", "n_turns", F.inline(F.array(summary)))
         .groupBy("conv_id")
         .agg(
-            F.max(F.array_size(turns)).cast("bigint").alias("parsed_turns"),
-            F.max(F.sha2(listing, 256)).alias("turns_sha256"),
-            F.array_join(in_order["reply"], "").alias("trained"),
-            F.sum(F.length("text")).alias("formatted_chars"),
+            F.max("parsed_turns").cast("bigint").alias("parsed_turns"),
+            F.max("turns_sha256").alias("turns_sha256"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "reply")))["reply"], "").alias("trained"),
+            F.sum("length").alias("formatted_chars"),
         )
         .selectExpr(
             "conv_id",
