@@ -21,7 +21,10 @@ from paysieve.llm.domains import DomainClassifier
 from paysieve.llm.frames import chunkwise, materialise, text_version, unused_name
 from paysieve.runtime import scratch_scope, spread
 
-LOG = logging.getLogger(__name__)
+log = logging.getLogger(__name__)
+
+# The descent has stalled when this many steps have lowered the largest miss by less than this share.
+_PATIENCE, _LEAST_GAIN = 8, 0.02
 
 
 @dataclass(frozen=True)
@@ -30,8 +33,9 @@ class MixTargets:
 
     ``weights`` gives each domain's share; a domain that it does not name gets none. Without ``weights``, shares
     follow the domains' sizes to the power ``smoothing``, which lifts the small ones. The mix has ``budget`` times
-    the corpus's tokens, or fewer if some domain would otherwise need a rate above ``max_rate``. Fitting ends when
-    every domain is within ``tolerance`` of the mix's size from its target, or after ``max_steps``.
+    the corpus's tokens. A domain that cannot fill its share even at ``max_rate`` gives what it can, and the others
+    make up for it in proportion. Fitting ends when every domain is within ``tolerance`` of the mix's size from its
+    target, when it no longer gains, or after ``max_steps``.
     """
 
     weights: Mapping[str, float] | None = None
@@ -48,9 +52,12 @@ class MixTargets:
         named = [self.weights.get(domain, 0.0) for domain in domains] if self.weights else available**self.smoothing
         if min(named) < 0 or sum(named) <= 0:
             raise ValueError("Weights must not be negative, and one must be positive")
-        shares = np.array(named) / sum(named)
-        reachable = self.max_rate * (available[shares > 0] / shares[shares > 0]).min()
-        return shares * min(self.budget * available.sum(), reachable)
+        weights, most, wanted = np.array(named, float), self.max_rate * available, np.zeros(len(domains))
+        scarcest_first = sorted(np.flatnonzero(weights), key=lambda k: most[k] / weights[k])
+        for place, domain in enumerate(scarcest_first):
+            share = weights[domain] / weights[scarcest_first[place:]].sum()
+            wanted[domain] = min(most[domain], share * (self.budget * available.sum() - wanted.sum()))
+        return wanted
 
 
 @dataclass(frozen=True)
@@ -140,9 +147,12 @@ def fit_mix(documents: DataFrame, classifier: DomainClassifier, targets: MixTarg
         wanted = targets.tokens(classifier.domains, available)
         schedule = RateSchedule(wanted.sum() / available.sum(), targets.max_rate)
         expected = earlier = available * schedule.start
-        while np.abs(expected - wanted).max() > targets.tolerance * wanted.sum():
-            if len(schedule.steps) == targets.max_steps:
-                LOG.warning("The mix reaches %s tokens instead of %s", expected.round(), wanted.round())
+        misses = []
+        while (miss := np.abs(expected - wanted).max()) > targets.tolerance * wanted.sum():
+            misses.append(miss)
+            has_stalled = min(misses) > (1 - _LEAST_GAIN) * min(misses[:-_PATIENCE], default=np.inf)
+            if has_stalled or len(schedule.steps) == targets.max_steps:
+                log.warning("The mix reaches %s tokens instead of %s", expected.round(), wanted.round())
                 break
             # Dividing each miss by the domain's size bounds the curvature by 1, so a whole step is safe.
             momentum = len(schedule.steps) / (len(schedule.steps) + 3)

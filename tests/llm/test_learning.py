@@ -103,6 +103,11 @@ def test_unreachable_targets_are_approached_with_a_warning(mixed_corpus, caplog)
     assert np.abs(mix.expected - mix.wanted).sum() < np.abs(mix.available * mix.schedule.start - mix.wanted).sum() / 2
 
 
+def test_a_scarce_domain_gives_what_it_can_without_shrinking_the_mix():
+    targets = MixTargets({"a": 2, "b": 1, "c": 1}, budget=0.5, max_rate=2)
+    assert targets.tokens(("a", "b", "c", "d"), np.array([500.0, 95.0, 10.0, 35.0])) == pytest.approx([200, 100, 20, 0])
+
+
 @pytest.mark.parametrize("weights", [{"other": 1.0}, {"a": -1.0, "b": 2.0}, {"a": 0.0}])
 def test_senseless_weights_are_refused(weights):
     with pytest.raises(ValueError):
