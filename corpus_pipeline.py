@@ -42,8 +42,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the larger languages to smoothed shares. No rate exceeds 1, so no duplicate comes back."""
-    return jobs.learn_mix(docs, MixTargets(max_rate=1.0), domain="lang").draw(docs)
+    """Keep 70% of the words, in smoothed shares of the languages. No rate exceeds 1, so no duplicate comes back."""
+    return jobs.learn_mix(docs, MixTargets(budget=0.7, max_rate=1.0), domain="lang").draw(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
