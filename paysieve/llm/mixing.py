@@ -3,7 +3,7 @@
 A document with ``n`` tokens and posterior ``p`` that is drawn at rate ``r`` is expected to give ``r * n * p[k]``
 tokens to domain ``k``. The rates minimise the squared misses of all domains' targets, subject to ``r >= 0``, by
 accelerated projected gradient descent (Beck and Teboulle, 2009). A step moves every rate by its posterior times
-one small vector, so the driver holds only those vectors, and each pass over the corpus is a sum.
+one small vector, so only those vectors are kept, and each pass over the corpus is a sum.
 """
 
 from __future__ import annotations

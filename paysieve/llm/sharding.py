@@ -2,7 +2,7 @@
 
 A record's virtual slot follows from its id and never changes. Only the small map does: when shards have grown
 uneven or their number changes, a new version moves as few slots as it can, and all other records stay put.
-Records are handled by built-in DataFrame functions alone; the driver sees one total per slot.
+Records are handled by built-in DataFrame functions alone; just one total per slot is collected.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ for clean ones, less the share of toxic texts that the class prior says they hol
     risk = prior * loss(toxic as toxic) + max(0, loss(unlabelled as clean) - prior * loss(toxic as clean))
 
 The model is linear in the presence of words and word beginnings, so insults are not diluted by a long text. Spark
-first screens those features; the driver then fits the ones that remain.
+first screens those features; only the ones that remain are collected, for a bounded sample, and fitted.
 """
 
 from __future__ import annotations
