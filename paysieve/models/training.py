@@ -38,6 +38,7 @@ class RandomForest:
 
     trees: int = 200
     depth: int = 10
+    bins: int = MAX_BINS
     seed: int = 42
     weighting: Weighting = balanced_weight
 
@@ -47,7 +48,7 @@ class RandomForest:
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy="sqrt",
-            maxBins=MAX_BINS,
+            maxBins=self.bins,
             maxMemoryInMB=HISTOGRAM_MEGABYTES,
             seed=self.seed,
             **_COLUMNS,
@@ -70,6 +71,7 @@ class BoostedTrees:
     feature_share: float = 0.8
     min_leaf_rows: int = 100
     min_leaf_share: float = 0.01
+    bins: int = MAX_BINS
     seed: int = 42
     weighting: Weighting = fraud_boost_weight
 
@@ -82,7 +84,7 @@ class BoostedTrees:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(self.feature_share),
             minInstancesPerNode=min(self.min_leaf_rows, math.ceil(self.min_leaf_share * rows)),
-            maxBins=MAX_BINS,
+            maxBins=self.bins,
             checkpointInterval=CHECKPOINT_TREES,
             seed=self.seed,
             **_COLUMNS,

@@ -14,6 +14,7 @@ from paysieve import schemas
 from paysieve.models.answers import assess
 from paysieve.models.ensemble import load_serving_model
 from paysieve.operators.features import live_features
+from paysieve.operators.skew import hot_key_test
 from paysieve.plans import ingestion_sql, lookups_sql, requests_sql, serving_sql
 from paysieve.plans.features import features_basic9
 from paysieve.sources.lookup_store import load_lookups
@@ -82,6 +83,18 @@ def test_alerts_equal_the_flagged_payments_also_with_large_lookups(spark, awkwar
     assert_same_rows(alerts.toArrow(), flagged.select(*alerts.columns).toArrow())
 
 
+def test_a_busy_id_that_the_lookups_do_not_know_is_divided(spark, awkward_dir, as_if_large, tmp_path, monkeypatch):
+    def recording(rows, keys, weight):
+        found[keys[0]] = hot_key_test(rows, keys, weight)
+        return found[keys[0]]
+
+    found = {}
+    monkeypatch.setattr("paysieve.operators.skew.hot_key_test", recording)
+    write_rows(spark, tmp_path / "in/day.parquet", schemas.TRANSACTIONS, [payment(n, None, n, -77) for n in range(99)])
+    scoring.raise_alerts(spark, str(tmp_path / "in"), awkward_dir, awkward_dir, str(tmp_path / "out"))
+    assert found["customer_id"] is None and found["terminal_id"] is not None
+
+
 def test_live_lookups_equal_the_profiles(spark, awkward_dir, run_with_restart, tmp_path):
     run_with_restart(profiles.maintain_lookups, "card_transactions")
     customers, terminals = load_lookups(spark, str(tmp_path / "out"))
