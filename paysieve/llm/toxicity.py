@@ -103,7 +103,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """How likely a whole text is toxic, from 0 to 1 and from nothing but the text. Null scores as empty."""
-        return chunkwise(lambda texts: self._scores(texts), F.make_valid_utf8(text), "double")
+        return chunkwise(self._scores, F.make_valid_utf8(text), "double")
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

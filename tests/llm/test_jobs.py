@@ -1,4 +1,8 @@
-"""The deduplicating jobs against their SQL, and the pipeline from end to end."""
+"""The jobs against their SQL and on odd rows, and the pipeline from end to end."""
+
+from collections import Counter
+from hashlib import sha256
+from zlib import crc32
 
 import duckdb
 import pyarrow as pa
@@ -6,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from paysieve.llm import jobs, jobs_sql
-from tests.llm.corpus import CLASHING, edited, prose
+from tests.llm.corpus import CLASHING, bag, edited, prose
 from tests.support import assert_same_rows, data_folder, write_rows
 
 DOCUMENTS = ", ".join(["doc_id bigint, text string, lang string, n_chars bigint", *(f"`{n}` string" for n in CLASHING)])
@@ -35,6 +39,23 @@ def corpus_folder(spark, folder, rows, labels):
     return str(folder)
 
 
+@pytest.mark.parametrize("count", [0, 7])
+def test_reports_have_one_row_for_each_odd_row(spark, tmp_path, count):
+    rows = [(1, "é ok", "en"), (1, "é ok", "en"), (2, None, None), (3, "", "de"), (None, "no id", "en")]
+    rows = [*rows, (4, prose(1, 100_000), "en"), (-5, " ", "de")][:count]
+    folder = corpus_folder(spark, tmp_path, rows, [(4, 1), (4, 1), (3, 0), (None, None)])
+
+    def expect(value):
+        return Counter((key, value(key, (text or "").encode())) for key, text, _ in rows)
+
+    decoded = bag(jobs.token_round_trip(spark, folder), "doc_id", "decoded_sha256")
+    assert decoded == expect(lambda _, content: sha256(content).hexdigest())
+    assert bag(jobs.shard_listing(spark, folder), "doc_id", "text_crc32") == expect(lambda _, content: crc32(content))
+    scored = bag(jobs.toxicity_scores(spark, folder).where("score BETWEEN 0 AND 1"), "doc_id", "held_out")
+    assert scored == expect(lambda key, _: key is not None and crc32(str(key).encode()) % 5 == 0)
+    assert jobs.mixing_rates(spark, folder).where("rate >= 0 AND target_share <= 1").count() == count
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     footer, original = "\nall rights reserved by nobody", prose(-1, 300)
     rows = [(key, prose(key, 30, 500), "en") for key in range(300)]
