@@ -56,7 +56,7 @@ def learn_mix(documents: DataFrame, targets: MixTargets, domain: str = "lang") -
 
 
 def multilingual_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePairCodec:
-    """The codec of :data:`MULTILINGUAL_RANKS`, by default from the driver's folder that ``TOKENIZER_DIR`` names."""
+    """The codec of :data:`MULTILINGUAL_RANKS`, by default from the local folder that ``TOKENIZER_DIR`` names."""
     folder = tokenizer_dir or f"file://{Path(os.environ['TOKENIZER_DIR']).resolve()}"
     return BytePairCodec(spark, f"{folder}/{MULTILINGUAL_RANKS}")
 
@@ -73,7 +73,7 @@ def document_duplicates(spark: SparkSession, data_dir: str, percent: int = 85) -
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_words: int = 13) -> DataFrame:
     """Remove passages that an earlier document holds; digest the words that stay, joined by single spaces."""
-    cleaned = remove_repeated_passages(spread(read_corpus_table(spark, data_dir)), min_words)
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir), min_words)
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), BLANK_RUN, " "))
     return materialise(cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")))
 

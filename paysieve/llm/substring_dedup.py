@@ -26,6 +26,7 @@ from paysieve.llm.arrays import (
     Words,
     bounds_of,
     changes,
+    chunks,
     gram_hashes,
     list_column,
     ranges,
@@ -101,13 +102,13 @@ def _suspect_passages(texts: DataFrame, window: int, anchor_words: int) -> DataF
         F.expr(f"min_by((start + first) DIV {SHARD_WORDS}, doc_id) AS stretch"),
     )
     shared = holders.where("owner < latest").selectExpr("anchor", "owner", "hash(owner, stretch) AS home")
-    routes = (
+    routes = materialise(
         anchors.join(materialise(shared), "anchor")
         .repartition(*_PASSAGE)
         .groupBy(*_PASSAGE)
         .agg(F.expr("sort_array(collect_set(struct(first, last, owner, home))) AS runs"))
     )
-    return texts.join(routes, _PASSAGE).mapInArrow(
+    return texts.join(routes.hint("shuffle_hash"), _PASSAGE).mapInArrow(
         partial(_cut_passages, window=window),
         "doc_id bigint, version int, start bigint, n_words int, home int, is_reference boolean, text binary",
     )
@@ -219,7 +220,7 @@ def _remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
     edges = np.array([span for _, maximal in cut for span in maximal], np.int64).reshape(-1, 2)
     return struct_column(
         text=pa.array([text for text, _ in cut], pa.binary()).view(pa.string()),
-        n_words=Words.of(texts).counts(),
+        n_words=np.concatenate([Words.of(chunk).counts() for chunk in chunks(texts)]),
         removed_spans=list_column(
             bounds_of([len(maximal) for _, maximal in cut]), struct_column(start=edges[:, 0], end=edges[:, 1])
         ),
