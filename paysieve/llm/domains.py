@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm.arrays import Words, list_column, raw_bytes, struct_column
@@ -16,6 +16,7 @@ from paysieve.llm.learning import adam
 TRIGRAM_BITS = 10
 MAX_DOMAINS = 1000
 _TEXTS_AT_ONCE = 1024
+_STEPS, _RATE, _L2_PENALTY = 150, 0.1, 0.1
 
 
 def _trigram_profiles(texts: pa.Array) -> np.ndarray:
@@ -52,43 +53,48 @@ class DomainClassifier:
 
     def describe(self, text: Column | str) -> Column:
         """A struct of a whole text's ``n_tokens`` (words between blanks) and ``posterior``, in domain order."""
-        return chunkwise(lambda texts: self._describe(texts), text, "n_tokens bigint, posterior array<double>")
+        return chunkwise(self._describe, text, "n_tokens bigint, posterior array<double>")
 
 
-def train_domain_classifier(documents: DataFrame, labelled: DataFrame, max_examples: int = 4000) -> DomainClassifier:
-    """Learn the domains that ``labelled (doc_id, domain)`` gives to some of ``documents (doc_id, text)``.
-
-    At most ``max_examples`` labelled rows are fitted, equally many of each domain, weighted back to the domains'
-    frequencies. Null ids and domains are ignored and repeated labels count once. Without labels there are no
-    domains; with more than :data:`MAX_DOMAINS` it fails.
-    """
-    pairs = labelled.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
-    pairs = pairs.join(documents.select("doc_id"), "doc_id", "left_semi")
-    sizes = dict(pairs.groupBy("domain").count().orderBy("domain").take(MAX_DOMAINS + 1))
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"There are more than {MAX_DOMAINS} domains; merge the small ones first")
-    domains, weights = tuple(sizes), np.zeros(((1 << TRIGRAM_BITS) + 1, len(sizes)), np.float32)
-    if not domains:
-        return DomainClassifier(domains, weights)
-
-    place = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = pairs.withColumn("place", place).where(F.col("place") <= min(max(max_examples // len(domains), 1), 1000))
+def _examples(documents: DataFrame, pairs: DataFrame, sizes: dict[str, int], count: int) -> pa.Table:
+    """The ``domain`` and trigram ``profile`` of at most ``count`` labelled texts, about equally many per domain."""
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("domain")]
+    # A hash below the domain's size is about a row's place in its shuffled domain, and needs no sort by domain.
+    drawn = pairs.orderBy(F.pmod(F.xxhash64("doc_id"), size), "doc_id", "domain").limit(count)
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    profile = chunkwise(lambda texts: _rows_of(_trigram_profiles(texts)), "text", "array<float>").alias("profile")
     once = texts.groupBy("doc_id", "domain").agg(F.min("text").alias("text"))
-    examples = once.select("doc_id", "domain", profile).toArrow()
-    examples = examples.sort_by([("doc_id", "ascending"), ("domain", "ascending")])
+    profile = chunkwise(lambda texts: _rows_of(_trigram_profiles(texts)), "text", "array<float>").alias("profile")
+    return once.select("doc_id", "domain", profile).toArrow().sort_by([(name, "ascending") for name in pairs.columns])
 
+
+def _fit(examples: pa.Table, sizes: dict[str, int]) -> np.ndarray:
+    """Softmax regression with a light L2 penalty, each domain's examples weighted back to its frequency."""
     profiles = examples["profile"].combine_chunks().flatten().to_numpy().reshape(len(examples), -1)
     centre = profiles.mean(axis=0)
     inputs = np.column_stack([profiles - centre, np.ones(len(examples), np.float32)])
-    truth = examples["domain"].to_numpy()[:, None] == np.array(domains, object)
-    importance = truth @ (np.array(list(sizes.values())) / sum(sizes.values()) / truth.sum(axis=0))
+    truth = examples["domain"].to_numpy()[:, None] == np.array(list(sizes), object)
+    importance = truth @ (np.array(list(sizes.values())) / sum(sizes.values()) / np.maximum(truth.sum(axis=0), 1))
 
-    def gradient(current: np.ndarray) -> np.ndarray:
-        errors = (_softmax(inputs @ current) - truth) * importance[:, None]
-        return inputs.T @ errors.astype(np.float32) + current / (10 * len(examples))
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        errors = (_softmax(inputs @ weights) - truth) * importance[:, None]
+        return inputs.T @ errors.astype(np.float32) + _L2_PENALTY * weights / len(examples)
 
-    weights = adam(gradient, weights, steps=150, rate=0.1).astype(np.float64)
+    weights = adam(gradient, np.zeros((inputs.shape[1], len(sizes)), np.float32), _STEPS, _RATE).astype(np.float64)
     weights[-1] -= centre @ weights[:-1]
-    return DomainClassifier(domains, weights)
+    return weights
+
+
+def train_domain_classifier(documents: DataFrame, labelled: DataFrame, max_examples: int = 4000) -> DomainClassifier:
+    """Learn the domains that ``labelled (doc_id, domain)`` gives to some of ``documents (doc_id, text)``.
+
+    At most ``max_examples`` labelled rows are fitted. Null ids and domains are ignored and repeated labels count
+    once. Without labels there are no domains; with more than :data:`MAX_DOMAINS` it fails.
+    """
+    pairs = labelled.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
+    pairs = pairs.join(documents.select("doc_id"), "doc_id", "left_semi")
+    sizes = dict(pairs.groupBy("domain").count().orderBy("domain").take(MAX_DOMAINS + 1))
+    if len(sizes) > MAX_DOMAINS:
+        raise ValueError(f"There are more than {MAX_DOMAINS} domains; merge the small ones first")
+    if not sizes:
+        return DomainClassifier((), np.zeros(((1 << TRIGRAM_BITS) + 1, 0)))
+    return DomainClassifier(tuple(sizes), _fit(_examples(documents, pairs, sizes, max_examples), sizes))
