@@ -216,7 +216,7 @@ def near_duplicates(documents: DataFrame, hasher: MinMaxHasher = MinMaxHasher())
 
     members = _neighbourhoods(originals)
     shingles = chunkwise(hasher.shingle_sets, "text", "array<bigint>").alias("shingles")
-    sets = materialise(texts.join(members, "doc_id", "left_semi").select("doc_id", shingles))
+    sets = materialise(texts.join(members.hint("shuffle_hash"), "doc_id", "left_semi").select("doc_id", shingles))
     sets = sets.where("size(shingles) > 0")
 
     to_pivots = _compare(members.withColumn("is_probe", F.expr("doc_id = pivot")), sets, hasher)
@@ -242,7 +242,7 @@ def drop_near_duplicates(documents: DataFrame, hasher: MinMaxHasher = MinMaxHash
 
     Of rows that share an id, the one whose text sorts last stays. Rows without an id all stay.
     """
-    losers = near_duplicates(documents, hasher).where("NOT kept").select("doc_id")
+    losers = near_duplicates(documents, hasher).where("NOT kept").select("doc_id").hint("merge")
     place, by_text = unused_name(documents), Window.partitionBy("doc_id").orderBy(F.desc("text"))
     winners = documents.where("doc_id IS NOT NULL").join(losers, "doc_id", "left_anti")
     once = winners.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1).drop(place)
