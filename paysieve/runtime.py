@@ -7,12 +7,13 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -157,10 +158,12 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int =
 def session_with(spark: SparkSession, values: dict[str, Any]) -> SparkSession:
     """A separate session with the settings of ``spark`` and then ``values``, which no other work will notice."""
     session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in (spark.conf.getAll | values).items():
-        if inherited.get(key) != value:
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder that found the session running may have noted settings that only apply at start-up.
+        with suppress(AnalysisException):
             session.conf.set(key, value)
+    for key, value in values.items():
+        session.conf.set(key, value)
     return session
 
 

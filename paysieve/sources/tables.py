@@ -41,6 +41,7 @@ def load_transactions(spark: SparkSession, path: str, extra_columns: bool = Fals
     """All transactions in or below a folder of daily Parquet files; fails if there is none or a column is lacking.
 
     With ``extra_columns``, columns beyond the declared ones are kept too, from whichever files have them.
+    Of columns that exist only in folder names, just ``file_date`` is read.
     """
     if not find_files(spark, path, ".parquet"):
         raise FileNotFoundError(f"There are no daily transaction files (*.parquet) at {path}")

@@ -51,6 +51,7 @@ def test_a_scope_frees_what_was_pinned_in_it_and_nothing_else(spark):
 
 
 def test_a_separate_session_inherits_settings_but_keeps_its_own(spark):
+    spark.builder.config("spark.executor.memory", "3g").getOrCreate()
     session = session_with(spark, {"spark.sql.caseSensitive": True})
     assert session.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
     assert [each.conf.get("spark.sql.caseSensitive") for each in (session, spark)] == ["true", "false"]
