@@ -160,15 +160,19 @@ class LineIndex:
 
 def _without(documents: DataFrame, surplus: DataFrame) -> DataFrame:
     joined, name = join_facts(documents, surplus, {"doc_id": F.col("doc_id"), "version": text_version()})
-    split = F.struct(F.col(name)["lines"].alias("dropped"), F.split(F.coalesce("text", F.lit("")), "\n").alias("all"))
-    dropped, lines = F.col(name)["dropped"], F.col(name)["all"]
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped), lambda number: lines[number])
+    dropped, lines = F.col(name)["lines"], F.split(F.coalesce("text", F.lit("")), "\n")
+
+    def rejoined(all_lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), dropped)
+        return F.array_join(F.transform(kept, lambda number: all_lines[number]), "\n")
+
+    # Passing the lines in as an argument splits the text once. Named inside, they could be split again per line.
     results = {
-        "text": F.when(dropped.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+        "text": F.when(dropped.isNull(), F.col("text")).otherwise(F.transform(F.array(lines), rejoined)[0]),
         "n_lines": F.size(lines).cast("bigint"),
         "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
     }
-    return joined.withColumn(name, split).withColumns(results).drop(name)
+    return joined.withColumns(results).drop(name)
 
 
 @materialised

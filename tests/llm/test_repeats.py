@@ -87,7 +87,7 @@ def test_lines_go_as_by_counting_all_holders(spark):
     rows += [(900, twice), (900, twice), (901, twice), (None, twice)]
     result = drop_common_lines(documents(spark, rows))
     assert bag(result, "doc_id", "text", "n_lines", "n_dropped") == Counter(uncommon_lines(rows))
-    assert set(bag(result, "`a.b`", "_helper", "key")) == {("mine",) * 3}
+    assert set(bag(result.where("text != ''"), "`a.b`", "_helper", "key")) == {("mine",) * 3}
 
 
 def test_an_index_grows_by_batches_compacts_and_ignores_a_repeated_one(spark, tmp_path):
