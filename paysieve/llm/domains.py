@@ -46,14 +46,15 @@ class DomainClassifier:
     domains: tuple[str, ...]
     weights: np.ndarray
 
-    def _describe(self, texts: pa.Array) -> pa.StructArray:
+    def describe_chunk(self, texts: pa.Array) -> pa.StructArray:
+        """What :meth:`describe` gives, for some texts within a task."""
         parts = (texts[start : start + _TEXTS_AT_ONCE] for start in range(0, len(texts), _TEXTS_AT_ONCE))
         logits = np.concatenate([_trigram_profiles(part) @ self.weights[:-1] for part in parts]) + self.weights[-1]
         return struct_column(n_tokens=Words.of(texts).counts(), posterior=_rows_of(_softmax(logits)))
 
     def describe(self, text: Column | str) -> Column:
         """A struct of a whole text's ``n_tokens`` (words between blanks) and ``posterior``, in domain order."""
-        return chunkwise(self._describe, text, "n_tokens bigint, posterior array<double>")
+        return chunkwise(self.describe_chunk, text, "n_tokens bigint, posterior array<double>")
 
 
 def _examples(documents: DataFrame, pairs: DataFrame, sizes: dict[str, int], count: int) -> pa.Table:

@@ -11,12 +11,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.llm.arrays import struct_column
 from paysieve.llm.domains import DomainClassifier
 from paysieve.llm.frames import chunkwise, materialise, text_version, unused_name
 from paysieve.runtime import scratch_scope, spread
@@ -82,6 +84,11 @@ def _matrix(posteriors: pa.ListArray) -> np.ndarray:
     return values.reshape(len(posteriors), len(values) // len(posteriors))
 
 
+def _rated(texts: pa.Array, classifier: DomainClassifier, schedule: RateSchedule) -> pa.StructArray:
+    n_tokens, posterior = classifier.describe_chunk(texts).flatten()
+    return struct_column(n_tokens=n_tokens, posterior=posterior, rate=schedule.rates(_matrix(posterior)))
+
+
 def _expected_tokens(members: DataFrame, schedule: RateSchedule, n_domains: int) -> np.ndarray:
     """Each domain's expected tokens at the schedule's rates, over all documents."""
 
@@ -112,16 +119,15 @@ class Mix:
         ``copies`` is the rate rounded up or down by a hash of seed, id and text, so that it is the rate on average
         and the same in every run; repeated rows get equal copies. A null text is empty, and a null id is hashed too.
         """
-        name, schedule = unused_name(documents), self.schedule
+        name, kernel = unused_name(documents), partial(_rated, classifier=self.classifier, schedule=self.schedule)
         posterior = F.col(name)["posterior"]
-        rate = chunkwise(lambda lists: pa.array(schedule.rates(_matrix(lists))), posterior, "double")
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text_version()), 11) / (1 << 53)
-        domains: Column = F.array(*map(F.lit, self.classifier.domains)).cast("array<string>")
+        domains = F.array(*map(F.lit, self.classifier.domains)).cast("array<string>")
         return (
             spread(documents)
-            .withColumn(name, self.classifier.describe("text"))
+            .withColumn(name, chunkwise(kernel, "text", "n_tokens bigint, posterior array<double>, rate double"))
             .withColumns({"n_tokens": F.col(name)["n_tokens"], "posterior": F.map_from_arrays(domains, posterior)})
-            .withColumn("rate", rate)
+            .withColumn("rate", F.col(name)["rate"])
             .withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
             .drop(name)
         )

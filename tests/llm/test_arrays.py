@@ -21,8 +21,8 @@ KERNELS = {
     "line_keys": lambda texts: line_dedup._line_keys(texts, 20),
     "encode": BYTES_ONLY.encode_and_verify,
     "toxicity": ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)._scores,
-    "domains": DomainClassifier(("a", "b"), np.zeros((2**TRIGRAM_BITS + 1, 2)))._describe,
-    "no_domains": DomainClassifier((), np.zeros((2**TRIGRAM_BITS + 1, 0)))._describe,
+    "domains": DomainClassifier(("a", "b"), np.zeros((2**TRIGRAM_BITS + 1, 2))).describe_chunk,
+    "no_domains": DomainClassifier((), np.zeros((2**TRIGRAM_BITS + 1, 0))).describe_chunk,
 }
 
 
