@@ -8,16 +8,18 @@ one small vector, so only those vectors are kept, and each pass over the corpus
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.files import publish_text, read_text
 from paysieve.llm.arrays import struct_column
 from paysieve.llm.domains import DomainClassifier
 from paysieve.llm.frames import chunkwise, materialise, text_version, unused_name
@@ -137,6 +139,22 @@ class Mix:
         packed = documents.select("doc_id", "text", F.struct("*").alias("row"))
         return self.plan(packed, seed).select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the mix as a new JSON file, from which further epochs can be drawn without another fit."""
+        publish_text(spark, path, json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Mix:
+        """The mix that :meth:`save` wrote."""
+        saved = json.loads(read_text(spark, path))
+        classifier, schedule = saved.pop("classifier"), saved.pop("schedule")
+        steps = tuple((momentum, np.array(gradient)) for momentum, gradient in schedule["steps"])
+        return cls(
+            DomainClassifier(tuple(classifier["domains"]), np.array(classifier["weights"])),
+            RateSchedule(schedule["start"], schedule["max_rate"], steps),
+            **{name: np.array(tokens) for name, tokens in saved.items()},
+        )
+
 
 def fit_mix(documents: DataFrame, classifier: DomainClassifier, targets: MixTargets = MixTargets()) -> Mix:
     """Fit a rate for each of ``documents``, on all of their ``text``; other columns are ignored.

@@ -11,6 +11,7 @@ first screens those features; only the ones that remain are collected, for a bou
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,9 +19,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.files import publish_text, read_text
 from paysieve.llm.arrays import LOW_BYTES, Words, changes, chunks, list_column, mix, segment_numbers
 from paysieve.llm.frames import chunkwise, materialise
 from paysieve.llm.learning import adam, sample_ids, sigmoid
@@ -105,6 +107,16 @@ class ToxicityModel:
         """How likely a whole text is toxic, from 0 to 1 and from nothing but the text. Null scores as empty."""
         return chunkwise(self._scores, F.make_valid_utf8(text), "double")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file, so that later batches are judged exactly alike."""
+        publish_text(spark, path, json.dumps(vars(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that :meth:`save` wrote."""
+        saved = json.loads(read_text(spark, path))
+        return cls(np.array(saved["keys"], np.int64), np.array(saved["weights"]), saved["bias"])
+
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per chunk of the sample, in how many confirmed and how many texts in all each feature occurs."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from paysieve.llm import jobs
 from paysieve.llm.domains import train_domain_classifier
-from paysieve.llm.mixing import MixTargets, fit_mix
-from paysieve.llm.toxicity import TrainingSettings, clean_loss, risk_slopes, train_toxicity_model
+from paysieve.llm.mixing import Mix, MixTargets, fit_mix
+from paysieve.llm.toxicity import ToxicityModel, TrainingSettings, clean_loss, risk_slopes, train_toxicity_model
 from paysieve.runtime import small_table
 from tests.llm.corpus import bag, documents, prose
 from tests.support import data_folder
@@ -112,3 +112,20 @@ def test_a_scarce_domain_gives_what_it_can_without_shrinking_the_mix():
 def test_senseless_weights_are_refused(weights):
     with pytest.raises(ValueError):
         MixTargets(weights).tokens(("a", "b"), np.array([5.0, 7.0]))
+
+
+def test_a_saved_toxicity_model_scores_alike(spark, tmp_path):
+    texts = documents(spark, [(key, f"{prose(key, 20, 300)} {INSULTS[0] * (key % 5 == 0)}") for key in range(300)])
+    model, path = train_toxicity_model(texts, texts.where("doc_id % 10 = 0"), 0.2), f"{tmp_path}/toxicity.json"
+    model.save(spark, path)
+    scores = texts.select(model.score("text"), ToxicityModel.load(spark, path).score("text")).collect()
+    assert all(before == after for before, after in scores)
+    assert sum(after >= 0.5 for _, after in scores) == 60
+
+
+def test_a_saved_mix_draws_alike(spark, mixed_corpus, tmp_path):
+    corpus, path = mixed_corpus[0], f"{tmp_path}/mix.json"
+    mix = fit_mix(*mixed_corpus, MixTargets(max_steps=3))
+    mix.save(spark, path)
+    before, after = (bag(each.plan(corpus), "doc_id", "rate", "copies") for each in (mix, Mix.load(spark, path)))
+    assert mix.schedule.steps and before == after
