@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.files import exists
 from paysieve.llm import jobs
 from paysieve.llm.arrays import BLANKS
 from paysieve.llm.frames import STEP_SETTINGS
@@ -16,7 +17,7 @@ from paysieve.llm.line_dedup import drop_common_lines
 from paysieve.llm.minhash import MinMaxHasher, drop_near_duplicates
 from paysieve.llm.mixing import MixTargets
 from paysieve.runtime import output_folder, scratch_scope, settings, spread
-from paysieve.sources.tables import write_table
+from paysieve.sources.tables import table_path, write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +64,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each one's result is written to ``out_dir`` and reread."""
-    docs, folder = jobs.read_corpus_table(spark, sf_dir), output_folder(spark, out_dir)
-    for name, stage in STAGES:
+def _finished(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if not exists(spark, f"{table_path(folder, name)}/_SUCCESS"):
+        raise FileNotFoundError(f"The stage {name} has left no finished table in {folder}")
+    return jobs.read_corpus_table(spark, folder, name)
+
+
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume_after: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Each one's result is written to ``out_dir`` and reread.
+
+    ``resume_after`` names a stage that an earlier run has finished in ``out_dir``; only the later ones run.
+    """
+    names, folder = [name for name, _ in STAGES], output_folder(spark, out_dir)
+    if resume_after is None:
+        docs, stages = jobs.read_corpus_table(spark, sf_dir), STAGES
+    elif resume_after in names:
+        docs, stages = _finished(spark, folder, resume_after), STAGES[names.index(resume_after) + 1 :]
+    else:
+        raise ValueError(f"There is no stage {resume_after}; the stages are {names}")
+    for name, stage in stages:
         with scratch_scope(spark), settings(spark, STEP_SETTINGS):
             docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs

@@ -1,5 +1,6 @@
 """The jobs against their SQL and on odd rows, and the pipeline from end to end."""
 
+import struct
 from collections import Counter
 from hashlib import sha256
 from zlib import crc32
@@ -85,3 +86,23 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 def test_the_pipeline_passes_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [], []), str(tmp_path / "out")).count() == 0
+
+
+def test_the_pipeline_resumes_only_after_a_finished_stage(spark, tmp_path):
+    folder, out = corpus_folder(spark, tmp_path, [(1, "left out", "en"), (2, "drawn", "en")], []), f"{tmp_path}/out"
+    jobs.read_corpus_table(spark, folder).where("doc_id = 2").write.parquet(f"{out}/mixing.parquet")
+    assert bag(corpus_pipeline.run(spark, folder, out, resume_after="mixing"), "doc_id") == {(2,): 1}
+    (tmp_path / "out" / "near_dedup.parquet" / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="near_dedup"):
+        corpus_pipeline.run(spark, folder, out, resume_after="near_dedup")
+    with pytest.raises(ValueError, match="no stage"):
+        corpus_pipeline.run(spark, folder, out, resume_after="sorting")
+
+
+def test_the_token_report_digests_the_ids_of_the_codec(spark, tmp_path):
+    texts = [None, "", "it's 12 o'clock  \n", "é😀 漢字", prose(1, 200_000)]
+    folder = corpus_folder(spark, tmp_path, [(key, text, "en") for key, text in enumerate(texts)], [])
+    encoded = jobs.read_corpus_table(spark, folder).select("doc_id", jobs.multilingual_codec(spark).encode("text").ids)
+    packed = {key: struct.pack(f"<{len(ids)}I", *ids) for key, ids in encoded.collect()}
+    expected = [(key, len(content) // 4, sha256(content).hexdigest()) for key, content in packed.items()]
+    assert bag(jobs.token_round_trip(spark, folder), "doc_id", "n_tokens", "ids_sha256") == Counter(expected)
