@@ -118,6 +118,12 @@ class Encoder:
         is_same = pc.equal(decode_ids(ids, self.tokens), texts.cast(pa.binary()).fill_null(b""))
         return struct_column(ids=ids, round_trips=is_same)
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        """Per text, its ``packed_ids`` and the bytes that are ``decoded`` from the ids."""
+        ids = self.encode(texts).field("ids")
+        packed = binary_column(4 * ids.offsets.to_numpy().astype(np.int64), ids.values.to_numpy().astype("<u4"))
+        return struct_column(packed_ids=packed, decoded=decode_ids(ids, self.tokens))
+
 
 def decode_ids(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
     """The bytes of each list of ids: one gather of the tokens, cut at the offsets at which the lists start."""
@@ -179,6 +185,13 @@ class BytePairCodec:
         """Like :meth:`encode`, but instead of offsets ``round_trips``: whether the ids decode to the text."""
         return self._in_tasks(Encoder.encode_and_verify, text, "ids array<int>, round_trips boolean")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """:meth:`encode` and then :meth:`decode`, in one Python worker instead of two.
+
+        Gives a struct of ``packed_ids``, the ids as little-endian unsigned 32-bit numbers, and the ``decoded`` bytes.
+        """
+        return self._in_tasks(Encoder.round_trip, text, "packed_ids binary, decoded binary")
+
     def decode(self, ids: Column | str) -> Column:
         """The bytes of an array of ids; none for a null or empty one. An unknown id fails the job.
 

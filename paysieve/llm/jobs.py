@@ -5,20 +5,17 @@ Reports carry digests instead of texts, so that runs can be compared cheaply.
 
 from __future__ import annotations
 
-import hashlib
 import os
-from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.llm.arrays import BLANK_RUN, bounds_of
+from paysieve.llm.arrays import BLANK_RUN
 from paysieve.llm.bpe import BytePairCodec
 from paysieve.llm.domains import train_domain_classifier
 from paysieve.llm.embedding_dedup import near_duplicate_vectors
-from paysieve.llm.frames import chunkwise, materialise
+from paysieve.llm.frames import materialise
 from paysieve.llm.line_dedup import drop_common_lines
 from paysieve.llm.minhash import MinMaxHasher, near_duplicates
 from paysieve.llm.mixing import Mix, MixTargets, fit_mix
@@ -78,21 +75,16 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_words: int = 13) -
     return materialise(cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")))
 
 
-def _id_digests(lists: pa.ListArray) -> pa.Array:
-    ids, bounds = lists.flatten().to_numpy().astype("<u4"), bounds_of(lists.value_lengths().to_numpy())
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)])
-
-
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digest the ids, as little-endian 32-bit numbers, and the bytes."""
     codec = multilingual_codec(spark, tokenizer_dir)
-    encoded = spread(read_corpus_table(spark, data_dir)).select("doc_id", codec.encode("text")["ids"].alias("ids"))
+    encoded = spread(read_corpus_table(spark, data_dir)).select("doc_id", codec.round_trip("text").alias("tokens"))
     return materialise(
-        encoded.select(
+        encoded.selectExpr(
             "doc_id",
-            F.size("ids").cast("bigint").alias("n_tokens"),
-            chunkwise(_id_digests, "ids", "string").alias("ids_sha256"),
-            F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+            "octet_length(tokens.packed_ids) DIV 4 AS n_tokens",
+            "sha2(tokens.packed_ids, 256) AS ids_sha256",
+            "sha2(tokens.decoded, 256) AS decoded_sha256",
         )
     )
 
