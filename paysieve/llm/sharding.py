@@ -2,7 +2,7 @@
 
 A record's virtual slot follows from its id and never changes. Only the small map does: when shards have grown
 uneven or their number changes, a new version moves as few slots as it can, and all other records stay put.
-Records are handled by built-in DataFrame functions alone; just one total per slot is collected.
+Records are handled by built-in DataFrame functions alone; just each slot's bytes and rows are collected.
 """
 
 from __future__ import annotations
@@ -12,15 +12,22 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysieve.files import glob, publish_text, read_text
+from paysieve.llm.frames import unused_name
+from paysieve.runtime import shuffle_partitions
 from paysieve.sources.tables import write_table
 
 VIRTUAL_SLOTS = 4096
 ID_BYTES = 8
+MIN_GAIN = 0.01
+
+# A task sorts and writes whole slots, of about this many bytes together at most.
+TASK_BYTES = 256 << 20
 
 
 def record_size() -> Column:
@@ -34,9 +41,19 @@ def virtual_slot(n_slots: int) -> Column:
     return F.pmod(key_hash, F.lit(n_slots)).cast("int")
 
 
-def _slot_totals(documents: DataFrame, n_slots: int, measure: Column) -> list[int]:
-    totals = dict(documents.groupBy(virtual_slot(n_slots)).agg(F.sum(measure)).collect())
-    return [totals.get(slot, 0) for slot in range(n_slots)]
+class SlotTotals(NamedTuple):
+    """The bytes and the number of records in each virtual slot."""
+
+    sizes: list[int]
+    rows: list[int]
+
+
+def weigh_slots(documents: DataFrame, n_slots: int) -> SlotTotals:
+    """Total every slot in one pass."""
+    totals = SlotTotals([0] * n_slots, [0] * n_slots)
+    for slot, size, rows in documents.groupBy(virtual_slot(n_slots)).agg(F.sum(record_size()), F.count("*")).collect():
+        totals.sizes[slot], totals.rows[slot] = size, rows
+    return totals
 
 
 def _by_slot(values: Sequence[int]) -> Column:
@@ -78,19 +95,25 @@ class ShardMap:
         located = documents.withColumns({"size": record_size(), "virtual_slot": virtual_slot(len(self.shards))})
         return located.withColumn("shard", _by_slot(self.shards).cast("int"))
 
-    def arrange(self, documents: DataFrame) -> DataFrame:
+    def arrange(self, documents: DataFrame, totals: SlotTotals | None = None) -> DataFrame:
         """Like :meth:`assign`, and add each row's ``position`` in its shard: from 0, by slot, id and text.
 
         Rows are numbered within their slot and raised by the rows of the shard's earlier slots, so no task sorts
-        a whole shard. Repeated rows get neighbouring positions.
+        a whole shard. Repeated rows get neighbouring positions. The ``totals`` of these documents, which are taken
+        here unless given, also deal the slots out to tasks of near-equal bytes, so no pass has to sample them.
         """
-        filled, starts = Counter(), []
-        for shard, rows in zip(self.shards, _slot_totals(documents, len(self.shards), F.lit(1))):
-            starts.append(filled[shard])
-            filled[shard] += rows
-        place = F.row_number().over(Window.partitionBy("shard", "virtual_slot").orderBy("doc_id", "text"))
-        in_order = self.assign(documents).repartitionByRange("shard", "virtual_slot")
-        return in_order.withColumn("position", _by_slot(starts) + place - 1)
+        sizes, rows = totals or weigh_slots(documents, len(self.shards))
+        all_bytes = sum(sizes) + 1
+        n_tasks = min(max(shuffle_partitions(documents.sparkSession), all_bytes // TASK_BYTES + 1), len(sizes))
+        starts, tasks, filled, passed = [0] * len(sizes), [0] * len(sizes), Counter(), 0
+        for slot, shard in sorted(enumerate(self.shards), key=lambda entry: entry[1]):
+            starts[slot], tasks[slot] = filled[shard], passed * n_tasks // all_bytes
+            filled[shard] += rows[slot]
+            passed += sizes[slot]
+        task = unused_name(documents)
+        place = F.row_number().over(Window.partitionBy("shard", "virtual_slot", task).orderBy("doc_id", "text"))
+        dealt = self.assign(documents).withColumn(task, _by_slot(tasks).cast("int")).repartitionById(n_tasks, task)
+        return dealt.withColumn("position", _by_slot(starts) + place - 1).drop(task)
 
 
 def load_shard_map(spark: SparkSession, folder: str, version: int | None = None) -> ShardMap | None:
@@ -106,25 +129,31 @@ def _heaviest(sizes: Sequence[int], shards: Sequence[int]) -> int:
     return max(loads.values())
 
 
+def _weigh_and_edit(
+    documents: DataFrame, folder: str, n_shards: int, n_slots: int, min_gain: float
+) -> tuple[ShardMap, SlotTotals]:
+    if n_shards < 1:
+        raise ValueError("There must be at least one shard")
+    spark = documents.sparkSession
+    current = load_shard_map(spark, folder) or ShardMap(0, 0, [])
+    totals = weigh_slots(documents, len(current.shards) or n_slots)
+    edited = ShardMap(current.version + 1, n_shards, balance(totals.sizes, n_shards, current.shards))
+    if current.n_shards == n_shards:
+        if _heaviest(totals.sizes, edited.shards) >= (1 - min_gain) * _heaviest(totals.sizes, current.shards):
+            return current, totals
+    publish_text(spark, f"{folder}/shard_maps/{edited.version:06d}.json", json.dumps(vars(edited)))
+    return edited, totals
+
+
 def rebalance(
-    documents: DataFrame, folder: str, n_shards: int, n_slots: int = VIRTUAL_SLOTS, min_gain: float = 0.01
+    documents: DataFrame, folder: str, n_shards: int, n_slots: int = VIRTUAL_SLOTS, min_gain: float = MIN_GAIN
 ) -> ShardMap:
     """Weigh the slots of ``documents``, store the next version of the map in ``folder``, and return it.
 
     ``n_slots`` counts only for the first version. The stored map stays in force when it has ``n_shards`` and an
     edit would lighten the heaviest shard by less than the share ``min_gain``.
     """
-    if n_shards < 1:
-        raise ValueError("There must be at least one shard")
-    spark = documents.sparkSession
-    current = load_shard_map(spark, folder) or ShardMap(0, 0, [])
-    sizes = _slot_totals(documents, len(current.shards) or n_slots, record_size())
-    edited = ShardMap(current.version + 1, n_shards, balance(sizes, n_shards, current.shards))
-    if current.n_shards == n_shards:
-        if _heaviest(sizes, edited.shards) >= (1 - min_gain) * _heaviest(sizes, current.shards):
-            return current
-    publish_text(spark, f"{folder}/shard_maps/{edited.version:06d}.json", json.dumps(vars(edited)))
-    return edited
+    return _weigh_and_edit(documents, folder, n_shards, n_slots, min_gain)[0]
 
 
 def write_shards(documents: DataFrame, folder: str, n_shards: int, n_slots: int = VIRTUAL_SLOTS) -> DataFrame:
@@ -134,5 +163,5 @@ def write_shards(documents: DataFrame, folder: str, n_shards: int, n_slots: int
     its id or text is null or repeated. A text is never cut, so one larger than a shard's share unbalances it.
     No rows give an empty table and a map that spreads the slots evenly.
     """
-    arranged = rebalance(documents, folder, n_shards, n_slots).arrange(documents)
-    return write_table(arranged, folder, "shards", divided_by="shard")
+    shard_map, totals = _weigh_and_edit(documents, folder, n_shards, n_slots, MIN_GAIN)
+    return write_table(shard_map.arrange(documents, totals), folder, "shards", divided_by="shard")

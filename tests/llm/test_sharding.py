@@ -47,3 +47,13 @@ def test_a_new_version_is_stored_only_when_the_map_must_change(spark, tmp_path):
 def test_no_rows_give_an_empty_table_and_an_even_map(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path), 4).count() == 0
     assert set(Counter(load_shard_map(spark, str(tmp_path)).shards).values()) == {1024}
+
+
+def test_rows_are_shuffled_once_into_tasks_of_bounded_and_equal_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("paysieve.llm.sharding.TASK_BYTES", 40_000)
+    documents(spark, ROWS).write.parquet(f"{tmp_path}/input")
+    table = spark.read.parquet(f"{tmp_path}/input")
+    arranged = rebalance(table, str(tmp_path), 2).arrange(table)
+    assert plan_of(arranged).count(") Exchange") == 1 and "rangepartitioning" not in plan_of(arranged)
+    loads = np.bincount(*zip(*arranged.selectExpr("spark_partition_id()", "size").collect()))
+    assert 0.9 * loads.max() < loads.min() and loads.max() < 42_000
