@@ -1,24 +1,26 @@
-"""Jobs that fit the same forest several ways to settle a modelling question.
+"""Jobs that fit the same kind of model several ways to settle a modelling question.
 
 Each writes all its models' ``holdout_scores``, so the evaluation jobs can be run on its output folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysieve.models.datasets import Dataset, dataset, history_dataset, serving_dataset
-from paysieve.models.training import RandomForest
+from paysieve.models.training import BoostedTrees, RandomForest
 from paysieve.models.trials import Trial, run_trials
 from paysieve.operators.features import basic_features, point_in_time_features, rolling_features
 from paysieve.operators.imbalance import balanced_weight, equal_weight
 from paysieve.operators.lookups import Lookups, lookups_of_periods, sums_by_period
-from paysieve.operators.split import split_name, with_split
+from paysieve.operators.split import split_name, training_period, with_split
 from paysieve.runtime import output_folder, pin
 from paysieve.schemas import EXTENDED_FEATURES, SERVING_FEATURES
 from paysieve.sources.tables import read_transactions
@@ -77,6 +79,39 @@ def compare_imbalance_handling(
     )
 
 
+def tune_boosted_trees(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    boosted: BoostedTrees = BoostedTrees(trees=60),
+    leaf_floors: Sequence[int] = (1, 100),
+    bin_counts: Sequence[int] = (32, 64),
+    leak_free: bool = False,
+) -> DataFrame:
+    """Rank boosting's leaf floors and bin counts on the last fifth of the training period, by average precision.
+
+    The holdout shapes neither the features nor the choice, so it stays a fair test of the settings that win. Every
+    candidate is fitted like the primary model, on the 16 features with oversampling, but by default for 60 rounds.
+    """
+    transactions = read_transactions(spark, data_dir)
+    data = history_dataset(with_split(transactions.where(training_period(transactions))), leak_free).oversampled()
+    trials = {
+        f"leaf_{floor}_bins_{bins}": Trial(replace(boosted, min_leaf_rows=floor, bins=bins), data)
+        for floor, bins in product(leaf_floors, bin_counts)
+    }
+    report = run_trials(spark, trials, output_folder(spark, out_dir)).report.selectExpr(
+        "int(split_part(model_name, '_', 2)) AS min_leaf_rows",
+        "int(split_part(model_name, '_', 4)) AS bins",
+        "train_rows",
+        "holdout_rows AS validation_rows",
+        "holdout_frauds AS validation_frauds",
+        *_AREAS,
+    )
+    # Of equally good candidates, the simpler model wins.
+    best_first = Window.orderBy(F.desc("average_precision"), F.desc("min_leaf_rows"), "bins")
+    return report.withColumn("rank_no", F.row_number().over(best_first))
+
+
 def _test_months(timed: DataFrame) -> list[date]:
     """The months that have a labelled row and come after rows of both classes."""
     labels = timed.where("tx_fraud IS NOT NULL").groupBy("month").agg(F.collect_set("tx_fraud")).collect()

@@ -192,3 +192,20 @@ def test_a_backtested_month_reads_only_the_times_up_to_its_end(spark, sample_dir
     timed = read_transactions(spark, sample_dir).selectExpr("*", "trunc(tx_datetime, 'month') AS month")
     derived = experiments._month_dataset(timed, sums_by_period(timed, "month"), date(2025, 5, 1))
     assert "LessThan(tx_datetime,2025-06-01T00:00)" in plan_of(derived)
+
+
+def test_the_holdout_plays_no_part_in_tuning(spark, tmp_path):
+    def ranking(name, holdout_label):
+        rows = [(n, f"2025-03-{1 + n // 20:02d} 10:{n % 20:02d}", n % 16 == 0) for n in range(500)]
+        payments = [
+            payment(n, time, amount=20.0 + n % 7 + 300 * is_fraud, fraud=int(is_fraud) if n < 400 else holdout_label)
+            for n, time, is_fraud in rows
+        ]
+        folder = write_tables(spark, tmp_path / name, card_transactions=payments)
+        return experiments.tune_boosted_trees(spark, folder, None, BoostedTrees(trees=2, depth=2), bin_counts=[32])
+
+    report = by_key(ranking("calm", 0), "rank_no")
+    assert report == by_key(ranking("attacked", 1), "rank_no")
+    # The amount separates the classes, so both candidates are perfect and the larger leaves win the tie.
+    assert [(report[rank].min_leaf_rows, report[rank].bins) for rank in (1, 2)] == [(100, 32), (1, 32)]
+    assert {(row.validation_rows, row.validation_frauds, row.roc_auc) for row in report.values()} == {(80, 5, 1.0)}
