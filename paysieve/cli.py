@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
-import logging
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
+from paysieve.command_line import CommandLine, Job, find_jobs
 from paysieve.plans import (
     evaluation,
     experiments,
@@ -24,7 +20,6 @@ from paysieve.plans import (
     serving,
     training,
 )
-from paysieve.runtime import local_session, submitted_session
 from paysieve.streaming import ingestion as streamed_ingestion
 from paysieve.streaming import monitoring, profiles
 from paysieve.streaming import scoring as streamed_scoring
@@ -73,57 +68,12 @@ _OPTIONS = {
     "count": "how many rows to keep",
 }
 
-Job = Callable[..., DataFrame]
-
 
 def jobs() -> dict[str, Job]:
     """Every job by name: the public functions that take a session and then an input location."""
-    found = {}
-    for module in _JOB_MODULES:
-        for name, function in vars(module).items():
-            if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_":
-                if _INPUTS.keys() & inspect.signature(function).parameters:
-                    found[name] = function
-    return found
-
-
-def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
-    for name, parameter in inspect.signature(job).parameters.items():
-        if name not in _OPTIONS:
-            continue
-        if parameter.default is False:
-            kind = {"action": "store_true"}
-        elif parameter.default is parameter.empty:
-            kind = {"required": True}
-        else:
-            kind = {"default": parameter.default, "type": int if isinstance(parameter.default, int) else str}
-        parser.add_argument(f"--{name.replace('_', '-')}", help=_OPTIONS[name], **kind)
-    parser.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet table")
-    parser.add_argument("--local", action="store_true", help="use settings that suit a single machine")
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="paysieve", description="Fraud detection for card payments on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.set_defaults(job=job)
-        _add_options(command, job)
-    return parser
+    return find_jobs(_JOB_MODULES, _INPUTS)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save_path, is_local = options.pop("job"), options.pop("save"), options.pop("local")
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("paysieve").setLevel(logging.INFO)
-    spark = local_session() if is_local else submitted_session(f"paysieve {job.__name__}")
-    result = job(spark, **options)
-    if save_path:
-        result.write.parquet(save_path)
-    else:
-        result.show(truncate=60)
+    CommandLine("paysieve", "Fraud detection for card payments on Spark.", jobs(), _OPTIONS).run(arguments)
