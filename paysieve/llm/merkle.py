@@ -2,7 +2,7 @@
 
 Below the root lie sections, then paragraphs, then the sentences of each paragraph. A paragraph is a line with
 its line breaks. A section ends at an empty line, or at one in eight paragraphs by their hashes, so that an
-insertion leaves the sections after it as they were. Both functions work row by row, on columns of any table.
+insertion leaves the sections after it as they were. Trees are built and compared row by row, in any table.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -117,3 +117,27 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
         return pa.array(list(map(_compare, _levels_by_row(olds), _levels_by_row(news))), _COMPARISON)
 
     return F.arrow_udf(compare, from_arrow_type(_COMPARISON))(old, new)
+
+
+def changed_documents(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What differs between two tables of ``doc_id, tree``: per id its ``change`` and what :func:`compare_trees` gives.
+
+    ``change`` is ``added``, ``removed`` or ``edited``. Ids with equal roots have no row, and their branches are
+    never opened. Of rows that share an id the smallest root counts; rows without an id or a tree, and other
+    columns, are ignored.
+    """
+
+    def one_per_id(trees: DataFrame, name: str) -> DataFrame:
+        return trees.select("doc_id", "tree").dropna().groupBy("doc_id").agg(F.min_by("tree", "tree.root").alias(name))
+
+    return (
+        one_per_id(old, "old")
+        .join(one_per_id(new, "new"), "doc_id", "full")
+        .where("old.root IS DISTINCT FROM new.root")
+        .select(
+            "doc_id",
+            F.expr("CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'edited' END AS change"),
+            compare_trees("old", "new").alias("comparison"),
+        )
+        .select("doc_id", "change", "comparison.*")
+    )
