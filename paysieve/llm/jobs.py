@@ -21,8 +21,8 @@ from paysieve.llm.minhash import MinMaxHasher, near_duplicates
 from paysieve.llm.mixing import Mix, MixTargets, fit_mix
 from paysieve.llm.sharding import write_shards
 from paysieve.llm.substring_dedup import remove_repeated_passages
-from paysieve.llm.toxicity import ToxicityModel, train_toxicity_model
-from paysieve.runtime import output_folder, spread
+from paysieve.llm.toxicity import ToxicityModel, copy_groups, train_toxicity_model
+from paysieve.runtime import output_folder, scratch_scope, spread
 from paysieve.sources.tables import table_path
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -40,10 +40,17 @@ def is_held_out() -> Column:
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on the toxic ``labels (doc_id, toxic)`` that are not held out. Their share there is the class prior."""
+    """Train on the toxic ``labels (doc_id, toxic)`` that are not held out. Their share there is the class prior.
+
+    As in training, a group of copies counts once towards that share, by the mean of its labels.
+    """
     known = labels.select("doc_id", "toxic").dropna().where(~is_held_out())
-    prior = known.agg(F.avg(F.expr("int(toxic = 1)"))).first()[0] or 0.0
-    return train_toxicity_model(documents, known.where("toxic = 1"), prior)
+    with scratch_scope(documents.sparkSession):
+        groups = copy_groups(documents)
+        shares = known.join(groups, "doc_id").groupBy("group").agg(F.avg(F.expr("int(toxic = 1)")).alias("share"))
+        # Decimals add up alike in any order, so the layout of the rows cannot change the model.
+        prior = shares.agg(F.avg(F.col("share").cast("decimal(19, 18)"))).first()[0] or 0
+        return train_toxicity_model(documents, known.where("toxic = 1"), float(prior), groups=groups)
 
 
 def learn_mix(documents: DataFrame, targets: MixTargets, domain: str = "lang") -> Mix:

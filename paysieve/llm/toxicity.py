@@ -5,14 +5,15 @@ for clean ones, less the share of toxic texts that the class prior says they hol
 
     risk = prior * loss(toxic as toxic) + max(0, loss(unlabelled as clean) - prior * loss(toxic as clean))
 
-The model is linear in the presence of words and word beginnings, so insults are not diluted by a long text. Spark
-first screens those features; only the ones that remain are collected, for a bounded sample, and fitted.
+The model is linear in the presence of words and word beginnings, so insults are not diluted by a long text. It is
+fitted on a bounded sample in which each group of exact or near copies counts once, since a text that is repeated is
+no further evidence about its words. Spark first screens the features, and all that pass are fitted.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 
 from paysieve.files import publish_text, read_text
 from paysieve.llm.arrays import LOW_BYTES, Words, changes, chunks, list_column, mix, segment_numbers
-from paysieve.llm.frames import chunkwise, materialise
+from paysieve.llm.frames import STEP_SETTINGS, chunkwise, materialise, materialised
 from paysieve.llm.learning import adam, sample_ids, sigmoid
-from paysieve.runtime import scratch_scope, spread
+from paysieve.llm.minhash import near_duplicates
+from paysieve.runtime import scratch_scope, settings, spread
 
 # Lengths in bytes of the word beginnings that count as features, so that inflected forms share evidence.
 STEM_BYTES = (4, 5, 6, 7, 8)
@@ -39,7 +41,11 @@ SIZE_STEPS = 1 << np.arange(10, 17)
 # texts turn a small error in the prior into a large one in the risk.
 LOSS_FLOOR = 1e-5
 
-_ROLES = ["is_toxic", "is_unlabelled"]
+# Up to this many pairs of a text and a feature are collected for the fit. With more, Spark sums the same gradients.
+COLLECTED_CELLS = 1 << 23
+
+# From the weights followed by the bias, to the slope to descend in each of them.
+_Gradient = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -47,13 +53,12 @@ class TrainingSettings:
     """Bounds on what is fitted, and how.
 
     The sample has at most ``max_toxic`` confirmed and ``max_unlabelled`` other documents. A feature is used when
-    the G statistic of its frequency in the two reaches ``min_evidence``; at most ``max_features`` are. The
-    penalties are in units of one confirmed document's loss.
+    the G statistic of its frequency in the two reaches ``min_evidence``. The penalties are in units of one
+    confirmed document's loss.
     """
 
     max_toxic: int = 10_000
     max_unlabelled: int = 30_000
-    max_features: int = 1_000
     min_evidence: float = 18.0
     steps: int = 300
     rate: float = 0.2
@@ -145,10 +150,9 @@ def _screen(sample: DataFrame, n_toxic: int, n_texts: int, options: TrainingSett
         .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
         .withColumn("evidence", 2 * F.expr(" + ".join(terms)))
         .where((F.col("evidence") >= options.min_evidence) & ~F.col("key").isin(SIZE_STEPS.tolist()))
-        .orderBy(F.desc("evidence"), "key")
-        .limit(options.max_features)
         .selectExpr("key", f"sign(toxic * {n_texts} - total * {n_toxic}) AS side")
         .toArrow()
+        .sort_by("key")
     )
 
 
@@ -158,28 +162,80 @@ def clean_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return -np.log1p(-width * scores), width * scores * (1 - scores) / (1 - width * scores)
 
 
+def _risk_parts(
+    margins: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray, prior: float
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """What these texts add to the risk on clean texts, and the slopes of that risk and of the one on toxic texts."""
+    (losses, slopes), clean = clean_loss(margins), unlabelled - prior * toxic
+    return clean @ losses, clean * slopes, -prior * toxic * clean_loss(-margins)[1]
+
+
+def _descent(clean_risk: float, on_clean: np.ndarray, on_toxic: np.ndarray) -> np.ndarray:
+    return -on_clean if clean_risk < 0 else on_clean + on_toxic
+
+
 def risk_slopes(margins: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
     """The slope to descend in each text's margin.
 
     ``toxic`` and ``unlabelled`` weigh the texts of the two samples and each add up to 1. Where the estimated risk
     on clean texts is negative, which only overfitting can make it, the step raises that risk instead.
     """
-    (losses, slopes), clean = clean_loss(margins), unlabelled - prior * toxic
-    if clean @ losses < 0:
-        return -clean * slopes
-    return clean * slopes - prior * toxic * clean_loss(-margins)[1]
+    return _descent(*_risk_parts(margins, toxic, unlabelled, prior))
+
+
+class _Examples:
+    """Some texts of the sample: the features of each, and its share of the confirmed and of the unlabelled texts."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        self.size, (self.rows, self.columns) = len(batch), _cells(batch["features"])
+        self.shares = batch["toxic"].to_numpy(), batch["unlabelled"].to_numpy()
+
+    def margins(self, parameters: np.ndarray) -> np.ndarray:
+        """Each text's log-odds under the weights followed by the bias."""
+        return parameters[-1] + np.bincount(self.rows, parameters[self.columns], self.size)
+
+    def by_parameter(self, slopes: np.ndarray, count: int) -> np.ndarray:
+        """Turn slopes in the margins into slopes in the ``count`` parameters."""
+        return np.append(np.bincount(self.columns, slopes[self.rows], count - 1), slopes.sum())
+
 
+def _collected_gradient(examples: DataFrame, prior: float) -> _Gradient:
+    """Collect the examples once, so that no step needs a Spark job."""
+    texts = _Examples(examples.toArrow().sort_by("doc_id").combine_chunks().to_batches()[0])
+    return lambda at: texts.by_parameter(risk_slopes(texts.margins(at), *texts.shares, prior), len(at))
 
-def _fit(sample: pa.Table, sides: np.ndarray, prior: float, options: TrainingSettings) -> tuple[np.ndarray, float]:
+
+def _distributed_gradient(examples: DataFrame, prior: float) -> _Gradient:
+    """Sum each step on Spark. Tasks keep the parts of the risk apart, as only the total tells which way to step."""
+
+    def gradient(at: np.ndarray) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(1 + 2 * len(at))
+            for texts in map(_Examples, batches):
+                clean_risk, *slopes = _risk_parts(texts.margins(at), *texts.shares, prior)
+                sums += np.concatenate([[clean_risk], *(texts.by_parameter(part, len(at)) for part in slopes)])
+            yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+
+        totals = examples.mapInArrow(add_up, "place bigint, value double").groupBy("place").sum("value")
+        with settings(examples.sparkSession, STEP_SETTINGS):
+            sums = totals.toArrow().sort_by("place")["sum(value)"].to_numpy()
+        return _descent(sums[0], *np.split(sums[1:], 2))
+
+    return gradient
+
+
+def _fit(sample: DataFrame, sides: np.ndarray, prior: float, options: TrainingSettings) -> tuple[np.ndarray, float]:
     """Weights and bias. A weight stays on its feature's side, and the L1 penalty drops needless ones."""
-    rows, columns = _cells(sample["features"].combine_chunks())
-    toxic, unlabelled = (flags / flags.sum() for flags in map(np.asarray, sample.select(_ROLES).columns))
+    counts = F.count_if("is_toxic"), F.count_if("is_unlabelled"), F.sum(F.size("features"))
+    n_toxic, n_unlabelled, n_cells = sample.agg(*counts).first()
+    shares = f"int(is_toxic) / {n_toxic} AS toxic", f"int(is_unlabelled) / {n_unlabelled} AS unlabelled"
+    examples = sample.selectExpr("doc_id", "features", *shares)
+    risk_gradient = (_collected_gradient if n_cells <= COLLECTED_CELLS else _distributed_gradient)(examples, prior)
+    signs = np.append(sides, 1)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        sizes, bias = parameters[:-1], parameters[-1]
-        slopes = risk_slopes(bias + np.bincount(rows, (sides * sizes)[columns], len(sample)), toxic, unlabelled, prior)
-        penalties = prior * toxic.max() * (options.l1_penalty + options.l2_penalty * sizes)
-        return np.append(sides * np.bincount(columns, slopes[rows], len(sides)) + penalties, slopes.sum())
+        penalties = prior / n_toxic * (options.l1_penalty + options.l2_penalty * parameters[:-1])
+        return signs * risk_gradient(signs * parameters) + np.append(penalties, 0)
 
     start, lowest = (np.append(np.zeros(len(sides)), bias) for bias in (_log_odds(prior), -np.inf))
     fitted = adam(gradient, start, options.steps, options.rate, lowest)
@@ -191,20 +247,40 @@ def _log_odds(share: float) -> float:
     return float(np.log(share / (1 - share)))
 
 
+@materialised
+def copy_groups(documents: DataFrame) -> DataFrame:
+    """Each ``doc_id`` once, with the ``group`` that its exact and near copies share: null for texts without words."""
+    group = F.min(F.when(F.col("n_shingles") > 0, F.col("component_id"))).alias("group")
+    return near_duplicates(documents).where("doc_id IS NOT NULL").groupBy("doc_id").agg(group)
+
+
+def _draw(members: DataFrame, size: int, role: str) -> DataFrame:
+    """For at most ``size`` groups, the smallest id among ``members``, flagged with ``role``."""
+    firsts = members.groupBy("group").agg(F.min("doc_id").alias("doc_id"))
+    return sample_ids(firsts, size).withColumn(role, F.lit(True))
+
+
 def train_toxicity_model(
-    documents: DataFrame, confirmed: DataFrame, prior: float, options: TrainingSettings = TrainingSettings()
+    documents: DataFrame,
+    confirmed: DataFrame,
+    prior: float,
+    options: TrainingSettings = TrainingSettings(),
+    groups: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from ``documents (doc_id, text)``, of which the ids in ``confirmed`` are toxic and all are unlabelled.
 
-    ``prior`` is the share of toxic texts among all documents. Each id counts once, by the text that sorts first.
-    Rows without an id and other columns are ignored, and a null text is empty. Where there is nothing to learn
-    from, such as no rows, no confirmed text or no telling feature, every text scores the prior.
+    Copies are grouped before the sample is drawn, so they take no places from other texts; pass ``groups`` if
+    :func:`copy_groups` has been run already. A group counts once among the unlabelled texts, and once, by a confirmed
+    member, among the toxic ones. ``prior`` is the share of toxic texts when each group counts once.
+
+    Each id counts by the text that sorts first. Rows without an id and other columns are ignored, and a null text is
+    empty. Where there is nothing to learn from, such as no rows, no confirmed text or no telling feature, every text
+    scores the prior.
     """
-    drawn = sample_ids(confirmed.join(documents.select("doc_id"), "doc_id", "left_semi"), options.max_toxic)
-    roles = drawn.withColumn("is_toxic", F.lit(True)).join(
-        sample_ids(documents, options.max_unlabelled).withColumn("is_unlabelled", F.lit(True)), "doc_id", "full"
-    )
     with scratch_scope(documents.sparkSession):
+        groups = copy_groups(documents) if groups is None else groups
+        drawn = _draw(groups.join(confirmed.select("doc_id"), "doc_id", "left_semi"), options.max_toxic, "is_toxic")
+        roles = drawn.join(_draw(groups, options.max_unlabelled, "is_unlabelled"), "doc_id", "full")
         texts = documents.select("doc_id", "text").join(F.broadcast(roles.fillna(False)), "doc_id")
         sample = materialise(texts.groupBy(*roles.columns).agg(F.make_valid_utf8(F.min("text")).alias("text")))
         n_toxic, n_texts = sample.agg(F.count_if("is_toxic"), F.count("*")).first()
@@ -213,6 +289,6 @@ def train_toxicity_model(
         if not len(screened):
             return ToxicityModel(keys, np.zeros(len(keys)), _log_odds(prior))
         features = chunkwise(lambda texts: _presence(texts, keys), "text", "array<int>").alias("features")
-        examples = spread(sample).select(*roles.columns, features).toArrow().sort_by("doc_id")
-    weights, bias = _fit(examples, np.append(screened["side"].to_numpy(), -np.ones(len(SIZE_STEPS))), prior, options)
+        sides = np.append(screened["side"].to_numpy(), -np.ones(len(SIZE_STEPS)))
+        weights, bias = _fit(materialise(spread(sample).select(*roles.columns, features)), sides, prior, options)
     return ToxicityModel(keys[weights != 0], weights[weights != 0], bias)

@@ -11,7 +11,7 @@ from paysieve.llm.domains import train_domain_classifier
 from paysieve.llm.mixing import Mix, MixTargets, fit_mix
 from paysieve.llm.toxicity import ToxicityModel, TrainingSettings, clean_loss, risk_slopes, train_toxicity_model
 from paysieve.runtime import small_table
-from tests.llm.corpus import bag, documents, prose
+from tests.llm.corpus import bag, documents, edited, prose
 from tests.support import data_folder
 
 # Made-up words that play the part of insults.
@@ -60,6 +60,53 @@ def test_held_out_labels_are_predicted_but_never_used(spark):
     assert outcomes[1, True] >= 0.9 * (outcomes[1, True] + outcomes[1, False])
 
 
+@pytest.mark.parametrize(("edits", "toxic"), [(0, 0), (1, 1)], ids=["exact clean", "near toxic"])
+def test_one_text_on_a_third_of_the_rows_leaves_held_out_recall_intact(spark, edits, toxic):
+    texts, labels = (jobs.read_corpus_table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
+    labelled = texts.join(labels, "doc_id")
+    text = labelled.where(f"toxic = {toxic} AND size(split(text, ' ')) >= 600").orderBy("doc_id").first().text
+    copies = documents(spark, [(-key, edited(text, key, edits)) for key in range(1, texts.count() // 2 + 1)])
+    model = jobs.learn_toxicity(
+        texts.select("doc_id", "text").union(copies.select("doc_id", "text")),
+        labels.select("doc_id", "toxic").union(copies.select("doc_id", F.lit(toxic))),
+    )
+    tested = labelled.where(jobs.is_held_out())
+    outcomes = bag(tested.withColumn("flagged", model.score("text") >= 0.5), "toxic", "flagged")
+    assert outcomes[1, True] >= 0.95 * (outcomes[1, True] + outcomes[0, True])
+    assert outcomes[1, True] >= 0.9 * (outcomes[1, True] + outcomes[1, False])
+
+
+def test_copies_take_no_places_in_the_sample(spark):
+    rows = [(key, f"{prose(key, 120, 300)} {INSULTS[key % 3] * (key % 5 == 0)}") for key in range(400)] + [(400, "")]
+    copies = [(key, [rows[0][1], edited(rows[1][1], key, 1), None][key % 3]) for key in range(1000, 7000)]
+    confirmed = small_table(spark, [(key,) for key in [*range(0, 400, 5), *range(1002, 7000, 3)]], "doc_id bigint")
+    corpora, options = (rows, rows + copies), TrainingSettings(max_toxic=70, max_unlabelled=350)
+    plain, crowded = (train_toxicity_model(documents(spark, each), confirmed, 0.2, options) for each in corpora)
+    assert plain.weights.any()
+    assert np.array_equal(plain.keys, crowded.keys) and np.array_equal(plain.weights, crowded.weights)
+
+
+def test_every_telling_feature_is_used(spark):
+    # Made-up insults: 1,200 that always come together, and one with less evidence than any of those.
+    tirade = " ".join(f"{number:03x}" for number in range(1200))
+    endings = [tirade] * 60 + [INSULTS[2]] * 30 + [""] * 510
+    texts = documents(spark, [(key, f"{prose(key, 300, 50)} {ending}") for key, ending in enumerate(endings)])
+    model = train_toxicity_model(texts, texts.where("doc_id < 90"), 0.15)
+    assert {key for (key,) in bag(texts.where(model.score("text") >= 0.5), "doc_id")} == set(range(90))
+
+
+def test_gradients_summed_on_spark_give_the_same_model(spark, monkeypatch):
+    rows = [(key, f"{prose(key, 20, 300)} {INSULTS[key % 3] * (key % 5 == 0)}") for key in range(600)]
+    texts, options = documents(spark, rows), TrainingSettings(steps=12, rate=1.0)
+    arguments = texts, texts.where("doc_id % 5 = 0"), 0.3, options, texts.selectExpr("doc_id", "doc_id AS group")
+    collected = train_toxicity_model(*arguments)
+    monkeypatch.setattr("paysieve.llm.toxicity.COLLECTED_CELLS", 0)
+    monkeypatch.delattr("paysieve.llm.toxicity._collected_gradient")
+    summed = train_toxicity_model(*arguments)
+    assert collected.weights.any() and np.array_equal(summed.keys, collected.keys)
+    assert [*summed.weights, summed.bias] == pytest.approx([*collected.weights, collected.bias])
+
+
 ALPHABETS = {"common": "abcdefgh", "middle": "ijklmnop", "rare": "qrstuvwx"}
 
 
