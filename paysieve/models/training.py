@@ -1,8 +1,9 @@
-"""Fitting the random forest and the boosted trees with MLlib."""
+"""Fitting the random forest and the boosted trees as MLlib models."""
 
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,8 +14,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.models.forests import DEEPEST_FOREST, grow_forest
+from paysieve.models.growing import MOST_BINS, bin_rows
 from paysieve.operators.imbalance import ClassCounts, balanced_weight, count_classes, fraud_boost_weight
-from paysieve.runtime import pin_layout, small_table
+from paysieve.runtime import pin_layout, scratch_scope, small_table
 
 # MLlib only splits between bins. Its default of 32 blurs the rare large amounts too much.
 MAX_BINS = 64
@@ -27,6 +30,12 @@ CHECKPOINT_TREES = 5
 # large. The layout decides which rows a tree samples, so it follows the data alone and never the cluster.
 MIN_TASK_ROWS, MAX_TASK_ROWS, FEW_TASKS = 4_000, 500_000, 8
 
+# MLlib keeps objects for every row. Above this many rows, trees are grown from packed blocks of rows instead.
+MLLIB_FOREST_ROWS = 100_000
+
+# Such a fit fills the cluster by itself. Beside another, its cached blocks would pile up on whichever executor is free.
+_LARGE_FIT = threading.Lock()
+
 _COLUMNS = {"featuresCol": "features", "labelCol": "tx_fraud", "weightCol": "weight"}
 
 Weighting = Callable[[ClassCounts], Column]
@@ -42,6 +51,10 @@ class RandomForest:
     seed: int = 42
     weighting: Weighting = balanced_weight
 
+    def is_packed(self, rows: int) -> bool:
+        """Whether this many training ``rows`` are better fitted from packed blocks than by MLlib."""
+        return rows > MLLIB_FOREST_ROWS and 0 < self.depth <= DEEPEST_FOREST
+
     def estimator(self, rows: int) -> RandomForestClassifier:
         """The MLlib estimator with these settings, which are the same for any number of training ``rows``."""
         return RandomForestClassifier(
@@ -102,28 +115,41 @@ class FittedModel:
     classes: ClassCounts
 
 
+def _laid_out(labelled: DataFrame, n_rows: int, features: Sequence[str], ids: list[str]) -> DataFrame:
+    """MLlib samples rows by their place in a partition; fixing that layout makes its fits repeatable."""
+    tasks = max(min(FEW_TASKS, math.ceil(n_rows / MIN_TASK_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS))
+    # Rows of one terminal tend to take the same branches; side by side they are fitted a fifth faster.
+    order = [name for name in ("terminal_tx_count", "terminal_fraud_rate", "tx_amount") if name in features] + ids
+    return pin_layout(labelled.repartition(tasks, *ids).sortWithinPartitions(*order))
+
+
 def fit(learner: Learner, rows: DataFrame, features: Sequence[str]) -> FittedModel:
     """Fit a model on all labelled ``rows``, whose features must not be null.
 
-    The class weights come from these very rows, so synthetic frauds count. Trees sample rows by their
-    place in a partition; fixing that layout makes a fit repeatable, also when an executor is lost.
+    The class weights come from these very rows, so synthetic frauds count. A fit is repeatable, also when an
+    executor is lost. Many rows that have ids are binned and packed first; MLlib fits all others.
     """
     ids = [name for name in ("tx_id", "synthetic_no") if name in rows.columns]
     labelled = rows.where("tx_fraud IS NOT NULL").selectExpr(*features, "tx_fraud", *ids)
     classes = count_classes(labelled)
     if not (classes.legitimate and classes.frauds):
         raise ValueError(f"Training needs both legitimate payments and frauds, but got {classes}")
-    tasks = max(min(FEW_TASKS, math.ceil(classes.total / MIN_TASK_ROWS)), math.ceil(classes.total / MAX_TASK_ROWS))
-    # Rows of one terminal tend to take the same branches; side by side they are fitted a fifth faster.
-    order = [name for name in ("terminal_tx_count", "terminal_fraud_rate", "tx_amount") if name in features] + ids
-    laid_out = pin_layout(labelled.repartition(tasks, *ids).sortWithinPartitions(*order))
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    weighted = assembler.transform(laid_out).withColumn("weight", learner.weighting(classes))
-    classifier = learner.estimator(classes.total).fit(weighted)
-    if isinstance(learner, RandomForest):
-        # A forest's training summary holds the session, which cannot always be sent to the scoring tasks.
-        classifier._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    estimator, weight = learner.estimator(classes.total), learner.weighting(classes)
+    is_forest = isinstance(learner, RandomForest)
+    if ids and learner.bins <= MOST_BINS and learner.is_packed(classes.total):
+        # A hash skips nulls, so a payment and a synthetic fraud of the same number are told apart by a flag.
+        key = F.xxhash64(*ids, F.isnull(ids[0]), F.lit(learner.seed))
+        with _LARGE_FIT, scratch_scope(rows.sparkSession):
+            data = bin_rows(labelled, classes.total, features, learner.bins, key, weight)
+            classifier = grow_forest(estimator, data)
+    else:
+        laid_out = _laid_out(labelled, classes.total, features, ids)
+        classifier = estimator.fit(assembler.transform(laid_out).withColumn("weight", weight))
+        if is_forest:
+            # A forest's training summary holds the session, which cannot always be sent to the scoring tasks.
+            classifier._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     return FittedModel(PipelineModel([assembler, classifier]), classes)
 
 
