@@ -32,7 +32,7 @@ from paysieve.llm.arrays import (
     struct_column,
 )
 from paysieve.llm.components import connected_components, smallest_reachable
-from paysieve.llm.frames import chunkwise, materialise, materialised, unused_name
+from paysieve.llm.frames import chunkwise, materialise, materialised, unused_name, with_ids_in
 from paysieve.runtime import spread
 
 # A task compares two blocks, each of about this many shingles and documents at most.
@@ -216,7 +216,7 @@ def near_duplicates(documents: DataFrame, hasher: MinMaxHasher = MinMaxHasher())
 
     members = _neighbourhoods(originals)
     shingles = chunkwise(hasher.shingle_sets, "text", "array<bigint>").alias("shingles")
-    sets = materialise(texts.join(members.hint("shuffle_hash"), "doc_id", "left_semi").select("doc_id", shingles))
+    sets = materialise(with_ids_in(texts, members).select("doc_id", shingles))
     sets = sets.where("size(shingles) > 0")
 
     to_pivots = _compare(members.withColumn("is_probe", F.expr("doc_id = pivot")), sets, hasher)
