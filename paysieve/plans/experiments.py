@@ -35,9 +35,9 @@ def leakage_audit(
     """How much holdout quality is label leakage: the same forest on leaking and on honest features."""
     split = with_split(read_transactions(spark, data_dir))
     variants = {
-        "whole_table": serving_dataset(split),
-        "training_only": serving_dataset(split, leak_free=True),
-        "point_in_time": dataset(point_in_time_features(split), SERVING_FEATURES),
+        "whole_table": lambda: serving_dataset(split),
+        "training_only": lambda: serving_dataset(split, leak_free=True),
+        "point_in_time": lambda: dataset(point_in_time_features(split), SERVING_FEATURES),
     }
     trials = {name: Trial(forest, data) for name, data in variants.items()}
     report = run_trials(spark, trials, output_folder(spark, out_dir)).report

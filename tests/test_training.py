@@ -1,6 +1,8 @@
 """The training jobs with small ensembles: what they write, and how well the models do on held-out rows."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -209,3 +211,16 @@ def test_the_holdout_plays_no_part_in_tuning(spark, tmp_path):
     # The amount separates the classes, so both candidates are perfect and the larger leaves win the tie.
     assert [(report[rank].min_leaf_rows, report[rank].bins) for rank in (1, 2)] == [(100, 32), (1, 32)]
     assert {(row.validation_rows, row.validation_frauds, row.roc_auc) for row in report.values()} == {(80, 5, 1.0)}
+
+
+def test_the_leakage_audit_frees_the_features_of_each_variant(spark, awkward_dir, monkeypatch):
+    files = []
+
+    def noting_fit(learner, rows, features):
+        files.extend(rows.inputFiles())
+        return fit(learner, rows, features)
+
+    monkeypatch.setattr("paysieve.models.trials.fit", noting_fit)
+    assert experiments.leakage_audit(spark, awkward_dir, forest=RandomForest(trees=1, depth=1)).count() == 3
+    assert files
+    assert not any(Path(urlparse(file).path).exists() for file in files)
