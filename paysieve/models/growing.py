@@ -45,6 +45,11 @@ class BinnedRows(NamedTuple):
     edges: np.ndarray
     class_weights: tuple[float, float]
 
+    @property
+    def sizes(self) -> list[int]:
+        """How many bins each feature uses."""
+        return (np.isfinite(self.edges).sum(axis=1) + 1).tolist()
+
 
 class Nodes(NamedTuple):
     """Grown trees, as arrays of trees by positions. Slot ``s`` of a level of ``n`` slots has the position ``n + s``.

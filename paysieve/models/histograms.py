@@ -9,6 +9,7 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +22,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_ROWS = 60_000
 GROUP_NODES = 128
 
-# Down to a level of this many slots, a set of bits per node costs less than a lookup per row.
-_BITSET_SLOTS = 64
+# Several features are counted in one go while their bins have at most this many combinations, per node and per tree.
+NODE_CELLS, TREE_CELLS = 1 << 12, 1 << 14
 
 # A residual, at most 4, is rounded to this unit. The sum over a block then leaves room in one double for the count.
 RESIDUAL_UNIT, _COUNT_SHIFT = 2.0**-18, 36
 
 BLOCKS = "keys binary, labels binary, cells binary"
-COUNTS = "tree bigint, part bigint, counts binary"
-SPLITS = "tree bigint, slot bigint, test bigint, gain double, counts array<bigint>"
+COUNTS = "tree bigint, part bigint, slot bigint, histogram binary"
+SPLITS = "tree bigint, part bigint, slot bigint, histogram binary, test bigint, gain double, counts array<bigint>"
 
 # How often a tree draws a row, by 16 random bits: Poisson with mean 1.
 _COPIES = np.searchsorted(
     np.cumsum([1 / math.e / math.factorial(copies) for copies in range(12)]), (np.arange(1 << 16) + 0.5) / (1 << 16)
-).astype(float)
+).astype(np.uint8)
 _LEFT_OUT = int((_COPIES == 0).sum())
 
 
@@ -88,77 +89,203 @@ def _slots(outcomes: np.ndarray, tests: np.ndarray, size: int) -> np.ndarray:
     return slots
 
 
+class _Route(NamedTuple):
+    """The splits between a tree's root and some nodes of one level, its ``ends``, depth first.
+
+    Rows are held as sets of bits in numbered places: one for each end, then the root's, then two for each level.
+    Each step is a test with the places of its node, its left child and its right child.
+    """
+
+    steps: list[tuple[int, int, int, int]]
+    ends: int
+    places: int
+
+
+def _route(tests: np.ndarray, is_end: np.ndarray) -> _Route:
+    ends, steps = {slot: place for place, slot in enumerate(np.flatnonzero(is_end).tolist())}, []
+
+    def descend(slots: list[int], depth: int, place: int) -> None:
+        if not slots or (width := 1 << depth) == len(is_end):
+            return
+        slot, left, right = slots[0] % width, len(ends) + 2 * depth + 1, len(ends) + 2 * depth + 2
+        if 2 * width == len(is_end):
+            left, right = ends.get(slot, left), ends.get(slot + width, right)
+        steps.append((int(tests[width + slot]), place, left, right))
+        descend([end for end in slots if not end & width], depth + 1, left)
+        descend([end for end in slots if end & width], depth + 1, right)
+
+    descend(list(ends), 0, len(ends))
+    return _Route(steps, len(ends), len(ends) + 2 * len(is_end).bit_length())
+
+
+class _Router:
+    """Sends the rows of one block along routes of up to ``places`` places. Each test is worked out only once."""
+
+    def __init__(self, columns: np.ndarray, bins: int, places: int):
+        self.columns, self.bins, self.outcomes = columns, bins, {}
+        self.members = np.empty((places, math.ceil(columns.shape[1] / 8)), np.uint8)
+        self.places = list(self.members)
+
+    def follow(self, route: _Route, is_drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The drawn rows that reach an end of the route, and the number of that end for each."""
+        places, outcomes, size = self.places, self.outcomes, len(is_drawn)
+        places[route.ends if route.steps else 0][:] = np.packbits(is_drawn)
+        for test, node, left, right in route.steps:
+            if test not in outcomes:
+                outcomes[test] = np.packbits(self.columns[test // self.bins] > test % self.bins)
+            np.bitwise_and(places[node], outcomes[test], places[right])
+            np.bitwise_xor(places[node], places[right], places[left])
+        ends, numbers = self.members[: route.ends], np.zeros(size, np.min_scalar_type(route.ends - 1))
+        for bit in reversed(range((route.ends - 1).bit_length())):
+            ends, upper = ends[: 1 << bit], ends[1 << bit :]
+            ends[: len(upper)] |= upper
+            numbers += numbers
+            numbers += np.unpackbits(np.bitwise_or.reduce(upper), count=size)
+        rows = np.unpackbits(ends[0], count=size).view(bool).nonzero()[0]
+        return rows, _at(numbers, rows)
+
+
+def _bundles(sizes: Sequence[int], limit: int) -> list[dict[int, int]]:
+    """Group the features, each with its number of bins, so that a group's bins have at most ``limit`` combinations."""
+    bundles = []
+    for feature, size in sorted(enumerate(sizes), key=lambda pair: -pair[1]):
+        roomy = [bundle for bundle in bundles if math.prod(bundle.values()) * size <= limit]
+        if roomy:
+            roomy[-1][feature] = size
+        else:
+            bundles.append({feature: size})
+    return bundles
+
+
+def _codes(bundle: dict[int, int], labels: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Each row's class and its bins of a bundle's features, as one number."""
+    codes = labels.astype(np.uint16)
+    for feature, size in bundle.items():
+        codes *= size
+        codes += columns[feature]
+    return codes
+
+
+def _unbundled(bundles: list[dict[int, int]], totals: Sequence[np.ndarray], nodes: int, bins: int) -> np.ndarray:
+    """From each bundle's sums by node and code to sums by node, feature, class and bin."""
+    sums = np.zeros((nodes, sum(map(len, bundles)), 2, bins), np.int64)
+    for bundle, total in zip(bundles, totals):
+        for feature, size in bundle.items():
+            total = total.reshape(nodes, 2, size, -1)
+            sums[:, feature, :, :size], total = total.sum(axis=3), total.sum(axis=2)
+    return sums
+
+
+def _compressed(counts: np.ndarray) -> bytes:
+    """Counts in the narrowest type that holds them, after one byte for its size. Most are small or 0."""
+    narrow = np.ascontiguousarray(counts, np.min_scalar_type(int(counts.max())))
+    return bytes([narrow.itemsize]) + pa.compress(narrow.tobytes(), "zstd", asbytes=True)
+
+
+def _expanded(data: bytes, shape: tuple[int, ...]) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[1:], data[0] * math.prod(shape), "zstd"), f"u{data[0]}").reshape(shape)
+
+
 @dataclass(frozen=True)
 class Level:
     """The nodes that are split next; every array has one row per tree.
 
     ``tests`` holds the splits made so far as ``feature * bins + bin``, at ``n + s`` for slot ``s`` of ``n``. Rows in
-    higher bins go right. A slot that ``is_open`` may split on its ``candidates``. A tree's bootstrap sample follows
-    from its ``multiplier`` and the rows' keys, so it is drawn again at each level and never stored.
+    higher bins go right. A slot that ``is_open`` may split on its ``candidates``. Of two siblings at most one
+    ``is_counted``; the other is what remains of their parent. A tree's bootstrap sample follows from its
+    ``multiplier`` and the rows' keys, so it is drawn again at each level and never stored. ``sizes`` tells how many of
+    the ``bins`` each feature uses.
     """
 
     tests: np.ndarray
     is_open: np.ndarray
+    is_counted: np.ndarray
     candidates: np.ndarray
+    is_last: bool
     multipliers: np.ndarray | None
     class_weights: tuple[float, float]
+    sizes: Sequence[int]
     bins: int
 
-    def _sample(self, tree: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _sample(self, tree: int, route: _Route, router: _Router, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows that a tree drew into its counted nodes, each with the number of its node and of its copies."""
         if self.multipliers is None:
-            return np.arange(len(keys)), np.ones(len(keys))
-        draws = keys * self.multipliers[tree] >> 16
-        rows = np.flatnonzero(draws >= _LEFT_OUT)
-        return rows, _at(_COPIES, _at(draws, rows))
+            rows, nodes = router.follow(route, np.ones(len(keys), bool))
+            return rows, nodes, np.ones(len(rows), np.uint32)
+        draws = keys * self.multipliers[tree]
+        rows, nodes = router.follow(route, draws >= _LEFT_OUT << 16)
+        return rows, nodes, _at(_COPIES, _at(draws, rows) >> 16).astype(np.uint32)
 
     def count(self, batches: Iterator[pa.RecordBatch], trees: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """From :data:`BLOCKS` to :data:`COUNTS`: the rows that ``trees`` drew, by node, candidate, class and bin."""
-        _, width, choices = self.candidates.shape
-        totals = np.zeros((len(trees), choices, width * 2 * self.bins))
-        used, upper_tests = np.unique(self.tests[trees, :_BITSET_SLOTS], return_inverse=True)
-        # A row's group is twice its slot plus its label, so these tables hold every slot twice.
-        tested, cuts = np.divmod(self.tests[trees].repeat(2, axis=1).astype(np.intp), self.bins)
-        candidates = self.candidates[trees].transpose(0, 2, 1).repeat(2, axis=2).astype(np.intp)
+        """From :data:`BLOCKS` to :data:`COUNTS`: the rows that ``trees`` drew, by counted node, feature, class and bin.
+
+        Each result covers all counted children of one part of the level above, and has the slot -1.
+        """
+        routes = [_route(self.tests[tree], self.is_counted[tree]) for tree in trees]
+        bundles = _bundles(self.sizes, min(NODE_CELLS, TREE_CELLS // max(route.ends for route in routes)))
+        spans, places = [2 * math.prod(bundle.values()) for bundle in bundles], max(route.places for route in routes)
+        totals = [[np.zeros(route.ends * span, np.uint32) for span in spans] for route in routes]
         for block in (row for batch in batches for row in zip(*batch.columns)):
             keys, labels, cells = (np.frombuffer(part.as_py(), np.uint8) for part in block)
-            columns = cells.reshape(len(labels), -1).T.copy()
-            outcomes = _outcomes(columns, used, self.bins)
-            for own, tree in enumerate(trees):
-                rows, copies = self._sample(tree, keys.view(np.uint32))
-                groups = _at(2 * _slots(outcomes, upper_tests[own], len(labels)) + labels, rows).astype(np.intp)
-                starts, reached = rows * len(columns), _BITSET_SLOTS
-                while reached < width:
-                    reached *= 2
-                    values = _at(cells, _at(tested[own, reached:], groups) + starts)
-                    groups += reached * (values > _at(cuts[own, reached:], groups))
-                first_bins = groups * self.bins
-                for features, total in zip(candidates[own], totals[own]):
-                    total += np.bincount(first_bins + _at(cells, _at(features, groups) + starts), copies, len(total))
-        for tree, sums in zip(trees, totals):
-            counts = sums.reshape(choices, width, -1).transpose(1, 0, 2)[self.is_open[tree]].astype(np.uint32)
-            starts = range(0, len(counts), GROUP_NODES)
-            parts = [counts[start : start + GROUP_NODES].tobytes() for start in starts]
-            yield pa.record_batch({"tree": [int(tree)] * len(parts), "part": list(starts), "counts": parts})
+            keys, columns = keys.view(np.uint32), cells.reshape(len(labels), -1).T.copy()
+            router, codes = _Router(columns, self.bins, places), [_codes(bundle, labels, columns) for bundle in bundles]
+            for tree, route, sums in zip(trees, routes, totals):
+                rows, nodes, copies = self._sample(tree, route, router, keys)
+                for column, span, total in zip(codes, spans, sums):
+                    starts = np.multiply(nodes, span, dtype=np.min_scalar_type(len(total)))
+                    np.add.at(total, (starts + _at(column, rows)).astype(np.intp), copies)
+        for tree, route, sums in zip(trees.tolist(), routes, totals):
+            counts = _unbundled(bundles, sums, route.ends, self.bins)
+            parts = self._parents(np.flatnonzero(self.is_counted[tree])) // GROUP_NODES
+            for part in np.unique(parts).tolist():
+                histogram = _compressed(counts[parts == part])
+                yield pa.record_batch({"tree": [tree], "part": [part], "slot": [-1], "histogram": [histogram]})
+
+    def _parents(self, slots: np.ndarray) -> np.ndarray:
+        return slots % max(1, self.is_open.shape[1] // 2)
+
+    def _histograms(self, tree: int, group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The open slots below one part of the level above, and their counts."""
+        slots, half = np.flatnonzero(self.is_counted[tree]), self.is_open.shape[1] // 2
+        slots = slots[self._parents(slots) // GROUP_NODES == group["part"][0].as_py()]
+        counts, above = np.zeros((len(slots), len(self.sizes), 2, self.bins), np.int64), {}
+        for slot, histogram in zip(group["slot"].to_pylist(), group["histogram"]):
+            if slot < 0:
+                counts += _expanded(histogram.as_py(), counts.shape)
+            else:
+                above[slot] = _expanded(histogram.as_py(), counts.shape[1:])
+        if half:
+            parents = np.array([above[slot] for slot in self._parents(slots).tolist()], np.int64)
+            slots, counts = np.append(slots, slots ^ half), np.concatenate([counts, parents - counts])
+        return slots[self.is_open[tree, slots]], counts[self.is_open[tree, slots]]
 
     def best_splits(self, group: pa.Table) -> pa.Table:
-        """From all :data:`COUNTS` of some nodes to their :data:`SPLITS`, with both classes' rows left, then right."""
-        tree, start = group["tree"][0].as_py(), group["part"][0].as_py()
-        slots = np.flatnonzero(self.is_open[tree])[start : start + GROUP_NODES]
-        counts = sum(np.frombuffer(part.as_py(), np.uint32).astype(np.int64) for part in group["counts"])
-        left = counts.reshape(len(slots), -1, 2, self.bins).transpose(2, 0, 1, 3).cumsum(axis=3)
+        """From the :data:`COUNTS` of some parents and of their counted children to the children's :data:`SPLITS`.
+
+        ``counts`` are both classes' rows left, then right. A node keeps its ``histogram`` if a child may split.
+        """
+        tree = group["tree"][0].as_py()
+        slots, counts = self._histograms(tree, group)
+        nodes, candidates = np.arange(len(slots)), self.candidates[tree, slots].astype(np.int64)
+        left = counts[nodes[:, None], candidates].transpose(2, 0, 1, 3).cumsum(axis=3)
         whole = left[..., -1:]
         right, weights = whole - left, np.reshape(self.class_weights, (2, 1, 1, 1))
         decrease = gini_mass(*whole * weights) - gini_mass(*left * weights) - gini_mass(*right * weights)
         gains = decrease / (whole * weights).sum(axis=0)
         choice, cut = np.divmod(gains.reshape(len(slots), -1).argmax(axis=1), self.bins)
-        best = np.arange(len(slots)), choice, cut
+        best = nodes, choice, cut
+        left, right = left[:, *best], right[:, *best]
+        is_kept = (gains[best] > 0) & (left.all(axis=0) | right.all(axis=0)) & (not self.is_last)
+        kept = [_compressed(own) if is_needed else None for own, is_needed in zip(counts, is_kept)]
         return pa.table(
             {
                 "tree": np.full(len(slots), tree),
+                "part": slots // GROUP_NODES,
                 "slot": slots,
-                "test": self.candidates[tree, slots, choice].astype(np.int64) * self.bins + cut,
+                "histogram": pa.array(kept, pa.binary()),
+                "test": candidates[nodes, choice] * self.bins + cut,
                 "gain": gains[best],
-                "counts": np.concatenate([left[:, *best], right[:, *best]]).T.tolist(),
+                "counts": np.concatenate([left, right]).T.tolist(),
             }
         )
 

@@ -6,6 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from paysieve.models import forests
 from paysieve.models.ensemble import load_ensemble
 from paysieve.models.forests import grow_forest
 from paysieve.models.growing import bin_rows
@@ -89,3 +90,20 @@ def test_every_leaf_of_a_deep_tree_holds_exactly_the_rows_that_reach_it(rows):
     leaves = scored.groupBy("leaf", "probability").agg(F.avg("tx_fraud").alias("share")).collect()
     assert tree.depth == 10
     assert [leaf.probability[1] for leaf in leaves] == pytest.approx([leaf.share for leaf in leaves], abs=1e-12)
+
+
+def test_below_the_root_only_the_smaller_of_two_siblings_is_counted(rows, monkeypatch):
+    counted, best_splits = [], forests._best_splits
+
+    def recorded(blocks, level, above):
+        if above is not None:
+            is_counted = level.is_counted[0].reshape(2, -1)
+            for node in above.where("histogram IS NOT NULL").collect():
+                sizes = np.reshape(node.counts, (2, 2)).sum(axis=1)
+                counted.append((sizes[is_counted[:, node.slot]].tolist(), sizes.min()))
+        return best_splits(blocks, level, above)
+
+    monkeypatch.setattr(forests, "_best_splits", recorded)
+    data = bin_rows(rows, SIZE, FEATURES, 64, F.xxhash64("tx_id"), F.lit(1))
+    grow_forest(RandomForest(trees=1, depth=3).estimator(SIZE), data)
+    assert [sizes == [smaller] for sizes, smaller in counted] == [True] * 3
