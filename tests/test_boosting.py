@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from paysieve.models.ensemble import load_ensemble
+from paysieve.models.histograms import RESIDUAL_UNIT, BoostingLevel
 from paysieve.models.scoring import with_probability
 from paysieve.models.store import save_model
 from paysieve.models.training import BoostedTrees, fit, predict
@@ -54,3 +55,26 @@ def test_many_rows_are_boosted_from_packed_blocks_and_all_count(spark, monkeypat
     assert model.trees.cover[model.trees.roots] == pytest.approx(0.8 * 2 * fitted.classes.legitimate, rel=0.005)
     both = with_probability(predict(fitted.pipeline, noisy_rows(spark, 500), "fitted"), model)
     assert both.where("abs(p - fitted) > 1e-12").isEmpty()
+
+
+@pytest.mark.parametrize("size", [301, 20_001])
+@pytest.mark.parametrize(("is_summed", "passes"), [([True], 2), ([False, True], 3)])
+def test_features_share_passes_and_each_gets_its_own_sums(monkeypatch, size, is_summed, passes):
+    draw, sizes, tests, outputs = np.random.default_rng(size), [64, 2, 64, 7], np.array([63, 20]), np.array([-0.5, 1])
+    labels, *columns = (draw.integers(bins, size=size, dtype=np.uint8) for bins in (2, *sizes))
+    keys, margins = draw.integers(1 << 32, size=size, dtype=np.uint32), draw.normal(size=size)
+    sides = (columns[0] > 20).astype(int)
+    is_wanted = (keys < 1 << 31) & np.take(is_summed, sides, mode="clip")
+    residuals = np.rint((2 - 2 * np.tanh((2.0 * labels - 1) * (margins + outputs[sides]))) / RESIDUAL_UNIT)
+    expected = np.zeros((2, 1, 2, len(sizes), 64))
+    for feature, column in enumerate(columns):
+        for sums, amounts in zip(expected, (is_wanted, residuals * is_wanted)):
+            np.add.at(sums, (0, labels, feature, column), amounts)
+
+    calls, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *arguments: calls.append(1) or bincount(*arguments))
+    nodes = tests[: len(is_summed)], np.array(is_summed)
+    level = BoostingLevel(*nodes, [(tests, outputs)], False, np.uint32(1), 0.5, sizes, 64)
+    (found,) = level.add_up([(keys, labels, np.stack(columns), margins)])
+    assert np.array_equal(found, expected)
+    assert len(calls) == passes
