@@ -19,6 +19,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Leaves are explained in blocks of about this many (leaf, row) pairs, which fit the processor's cache.
 _BLOCK_CELLS = 1 << 16
 
+# From this many rows on, and up to this many distinct tests and levels, each test is worked out once for all trees,
+# and a node's rows are a set of bits. Otherwise every row walks down every tree.
+_BITSET_ROWS, _BITSET_TESTS, _BITSET_DEPTH = 1_000, 4_096, 11
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -34,6 +38,46 @@ class Trees:
 
     def outputs(self, batch: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree in turn, the value of the leaf that each payment reaches."""
+        size, (features, thresholds, levels) = batch.shape[1], self._levels
+        if not levels or size < _BITSET_ROWS:
+            yield from self._walked(batch)
+            return
+        outcomes = np.array([np.packbits(batch[feature] > cut) for feature, cut in zip(features, thresholds)])
+        for steps, values in levels:
+            members, paths = np.full((1, (size + 7) // 8), 255, np.uint8), np.zeros(size, np.uint16)
+            for places, tests in steps:
+                above, members = members, np.empty((2 * len(tests), members.shape[1]), np.uint8)
+                left = above.take(places, axis=0, out=members[: len(tests)], mode="wrap")
+                right = outcomes.take(tests, axis=0, out=members[len(tests) :], mode="wrap")
+                right &= left
+                left ^= right
+                paths += paths
+                paths += np.unpackbits(np.bitwise_or.reduce(right), count=size)
+            yield values.take(paths, mode="wrap")
+
+    @cached_property
+    def _levels(self) -> tuple[list, list, list]:
+        """The features and thresholds of the distinct tests, and each tree laid out for sets of bits, if that pays.
+
+        A tree is its levels, as each split's place among the level's nodes and its test, and the value at the end of
+        each path, which has one bit for each level.
+        """
+        is_split, numbers = self.feature >= 0, np.zeros(len(self.feature), np.intp)
+        cuts, ranks = np.unique(self.threshold[is_split], return_inverse=True)
+        tests, numbers[is_split] = np.unique(self.feature[is_split] * len(cuts) + ranks, return_inverse=True)
+        if not 0 < len(tests) <= _BITSET_TESTS or self.depths.max() > _BITSET_DEPTH:
+            return [], [], []
+        levels = []
+        for root, depth in zip(self.roots, self.depths):
+            steps, nodes, ends = [], np.array([root]), np.array([root])
+            for _ in range(depth):
+                places = np.flatnonzero(is_split[nodes])
+                steps.append((places, numbers[nodes[places]]))
+                nodes, ends = self.children[nodes[places]].T.ravel(), self.children[ends].ravel()
+            levels.append((steps, self.value[ends]))
+        return (tests // len(cuts)).tolist(), cuts[tests % len(cuts)].tolist(), levels
+
+    def _walked(self, batch: np.ndarray) -> Iterator[np.ndarray]:
         size = batch.shape[1]
         cells, column = batch.ravel(), np.arange(size)
         first_cell, children = np.maximum(self.feature, 0) * size, self.children.ravel()

@@ -4,12 +4,14 @@ import math
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from paysieve import schemas
 from paysieve.models.ensemble import MAX_NODES_SETTING, ensemble_from_tables
 from paysieve.models.scoring import loss_by_round, with_probability, with_shapley_values
+from paysieve.models.trees import Trees
 from paysieve.runtime import settings, small_table
 from tests.support import plan_of
 
@@ -107,3 +109,10 @@ def test_a_forest_has_no_loss_curve(spark):
 def test_a_model_too_large_to_copy_is_refused(spark):
     with settings(spark, {MAX_NODES_SETTING: 10}), pytest.raises(ValueError, match="too large"):
         load(spark, "forest")
+
+
+def test_a_large_batch_reaches_the_right_leaves_without_walking_row_by_row(spark, monkeypatch):
+    rows, trees, known = inputs(spark, 1_003).collect(), load(spark, "forest").trees, range(len(FEATURES))
+    monkeypatch.setattr(Trees, "_walked", lambda *_: pytest.fail("Every row walked down every tree"))
+    outputs = np.array(list(trees.outputs(np.array(rows)[:, 1:].T)))
+    assert outputs.tolist() == [[expectation(tree, row, known) for row in rows] for tree in TREES]
