@@ -146,6 +146,13 @@ def test_a_trained_forest_explains_its_flagged_rows_as_its_node_table_does(spark
     assert np.allclose(shap[flagged], expected, rtol=0, atol=1e-9)
 
 
+def test_flagged_payments_are_explained_side_by_side(spark, awkward_dir):
+    explained = training.explain_trained_forest(spark, awkward_dir, forest=FOREST)
+    verdicts = explained.selectExpr("*", "spark_partition_id() AS task").toPandas().groupby("task").prediction
+    assert verdicts.nunique().max() == 2
+    assert verdicts.is_monotonic_decreasing.all()
+
+
 def test_requests_are_served_from_fresh_lookups(spark, awkward_dir):
     answers = training.train_then_serve(spark, awkward_dir, forest=FOREST).toPandas()
     busy_amounts = sum(row[3] == BUSY_TERMINAL and pd.notna(row[4]) for row in awkward_payments())
