@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paysieve import schemas
 from paysieve.models.ensemble import MAX_NODES_SETTING, ensemble_from_tables
 from paysieve.models.scoring import loss_by_round, with_probability, with_shapley_values
-from paysieve.models.trees import Trees
+from paysieve.models.trees import Trees, log_losses
 from paysieve.runtime import settings, small_table
 from tests.support import plan_of
 
@@ -116,3 +116,8 @@ def test_a_large_batch_reaches_the_right_leaves_without_walking_row_by_row(spark
     monkeypatch.setattr(Trees, "_walked", lambda *_: pytest.fail("Every row walked down every tree"))
     outputs = np.array(list(trees.outputs(np.array(rows)[:, 1:].T)))
     assert outputs.tolist() == [[expectation(tree, row, known) for row in rows] for tree in TREES]
+
+
+def test_log_losses_stay_exact_for_very_sure_scores():
+    errors = np.array([-math.inf, -1e4, -700, -40, -1, 0, 1e-20, 1, 40, 800, 1e300])
+    assert np.allclose(log_losses(errors), np.logaddexp(0, errors), rtol=1e-15, atol=0)
