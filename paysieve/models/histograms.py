@@ -9,7 +9,7 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,10 @@ GROUP_NODES = 128
 # Several features are counted in one go while their bins have at most this many combinations, per node and per tree.
 NODE_CELLS, TREE_CELLS = 1 << 12, 1 << 14
 
+# Once a forest counts this many nodes per tree, rows are regrouped by similarity: this many blocks at a time, into
+# new blocks of at most this many rows.
+REGROUP_NODES, REGROUP_BLOCKS, REGROUP_ROWS = 2, 100, 120_000
+
 # For up to this many rows, a lookup per row and level costs less than a set of bits per node.
 _LOOKUP_ROWS = 12_000
 
@@ -92,60 +96,123 @@ def _slots(outcomes: np.ndarray, tests: np.ndarray, size: int) -> np.ndarray:
     return slots
 
 
-class _Route(NamedTuple):
-    """The splits between a tree's root and some nodes of one level, its ``ends``, depth first.
+# The way from a node to some nodes below it, its ends. It is None if there is no end, the number of an end, or a
+# feature and a bin with the routes of the rows up to that bin and of those above it.
+_Route = tuple | int | None
 
-    Rows are held as sets of bits in numbered places: one for each end, then the root's, then two for each level.
-    Each step is a test with the places of its node, its left child and its right child.
-    """
 
-    steps: list[tuple[int, int, int, int]]
-    ends: int
-    places: int
+def _route(tests: np.ndarray, is_end: np.ndarray, bins: int) -> _Route:
+    """The route from a tree's root to the marked slots of one level, which are numbered in their order."""
+    numbers = count()
+    routes = [next(numbers) if is_marked else None for is_marked in is_end.tolist()]
+    while width := len(routes) // 2:
+        splits = zip(tests[width:].tolist(), routes[:width], routes[width:])
+        routes = [None if left is right is None else (*divmod(test, bins), left, right) for test, left, right in splits]
+    return routes[0]
 
 
-def _route(tests: np.ndarray, is_end: np.ndarray) -> _Route:
-    ends, steps = {slot: place for place, slot in enumerate(np.flatnonzero(is_end).tolist())}, []
+def _within(route: _Route, lows: list[int], highs: list[int]) -> _Route:
+    """What remains of a route for rows whose bins lie between these bounds."""
+    while isinstance(route, tuple):
+        feature, cut, left, right = route
+        if lows[feature] <= cut < highs[feature]:
+            left, right = _within(left, lows, highs), _within(right, lows, highs)
+            return None if left is right is None else (feature, cut, left, right)
+        route = right if lows[feature] > cut else left
+    return route
 
-    def descend(slots: list[int], depth: int, place: int) -> None:
-        if not slots or (width := 1 << depth) == len(is_end):
-            return
-        slot, left, right = slots[0] % width, len(ends) + 2 * depth + 1, len(ends) + 2 * depth + 2
-        if 2 * width == len(is_end):
-            left, right = ends.get(slot, left), ends.get(slot + width, right)
-        steps.append((int(tests[width + slot]), place, left, right))
-        descend([end for end in slots if not end & width], depth + 1, left)
-        descend([end for end in slots if end & width], depth + 1, right)
 
-    descend(list(ends), 0, len(ends))
-    return _Route(steps, len(ends), len(ends) + 2 * len(is_end).bit_length())
+def _end_bounds(route: _Route, lows: list[int], highs: list[int]) -> Iterator[tuple[list[int], list[int]]]:
+    """For each end of a route, the lowest and the highest bins that lead there."""
+    if isinstance(route, tuple):
+        feature, cut, left, right = route
+        yield from _end_bounds(left, lows, [*highs[:feature], min(highs[feature], cut), *highs[feature + 1 :]])
+        yield from _end_bounds(right, [*lows[:feature], max(lows[feature], cut + 1), *lows[feature + 1 :]], highs)
+    elif route is not None:
+        yield lows, highs
 
 
 class _Router:
-    """Sends the rows of one block along routes of up to ``places`` places. Each test is worked out only once."""
-
-    def __init__(self, columns: np.ndarray, bins: int, places: int):
-        self.columns, self.bins, self.outcomes = columns, bins, {}
-        self.members = np.empty((places, math.ceil(columns.shape[1] / 8)), np.uint8)
-        self.places = list(self.members)
+    """Sends the rows of one block along routes of up to ``ends`` ends. Each test is worked out only once."""
+
+    def __init__(self, columns: np.ndarray, ends: int):
+        self.columns, self.outcomes = columns, {}
+        self.members = np.empty((ends, math.ceil(columns.shape[1] / 8)), np.uint8)
+
+    def _descend(self, route: tuple, rows: np.ndarray, ends: list[int]) -> None:
+        """Note each end below a split, and its part of ``rows`` as a set of bits among the ``members``."""
+        feature, cut, left, right = route
+        for side, passes in ((left, np.less_equal), (right, np.greater)):
+            if side is None:
+                continue
+            if (outcome := self.outcomes.get(test := (feature, cut, passes))) is None:
+                outcome = self.outcomes[test] = np.packbits(passes(self.columns[feature], cut))
+            if isinstance(side, tuple):
+                self._descend(side, rows & outcome, ends)
+            else:
+                np.bitwise_and(rows, outcome, self.members[len(ends)])
+                ends.append(side)
 
     def follow(self, route: _Route, is_drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The drawn rows that reach an end of the route, and the number of that end for each."""
-        places, outcomes, size = self.places, self.outcomes, len(is_drawn)
-        places[route.ends if route.steps else 0][:] = np.packbits(is_drawn)
-        for test, node, left, right in route.steps:
-            if test not in outcomes:
-                outcomes[test] = np.packbits(self.columns[test // self.bins] > test % self.bins)
-            np.bitwise_and(places[node], outcomes[test], places[right])
-            np.bitwise_xor(places[node], places[right], places[left])
-        ends, numbers = self.members[: route.ends], np.zeros(size, np.min_scalar_type(route.ends - 1))
-        for bit in reversed(range((route.ends - 1).bit_length())):
-            ends, upper = ends[: 1 << bit], ends[1 << bit :]
-            ends[: len(upper)] |= upper
-            numbers += numbers
-            numbers += np.unpackbits(np.bitwise_or.reduce(upper), count=size)
-        rows = np.unpackbits(ends[0], count=size).view(bool).nonzero()[0]
-        return rows, _at(numbers, rows)
+        if isinstance(route, int):
+            rows = is_drawn.nonzero()[0]
+            return rows, np.full(len(rows), route, np.uint16)
+        ends, size = [], len(is_drawn)
+        self._descend(route, np.packbits(is_drawn), ends)
+        members, places = self.members[: len(ends)], np.zeros(size, np.min_scalar_type(len(ends) - 1))
+        for bit in reversed(range((len(ends) - 1).bit_length())):
+            members, upper = members[: 1 << bit], members[1 << bit :]
+            members[: len(upper)] |= upper
+            places += places
+            places += np.unpackbits(np.bitwise_or.reduce(upper), count=size)
+        rows = np.unpackbits(members[0], count=size).view(bool).nonzero()[0]
+        return rows, _at(np.array(ends, np.uint16), _at(places, rows))
+
+
+def _up_to(cells: np.ndarray, bins: int) -> np.ndarray:
+    """From bins as rows by features to how many rows lie at or below each bin of each feature."""
+    return np.stack([np.bincount(column, minlength=bins)[:bins] for column in cells.T]).cumsum(axis=1)
+
+
+def _regions(sample: np.ndarray, bounds: np.ndarray, most_rows: float, bins: int, numbers: Iterator[int]) -> _Route:
+    """A route that divides a sample of rows into regions, each of which meets few of the nodes with these bounds."""
+    if len(sample) > most_rows:
+        below, left, right = _up_to(sample, bins), _up_to(bounds[:, 0], bins), len(bounds) - _up_to(bounds[:, 1], bins)
+        above = len(sample) - below
+        costs = np.where(np.minimum(below, above) >= most_rows / 4, below * left + above * right, np.inf)
+        feature, cut = divmod(int(costs.argmin()), bins)
+        if costs[feature, cut] < np.inf:
+            is_left = sample[:, feature] <= cut
+            sides = (is_left, bounds[:, 0, feature] <= cut), (~is_left, bounds[:, 1, feature] > cut)
+            return feature, cut, *(_regions(sample[rows], bounds[met], most_rows, bins, numbers) for rows, met in sides)
+    return next(numbers)
+
+
+def _divided(block: tuple, route: _Route, ends: int) -> list[tuple]:
+    """The part of a block that reaches each end of a route."""
+    _, labels, cells = block
+    _, reached = _Router(cells.T.copy(), ends).follow(route, np.ones(len(labels), bool))
+    order, cuts = reached.argsort(kind="stable"), np.bincount(reached, minlength=ends).cumsum()[:-1]
+    return list(zip(*(np.split(part.take(order, axis=0, mode="wrap"), cuts) for part in block)))
+
+
+def _regrouped(blocks: Iterator[tuple], bounds: np.ndarray, bins: int) -> Iterator[tuple]:
+    """All rows of the blocks in new blocks, each of which meets few of the nodes with these bounds."""
+    step = math.ceil(REGROUP_ROWS / 500)
+    while held := list(islice(blocks, REGROUP_BLOCKS)):
+        numbers, sample = count(), np.concatenate([cells[::step] for _, _, cells in held])
+        route, ends = _regions(sample, bounds, REGROUP_ROWS / step, bins, numbers), next(numbers)
+        # Each block is let go once it is divided, so the rows are not held twice.
+        for pieces in zip(*[_divided(held.pop(), route, ends) for _ in range(len(held))]):
+            parts = [np.concatenate(part) for part in zip(*pieces)]
+            yield from zip(*(np.array_split(part, math.ceil(len(part) / REGROUP_ROWS)) for part in parts))
+
+
+def _unpacked(block: Sequence[bytes]) -> tuple:
+    """One of the :data:`BLOCKS` as its keys, its labels and its bins as rows by features."""
+    keys, labels, cells = (np.frombuffer(part, np.uint8) for part in block)
+    return keys.view(np.uint32), labels, cells.reshape(len(labels), -1)
 
 
 def _bundles(sizes: Sequence[int], limit: int) -> list[dict[int, int]]:
@@ -224,21 +291,29 @@ class Level:
 
         Each result covers all counted children of one part of the level above, and has the slot -1.
         """
-        routes = [_route(self.tests[tree], self.is_counted[tree]) for tree in trees]
-        bundles = _bundles(self.sizes, min(NODE_CELLS, TREE_CELLS // max(route.ends for route in routes)))
-        spans, places = [2 * math.prod(bundle.values()) for bundle in bundles], max(route.places for route in routes)
-        totals = [[np.zeros(route.ends * span, np.uint32) for span in spans] for route in routes]
-        for block in (row for batch in batches for row in zip(*batch.columns)):
-            keys, labels, cells = (np.frombuffer(part.as_py(), np.uint8) for part in block)
-            keys, columns = keys.view(np.uint32), cells.reshape(len(labels), -1).T.copy()
-            router, codes = _Router(columns, self.bins, places), [_codes(bundle, labels, columns) for bundle in bundles]
+        routes = [_route(self.tests[tree], self.is_counted[tree], self.bins) for tree in trees]
+        ends = self.is_counted[trees].sum(axis=1).tolist()
+        bundles = _bundles(self.sizes, min(NODE_CELLS, TREE_CELLS // max(ends)))
+        spans = [2 * math.prod(bundle.values()) for bundle in bundles]
+        totals = [[np.zeros(nodes * span, np.uint32) for span in spans] for nodes in ends]
+        blocks = (_unpacked([part.as_py() for part in row]) for batch in batches for row in zip(*batch.columns))
+        if sum(ends) >= REGROUP_NODES * len(trees):
+            everywhere = [0] * len(self.sizes), [self.bins - 1] * len(self.sizes)
+            bounds = np.array([pair for route in routes for pair in _end_bounds(route, *everywhere)], np.int16)
+            blocks = _regrouped(blocks, bounds, self.bins)
+        for keys, labels, cells in blocks:
+            columns = cells.T.copy()
+            lows, highs = columns.min(axis=1).tolist(), columns.max(axis=1).tolist()
+            router, codes = _Router(columns, max(ends)), [_codes(bundle, labels, columns) for bundle in bundles]
             for tree, route, sums in zip(trees, routes, totals):
+                if (route := _within(route, lows, highs)) is None:
+                    continue
                 rows, nodes, copies = self._sample(tree, route, router, keys)
                 for column, span, total in zip(codes, spans, sums):
-                    starts = np.multiply(nodes, span, dtype=np.min_scalar_type(len(total)))
+                    starts = np.multiply(nodes, span, dtype=np.uint16 if len(total) < 1 << 16 else np.uint32)
                     np.add.at(total, (starts + _at(column, rows)).astype(np.intp), copies)
-        for tree, route, sums in zip(trees.tolist(), routes, totals):
-            counts = _unbundled(bundles, sums, route.ends, self.bins)
+        for tree, nodes, sums in zip(trees.tolist(), ends, totals):
+            counts = _unbundled(bundles, sums, nodes, self.bins)
             parts = self._parents(np.flatnonzero(self.is_counted[tree])) // GROUP_NODES
             for part in np.unique(parts).tolist():
                 histogram = _compressed(counts[parts == part])
@@ -295,8 +370,8 @@ class Level:
 
 def unscored(block: Sequence[bytes]) -> tuple:
     """One of the :data:`BLOCKS` for boosting: its keys, labels, bins as features by rows, and margins of 0."""
-    keys, labels, cells = (np.frombuffer(part, np.uint8) for part in block)
-    return keys.view(np.uint32), labels, cells.reshape(len(labels), -1).T.copy(), np.zeros(len(labels))
+    keys, labels, cells = _unpacked(block)
+    return keys, labels, cells.T.copy(), np.zeros(len(labels))
 
 
 def _reached(columns: np.ndarray, tests: np.ndarray, bins: int) -> np.ndarray:
@@ -351,30 +426,32 @@ class BoostingLevel:
         return [np.bincount(_codes(bundle, labels, columns), amounts, span) for bundle, span in zip(bundles, spans)]
 
     def _node_sums(self, block: tuple, is_drawn: np.ndarray, bundles: list, spans: list[int], route: _Route) -> list:
-        rows, nodes = _Router(block[2], self.bins, route.places).follow(route, is_drawn)
+        ends = int(self.is_summed.sum())
+        rows, nodes = _Router(block[2], ends).follow(route, is_drawn)
         labels, columns, margins = (part.take(rows, axis=-1, mode="wrap") for part in block[1:])
         amounts = self._amounts((None, labels, columns, margins))
-        nodes = nodes.astype(np.min_scalar_type(route.ends * max(spans)))
+        nodes = nodes.astype(np.min_scalar_type(ends * max(spans)))
         return [
-            np.bincount(nodes * span + _codes(bundle, labels, columns), amounts, route.ends * span)
+            np.bincount(nodes * span + _codes(bundle, labels, columns), amounts, ends * span)
             for bundle, span in zip(bundles, spans)
         ]
 
     def add_up(self, blocks: Iterator[tuple]) -> Iterator[np.ndarray]:
         """The number of rows and the size of their residuals, each by parent slot, class, feature and bin."""
-        route, parents = _route(self.tests, self.is_summed), max(1, len(self.tests) // 2)
+        route, parents = _route(self.tests, self.is_summed, self.bins), max(1, len(self.tests) // 2)
+        ends, is_root = int(self.is_summed.sum()), len(self.tests) == 1
         # Every block makes new sums, so below the root, where it has few rows, only small features are bundled.
-        bundles = _bundles(self.sizes, 2 * self.bins if route.steps else NODE_CELLS)
+        bundles = _bundles(self.sizes, NODE_CELLS if is_root else 2 * self.bins)
         spans = [2 * math.prod(bundle.values()) for bundle in bundles]
-        counts, sizes = totals = np.zeros((2, route.ends * sum(spans)), np.int64)
+        counts, sizes = totals = np.zeros((2, ends * sum(spans)), np.int64)
         for block in blocks:
             drawn = block, block[0] * self.multiplier <= math.ceil(self.share * 2**32) - 1, bundles, spans
-            parts = self._node_sums(*drawn, route) if route.steps else self._root_sums(*drawn)
+            parts = self._root_sums(*drawn) if is_root else self._node_sums(*drawn, route)
             sums = np.concatenate(parts, dtype=np.int64, casting="unsafe")
             counts += sums >> _COUNT_SHIFT
             sizes += sums & 2**_COUNT_SHIFT - 1
         result = np.zeros((2, parents, len(self.sizes), 2, self.bins), np.int64)
         for found, total in zip(result, totals):
-            parts = np.split(total, route.ends * np.cumsum(spans[:-1], dtype=int))
-            found[np.flatnonzero(self.is_summed) % parents] = _unbundled(bundles, parts, route.ends, self.bins)
+            parts = np.split(total, ends * np.cumsum(spans[:-1], dtype=int))
+            found[np.flatnonzero(self.is_summed) % parents] = _unbundled(bundles, parts, ends, self.bins)
         yield result.swapaxes(2, 3)

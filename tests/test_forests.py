@@ -1,12 +1,13 @@
 """Forests grown from packed rows: the same rules as MLlib's, whatever the layout of the rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from paysieve.models import forests
+from paysieve.models import forests, histograms
 from paysieve.models.ensemble import load_ensemble
 from paysieve.models.forests import grow_forest
 from paysieve.models.growing import bin_rows
@@ -107,3 +108,32 @@ def test_below_the_root_only_the_smaller_of_two_siblings_is_counted(rows, monkey
     data = bin_rows(rows, SIZE, FEATURES, 64, F.xxhash64("tx_id"), F.lit(1))
     grow_forest(RandomForest(trees=1, depth=3).estimator(SIZE), data)
     assert [sizes == [smaller] for sizes, smaller in counted] == [True] * 3
+
+
+@pytest.mark.parametrize("equal_rows", [0, SIZE // 3])
+def test_similar_rows_are_counted_together_and_skip_the_splits_they_cannot_reach(monkeypatch, equal_rows):
+    draw, bins, width = np.random.default_rng(2), 64, 256
+    values = draw.integers(bins, size=(3, SIZE))
+    values[:, :equal_rows] = 7
+    batch = pa.record_batch([draw.integers(1 << 32, size=SIZE), draw.integers(2, size=SIZE), *values], list("klabc"))
+    blocks = list(histograms.binned_blocks([batch], [np.arange(bins - 1) + 0.5] * 3))
+    tests, is_counted = draw.integers(3 * bins, size=(1, width)), np.arange(width)[None] < width // 2
+    constants = np.array([12345], np.uint32), (1.0, 1.0), [bins] * 3, bins
+    level = histograms.Level(tests, is_counted, is_counted, None, True, *constants)
+    outcomes, follow = [], histograms._Router.follow
+
+    def recorded(router, *arguments):
+        found = follow(router, *arguments)
+        outcomes.append(len(router.outcomes) * router.columns.shape[1])
+        return found
+
+    def counted(regroup_nodes):
+        outcomes.clear()
+        monkeypatch.setattr(histograms, "REGROUP_NODES", regroup_nodes)
+        return list(level.count(blocks, np.arange(1))), sum(outcomes)
+
+    monkeypatch.setattr(histograms._Router, "follow", recorded)
+    monkeypatch.setattr(histograms, "REGROUP_ROWS", 200)
+    (expected, as_stored), (found, regrouped) = counted(width), counted(1)
+    assert found == expected
+    assert regrouped < as_stored / 2
