@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.names import quoted
-from paysieve.runtime import fits_broadcast, pin, shuffle_partitions
+from paysieve.runtime import estimated_size, fits_broadcast, pin, shuffle_partitions
 
 # Session setting: a key with at most this many rows is never worth dividing among tasks.
 HOT_KEY_ROWS_SETTING = "spark.paysieve.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+# A task's part of a lookup is held as a hash table, which cannot spill, up to this stored size.
+HASHED_BYTES_PER_TASK = 2 << 20
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> Column | None:
     """A condition that picks the keys too large for one task, or None if there are none.
@@ -41,6 +44,7 @@ def join_lookup(
     A lookup within the session's broadcast limit is broadcast. One that may be larger
     is first computed and measured. If it really is larger, both sides are shuffled, with the rows of
     hot and null keys scattered over all partitions and the hot keys' lookup rows repeated to meet them.
+    The rows are sorted for the join only if a task's part of the lookup is too large to hold.
 
     ``traffic`` stands in for ``rows`` in the search for hot keys, where counting those is costly; each of its rows
     stands for ``weight`` of them. It may be the lookup itself, which is then computed only once.
@@ -61,5 +65,7 @@ def join_lookup(
     ids = ", ".join(quoted(name for name in rows.columns if name in keys or name.endswith("_id")))
     salt = F.when(scattered, F.expr(f"pmod(bigint(hash({ids})) + spark_partition_id(), {salts})")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(scattered, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt)
-    return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], "left").drop("_salt")
+    repeated = lookup.withColumn("_salt", every_salt)
+    if estimated_size(lookup) <= HASHED_BYTES_PER_TASK * salts:
+        repeated = repeated.hint("shuffle_hash")
+    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], "left").drop("_salt")

@@ -119,10 +119,14 @@ def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def estimated_size(df: DataFrame) -> int:
+    """The optimizer's estimate in bytes, which for a stored table follows from its files."""
+    return _estimated_bytes(df._jdf.queryExecution().optimizedPlan())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(df._jdf.queryExecution().optimizedPlan()) <= limit
+    return estimated_size(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def is_small(df: DataFrame) -> bool:

@@ -75,6 +75,16 @@ def test_a_large_lookup_is_joined_with_the_hot_key_scattered(spark, as_if_large,
     assert_same_rows(joined.toArrow(), rows.join(lookup, "customer_id", "left").toArrow())
 
 
+def test_rows_are_sorted_only_for_a_lookup_too_large_to_hold(spark, as_if_large, monkeypatch):
+    rows, lookup = crowded(spark, key=5), spark.range(1500).selectExpr("id AS customer_id", "id * 2 AS doubled")
+    hashed = join_lookup(rows, lookup, ["customer_id"])
+    assert "Sort" not in plan_of(hashed)
+    monkeypatch.setattr("paysieve.operators.skew.HASHED_BYTES_PER_TASK", 10)
+    merged = join_lookup(rows, lookup, ["customer_id"])
+    assert "SortMergeJoin" in plan_of(merged)
+    assert_same_rows(hashed.toArrow(), merged.toArrow())
+
+
 def test_copies_of_one_row_are_scattered_too(spark, as_if_large):
     rows = spark.range(0, 8_000, numPartitions=40).selectExpr("IF(id % 2 = 0, 0, id) AS customer_id")
     assert largest_task_share(join_lookup(rows, spark.range(10).toDF("customer_id"), ["customer_id"])) < 0.3
