@@ -161,6 +161,15 @@ def test_requests_are_served_from_fresh_lookups(spark, awkward_dir):
     assert answers.p[high].mean() > answers.p[plain].mean()
 
 
+def test_answers_and_rejects_come_from_one_decoding_of_the_requests(spark, awkward_dir, tmp_path):
+    answers = training.train_then_serve(spark, awkward_dir, str(tmp_path), RandomForest(trees=1, depth=1))
+    requests = spark.read.parquet(f"{awkward_dir}/scoring_requests.parquet")
+    rejects = spark.read.parquet(f"{tmp_path}/rejects.parquet").select("request_id", "body")
+    assert not set(answers.inputFiles()) & set(requests.inputFiles())
+    assert 0 < rejects.count() == requests.count() - answers.count()
+    assert rejects.exceptAll(requests.select(rejects.columns)).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("job", "variants"),
     [
