@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
+from paysieve.models import boosting
 from paysieve.models.ensemble import load_ensemble
 from paysieve.models.histograms import RESIDUAL_UNIT, BoostingLevel
 from paysieve.models.scoring import with_probability
@@ -78,3 +79,25 @@ def test_features_share_passes_and_each_gets_its_own_sums(monkeypatch, size, is_
     (found,) = level.add_up([(keys, labels, np.stack(columns), margins)])
     assert np.array_equal(found, expected)
     assert len(calls) == passes
+
+
+@pytest.fixture
+def passes_made(monkeypatch):
+    """The sums of every pass over packed rows, which are used however few the rows are."""
+    found, histograms = [], boosting._histograms
+    monkeypatch.setattr("paysieve.models.training.MLLIB_BOOSTED_ROWS", 0)
+    monkeypatch.setattr(boosting, "_histograms", lambda *arguments: found.append(histograms(*arguments)) or found[-1])
+    return found
+
+
+def test_only_features_that_bin_every_row_alike_are_summed_once(spark, monkeypatch, passes_made):
+    rows = noisy_rows(spark, 4000).selectExpr("*", "3 * a AS tripled", "IF(tx_id = 9, 39 - a, a) AS nearly")
+    features, learner = ["a", "tripled", "nearly", "b"], BoostedTrees(trees=6, depth=2, feature_share=0.5)
+    found = fit(learner, rows, features).pipeline
+    assert {sums.shape[-2] for sums in passes_made} == {3}
+
+    every = np.arange(len(features))
+    monkeypatch.setattr(boosting, "_distinct_columns", lambda _, bins: boosting._Columns(every, every, bins))
+    expected = fit(learner, rows, features).pipeline
+    assert scores(found, rows) == scores(expected, rows)
+    assert found.stages[1].featureImportances == expected.stages[1].featureImportances
