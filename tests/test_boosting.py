@@ -5,11 +5,13 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from paysieve.models import boosting
+from paysieve.models.datasets import Dataset
 from paysieve.models.ensemble import load_ensemble
 from paysieve.models.histograms import RESIDUAL_UNIT, BoostingLevel
 from paysieve.models.scoring import with_probability
 from paysieve.models.store import save_model
 from paysieve.models.training import BoostedTrees, fit, predict
+from paysieve.models.trials import Trial, run_trials
 from paysieve.sources.releases import publishing
 
 FEATURES = ["a", "b"]
@@ -101,3 +103,15 @@ def test_only_features_that_bin_every_row_alike_are_summed_once(spark, monkeypat
     expected = fit(learner, rows, features).pipeline
     assert scores(found, rows) == scores(expected, rows)
     assert found.stages[1].featureImportances == expected.stages[1].featureImportances
+
+
+def test_trials_of_several_leaf_floors_share_their_passes_and_each_gets_its_own_model(spark, passes_made, tmp_path):
+    rows, trees, depth = noisy_rows(spark, 4000), 6, 3
+    learners = {str(floor): BoostedTrees(trees, depth, min_leaf_rows=floor, min_leaf_share=1) for floor in (1200, 1)}
+    data = Dataset(rows, rows, FEATURES)
+    models = run_trials(spark, {name: Trial(learner, data) for name, learner in learners.items()}, str(tmp_path)).models
+    assert len(passes_made) == trees * depth
+
+    found = [scores(model.pipeline, rows) for model in models.values()]
+    assert found == [scores(fit(learner, rows, FEATURES).pipeline, rows) for learner in learners.values()]
+    assert found[0] != found[1]
