@@ -53,14 +53,24 @@ def sums_by_period(transactions: DataFrame, period: str) -> Lookups:
     return Lookups(*(transactions.dropna(subset=key).groupBy(key, period).agg(*named(sums)) for key in _KEYS))
 
 
-def lookups_of_periods(sums: Lookups, is_included: Column) -> Lookups:
-    """Both profiles of the transactions of some periods, without reading those transactions again."""
+def lookups_of_periods(sums: Lookups, is_included: Column, is_joined: Column | None = None) -> Lookups:
+    """Both profiles of the transactions of some periods, without reading those transactions again.
+
+    ``is_joined`` picks the periods whose labelled rows the profiles will be joined to, which spares that join two
+    passes. An id that only those periods have then gets an entry of nulls.
+    """
     figures = {
-        "tx_count": "sum(amounts)",
-        "avg_amount": "try_divide(sum(spent), sum(amounts))",
-        "fraud_rate": "try_divide(sum(frauds), sum(labels))",
+        "tx_count": "sum(own.amounts)",
+        "avg_amount": "try_divide(sum(own.spent), sum(own.amounts))",
+        "fraud_rate": "try_divide(sum(own.frauds), sum(own.labels))",
     }
-    return Lookups(*(rows.where(is_included).groupBy(key).agg(*named(figures)) for rows, key in zip(sums, _KEYS)))
+    own = F.when(is_included, F.struct("amounts", "spent", "labels", "frauds"))
+    is_needed, totals = is_included, [*named(figures)]
+    if is_joined is not None:
+        is_needed |= is_joined
+        totals.append(F.sum(F.when(is_joined, F.col("labels"))).alias(_TRAFFIC))
+    needed = (rows.where(is_needed).withColumn("own", own) for rows in sums)
+    return Lookups(*(rows.groupBy(key).agg(*totals) for rows, key in zip(needed, _KEYS)))
 
 
 def first_entries(entries: DataFrame, key: str) -> DataFrame:

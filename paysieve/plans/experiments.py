@@ -128,7 +128,8 @@ def _month_dataset(timed: DataFrame, monthly: Lookups, month: date) -> Dataset:
     start = f"TIMESTAMP_NTZ '{month}'"
     rows = timed.where(f"tx_datetime < {start} + INTERVAL 1 MONTH AND tx_fraud IS NOT NULL")
     split = rows.withColumn("split_name", split_name(F.expr(f"tx_datetime < {start}")))
-    return dataset(basic_features(split, lookups_of_periods(monthly, F.col("month") < month)), SERVING_FEATURES)
+    lookups = lookups_of_periods(monthly, F.col("month") < month, is_joined=F.col("month") <= month)
+    return dataset(basic_features(split, lookups), SERVING_FEATURES)
 
 
 def walk_forward_backtest(
